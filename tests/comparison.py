@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement over the tables of a data folder."""
+    """Run a statement over the tables of a data folder.
+
+    They are loaded instead of viewed: DuckDB drops conditions that a Parquet file's minima and
+    maxima seem to settle, and those leave NaN out.
+    """
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(path.stem)
         return pa.table(connection.sql(statement))
 
 

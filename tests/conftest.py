@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.builders import awkward_dataset, write_dataset
 from tremorline.operators import joins
 from tremorline.session import build_session
 
@@ -23,8 +24,19 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir() -> str:
+    """The sample data, at the size that TEST_DATASET names."""
+    return f"{os.environ['TEST_DATA_DIR']}/{os.environ.get('TEST_DATASET', 'sf0.01')}"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return awkward_dataset(str(tmp_path_factory.mktemp("awkward")), seed=int(os.environ.get("TEST_SEED", "0")))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_dataset(str(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.fixture

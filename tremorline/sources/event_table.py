@@ -93,6 +93,8 @@ class EventTable:
 
     def compact(self) -> None:
         """Rewrite the insert dates that have clearly more files than their size calls for."""
+        if not self._table.partitions():
+            return
         sizes = self._table.files().groupBy(F.col("created_date").cast("string").alias("date"))
         needs = sizes.agg(F.count("*").alias("files"), F.ceil(F.sum("length") / TARGET_FILE_BYTES).alias("needed"))
         needed = dict(needs.where(F.col("files") > 2 * F.col("needed")).select("date", "needed").collect())

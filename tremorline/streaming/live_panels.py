@@ -36,8 +36,9 @@ class LivePanels(Monitor):
         self.output.replace(self._contenders(stored_within(pool, max(LOOKBACK_HOURS), as_of), shown), batch=batch)
 
     def read(self) -> DataFrame:
-        """One row per lookback with the headline figures of its panels."""
-        figures = self.dashboard.read("summary").select("hours", "as_of", "total", "mean_magnitude", "max_magnitude")
+        """One row per lookback with the headline figures of its panels; none before the first event."""
+        summary = self.dashboard.read("summary").where("has_data")
+        figures = summary.select("hours", "as_of", "total", "mean_magnitude", "max_magnitude")
         for panel, figure in {
             "map": F.count("*").alias("mapped"),
             "hourly": F.count("*").alias("active_hours"),
