@@ -1,9 +1,10 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with those of DuckDB and of brute force."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -45,3 +46,13 @@ def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
     return type(left) is type(right) and left == right
+
+
+def unit_vectors(positions) -> np.ndarray:
+    """The ``longitude`` and ``latitude`` columns of a table as points on the unit sphere."""
+    longitude, latitude = (np.radians(np.asarray(positions[name], dtype=float)) for name in ("longitude", "latitude"))
+    return np.stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)], 1)
+
+
+def distances_km(points: np.ndarray, origin: np.ndarray) -> np.ndarray:
+    return 2 * 6371 * np.arcsin(np.minimum(np.linalg.norm(points - origin, axis=1) / 2, 1))

@@ -39,6 +39,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_dataset(str(tmp_path_factory.mktemp("empty")))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)

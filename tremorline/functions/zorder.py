@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_TABLE_BITS = 6
+
 
 def z_order(levels: int, **bits_per_level: int) -> Column:
     """Interleave the low bits of the named integer columns, coarsest bits first.
@@ -10,12 +12,21 @@ def z_order(levels: int, **bits_per_level: int) -> Column:
     Each of the ``levels`` takes the given number of bits from each column, so a column with two
     bits is split four ways whenever a column with one bit is split in half.
     """
-    if levels * sum(bits_per_level.values()) > 63:
+    stride = sum(bits_per_level.values())
+    if levels * stride > 63:
         raise ValueError("A Z-order key holds at most 63 bits")
-    digits, position = [], 0
-    for level in range(levels):
-        for name, bits in reversed(bits_per_level.items()):
-            digit = f"shiftright(bigint({name}), {level * bits}) & {2**bits - 1}"
-            digits.append(f"shiftleft({digit}, {position})")
-            position += bits
-    return F.expr(" | ".join(digits))
+    terms, offset = [], stride
+    for name, bits in bits_per_level.items():
+        offset -= bits
+        # A small table spreads several levels at once; a term per bit would be too much code for the JVM to compile.
+        for first in range(0, levels, _TABLE_BITS // bits):
+            count = min(_TABLE_BITS // bits, levels - first)
+            table = ", ".join(f"{_spread(value, bits, stride)}L" for value in range(2 ** (count * bits)))
+            index = f"int(shiftright(bigint({name}), {first * bits}) & {2 ** (count * bits) - 1})"
+            terms.append(f"shiftleft(get(array({table}), {index}), {first * stride + offset})")
+    return F.expr(" | ".join(terms))
+
+
+def _spread(value: int, bits: int, stride: int) -> int:
+    """Move each digit of so many bits to the next multiple of ``stride`` bits."""
+    return value % 2**bits + (_spread(value >> bits, bits, stride) << stride) if value else 0

@@ -7,7 +7,7 @@ its summary cannot decide for all its members. The answers are exact.
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,12 +19,12 @@ from tremorline.functions.numbers import floor_div
 from tremorline.functions.time import has_event_time
 from tremorline.functions.zorder import z_order
 from tremorline.operators.grid import bounding_box, cube, gap_to_box, reach_over_box, with_cubes_near
-from tremorline.operators.joins import lookup_join
+from tremorline.operators.joins import Lookup
 from tremorline.operators.ordered import number_rows
-from tremorline.session import spread
+from tremorline.session import run_together, spread
 
+FAN_OUT = 32
 _POINT = ("id", "timestamp", "magnitude", *AXES)
-_FAN_OUT = 32
 _CUBE_KM = 128.0
 # The sort order splits time four ways whenever it halves space, from 25 days and a cube downwards.
 _ORDER_LEVELS = 12
@@ -53,8 +53,7 @@ def located_events(events: DataFrame, least_magnitude: float = -2.0) -> DataFram
 class EventGroups:
     """Nested summaries of :func:`located_events`. Probes have the same columns as ``events``."""
 
-    def __init__(self, events: DataFrame, fan_out: int = _FAN_OUT):
-        self._fan_out = fan_out
+    def __init__(self, events: DataFrame):
         steps = {f"_{axis}": F.floor(F.col(axis) / _CUBE_KM * 2**_ORDER_LEVELS) for axis in AXES}
         keyed = events.withColumns({"cube": cube(_CUBE_KM), "_tick": floor_div("timestamp", 128), **steps}).select(
             *_POINT,
@@ -66,7 +65,7 @@ class EventGroups:
         self._sorted, _ = number_rows(keyed, ["cube", "band", "period", "curve", "id"], "place")
         fullest = self._sorted.groupBy("cube").count().agg(F.max("count")).first()[0] or 0
         self._levels = 1
-        while fullest > fan_out ** (self._levels + 1):
+        while fullest > FAN_OUT ** (self._levels + 1):
             self._levels += 1
         self.events = spread(self._sorted.select(*_POINT), "id")
 
@@ -77,10 +76,10 @@ class EventGroups:
         exact for a single event. ``reach_km`` bounds the distance of a match by its magnitude.
         """
         bound, best = cost(_group_span()), F.min(cost(_event_span())).over(Window.partitionBy("id"))
-        pairs = self._widest_groups(probes, reach_km)
-        for level in reversed(range(self._levels)):
+        pairs, finer_levels = self._start(probes, reach_km)
+        for parts in finer_levels:
             possible = pairs.withColumn("bound", bound).where(F.col("bound").isNotNull()).withColumn("best", best)
-            pairs = self._open(possible.where(_no_worse("bound")).drop("bound"), level)
+            pairs = _open(possible.where(_no_worse("bound")).drop("bound"), parts)
         matches = pairs.withColumn("cost", cost(_event_span())).where(F.col("cost").isNotNull() & _no_worse("cost"))
         return matches.groupBy("id").agg(F.min("cost").alias("cost"))
 
@@ -103,30 +102,29 @@ class EventGroups:
         }
         single = dict(zip(summary, (F.lit(1), event.min_lag_ms, event.min_magnitude, event.min_km), strict=True))
         columns = [*probes.columns, *summary, "group.strongest"]
-        pairs, parts = self._widest_groups(probes, lambda _: F.lit(reach_km)), []
-        for level in reversed(range(self._levels)):
+        pairs, finer_levels = self._start(probes, lambda _: F.lit(reach_km))
+        found = []
+        for parts in finer_levels:
             possible = pairs.where((group.min_km <= reach_km) & may_match(group))
             settled = (group.max_km <= reach_km) & is_alike(group)
-            parts.append(possible.where(settled).withColumns(summary).select(columns))
-            pairs = self._open(possible.where(~settled), level)
-        parts.append(pairs.where(may_match(event) & (event.min_km <= reach_km)).withColumns(single).select(columns))
-        return reduce(DataFrame.unionByName, parts)
+            found.append(possible.where(settled).withColumns(summary).select(columns))
+            pairs = _open(possible.where(~settled), parts)
+        found.append(pairs.where(may_match(event) & (event.min_km <= reach_km)).withColumns(single).select(columns))
+        return reduce(DataFrame.unionByName, found)
 
-    def _widest_groups(self, probes: DataFrame, reach_km: Callable[[Column], Column]) -> DataFrame:
-        groups = self._groups(self._levels).select("group")
+    def _start(self, probes: DataFrame, reach_km: Callable[[Column], Column]) -> tuple[DataFrame, list[Lookup]]:
+        """The probes paired with the widest groups that may reach them, and the levels that those open into."""
         reach = reach_km(F.col("group.strongest.magnitude"))
-        by_cube = with_cubes_near(groups, _CUBE_KM, reach, "group.min_{axis}", "group.max_{axis}")
-        return lookup_join(probes.withColumn("cube", cube(_CUBE_KM)), by_cube, ["cube"])
-
-    def _open(self, pairs: DataFrame, level: int) -> DataFrame:
-        """Replace the group of each pair by its parts, which are the groups of ``level``."""
-        keyed = pairs.withColumns({"cube": F.col("group.cube"), "parent": F.col("group.number")}).drop("group")
-        return lookup_join(keyed, self._groups(level), ["cube", "parent"])
+        widest = self._groups(self._levels).select("group")
+        by_cube = with_cubes_near(widest, _CUBE_KM, reach, "group.min_{axis}", "group.max_{axis}")
+        finer = [partial(Lookup, self._groups(level), ["cube", "parent"]) for level in reversed(range(self._levels))]
+        nearby, *finer_levels = run_together(probes.sparkSession, [partial(Lookup, by_cube, ["cube"]), *finer])
+        return nearby.join(probes.withColumn("cube", cube(_CUBE_KM))), finer_levels
 
     def _groups(self, level: int) -> DataFrame:
         """The ``group`` structs of a level by ``cube`` and ``parent``. Those of level 0 are single events."""
         member = F.struct((-F.col("magnitude")).alias("rank"), "timestamp", "id", "magnitude", *AXES)
-        numbered = self._sorted.withColumn("number", floor_div("place", self._fan_out**level))
+        numbered = self._sorted.withColumn("number", floor_div("place", FAN_OUT**level))
         if level == 0:
             groups = numbered.select("cube", "number", member.alias("strongest"))
         else:
@@ -141,7 +139,12 @@ class EventGroups:
                 F.avg("timestamp").alias("mean_ms"),
                 *bounding_box(),
             )
-        return groups.select("cube", floor_div("number", self._fan_out).alias("parent"), F.struct("*").alias("group"))
+        return groups.select("cube", floor_div("number", FAN_OUT).alias("parent"), F.struct("*").alias("group"))
+
+
+def _open(pairs: DataFrame, parts: Lookup) -> DataFrame:
+    """Replace the group of each pair by its parts."""
+    return parts.join(pairs.withColumns({"cube": F.col("group.cube"), "parent": F.col("group.number")}).drop("group"))
 
 
 def _group_span() -> Span:

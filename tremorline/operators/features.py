@@ -39,8 +39,9 @@ def explode_features(snapshots: DataFrame, keep_empty_polls: bool = False) -> Da
 
 def flatten(features: DataFrame) -> DataFrame:
     """Add the event fields of each ``feature``, and the ``reason`` to reject it or null."""
-    values = (f"{_field_sql(field)} AS {field.name}" for field in EVENT_FIELDS)
-    return features.selectExpr("*", *values).withColumn("reason", reject_reason())
+    judged = features.withColumn("reason", reject_reason())
+    members = judged.selectExpr("*", *(f"{_member_sql(field.path)} AS {field.name}" for field in EVENT_FIELDS))
+    return members.selectExpr(*judged.columns, *(f"{_field_sql(field)} AS {field.name}" for field in EVENT_FIELDS))
 
 
 def sightings(snapshots: DataFrame) -> DataFrame:
@@ -62,34 +63,34 @@ def reject_reason() -> Column:
 
 def text_at(path: str) -> Column:
     """The member of ``feature`` at a path if it is JSON text, otherwise null."""
-    return F.expr(_strict_sql(path, "string"))
+    return F.expr(_strict_sql(_member_sql(path), "string"))
 
 
 def number_at(path: str, sql_type: str) -> Column:
     """The member of ``feature`` at a path if it is a JSON number that fits the type, otherwise null."""
-    return F.expr(_strict_sql(path, sql_type))
+    return F.expr(_strict_sql(_member_sql(path), sql_type))
 
 
 def _misshapen(path: str, shape: str) -> Column:
-    present = F.try_variant_get("feature", path, "variant").isNotNull()
-    return present & F.try_variant_get("feature", path, shape).isNull()
+    member = f"try_variant_get(feature, '{path}')"
+    return F.expr(f"{member} IS NOT NULL AND try_cast({member} AS {shape}) IS NULL")
 
 
 def _member_sql(path: str) -> str:
     return f"try_variant_get(feature, '$.{path}')"
 
 
-def _strict_sql(path: str, sql_type: str) -> str:
+def _strict_sql(member: str, sql_type: str) -> str:
     """A variant cast would turn "2.5" into a double and 2.0 into an integer, so check the kind first."""
     kinds = {"string": "= 'STRING'", "double": "NOT IN ('STRING', 'BOOLEAN')"}.get(sql_type, "= 'BIGINT'")
-    member = _member_sql(path)
     return f"if(schema_of_variant({member}) {kinds}, try_cast({member} AS {sql_type}), NULL)"
 
 
 def _field_sql(field: Field) -> str:
-    member = _member_sql(field.path)
+    """The value of a field from the variant column of the same name."""
+    member = field.name
     if field.type != "string":
-        return f"if({member} IS NULL, 0, {_strict_sql(field.path, field.type)})"
+        return f"if({member} IS NULL, 0, {_strict_sql(member, field.type)})"
     text = f"try_cast({member} AS string)"
     if field.name in _SPELLED_NULLS:
         text = f"coalesce({text}, '{_SPELLED_NULLS[field.name]}')"

@@ -1,17 +1,16 @@
 """Connected components and tree roots, in a number of passes that is logarithmic in the graph's size."""
 
-from itertools import count
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.operators.joins import lookup_join
+from tremorline.operators.joins import Lookup, lookup_join
 from tremorline.session import materialize
 
 # A graph is contracted until no more than this many edges are left, which one task then settles.
 EDGES_PER_TASK = 500_000
+_JUMPS_PER_PASS = 3
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -23,11 +22,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     remaining = materialize(_simple(edges))
     merges = []
-    for seed in count():
-        if remaining.count() <= edges_per_task:
-            break
-        merges.append(materialize(_choose_leaders(remaining, seed)))
-        remaining = materialize(_simple(_relabel(_relabel(remaining, "a", merges[-1]), "b", merges[-1])))
+    while remaining.count() > edges_per_task:
+        leaders = materialize(_choose_leaders(remaining, seed=len(merges)))
+        merges.append(leaders)
+        remaining = materialize(_simple(_relabel(_relabel(remaining, "a", leaders), "b", leaders)))
 
     labels = _settle(remaining)
     if not merges:
@@ -42,25 +40,21 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 def trace_roots(parents: DataFrame) -> DataFrame:
     """Add the ``root_id`` that ``parent_id`` leads to, and the ``generation``, to a forest keyed by ``id``.
 
-    Every pass doubles the length of the jumps, and only rows that have not arrived take part.
+    Every pass makes the jumps four times as long, and only rows that have not arrived take part.
     """
     is_root = F.col("parent_id").isNull()
-    state = materialize(
-        parents.withColumns(
-            {"root_id": F.coalesce("parent_id", "id"), "generation": (~is_root).cast("int"), "arrived": is_root}
-        )
-    )
+    start = {"root_id": F.coalesce("parent_id", "id"), "generation": (~is_root).cast("int"), "arrived": is_root}
+    state = materialize(parents.withColumns(start))
     while not (travelling := state.where(~F.col("arrived"))).isEmpty():
-        stops = state.select(F.col("id").alias("stop"), F.struct("root_id", "generation", "arrived").alias("onward"))
-        wanted = travelling.select(F.col("root_id").alias("stop")).distinct()
-        onward = stops.join(wanted, "stop").withColumnRenamed("stop", "root_id")
-        jumped = lookup_join(travelling, onward, ["root_id"]).select(
-            *parents.columns,
-            "onward.root_id",
-            (F.col("generation") + F.col("onward.generation")).alias("generation"),
-            "onward.arrived",
-        )
-        state = materialize(state.where("arrived").unionByName(jumped).hint("rebalance"))
+        stops = state.select(F.col("id").alias("root_id"), F.struct(*start).alias("onward"))
+        onward = Lookup(stops.join(travelling.select("root_id").distinct(), "root_id"), ["root_id"])
+        jump = {name: F.col(f"onward.{name}") for name in start}
+        jump["generation"] += F.col("generation")
+        for _ in range(_JUMPS_PER_PASS):
+            travelling = onward.join(travelling, "left").select(
+                *parents.columns, *(F.coalesce(value, name).alias(name) for name, value in jump.items())
+            )
+        state = materialize(state.where("arrived").union(travelling).hint("rebalance"))
     return state.drop("arrived")
 
 

@@ -16,22 +16,34 @@ HOT_KEYS = 10_000
 STREAM_SALTS = 16
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to a ``lookup`` that has few rows per key.
+class Lookup:
+    """The side of a join that has few rows per key, computed once and measured.
 
-    The lookup is computed once and measured. It is broadcast if it is small, and otherwise the hot
-    keys of ``rows`` are split over several tasks. ``how`` is inner, left, left_semi or left_anti.
+    It is broadcast if it is small, and otherwise the hot keys of the other side are split over
+    several tasks.
     """
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, lookup, key, how)
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        self.rows = materialize(rows)
+        self._key = list(key)
+        self._is_small = fits_broadcast(self.rows)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows``, on the left, to the lookup. ``how`` is inner, left, left_semi or left_anti."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.rows), self._key, how)
+        return salted_join(rows, self.rows, self._key, how)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose keys may be skewed, to a :class:`Lookup` that is needed only once."""
+    return Lookup(lookup, key).join(rows, how)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured value by value, are few enough to send to every executor."""
-    size = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,12 +68,12 @@ def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return loads.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), "_key_hash").limit(HOT_KEYS)
 
 
-def _bytes_of(value: Column, kind: DataType) -> Column:
-    slot = F.lit(8).cast("bigint")
+def _bytes_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, StringType | BinaryType):
-        return F.coalesce(slot + F.octet_length(value), slot)
+        return f"coalesce(8L + octet_length({value}), 8L)"
     if isinstance(kind, StructType):
-        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+        sizes = (_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        return f"({' + '.join(sizes)})"
     if isinstance(kind, ArrayType):
-        return F.coalesce(F.aggregate(value, slot, lambda size, item: size + _bytes_of(item, kind.elementType)), slot)
-    return slot
+        return f"coalesce(aggregate({value}, 8L, (size, item) -> size + {_bytes_sql('item', kind.elementType)}), 8L)"
+    return "8L"

@@ -15,7 +15,7 @@ from tremorline.session import materialize
 _CANDIDATES_PER_CENTRE = 40
 _MAX_PASSES = 100
 # Sums of decimals, unlike sums of doubles, do not depend on the order of the rows.
-_EXACT = "decimal(28, 18)"
+_EXACT = "decimal(28, 16)"
 
 
 class Clustering(NamedTuple):
@@ -23,7 +23,7 @@ class Clustering(NamedTuple):
     sizes: np.ndarray
 
 
-def spherical_kmeans(points: DataFrame, k: int, tolerance: float = 0.005) -> Clustering:
+def spherical_kmeans(points: DataFrame, k: int, tolerance: float = 0.01) -> Clustering:
     """Find ``k`` centres for unit vectors ``x``, ``y``, ``z``, or one per distinct point if there are fewer.
 
     Every pass assigns all points and returns one row per centre. It ends when moving the centres
@@ -39,14 +39,14 @@ def spherical_kmeans(points: DataFrame, k: int, tolerance: float = 0.005) -> Clu
 
     centres = _seed(candidates[:, :3], k)
     for _ in range(_MAX_PASSES):
-        sizes, sums, cost, outliers = _assign(sites, centres)
+        assigned = _assign(sites, centres)
+        sizes, sums, cost = _summarise(assigned, k)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         moved = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
-        gain = (lengths * (moved - centres) ** 2).sum()
-        empty = np.flatnonzero(sizes == 0)
-        if not len(empty) and gain <= tolerance * cost:
+        if unused := np.flatnonzero(sizes == 0).tolist():
+            moved[unused] = assigned.orderBy(F.desc("cost"), *AXES).limit(len(unused)).select(*AXES).collect()
+        elif (lengths * (moved - centres) ** 2).sum() <= tolerance * cost:
             return Clustering(centres, sizes)
-        moved[empty[: len(outliers)]] = outliers[: len(empty)]
         centres = moved
     raise RuntimeError(f"K-means did not settle in {_MAX_PASSES} passes")
 
@@ -65,25 +65,25 @@ def _seed(candidates: np.ndarray, k: int) -> np.ndarray:
     return candidates[chosen]
 
 
-def _assign(sites: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, np.ndarray]:
-    """Each centre's size and vector sum, the total cost, and each cluster's farthest site, farthest first."""
-    squares = (
-        " + ".join(f"pow({axis} - {value!r}d, 2)" for axis, value in zip(AXES, centre, strict=True))
-        for centre in centres.tolist()
-    )
-    measured = sites.withColumn("costs", F.expr(f"array({', '.join(squares)})")).withColumn("cost", F.array_min("costs"))
-    clusters = (
-        measured.groupBy((F.array_position("costs", F.col("cost")) - 1).alias("centre"))
-        .agg(
-            F.sum("weight").alias("size"),
-            F.array(*(F.sum((F.col(axis) * F.col("weight")).cast(_EXACT)) for axis in AXES)).alias("sum"),
-            F.sum(F.col("cost") * F.col("weight")).alias("total_cost"),
-            F.max(F.array("cost", *AXES)).alias("farthest"),
-        )
-        .collect()
+def _assign(sites: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add each site's nearest ``centre`` and its squared distance from it, the ``cost``."""
+
+    def nearest(batches):
+        for batch in batches:
+            costs = sum((batch[axis].to_numpy()[:, None] - along) ** 2 for axis, along in zip(AXES, centres.T))
+            yield batch.append_column("centre", costs.argmin(axis=1)).append_column("cost", costs.min(axis=1))
+
+    return sites.mapInArrow(nearest, "x double, y double, z double, weight bigint, centre bigint, cost double")
+
+
+def _summarise(assigned: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each centre's size and vector sum, and the total cost."""
+    clusters = assigned.groupBy("centre").agg(
+        F.sum("weight"),
+        F.array(*(F.sum((F.col(axis) * F.col("weight")).cast(_EXACT)) for axis in AXES)),
+        F.sum(F.col("cost") * F.col("weight")),
     )
-    sizes, sums = np.zeros(len(centres), dtype=np.int64), np.zeros_like(centres)
-    for cluster in clusters:
-        sizes[cluster.centre], sums[cluster.centre] = cluster.size, cluster.sum
-    outliers = np.array(sorted((cluster.farthest for cluster in clusters), reverse=True))[:, 1:]
-    return sizes, sums, sum(cluster.total_cost for cluster in clusters), outliers
+    sizes, sums, costs = np.zeros(k, dtype=np.int64), np.zeros((k, len(AXES))), np.zeros(k)
+    for centre, *totals in clusters.collect():
+        sizes[centre], sums[centre], costs[centre] = totals
+    return sizes, sums, costs.sum()

@@ -12,11 +12,11 @@ from tremorline.schema import EVENT_COLUMNS
 from tremorline.session import materialize, run_together, scratch_folder
 from tremorline.sources.archive import append_to_archive, read_archive
 from tremorline.sources.datasets import load
-from tremorline.sources.event_table import EventTable
+from tremorline.sources.store import EventStore
 from tremorline.sources.table import Table
 
 
-def backfill(snapshots: DataFrame, table: EventTable, quarantine: Table) -> int:
+def backfill(snapshots: DataFrame, table: EventStore, quarantine: Table) -> int:
     """Add each event that the table lacks, from its first sighting, and return how many there were.
 
     No age cutoff applies, and an event's insert time is that of its poll. Features that cannot be

@@ -10,7 +10,7 @@ from tremorline.functions.geo import EARTH_RADIUS_KM, cartesian, distance_km, ha
 from tremorline.operators.dedup import first_per_key
 from tremorline.operators.grid import cube, with_cubes_near
 from tremorline.operators.joins import lookup_join
-from tremorline.session import materialize
+from tremorline.session import materialize, spread
 from tremorline.sources.datasets import load
 
 EXPOSURE_RADII_KM = (25, 50, 100)
@@ -92,7 +92,7 @@ def exposure(events: DataFrame, towns: DataFrame, least_magnitude: float = 4.0)
 
 def nearest_town(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored event with its nearest town and the distance to it."""
-    events = load(spark, data_dir, "earthquakes").select("id", "longitude", "latitude")
+    events = spread(load(spark, data_dir, "earthquakes").select("id", "longitude", "latitude"))
     return with_nearest_town(events, load(spark, data_dir, "towns")).drop("longitude", "latitude")
 
 

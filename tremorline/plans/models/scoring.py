@@ -3,8 +3,9 @@
 import math
 from datetime import datetime
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,17 +36,17 @@ def score_blasts(events: DataFrame, split: datetime) -> DataFrame:
     depth, magnitude = F.when(has_depth(), F.col("depth")), F.when(has_magnitude(), F.col("magnitude"))
     day_share = F.pmod("timestamp", F.lit(DAY_MS)) / DAY_MS + F.col("longitude") / 360
     solar_angle = F.when(has_event_time() & has_position(), day_share * math.tau)
-    features = _vector(
+    features = [
         *(F.tanh(depth / scale_km) for scale_km in (1, 3, 30)),
         *(magnitude, magnitude * magnitude),
         *(wave(solar_angle * harmonic) for harmonic in (1, 2) for wave in (F.sin, F.cos)),
         *(value.isNull().cast("double") for value in (depth, magnitude, solar_angle)),
+    ]
+    learner = LogisticRegression(family="binomial", regParam=0.001, maxIter=15, tol=1e-4)
+    log_odds = _fit_linear(learner, events.where(F.col("created_at") < split), features, is_blast, F.lit(0.0))
+    return events.where(F.col("created_at") >= split).select(
+        "id", is_blast.alias("is_blast"), (1 / (1 + F.exp(-log_odds))).alias("blast_probability")
     )
-    training, scored = _split(events.withColumns({"is_blast": is_blast, "features": features}), is_blast.cast("double"), split)
-    if training.isEmpty():
-        return scored.select("id", "is_blast", F.lit(0.5).alias("blast_probability"))
-    model = LogisticRegression(regParam=0.001, maxIter=15, tol=1e-4).fit(training)
-    return model.transform(scored).select("id", "is_blast", (1 - vector_to_array("probability")[0]).alias("blast_probability"))
 
 
 def predict_intensity(events: DataFrame, split: datetime) -> DataFrame:
@@ -55,16 +56,14 @@ def predict_intensity(events: DataFrame, split: datetime) -> DataFrame:
     of the distance from the source, which at the epicentre is the depth.
     """
     magnitude, depth = F.col("magnitude"), F.greatest("depth", F.lit(0.0))
-    features = _vector(magnitude, F.greatest(2 - magnitude, F.lit(0.0)), F.ln(depth + 10), F.ln(F.hypot(depth, 10.0)), depth)
-    rows = events.where(has_magnitude() & has_depth()).withColumns(
-        {"cdi": F.when(within("cdi", *INTENSITY_RANGE), F.col("cdi")), "features": features}
+    features = [magnitude, F.greatest(2 - magnitude, F.lit(0.0)), F.ln(depth + 10), F.ln(F.hypot(depth, 10.0)), depth]
+    reported = F.when(within("cdi", *INTENSITY_RANGE), F.col("cdi"))
+    plausible = events.where(has_magnitude() & has_depth())
+    learner = LinearRegression(solver="normal", regParam=0.001)
+    intensity = _fit_linear(learner, plausible.where(F.col("created_at") < split), features, reported, magnitude)
+    return plausible.where(F.col("created_at") >= split).select(
+        "id", reported.alias("cdi"), clamp(intensity, *INTENSITY_RANGE).alias("predicted_cdi")
     )
-    training, scored = _split(rows, F.col("cdi"), split)
-    if training.isEmpty():
-        predicted = scored.withColumn("prediction", magnitude)
-    else:
-        predicted = LinearRegression(solver="normal", regParam=0.001).fit(training).transform(scored)
-    return predicted.select("id", "cdi", clamp("prediction", *INTENSITY_RANGE).alias("predicted_cdi"))
 
 
 def first_reports_and_reviews(arrivals: DataFrame) -> DataFrame:
@@ -97,14 +96,20 @@ def predict_reviews(arrivals: DataFrame, split: datetime) -> DataFrame:
     )
 
 
-def _vector(*values: Column) -> Column:
-    return array_to_vector(F.array(*(F.coalesce(value, F.lit(0.0)) for value in values)))
-
+def _fit_linear(learner: Estimator, rows: DataFrame, features: list[Column], label: Column, untrained: Column) -> Column:
+    """Fit a linear model to the labelled rows, and return it as a plain expression that scores in the scan.
 
-def _split(rows: DataFrame, label: Column, split: datetime) -> tuple[DataFrame, DataFrame]:
-    """The labelled rows stored before the split time, and all rows stored from then on."""
-    training = rows.where((F.col("created_at") < split) & label.isNotNull()).select("features", label.alias("label"))
-    return training, rows.where(F.col("created_at") >= split)
+    A missing feature counts as zero. Without any labelled row the result is ``untrained``.
+    """
+    inputs = [F.coalesce(feature, F.lit(0.0)) for feature in features]
+    training = rows.where(label.isNotNull()).select(
+        array_to_vector(F.array(*inputs)).alias("features"), label.cast("double").alias("label")
+    )
+    if training.isEmpty():
+        return untrained
+    model = learner.fit(training)
+    terms = (value * weight for value, weight in zip(inputs, model.coefficients.toArray().tolist(), strict=True))
+    return sum(terms, F.lit(model.intercept))
 
 
 def blast_classifier(spark: SparkSession, data_dir: str, split: datetime = LAST_WEEK_START) -> DataFrame:

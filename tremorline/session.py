@@ -13,11 +13,12 @@ from tremorline.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# No result depends on these; they keep plans balanced, files skippable and shared storage tidy.
+# No result depends on these; they keep plans balanced and quick to build, files skippable and storage tidy.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.time import utc_date
 from tremorline.schema import SNAPSHOT_SCHEMA
-from tremorline.sources.files import WHOLE_FILE_SCHEMA
+from tremorline.sources.files import WHOLE_FILE_SCHEMA, Folder
 
 _DOCUMENT_NAME = r"/(\d+)_(\d+)_(\d+)\.geojson$"
 
@@ -34,9 +34,12 @@ def read_documents(spark: SparkSession, folder: str, streaming: bool = False) ->
 def append_to_archive(snapshots: DataFrame, folder: str) -> None:
     """Pack whole documents and their poll times into large Parquet files, in one folder per day.
 
-    Overlapping polls compress very well together, and years of them stay quick to list.
+    Overlapping polls compress very well together, and years of them stay quick to list. Polls that
+    the archive already holds are left out.
     """
     dated = snapshots.withColumn("poll_date", utc_date("polled_at"))
+    if Folder(snapshots.sparkSession, folder).exists():
+        dated = dated.join(read_archive(snapshots.sparkSession, folder), "snapshot_id", "left_anti")
     dated.hint("rebalance", "poll_date").write.parquet(folder, "append", "poll_date", compression="zstd")
 
 

@@ -16,6 +16,7 @@ from tremorline.operators.enrich import classify, stamp
 from tremorline.operators.joins import fits_broadcast
 from tremorline.schema import STORED_SCHEMA
 from tremorline.session import materialize
+from tremorline.sources.journal import Journal
 from tremorline.sources.table import Batch, Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -29,9 +30,10 @@ class EventTable:
     scan to the newest insert dates, in which case ids are unique only within so many dates.
     """
 
-    def __init__(self, spark: SparkSession, path: str, recent_dates: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, recent_dates: int | None = None, keep_journal: bool = False):
         self._table = Table(spark, path, partition_by="created_date")
         self._recent_dates = recent_dates
+        self._keep_journal = keep_journal
 
     def create(self, *extra_columns: str) -> Self:
         """Create the table if it is missing. Extra columns are declared like ``msg_offset bigint``."""
@@ -45,6 +47,10 @@ class EventTable:
         dates = {date for date in self._table.partitions() if date >= _date_text(created_from)}
         return self._table.read(dates).where(F.col("created_at") >= created_from)
 
+    def journal(self) -> Journal:
+        """What :meth:`insert_missing` has inserted under ``keep_journal``, for streaming monitors to follow."""
+        return Journal(self._table.spark, f"{self._table.path}/journal", self._table.schema)
+
     def load(self, events: DataFrame, clustered: bool = True) -> None:
         """Bulk-load events that have distinct ids, leaving out those already stored.
 
@@ -60,8 +66,11 @@ class EventTable:
         if receipt := self._table.receipt(batch):
             return receipt["written"]
         firsts = first_per_key(events, ["id"], order)
-        missing = materialize(self._conform(firsts.join(self._stored(like=events).select("id"), "id", "left_anti")))
+        unstored = firsts.join(self._stored(like=events).select("id"), "id", "left_anti")
+        missing = materialize(self._conform(unstored))
         written = missing.count()
+        if self._keep_journal:
+            self.journal().append(missing, written, batch)
         self._table.append(_clustered(missing), batch, written=written)
         return written
 

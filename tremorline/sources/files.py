@@ -15,20 +15,30 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_names: set[str] = set()
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._at(""))
-
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application exits."""
         if self.exists():
             raise FileExistsError(self.path)
-        self.create()
+        self._fs.mkdirs(self._at(""))
         self._fs.deleteOnExit(self._at(""))
 
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has had yet. Only what is written under such names can be discarded."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own_names.add(name)
+        return name
+
+    def discard_if_own(self, name: str) -> None:
+        """Delete an entry that this very object named, and leave any other alone."""
+        if name in self._own_names:
+            self._own_names.remove(name)
+            self._fs.delete(self._at(name), True)
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 

@@ -24,7 +24,7 @@ class Replay:
     A slice is any number of files, so each batch is read by the whole cluster.
     """
 
-    def __init__(self, rows: DataFrame, order: str, slices: int = 3):
+    def __init__(self, rows: DataFrame, order: str, slices: int = 2):
         spark = rows.sparkSession
         self._folder = Folder(spark, scratch_folder(spark))
         sliced = spread(rows).withColumn("slice", slice_number(rows, order, slices))

@@ -3,14 +3,16 @@
 Spark's ``overwrite`` deletes before it writes, and its ``append`` repeats rows when a batch is
 replayed. So every write here goes to a new folder, and takes effect when a small version file
 lists it among the table's folders. A job that stops midway changes nothing that a reader can see.
-Nothing is ever deleted; :meth:`Table.unused_folders` names what a retention policy may remove.
 A table has one writer at a time.
+
+A long-running job deletes folders that it wrote itself an hour after it replaced them. Nothing else
+is ever deleted; :meth:`Table.unused_folders` names what a retention policy may remove.
 """
 
 import json
-import uuid
+import time
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ from pyspark.sql.types import StructType
 from tremorline.operators.dedup import first_per_key
 from tremorline.sources.files import WHOLE_FILE_SCHEMA, Folder
 
+# How long readers of a replaced version have to finish.
+GRACE_SECONDS = 3_600
 _VERSION_FILE = "_version-{:012d}.json"
 
 
@@ -37,6 +41,9 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, dict] = field(default_factory=dict)
 
+    def writes(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders}
+
 
 class Table:
     """A table at ``path``, optionally split into one folder per value of a number or date column."""
@@ -48,6 +55,7 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._versions = 0
+        self._replaced_at: dict[str, float] = {}
 
     def exists(self) -> bool:
         return self._latest() is not None
@@ -78,7 +86,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed. Ask only while no writer is running."""
-        used = {folder.partition("/")[0] for folder in self._current().folders}
+        used = self._current().writes()
         return [f"{self.path}/{name}" for name in self._folder.names("write=*") if name not in used]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -116,16 +124,23 @@ class Table:
         if self.receipt(batch):
             return
         before = self._latest() or _Version(-1, rows.schema.jsonValue())
-        name = f"write=w{uuid.uuid4().hex}"
+        name = self._folder.new_name("write=w")
         rows.write.save(f"{self.path}/{name}", self.format, partitionBy=self.partition_by)
         added = [name]
         if self.partition_by:
             added = [f"{name}/{part}" for part in self._folder.names(f"{name}/{self.partition_by}=*")]
         kept = [] if dropped is None else [old for old in before.folders if _partition_of(old) not in dropped]
         receipts = {batch.writer: {"number": batch.number, **notes}} if batch else {}
-        self._save(
-            replace(before, number=before.number + 1, folders=kept + added, last_batches=before.last_batches | receipts)
-        )
+        after = _Version(before.number + 1, before.schema, kept + added, before.last_batches | receipts)
+        self._save(after)
+        self._retire(before.writes() - after.writes())
+
+    def _retire(self, replaced: set[str]) -> None:
+        now = time.monotonic()
+        self._replaced_at |= dict.fromkeys(replaced, now)
+        for name in [name for name, since in self._replaced_at.items() if now - since >= GRACE_SECONDS]:
+            self._folder.discard_if_own(name)
+            del self._replaced_at[name]
 
     def _save(self, version: _Version) -> None:
         self._folder.write_text(_VERSION_FILE.format(version.number), json.dumps(asdict(version)))

@@ -3,8 +3,6 @@
 Both are read as ``msg_offset``, ``key``, ``value`` and ``timestamp``.
 """
 
-import json
-import uuid
 from collections.abc import Sequence
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
@@ -14,11 +12,10 @@ from pyspark.sql import functions as F
 
 from tremorline.operators.ordered import number_rows
 from tremorline.schema import MESSAGE_SCHEMA
-from tremorline.sources.files import Folder
+from tremorline.sources.journal import Journal
 from tremorline.sources.table import Batch
 
 _RECORD = ("key", "value", "timestamp")
-_SEGMENT = "segment-{:012d}"
 
 
 class Topic(Protocol):
@@ -44,33 +41,18 @@ class FolderTopic:
     """Messages in Parquet files. Each publication appears at once, and a replayed batch is skipped."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._folder = Folder(spark, path)
+        self._journal = Journal(spark, path, MESSAGE_SCHEMA)
 
     def publish(self, messages: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
-        segments = self._folder.count_numbered(_SEGMENT)
-        progress = {"next_offset": 0, "last_batches": {}}
-        if segments:
-            progress = json.loads(self._folder.read_text(f"{_SEGMENT.format(segments - 1)}/_progress.json"))
-        if batch:
-            if progress["last_batches"].get(batch.writer, -1) >= batch.number:
-                return
-            progress["last_batches"][batch.writer] = batch.number
-
         numbered, count = number_rows(messages, order, "place")
-        offset = (F.col("place") + progress["next_offset"]).alias("msg_offset")
-        draft = f"_draft-{uuid.uuid4().hex}"
-        numbered.select(offset, *_RECORD).write.parquet(f"{self._folder.path}/{draft}")
-        progress["next_offset"] += count
-        self._folder.write_text(f"{draft}/_progress.json", json.dumps(progress))
-        self._folder.rename(draft, _SEGMENT.format(segments))
+        offset = F.col("place") + self._journal.row_count()
+        self._journal.append(numbered.select(offset.alias("msg_offset"), *_RECORD), count, batch)
 
     def read(self) -> DataFrame:
-        segments = [f"{self._folder.path}/segment-*"] if self._folder.exists(_SEGMENT.format(0)) else []
-        return self._spark.read.schema(MESSAGE_SCHEMA).parquet(*segments)
+        return self._journal.read()
 
     def read_stream(self) -> DataFrame:
-        return self._spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{self._folder.path}/segment-*")
+        return self._journal.read_stream()
 
 
 class KafkaTopic:

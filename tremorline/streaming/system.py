@@ -36,7 +36,7 @@ def run_system(
 def feed_to_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
     """Run the system over the stored polls, in two runs, and read back the last week's hourly panel."""
     folder = scratch_folder(spark)
-    polls = Replay(load(spark, data_dir, "feed_snapshots"), "polled_at", slices=2)
+    polls = Replay(load(spark, data_dir, "feed_snapshots"), "polled_at")
     while polls.deliver():
         dashboard = run_system(polls.stream, folder, [max(LOOKBACK_HOURS)], as_of)
     return dashboard.read("hourly").select("hour", "events")
