@@ -1,6 +1,8 @@
 """Comparing Spark results with those of DuckDB and of brute force."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,6 +32,12 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     assert len(got) == len(wanted)
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = (
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns

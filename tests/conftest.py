@@ -50,10 +50,19 @@ def folder(tmp_path) -> str:
 
 
 @pytest.fixture
-def nothing_is_small(spark, monkeypatch):
+def set_option(spark, request):
+    """Changes a SQL setting from its default for the length of one test."""
+
+    def change(key: str, value: str) -> None:
+        spark.conf.set(key, value)
+        request.addfinalizer(lambda: spark.conf.unset(key))
+
+    return change
+
+
+@pytest.fixture
+def nothing_is_small(set_option, monkeypatch):
     """Send small inputs down the paths meant for large ones: no broadcasts, and salted hot keys."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 20)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -39,9 +39,10 @@ def distance_km(longitude: Column | str, latitude: Column | str) -> Column:
     return F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine))) * (2 * EARTH_RADIUS_KM)
 
 
-def chord_of_arc(arc_km: float) -> float:
+def chord_of_arc(arc_km: Column | float) -> Column | float:
     """The straight-line length that spans a great-circle distance."""
-    return 2 * EARTH_RADIUS_KM * math.sin(arc_km / (2 * EARTH_RADIUS_KM))
+    sine = F.sin if isinstance(arc_km, Column) else math.sin
+    return 2 * EARTH_RADIUS_KM * sine(arc_km / (2 * EARTH_RADIUS_KM))
 
 
 def arc_of_chord(chord_km: Column) -> Column:

@@ -1,9 +1,9 @@
 """Relating events to the events around them without comparing every pair.
 
 A swarm can put a third of a catalogue within reach of itself, and then a join on nearby cells is
-quadratic. So events are sorted by place, magnitude and time and summarised in nested groups of 32,
-1,024 and so on. A search joins a probe to the widest groups near it, and opens a group only when
-its summary cannot decide for all its members. The answers are exact.
+quadratic. So events are sorted by place, magnitude and time and summarised in nested groups of 16,
+256 and so on. A search joins a probe to the widest groups near it, and opens a group only when its
+summary cannot decide for all its members. No event within reach is ever left out.
 """
 
 from collections.abc import Callable
@@ -13,51 +13,63 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorline.functions.events import has_magnitude
-from tremorline.functions.geo import AXES, arc_of_chord, cartesian, has_position, vector_length
+from tremorline.functions.events import MAGNITUDE_RANGE, has_magnitude
+from tremorline.functions.geo import AXES, cartesian, chord_of_arc, has_position, vector_length
 from tremorline.functions.numbers import floor_div
 from tremorline.functions.time import has_event_time
 from tremorline.functions.zorder import z_order
 from tremorline.operators.grid import bounding_box, cube, gap_to_box, reach_over_box, with_cubes_near
 from tremorline.operators.joins import Lookup
 from tremorline.operators.ordered import number_rows
-from tremorline.session import run_together, spread
+from tremorline.session import run_together, tuned
 
-FAN_OUT = 32
+FAN_OUT = 16
 _POINT = ("id", "timestamp", "magnitude", *AXES)
 _CUBE_KM = 128.0
-# The sort order splits time four ways whenever it halves space, from 25 days and a cube downwards.
+# The sort order splits time four ways whenever it halves space, from 25 days and a cube down to one tick.
 _ORDER_LEVELS = 12
+_TICK_MS = 128
 
 
 class Span(NamedTuple):
-    """What holds for all members of a group, seen from a probe. A lag is positive for an earlier member."""
+    """What holds for all members of a group, seen from a probe.
 
-    min_km: Column
-    max_km: Column
+    Distances are straight lines in km, and a lag is positive for an earlier member. ``strongest``
+    has the fields of an event and sorts by falling magnitude, then by time, then by id.
+    """
+
+    min_chord: Column
+    max_chord: Column
     min_lag_ms: Column
     max_lag_ms: Column
     min_magnitude: Column
     max_magnitude: Column
     min_id: Column
-    # Sorts the strongest member first, then the earliest, then the smallest id; its fields are those of the event.
     strongest: Column
 
 
-def located_events(events: DataFrame, least_magnitude: float = -2.0) -> DataFrame:
+SpanRule = Callable[[Span], Column]
+
+
+def located_events(events: DataFrame, least_magnitude: float = MAGNITUDE_RANGE[0]) -> DataFrame:
     """The events with a time, a position and a plausible magnitude, as points in space."""
     usable = events.where(has_event_time() & has_position() & has_magnitude(least_magnitude))
     return usable.withColumns(cartesian()).select(*_POINT)
 
 
 class EventGroups:
-    """Nested summaries of :func:`located_events`. Probes have the same columns as ``events``."""
+    """Nested summaries of :func:`located_events`. Probes are taken from ``events``, which is evenly dealt out.
 
-    def __init__(self, events: DataFrame):
+    ``extras`` are further aggregates of each group that :meth:`cover` passes on.
+    """
+
+    def __init__(self, events: DataFrame, **extras: Column):
+        spark = tuned(events.sparkSession)
+        self._extras = extras
         steps = {f"_{axis}": F.floor(F.col(axis) / _CUBE_KM * 2**_ORDER_LEVELS) for axis in AXES}
-        keyed = events.withColumns({"cube": cube(_CUBE_KM), "_tick": floor_div("timestamp", 128), **steps}).select(
+        keyed = events.withColumns({"_tick": floor_div("timestamp", _TICK_MS), **steps}).select(
             *_POINT,
-            "cube",
+            cube(_CUBE_KM).alias("cube"),
             F.floor("magnitude").alias("band"),
             floor_div("_tick", 4**_ORDER_LEVELS).alias("period"),
             z_order(_ORDER_LEVELS, _tick=2, **dict.fromkeys(steps, 1)).alias("curve"),
@@ -65,52 +77,46 @@ class EventGroups:
         self._sorted, _ = number_rows(keyed, ["cube", "band", "period", "curve", "id"], "place")
         fullest = self._sorted.groupBy("cube").count().agg(F.max("count")).first()[0] or 0
         self._levels = 1
-        while fullest > FAN_OUT ** (self._levels + 1):
+        while fullest > 2 * FAN_OUT ** (self._levels + 1):
             self._levels += 1
-        self.events = spread(self._sorted.select(*_POINT), "id")
+        tasks = max(self._sorted.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        self.events = self._sorted.select(*_POINT).repartition(tasks, "id")
 
-    def best_match(self, probes: DataFrame, reach_km: Callable[[Column], Column], cost: Callable[[Span], Column]) -> DataFrame:
+    def best_match(self, probes: DataFrame, reach_km: Callable[[Column], Column], cost: SpanRule) -> DataFrame:
         """The lowest ``cost`` of any event, per probe ``id`` that has a match.
 
         ``cost`` gives the least that a member of a span can cost, or null if none can match, and is
         exact for a single event. ``reach_km`` bounds the distance of a match by its magnitude.
         """
-        bound, best = cost(_group_span()), F.min(cost(_event_span())).over(Window.partitionBy("id"))
+        bound, exact = cost(_group_span()), cost(_event_span())
         pairs, finer_levels = self._start(probes, reach_km)
         for parts in finer_levels:
-            possible = pairs.withColumn("bound", bound).where(F.col("bound").isNotNull()).withColumn("best", best)
-            pairs = _open(possible.where(_no_worse("bound")).drop("bound"), parts)
-        matches = pairs.withColumn("cost", cost(_event_span())).where(F.col("cost").isNotNull() & _no_worse("cost"))
+            possible = pairs.withColumn("bound", bound).where(F.isnotnull("bound"))
+            compared = possible.withColumn("best", F.min(exact).over(Window.partitionBy("id")))
+            pairs = _open(compared.where("best IS NULL OR bound <= best").drop("bound"), parts)
+        matches = pairs.withColumn("cost", exact).where("cost <= coalesce(best, cost)")
         return matches.groupBy("id").agg(F.min("cost").alias("cost"))
 
-    def cover(
-        self, probes: DataFrame, reach_km: float, may_match: Callable[[Span], Column], is_alike: Callable[[Span], Column]
-    ) -> DataFrame:
+    def cover(self, probes: DataFrame, reach_km: float, may_match: SpanRule, is_alike: SpanRule) -> DataFrame:
         """Each probe's matching events within reach, as a few disjoint groups.
 
-        A row has the group's number of ``events``, its ``strongest`` member, its ``mean_lag_ms`` and
-        ``mean_magnitude``, and ``mid_km``, halfway between its nearest and farthest possible distance.
-        ``may_match`` is false when no member of a span matches, and is exact for a single event.
-        ``is_alike`` is true when all members match and the caller need not tell them apart.
+        A row has the group's number of ``events``, its ``strongest`` member and the extras, which
+        are null for a lone event. ``may_match`` is false when no member of a span matches, and is
+        exact for a single event. ``is_alike`` is true when all members match and the caller need
+        not tell them apart.
         """
-        group, event = _group_span(), _event_span()
-        summary = {
-            "events": F.col("group.events"),
-            "mean_lag_ms": F.col("timestamp") - F.col("group.mean_ms"),
-            "mean_magnitude": F.col("group.mean_magnitude"),
-            "mid_km": (group.min_km + group.max_km) / 2,
-        }
-        single = dict(zip(summary, (F.lit(1), event.min_lag_ms, event.min_magnitude, event.min_km), strict=True))
-        columns = [*probes.columns, *summary, "group.strongest"]
+        group, event, reach = _group_span(), _event_span(), chord_of_arc(reach_km)
+        summary = [f"group.{name}" for name in ("strongest", "events", *self._extras)]
+        is_possible = may_match(group) & (group.min_chord <= reach)
+        is_settled = is_alike(group) & (group.max_chord <= reach)
         pairs, finer_levels = self._start(probes, lambda _: F.lit(reach_km))
         found = []
         for parts in finer_levels:
-            possible = pairs.where((group.min_km <= reach_km) & may_match(group))
-            settled = (group.max_km <= reach_km) & is_alike(group)
-            found.append(possible.where(settled).withColumns(summary).select(columns))
-            pairs = _open(possible.where(~settled), parts)
-        found.append(pairs.where(may_match(event) & (event.min_km <= reach_km)).withColumns(single).select(columns))
-        return reduce(DataFrame.unionByName, found)
+            found.append(pairs.where(is_possible & is_settled).select(*probes.columns, *summary))
+            pairs = _open(pairs.where(is_possible & ~is_settled), parts)
+        singles = pairs.where(may_match(event) & (event.min_chord <= reach))
+        found.append(singles.select(*probes.columns, "group.strongest", F.lit(1).alias("events")))
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), found)
 
     def _start(self, probes: DataFrame, reach_km: Callable[[Column], Column]) -> tuple[DataFrame, list[Lookup]]:
         """The probes paired with the widest groups that may reach them, and the levels that those open into."""
@@ -123,8 +129,8 @@ class EventGroups:
 
     def _groups(self, level: int) -> DataFrame:
         """The ``group`` structs of a level by ``cube`` and ``parent``. Those of level 0 are single events."""
-        member = F.struct((-F.col("magnitude")).alias("rank"), "timestamp", "id", "magnitude", *AXES)
-        numbered = self._sorted.withColumn("number", floor_div("place", FAN_OUT**level))
+        member = F.expr(f"struct(-magnitude AS rank, timestamp, id, magnitude, {', '.join(AXES)})")
+        numbered = self._sorted.withColumn("number", F.expr(f"place div {FAN_OUT**level}"))
         if level == 0:
             groups = numbered.select("cube", "number", member.alias("strongest"))
         else:
@@ -133,13 +139,12 @@ class EventGroups:
                 F.count("*").alias("events"),
                 F.min("id").alias("min_id"),
                 F.min("magnitude").alias("min_magnitude"),
-                F.avg("magnitude").alias("mean_magnitude"),
                 F.min("timestamp").alias("first_ms"),
                 F.max("timestamp").alias("last_ms"),
-                F.avg("timestamp").alias("mean_ms"),
                 *bounding_box(),
+                *(aggregate.alias(name) for name, aggregate in self._extras.items()),
             )
-        return groups.select("cube", floor_div("number", FAN_OUT).alias("parent"), F.struct("*").alias("group"))
+        return groups.selectExpr("cube", f"number div {FAN_OUT} AS parent", "struct(*) AS group")
 
 
 def _open(pairs: DataFrame, parts: Lookup) -> DataFrame:
@@ -149,8 +154,8 @@ def _open(pairs: DataFrame, parts: Lookup) -> DataFrame:
 
 def _group_span() -> Span:
     return Span(
-        arc_of_chord(gap_to_box("group")),
-        arc_of_chord(reach_over_box("group")),
+        gap_to_box("group"),
+        reach_over_box("group"),
         F.col("timestamp") - F.col("group.last_ms"),
         F.col("timestamp") - F.col("group.first_ms"),
         F.col("group.min_magnitude"),
@@ -163,10 +168,6 @@ def _group_span() -> Span:
 def _event_span() -> Span:
     """The span of just the strongest member of a group."""
     event = F.col("group.strongest")
-    distance = arc_of_chord(vector_length("group.strongest.{axis} - {axis}"))
+    chord = vector_length("group.strongest.{axis} - {axis}")
     lag = F.col("timestamp") - event["timestamp"]
-    return Span(distance, distance, lag, lag, event["magnitude"], event["magnitude"], event["id"], event)
-
-
-def _no_worse(name: str) -> Column:
-    return F.col("best").isNull() | (F.col(name) <= F.col("best"))
+    return Span(chord, chord, lag, lag, event["magnitude"], event["magnitude"], event["id"], event)

@@ -32,7 +32,7 @@ def with_cubes_near(
 
 def bounding_box() -> list[Column]:
     """Aggregates for the box around a group of points: ``min_x``, ``max_x`` and so on."""
-    return [extreme(axis).alias(f"{extreme.__name__}_{axis}") for axis in AXES for extreme in (F.min, F.max)]
+    return [F.expr(f"{extreme}({axis}) AS {extreme}_{axis}") for axis in AXES for extreme in ("min", "max")]
 
 
 def gap_to_box(box: str) -> Column:

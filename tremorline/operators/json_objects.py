@@ -3,19 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorline.session import tuned
+
 _END = "_end_of_document"
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str, allow_nan: bool = False) -> DataFrame:
     """Add a struct of the given ``fields``, which is null unless ``text`` is exactly one JSON object.
 
-    A field of the wrong type is null and leaves the others alone. Of a repeated key the last value
-    counts, which for variant fields takes the session setting made here.
+    A field of the wrong type is null and leaves the others alone. Of a repeated key the last value counts.
 
     ``from_json`` stops at the first closing brace and ignores what follows. So the text is parsed
     as the first element of a list whose second element marks the end, and the mark must be reached.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    tuned(rows.sparkSession)
     length = F.octet_length(text)
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), length.cast("string"), F.lit("}]"))
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}

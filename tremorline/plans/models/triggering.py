@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.functions.geo import EARTH_RADIUS_KM
+from tremorline.functions.geo import AXES, EARTH_RADIUS_KM, vector_length
 from tremorline.functions.numbers import clamp
 from tremorline.functions.time import DAY_MS, WEEK_MS
 from tremorline.operators.event_groups import EventGroups, Span, located_events
@@ -69,9 +69,15 @@ class TriggeringFit(NamedTuple):
     passes: int
 
 
-def fit_triggering(events: DataFrame, start: datetime, end: datetime, tolerance: float = 0.003, max_passes: int = 50) -> TriggeringFit:
+def fit_triggering(
+    events: DataFrame, start: datetime, end: datetime, tolerance: float = 0.003, max_passes: int = 50
+) -> TriggeringFit:
     """Fit the model to the events of a period, until a pass gives under ``tolerance`` of them another cause."""
-    groups = EventGroups(located_events(events.where(in_time_range(start, end)), LEAST_MAGNITUDE))
+    groups = EventGroups(
+        located_events(events.where(in_time_range(start, end)), LEAST_MAGNITUDE),
+        mean=F.struct(*(F.avg(name).alias(name) for name in ("timestamp", "magnitude", *AXES))),
+        scatter_km2=sum(map(F.var_pop, AXES)),
+    )
     causes = materialize(_possible_causes(groups))
     exposure = _exposure(groups.events, end)
     cell_exposure = _CELL_AREAS_KM2 * ((end - start) / timedelta(days=1))
@@ -95,21 +101,23 @@ def _possible_causes(groups: EventGroups) -> DataFrame:
         return (span.max_lag_ms > 0) & (span.min_lag_ms <= WEEK_MS)
 
     def is_alike(span: Span) -> Column:
-        """A group no wider than one bin in each respect goes whole into the bin of its middle."""
-        return (
-            (span.max_lag_ms <= F.least(span.min_lag_ms * 2, F.lit(WEEK_MS)))
-            & (span.max_km <= F.greatest(span.min_km * 2, F.lit(_DISTANCE_EDGES_KM[1])))
-            & (span.max_magnitude - span.min_magnitude < 2 * _MAGNITUDE_STEP)
-        )
-
-    lag_bin = _doubling_bin(F.col("mean_lag_ms") / DAY_MS, _LAG_EDGES_DAYS)
-    distance_bin = _doubling_bin(F.col("mid_km"), _DISTANCE_EDGES_KM)
-    trigger_bin = (_magnitude_bin("mean_magnitude") * _SHAPE[1] + lag_bin) * _SHAPE[2] + distance_bin
+        """Seen from afar, in time or in space, a group of similar events goes whole into the bin of its mean."""
+        is_long_ago = span.max_lag_ms <= span.min_lag_ms * 2
+        is_far_off = (span.min_lag_ms > 0) & (span.max_lag_ms <= WEEK_MS) & (span.max_chord <= span.min_chord * 2)
+        return (span.max_magnitude - span.min_magnitude < 2 * _MAGNITUDE_STEP) & (is_long_ago | is_far_off)
+
+    lag_days = (F.col("timestamp") - F.coalesce("mean.timestamp", "strongest.timestamp")) / DAY_MS
+    to_centre = vector_length("coalesce(mean.{axis}, strongest.{axis}) - {axis}")
+    distance = F.sqrt(F.pow(to_centre, 2) + F.coalesce("scatter_km2", F.lit(0.0)))
+    magnitude_bin = _magnitude_bin(F.coalesce("mean.magnitude", "strongest.magnitude"))
+    lag_bin, distance_bin = _doubling_bin(lag_days, _LAG_EDGES_DAYS), _doubling_bin(distance, _DISTANCE_EDGES_KM)
+    trigger_bin = ((magnitude_bin * _SHAPE[1] + lag_bin) * _SHAPE[2] + distance_bin).alias("cause")
     row = clamp(F.floor(F.degrees(F.atan2("z", F.hypot("x", "y"))) + 90), 0, 179)
     column = clamp(F.floor(F.degrees(F.atan2("y", "x")) + 180), 0, 359)
 
     event = ["id", "timestamp", "magnitude"]
-    triggers = groups.cover(groups.events, REACH_KM, may_match, is_alike).select(*event, trigger_bin.alias("cause"), "events")
+    predecessors = groups.cover(groups.events, REACH_KM, may_match, is_alike).where(lag_days <= WEEK_MS / DAY_MS)
+    triggers = predecessors.select(*event, trigger_bin, "events")
     background = groups.events.select(*event, row * 360 + column + _TRIGGER_BINS, F.lit(1))
     counted = triggers.union(background).groupBy(*event, "cause").agg(F.sum("events").alias("count"))
     return counted.groupBy(*event).agg(F.collect_list(F.struct("cause", "count")).alias("causes"))
@@ -121,7 +129,7 @@ def _exposure(events: DataFrame, end: datetime) -> np.ndarray:
     edges = _LAG_EDGES_DAYS.tolist()
     watched = (F.sum(clamp((days_left - low) / (high - low), 0.0, 1.0)) for low, high in zip(edges, edges[1:]))
     exposure = np.zeros(_SHAPE[:2])
-    for magnitude_bin, totals in events.groupBy(_magnitude_bin("magnitude")).agg(F.array(*watched)).collect():
+    for magnitude_bin, totals in events.groupBy(_magnitude_bin(F.col("magnitude"))).agg(F.array(*watched)).collect():
         exposure[magnitude_bin] = totals
     return exposure
 
@@ -185,8 +193,8 @@ def _bin_shares(edges: np.ndarray, offset: np.ndarray | float, exponent: np.ndar
     return mass / mass.sum(axis=-1, keepdims=True)
 
 
-def _magnitude_bin(magnitude: str) -> Column:
-    return clamp(F.floor((F.col(magnitude) - LEAST_MAGNITUDE) / _MAGNITUDE_STEP), 0, _SHAPE[0] - 1)
+def _magnitude_bin(magnitude: Column) -> Column:
+    return clamp(F.floor((magnitude - LEAST_MAGNITUDE) / _MAGNITUDE_STEP), 0, _SHAPE[0] - 1)
 
 
 def _doubling_bin(value: Column, edges: np.ndarray) -> Column:

@@ -14,8 +14,8 @@ SEQUENCE_RADIUS_KM = 50.0
 # The modified Omori law: aftershocks come at a rate that follows (days + c) ** -p.
 OMORI_C_DAYS = 0.02
 OMORI_P_RANGE = (0.2, 3.0)
-# Delays this close, relatively, may be replaced by their mean: their logarithms move by under 1e-9.
-_ALIKE_DELAYS = 8e-5
+# When delays differ by no more than this share, four moments give the mean of their logarithms to 1e-9.
+_ALIKE_DELAYS = 0.035
 
 
 def sequence_summaries(events: DataFrame, least_magnitude: float = MAIN_SHOCK_MAGNITUDE) -> DataFrame:
@@ -32,7 +32,11 @@ def sequence_summaries(events: DataFrame, least_magnitude: float = MAIN_SHOCK_MA
     near = groups.cover(shocks, SEQUENCE_RADIUS_KM, may_match, is_alike)
     phased = near.withColumn("phase", _phase(F.col("timestamp") - F.col("strongest.timestamp")))
     is_after = F.col("phase").isin("first day", "later days")
-    counted = {"foreshocks": F.col("phase") == "week before", "aftershocks": is_after, "first_day": F.col("phase") == "first day"}
+    counted = {
+        "foreshocks": F.col("phase") == "week before",
+        "aftershocks": is_after,
+        "first_day": F.col("phase") == "first day",
+    }
     largest = F.min(F.when(is_after, F.col("strongest")))
     sequences = phased.groupBy("id").agg(
         *(F.sum(F.when(condition, F.col("events"))).alias(name) for name, condition in counted.items()),
@@ -42,29 +46,34 @@ def sequence_summaries(events: DataFrame, least_magnitude: float = MAIN_SHOCK_MA
     return shocks.select("id", "magnitude").join(sequences, "id", "left").fillna(0, list(counted))
 
 
-def decay_fits(events: DataFrame, least_magnitude: float = MAIN_SHOCK_MAGNITUDE, least_aftershocks: int = 10) -> DataFrame:
+def decay_fits(events: DataFrame, least_magnitude: float = MAIN_SHOCK_MAGNITUDE, least_events: int = 10) -> DataFrame:
     """The most likely Omori exponent, ``decay_p``, of each main shock's first week of aftershocks.
 
     The likelihood depends on the delays only through the mean of their logarithms, so that is all
     that is gathered per shock.
     """
-    groups = EventGroups(located_events(events))
+    moments = {"mean": F.avg, "deviation": F.stddev_pop, "skewness": F.skewness, "kurtosis": F.kurtosis}
+    groups = EventGroups(located_events(events), **{name: moment("timestamp") for name, moment in moments.items()})
     shocks = groups.events.where(F.col("magnitude") >= least_magnitude)
+    offset_ms = OMORI_C_DAYS * DAY_MS
 
     def may_match(span: Span) -> Column:
         return (span.min_magnitude < F.col("magnitude")) & (span.min_lag_ms < 0) & (span.max_lag_ms >= -WEEK_MS)
 
     def is_alike(span: Span) -> Column:
         all_match = (span.max_magnitude < F.col("magnitude")) & (span.max_lag_ms < 0) & (span.min_lag_ms >= -WEEK_MS)
-        return all_match & (span.max_lag_ms - span.min_lag_ms <= (OMORI_C_DAYS * DAY_MS - span.max_lag_ms) * _ALIKE_DELAYS)
+        return all_match & (span.max_lag_ms - span.min_lag_ms <= (offset_ms - span.max_lag_ms) * _ALIKE_DELAYS)
 
-    log_delay = F.ln(OMORI_C_DAYS - F.col("mean_lag_ms") / DAY_MS)
+    delay_ms = F.coalesce("mean", "strongest.timestamp") - F.col("timestamp") + offset_ms
+    ratio = F.col("deviation") / delay_ms
+    series = ratio * ratio * (-1 / 2 + ratio * (F.col("skewness") / 3 - ratio * (F.col("kurtosis") + 3) / 4))
+    log_delay = F.ln(delay_ms / DAY_MS) + F.coalesce(series, F.lit(0.0))
     sequences = (
         groups.cover(shocks, SEQUENCE_RADIUS_KM, may_match, is_alike)
         .groupBy("id", "magnitude")
         .agg(F.sum("events").alias("aftershocks"), (F.sum(log_delay * F.col("events")) / F.sum("events")).alias("mean_log"))
     )
-    fitted = sequences.where(F.col("aftershocks") >= least_aftershocks)
+    fitted = sequences.where(F.col("aftershocks") >= least_events)
     return fitted.withColumn("decay_p", _most_likely_exponent(F.col("mean_log"))).drop("mean_log")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorline.functions.geo import arc_of_chord, chord_of_arc
 from tremorline.functions.time import DAY_MS, WEEK_MS
 from tremorline.operators.event_groups import EventGroups, Span, located_events
 from tremorline.operators.graph import trace_roots
@@ -33,13 +34,14 @@ def decluster(events: DataFrame) -> DataFrame:
 
     def cost(span: Span) -> Column:
         # Windows are longest just below the magnitude at which the formula changes.
+        small_magnitude = F.least(span.max_magnitude, F.lit(LARGE_MAGNITUDE))
         days = F.greatest(
-            F.when(span.min_magnitude < LARGE_MAGNITUDE, _power_law(WINDOW_DAYS, F.least(span.max_magnitude, F.lit(LARGE_MAGNITUDE)))),
+            F.when(span.min_magnitude < LARGE_MAGNITUDE, _power_law(WINDOW_DAYS, small_magnitude)),
             F.when(span.max_magnitude >= LARGE_MAGNITUDE, _power_law(LARGE_WINDOW_DAYS, span.max_magnitude)),
         )
         is_earlier_and_larger = (span.max_magnitude > F.col("magnitude")) & (span.max_lag_ms > 0)
-        is_in_window = (span.min_lag_ms <= days * DAY_MS) & (span.min_km <= reach_km(span.max_magnitude))
-        return F.when(is_earlier_and_larger & is_in_window, span.strongest)
+        is_in_reach = span.min_chord <= chord_of_arc(reach_km(span.max_magnitude))
+        return F.when(is_earlier_and_larger & is_in_reach & (span.min_lag_ms <= days * DAY_MS), span.strongest)
 
     groups = EventGroups(located_events(events))
     marked = groups.events.join(groups.best_match(groups.events, reach_km, cost), "id", "left")
@@ -58,10 +60,11 @@ def trigger_trees(events: DataFrame, least_magnitude: float = 2.0) -> DataFrame:
 
     def cost(span: Span) -> Column:
         years = F.greatest(span.min_lag_ms, F.lit(1)) / _YEAR_MS
-        spread = F.pow(F.greatest(span.min_km, F.lit(LOCATION_ERROR_KM)), FRACTAL_DIMENSION)
-        proximity = years * spread * F.pow(10.0, -span.max_magnitude)
-        is_candidate = (span.max_lag_ms > 0) & (span.min_lag_ms <= WEEK_MS) & (span.min_km <= TRIGGER_REACH_KM)
-        return F.when(is_candidate & (proximity < PROXIMITY_THRESHOLD), F.struct(proximity.alias("proximity"), span.min_id.alias("id")))
+        km = F.greatest(arc_of_chord(span.min_chord), F.lit(LOCATION_ERROR_KM))
+        proximity = years * F.pow(km, FRACTAL_DIMENSION) * F.pow(10.0, -span.max_magnitude)
+        is_recent = (span.max_lag_ms > 0) & (span.min_lag_ms <= WEEK_MS)
+        is_close = (span.min_chord <= chord_of_arc(TRIGGER_REACH_KM)) & (proximity < PROXIMITY_THRESHOLD)
+        return F.when(is_recent & is_close, F.struct(proximity.alias("proximity"), span.min_id.alias("id")))
 
     groups = EventGroups(located_events(events, least_magnitude))
     closest = groups.best_match(groups.events, lambda _: F.lit(TRIGGER_REACH_KM), cost)

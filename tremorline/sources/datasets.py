@@ -4,6 +4,8 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorline.session import tuned
+
 # The period that the ready-made queries report on unless they are given another clock.
 PERIOD_START = datetime(2024, 1, 1, tzinfo=UTC)
 PERIOD_END = datetime(2024, 1, 31, tzinfo=UTC)
@@ -11,4 +13,4 @@ LAST_WEEK_START = PERIOD_END - timedelta(days=7)
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return tuned(spark).read.parquet(f"{data_dir}/{table}.parquet")

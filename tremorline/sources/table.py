@@ -93,10 +93,11 @@ class Table:
         """The rows of the table, or of some partitions, as they are now; later writes do not show."""
         version = self._current()
         schema = StructType.fromJson(version.schema)
-        folders = [name for name in version.folders if partitions is None or _partition_of(name) in partitions]
-        reader = self.spark.read.format(self.format).schema(schema).option("basePath", self.path)
-        rows = reader.load([f"{self.path}/{name}" for name in folders]).selectExpr(*schema.names)
-        return rows if folders else rows.limit(0)
+        chosen = [name for name in version.folders if partitions is None or _partition_of(name) in partitions]
+        if not chosen:
+            return self.spark.read.schema(schema).parquet().limit(0)
+        paths = [f"{self.path}/{name}" for name in chosen]
+        return self.spark.read.load(paths, self.format, schema, basePath=self.path).selectExpr(*schema.names)
 
     def receipt(self, batch: Batch | None) -> dict | None:
         """What was noted with the writer's last batch if ``batch`` is already in, otherwise None."""

@@ -11,21 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tremorline.session import default_settings
+from tremorline.session import tuned
 from tremorline.sources.table import Batch
 
 CATCH_UP = None
 POLL_SECONDS = 60
 BATCH_SECONDS = 30
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start_batches(
     stream: DataFrame,
@@ -43,8 +35,8 @@ def start_batches(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     trigger = {"availableNow": True} if interval is CATCH_UP else {"processingTime": f"{interval} seconds"}
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
-        return writer.trigger(**trigger).start()
+    tuned(stream.sparkSession)
+    return writer.trigger(**trigger).start()
 
 
 def first_seen(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
