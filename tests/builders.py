@@ -97,7 +97,7 @@ def awkward_events(seed: int, count: int) -> list[dict]:
         row = event(
             f"e{number}",
             magnitude=mostly(round(draw.expovariate(0.5) - 0.5, 1), None, NAN, INF, -INF, -2.0, 10.0, 6.0, 6.5, 6.49),
-            place=mostly(f"{number} km N of Town {number % 7}, Land {number % 3}", None, "", " ÉIRE\t", "a, b, ", "X OF Ü"),
+            place=mostly(f"9 km N of Town {number % 7}, Land {number % 3}", None, "", " ÉIRE\t", "a, b, ", "X OF Ü"),
             timestamp=mostly(NOW_MS - age, None, 0, -1_500, NOW_MS + DAY_MS, 10**17, -(10**17)),
             longitude=mostly(longitude, None, NAN, 180.0, -180.0, 241.0, 0.0, 4.0, 6.0, -20.0, 170.0),
             latitude=mostly(latitude, None, NAN, 90.0, -118.0, 0.0, 4.0, 6.0, 45.0),
@@ -147,9 +147,9 @@ def _awkward_reports(draw: random.Random, count: int) -> list[dict]:
         if draw.random() < 0.6:
             report["updated"] = str(NOW_MS - draw.randrange(-3, 400) * HOUR_MS // 2)
         if draw.random() < 0.5:
-            report.update(magnitude=draw.choice([1.0, NAN]), longitude=None, latitude=0.0, depth=1.0, status="automatic")
+            report.update(magnitude=draw.choice([1.0, NAN]), longitude=None, latitude=0, depth=1, status="automatic")
         if draw.random() < 0.15:
-            odd = [("id", None), ("id", ""), ("id", "HOT"), ("id", "hot "), ("id", "x" * 256), ("id", "\U0001f30b" * 255)]
+            odd = [("id", id) for id in (None, "", "HOT", "hot ", "x" * 256, "\U0001f30b" * 255)]
             odd += [("net", "\U0001f30b" * 10), ("net", "n" * 11), ("tz", " " * 11), ("place", "long " * 9_000)]
             report.update([draw.choice(odd)])
     return reports
@@ -165,33 +165,37 @@ def _awkward_arrivals(draw: random.Random, count: int) -> list[dict]:
 
 
 def _json_safe(report: dict) -> dict:
-    return {name: None if isinstance(value, float) and not math.isfinite(value) else value for name, value in report.items()}
+    return {name: None if value in (NAN, INF, -INF) else value for name, value in report.items()}
 
 
 def _awkward_messages(draw: random.Random, count: int) -> list[dict]:
-    unreadable = [None, b"", b"null", b"[1]", b'[{"id":"a"}]', b'{"id":"a"', b'{"id":"a"} x', b"{'id':'a'}", b'{"id":"\xff"}']
+    unreadable = [None, b"", b"null", b"[1]", b'[{"id":"a"}]', b'{"id":"a"', b'{"id":"a"} x', b"{'id':'a'}"]
+    unreadable += [b'{"id":"\xff"}']
     mistyped = [("id", 7), ("magnitude", "2.5"), ("magnitude", "NaN"), ("nst", 2.0), ("sig", 2**31), ("tsunami", False)]
-    mistyped += [("timestamp", str(NOW_MS)), ("timestamp", 2**63), ("depth", 7), ("updated", NOW_MS), ("place", {"a": [1]})]
+    mistyped += [("timestamp", "12"), ("timestamp", 2**63), ("depth", 7), ("updated", NOW_MS), ("place", {"a": [1]})]
     rows = []
     for number, report in enumerate(_awkward_reports(draw, count)):
         value = _json_safe(report) | dict(draw.sample(mistyped, draw.choice([0, 0, 0, 1, 2])))
         value.pop(draw.choice(list(_EVENT)), None)
-        rows.append(message(number * 2, draw.choice(unreadable) if draw.random() < 0.1 else value, report["created_at"]))
+        payload = draw.choice(unreadable) if draw.random() < 0.1 else value
+        rows.append(message(number * 2, payload, report["created_at"]))
     return draw.sample(rows, len(rows))
 
 
 def _awkward_polls(draw: random.Random, count: int) -> list[dict]:
     unusable = [None, "", " ", "{}", "[]", "<html>", '{"features":null}', '{"features":{}}', '{"features":[]}']
-    unusable += ['{"Features":[{}]}', '{"features":[{}]', '{"features":[{}]}{}', '[{"features":[{}]}]', '{"features":[1]}']
+    unusable += ['{"Features":[{}]}', '{"features":[{}]', '{"features":[{}]}{}', '[{"features":[{}]}]']
+    unusable += ['{"features":[1]}']
     broken = [None, "{}", [], {}, {"id": 7}, {"id": None}, {"id": "g", "geometry": None}, {"id": "p", "properties": []}]
     broken += [{"id": "c", "geometry": {"coordinates": shape}} for shape in (None, 5, [], [1], [1, None, "2", 4])]
     rows = []
     for number in range(count):
-        millis = NOW_MS - draw.choice([draw.randrange(20) * 60_000, draw.randrange(240) * HOUR_MS]) + draw.choice([0, 0.5])
+        age = draw.choice([draw.randrange(20) * 60_000, draw.randrange(240) * HOUR_MS])
+        millis = NOW_MS - age + draw.choice([0, 0.5])
         features = draw.sample(broken, draw.choice([0, 0, 1, 3]))
         for _ in range(draw.randrange(8)):
             properties = {
-                "time": draw.choice([int(millis) - 60_000, int(millis) - HOUR_MS, int(millis) - 9 * DAY_MS, None, "1", 2.0]),
+                "time": draw.choice([*(int(millis) - lag for lag in (60_000, HOUR_MS, 9 * DAY_MS)), None, "1", 2.0]),
                 "mag": draw.choice([1.5, 4, -0.25, None, "2.5", True, 1e-7]),
                 "updated": draw.choice([1, 1, 2, None, "3"]),
                 "nst": draw.choice([3, 2.0, 2**31, None]),
@@ -201,8 +205,9 @@ def _awkward_polls(draw: random.Random, count: int) -> list[dict]:
                 draw.choice(["title", "Mag", "extra"]): draw.choice([[], {}, False, 2**63]),
             }
             properties.pop(draw.choice([*properties, *[None] * 30]), None)
-            features.append(feature(draw.choice(["hot", "", f"e{draw.randrange(20)}", f"f{draw.randrange(80)}"]), **properties))
-        row = poll(number * 7 % count + count * number, millis, draw.sample(features, len(features)), draw.choice([1, 1, 2, 3]))
+            id = draw.choice(["hot", "", f"e{draw.randrange(20)}", f"f{draw.randrange(80)}"])
+            features.append(feature(id, **properties))
+        row = poll(number * 3, millis, draw.sample(features, len(features)), run_id=draw.choice([1, 1, 2, 3]))
         rows.append({**row, "body": draw.choice(unusable)} if draw.random() < 0.3 else row)
     return rows
 
@@ -211,7 +216,9 @@ def _awkward_requests(draw: random.Random, count: int) -> list[dict]:
     rows = [
         {
             "request_id": number,
-            "requested_at": instant(NOW_MS - draw.randrange(-5, 200) * HOUR_MS + draw.choice([0, 0.5, -0.001, 999, 30_000])),
+            "requested_at": instant(
+                NOW_MS - draw.randrange(-5, 200) * HOUR_MS + draw.choice([0, 0.5, -0.001, 999, 30_000])
+            ),
             "time_range": draw.choice([1, 1, 2, 6, 24, 168, 10_000, None, 0, -1]),
         }
         for number in range(count)
@@ -231,7 +238,7 @@ def _awkward_searches(draw: random.Random, count: int) -> list[dict]:
         "north": [27.0, 4.0, 90.0, -100.0, NAN],
     }
     return [
-        {"search_id": number, **{bound: draw.choice(values) for bound, values in choices.items() if draw.random() < 0.3}}
+        {"search_id": number} | {bound: draw.choice(values) for bound, values in choices.items() if draw.random() < 0.3}
         for number in range(count)
     ]
 

@@ -1,14 +1,18 @@
 """Comparing Spark results with those of DuckDB and of brute force."""
 
-import io
 import math
-from contextlib import redirect_stdout
+import re
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tremorline.expected import expected_sql
+from tremorline.queries import ready_made_queries
+
+QUERIES = ready_made_queries()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -32,10 +36,16 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     assert len(got) == len(wanted)
 
 
+def assert_matches_statement(spark: SparkSession, name: str, data_dir: str) -> None:
+    """A ready-made query gives the rows of its SQL statement, without pairing all rows or calling Python per row."""
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_same_rows(result, run_sql(expected_sql(name), data_dir))
+
+
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -36,7 +36,8 @@ def test_keys_are_compared_as_bytes(spark):
 
     assert distinct_keys(messages(None, None)).first()[1:] == (2, 0, 0)
     assert distinct_keys(messages(b"", b"a", b"A", b"\xfe", b"\xff", b"a")).first()[1:] == (6, 5, 5)
-    assert sorted(row.messages for row in flooding_keys(messages(b"", b"\xfe", b"\xff", b"\xff")).collect()) == [1, 1, 2]
+    flooding = flooding_keys(messages(b"", b"\xfe", b"\xff", b"\xff"))
+    assert sorted(row.messages for row in flooding.collect()) == [1, 1, 2]
 
 
 def test_heavy_keys_are_all_found(spark, any_dir):
@@ -105,8 +106,8 @@ def test_sample_fills_each_class_and_weighs_up_to_it(spark, any_dir):
 def test_sample_and_markers_do_not_depend_on_row_order(spark, sample_dir):
     events = load(spark, sample_dir, "earthquakes")
     for layer in (stratified_sample, marker_clusters):
-        rows, shuffled = (sorted(map(str, layer(table).collect())) for table in (events, events.repartition(5, "place")))
-        assert rows == shuffled
+        rows, shuffled = (layer(table).collect() for table in (events, events.repartition(5, "place")))
+        assert sorted(map(str, rows)) == sorted(map(str, shuffled))
 
 
 def test_markers_are_settled_and_close_to_their_events(spark, sample_dir):

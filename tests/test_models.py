@@ -92,7 +92,8 @@ def test_later_labels_do_not_move_any_prediction(spark, sample_dir):
 def test_forecast_ignores_events_that_were_stored_too_late(spark):
     happened = NOW_MS - 10 * DAY_MS
     known = event("known", timestamp=happened, longitude=180.0, latitude=90.0, created_at=NOW - timedelta(days=10))
-    cells = forecast(frame(spark, "earthquakes", [known, event("late", timestamp=happened)]), PERIOD_START, LAST_WEEK_START, PERIOD_END)
+    events = frame(spark, "earthquakes", [known, event("late", timestamp=happened)])
+    cells = forecast(events, PERIOD_START, LAST_WEEK_START, PERIOD_END)
     expected = cells.toPandas().set_index(["cell_lon", "cell_lat"]).expected
     assert expected.sum() == pytest.approx(7 / 23)
     assert expected.idxmax() == (179, 89) and expected[-180, 89] > expected[10, 20] == expected.min()
@@ -135,7 +136,7 @@ def cascade(truth: Triggering, days: int, background_events: int) -> list[dict]:
         low, high = offset ** (1 - exponent), (limit + offset) ** (1 - exponent)
         return (low + draw.random() * (high - low)) ** (1 / (1 - exponent)) - offset
 
-    waiting = [("back", draw.uniform(0, days), draw.uniform(0, 5), draw.uniform(0, 5)) for _ in range(background_events)]
+    waiting = [("back", draw.uniform(0, days), *draw.uniform(0, 5, size=2)) for _ in range(background_events)]
     rows = []
     while waiting:
         kind, day, longitude, latitude = waiting.pop()
@@ -145,7 +146,8 @@ def cascade(truth: Triggering, days: int, background_events: int) -> list[dict]:
         for _ in range(draw.poisson(truth.productivity * math.exp(truth.alpha * excess)) if day < days else 0):
             degrees, bearing = math.sqrt(power_law(truth.d_km**2, truth.q, 100**2)) / 111.2, draw.uniform(0, math.tau)
             later = day + power_law(truth.c_days, truth.p, 7)
-            waiting.append(("after", later, longitude + degrees * math.cos(bearing), latitude + degrees * math.sin(bearing)))
+            east, north = degrees * math.cos(bearing), degrees * math.sin(bearing)
+            waiting.append(("after", later, longitude + east, latitude + north))
     return rows
 
 

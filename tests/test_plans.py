@@ -4,14 +4,11 @@ import re
 
 import pytest
 
-from tests.comparison import plan_of
+from tests.comparison import QUERIES, plan_of
 from tremorline.operators.search import stored_within
 from tremorline.plans.catalog.loading import working_copy
-from tremorline.queries import ready_made_queries
 from tremorline.sources.datasets import PERIOD_END, load
 
-QUERIES = ready_made_queries()
-
 
 @pytest.fixture
 def plan(spark, sample_dir):

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tremorline.functions.numbers import as_column, within
+from tremorline.functions.numbers import as_column, finite, within
+from tremorline.schema import Field
 
 MAGNITUDE_RANGE = (-2.0, 10.0)
 DEPTH_RANGE_KM = (-10.0, 800.0)
@@ -59,6 +60,11 @@ def has_depth() -> Column:
     return within("depth", *DEPTH_RANGE_KM)
 
 
+def finite_field(field: Field) -> Column:
+    """An event field for a destination that has no NaN or infinity, with null in their place."""
+    return finite(field.name).alias(field.name) if field.type == "double" else F.col(field.name)
+
+
 def network() -> Column:
     """The reporting network as a grouping key, with null counted as empty text."""
     return F.coalesce("net", F.lit("")).alias("net")

@@ -11,9 +11,9 @@ EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
 
-def has_position() -> Column:
+def has_position(longitude: Column | str = "longitude", latitude: Column | str = "latitude") -> Column:
     """Whether ``longitude`` and ``latitude`` name a point on the globe."""
-    return within("longitude", -180.0, 180.0) & within("latitude", -90.0, 90.0)
+    return within(longitude, -180.0, 180.0) & within(latitude, -90.0, 90.0)
 
 
 def degree_cell() -> dict[str, Column]:

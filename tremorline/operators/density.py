@@ -52,7 +52,9 @@ def density_clusters(
 
     clusters = materialize(
         core.join(connected_components(links), "node", "left").select(
-            F.col("node").alias("unit"), F.lit("core").alias("role"), F.coalesce("component", "node").alias("cluster_id")
+            F.col("node").alias("unit"),
+            F.lit("core").alias("role"),
+            F.coalesce("component", "node").alias("cluster_id"),
         )
     )
     borders = (

@@ -7,12 +7,16 @@ a default, whereas a null stays null. Everything here works on batches and strea
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.operators.json_objects import with_json_object
+from tremorline.operators.json_objects import with_column_once, with_json_object
 from tremorline.schema import EVENT_FIELDS, Field
 
 # Fields that are numbers in the feed but text in an event, where a null is spelled out.
 _SPELLED_NULLS = {"updated": "None", "tz": "None"}
 
+_PROPERTIES = ", ".join(f"{field.key} variant" for field in EVENT_FIELDS if field.key)
+# In a cast to this shape, a part is null when it is absent or misshapen, and a leaf only when it is absent.
+_SHAPE = f"struct<id variant, geometry struct<coordinates array<variant>>, properties struct<{_PROPERTIES}>>"
+
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Replace ``body`` by ``is_object``, ``features`` (null without such a list) and its size, ``fetched``."""
@@ -38,10 +42,18 @@ def explode_features(snapshots: DataFrame, keep_empty_polls: bool = False) -> Da
 
 
 def flatten(features: DataFrame) -> DataFrame:
-    """Add the event fields of each ``feature``, and the ``reason`` to reject it or null."""
-    judged = features.withColumn("reason", reject_reason())
-    members = judged.selectExpr("*", *(f"{_member_sql(field.path)} AS {field.name}" for field in EVENT_FIELDS))
-    return members.selectExpr(*judged.columns, *(f"{_field_sql(field)} AS {field.name}" for field in EVENT_FIELDS))
+    """Add the event fields of each ``feature``, and the ``reason`` to reject it or null.
+
+    The reason names the first part that is there but has the wrong shape.
+    """
+    misshapen = " ".join(
+        f"WHEN parts.{path} IS NULL AND {_member_sql(path)} IS NOT NULL THEN '{path.rpartition('.')[2]}'"
+        for path in ("geometry", "properties", "geometry.coordinates")
+    )
+    reason = f"""CASE WHEN parts IS NULL AND feature IS NOT NULL THEN 'feature' {misshapen}
+        WHEN schema_of_variant(parts.id) NOT IN ('STRING', 'VOID') THEN 'id' END AS reason"""
+    shaped = with_column_once(features, "parts", F.col("feature").try_cast(_SHAPE))
+    return shaped.selectExpr(*features.columns, *map(_field_sql, EVENT_FIELDS), reason)
 
 
 def sightings(snapshots: DataFrame) -> DataFrame:
@@ -50,17 +62,6 @@ def sightings(snapshots: DataFrame) -> DataFrame:
     return accepted.drop("feature", "reason", "fetched", "has_list")
 
 
-def reject_reason() -> Column:
-    """The first part of ``feature`` that is there but has the wrong shape; null if there is none."""
-    return (
-        F.when(_misshapen("$", "struct<>"), "feature")
-        .when(_misshapen("$.geometry", "struct<>"), "geometry")
-        .when(_misshapen("$.properties", "struct<>"), "properties")
-        .when(_misshapen("$.geometry.coordinates", "array<variant>"), "coordinates")
-        .when(F.expr(f"schema_of_variant({_member_sql('id')}) NOT IN ('STRING', 'VOID')"), "id")
-    )
-
-
 def text_at(path: str) -> Column:
     """The member of ``feature`` at a path if it is JSON text, otherwise null."""
     return F.expr(_strict_sql(_member_sql(path), "string"))
@@ -71,11 +72,6 @@ def number_at(path: str, sql_type: str) -> Column:
     return F.expr(_strict_sql(_member_sql(path), sql_type))
 
 
-def _misshapen(path: str, shape: str) -> Column:
-    member = f"try_variant_get(feature, '{path}')"
-    return F.expr(f"{member} IS NOT NULL AND try_cast({member} AS {shape}) IS NULL")
-
-
 def _member_sql(path: str) -> str:
     return f"try_variant_get(feature, '$.{path}')"
 
@@ -87,11 +83,11 @@ def _strict_sql(member: str, sql_type: str) -> str:
 
 
 def _field_sql(field: Field) -> str:
-    """The value of a field from the variant column of the same name."""
-    member = field.name
+    path, _, index = field.path.removesuffix("]").partition("[")
+    member = f"get(parts.{path}, {index})" if index else f"parts.{path}"
     if field.type != "string":
-        return f"if({member} IS NULL, 0, {_strict_sql(member, field.type)})"
+        return f"if({member} IS NULL, 0, {_strict_sql(member, field.type)}) AS {field.name}"
     text = f"try_cast({member} AS string)"
     if field.name in _SPELLED_NULLS:
         text = f"coalesce({text}, '{_SPELLED_NULLS[field.name]}')"
-    return f"if({member} IS NULL, '', {text})"
+    return f"if({member} IS NULL, '', {text}) AS {field.name}"

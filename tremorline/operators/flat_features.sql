@@ -37,7 +37,8 @@ SELECT
          WHEN json_type(feature, '$.properties.rms') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
          THEN try_cast(feature ->> '$.properties.rms' AS DOUBLE) END AS rms,
     if(json_exists(feature, '$.properties.net'), feature ->> '$.properties.net', '') AS net,
-    if(json_exists(feature, '$.properties.updated'), coalesce(feature ->> '$.properties.updated', 'None'), '') AS updated,
+    if(json_exists(feature, '$.properties.updated'), coalesce(feature ->> '$.properties.updated', 'None'), '')
+        AS updated,
     if(json_exists(feature, '$.properties.tz'), coalesce(feature ->> '$.properties.tz', 'None'), '') AS tz,
     if(json_exists(feature, '$.properties.url'), feature ->> '$.properties.url', '') AS url,
     if(json_exists(feature, '$.properties.detail'), feature ->> '$.properties.detail', '') AS detail,

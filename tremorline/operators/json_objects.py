@@ -24,5 +24,9 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str, allo
         {"_parts": F.from_json(framed, f"array<struct<{fields}, {_END} int>>", options), "_length": length}
     )
     whole = F.when((F.size("_parts") == 2) & (F.get("_parts", 1)[_END] == F.col("_length")), F.get("_parts", 0))
-    # Filters are not pushed through a generator, so they cannot make Spark parse the text again.
-    return parsed.withColumn(name, F.explode_outer(F.array(whole))).drop("_parts", "_length")
+    return with_column_once(parsed, name, whole).drop("_parts", "_length")
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that later filters reuse it; they would copy a plain projection's expression."""
+    return rows.withColumn(name, F.explode_outer(F.array(value)))

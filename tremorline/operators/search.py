@@ -60,9 +60,9 @@ def match_searches(events: DataFrame, searches: DataFrame) -> DataFrame:
     west, east = _first_square("west", 180), _last_square("east", 180)
     wraps = F.coalesce(F.col("west") > F.col("east"), F.lit(False))
     both_ends = F.array_union(F.sequence(west, _square(F.lit(180), 180)), F.sequence(_square(F.lit(-180), 180), east))
-    filed = usable.withColumn("column", F.explode(F.when(wraps, both_ends).otherwise(F.sequence(west, east)))).withColumn(
-        "row", F.explode(F.sequence(_first_square("south", 90), _last_square("north", 90)))
-    )
+    columns = F.when(wraps, both_ends).otherwise(F.sequence(west, east))
+    rows = F.sequence(_first_square("south", 90), _last_square("north", 90))
+    filed = usable.withColumn("column", F.explode(columns)).withColumn("row", F.explode(rows))
 
     placed = events.withColumns({"column": _square("longitude", 180), "row": _square("latitude", 90)})
     timestamp = F.col("timestamp")

@@ -23,9 +23,8 @@ def event_classify(spark: SparkSession, data_dir: str, now: datetime = PERIOD_EN
     """Write the stored events with their derived columns, and read those back."""
     table = Table(spark, f"{scratch_folder(spark)}/classified")
     write_classified(spread(load(spark, data_dir, "earthquakes")), table, now)
-    return table.read().select(
-        "id", "magnitude", "depth", "created_at", "event_datetime", "magnitude_category", "depth_category", "processed_at"
-    )
+    added = ["event_datetime", "magnitude_category", "depth_category", "processed_at"]
+    return table.read().select("id", "magnitude", "depth", "created_at", *added)
 
 
 def event_time(spark: SparkSession, data_dir: str) -> DataFrame:

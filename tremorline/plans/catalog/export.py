@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorline.functions.events import finite_field
 from tremorline.functions.geo import has_position
 from tremorline.functions.numbers import finite
 from tremorline.functions.time import utc_date
@@ -11,16 +12,10 @@ from tremorline.session import scratch_folder
 from tremorline.sources.datasets import load
 from tremorline.sources.table import Table
 
-_PROPERTIES = "properties."
-
 
 def geojson_feature() -> Column:
     """The event as one GeoJSON Feature, shaped like the feed's. Numbers that JSON lacks become null."""
-    properties = (
-        (finite(field.name) if field.type == "double" else F.col(field.name)).alias(field.path.removeprefix(_PROPERTIES))
-        for field in EVENT_FIELDS
-        if field.path.startswith(_PROPERTIES)
-    )
+    properties = (finite_field(field).alias(field.key) for field in EVENT_FIELDS if field.key)
     coordinates = F.array_compact(F.array("longitude", "latitude", finite("depth")))
     point = F.struct(F.lit("Point").alias("type"), coordinates.alias("coordinates"))
     feature = F.struct(
@@ -43,7 +38,9 @@ def export_geojson(events: DataFrame, path: str) -> Table:
 def geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored table, and read back each line with the main fields that it holds."""
     lines = export_geojson(load(spark, data_dir, "earthquakes"), f"{scratch_folder(spark)}/geojson").read()
-    shape = "id string, properties struct<mag double, place string, time bigint>, geometry struct<coordinates array<double>>"
+    shape = """id string,
+        properties struct<mag double, place string, time bigint>,
+        geometry struct<coordinates array<double>>"""
     return lines.withColumn("parsed", F.from_json("feature", shape)).select(
         "parsed.id",
         "export_date",

@@ -39,7 +39,8 @@ def versions(arrivals: DataFrame) -> DataFrame:
 def as_of(history: DataFrame, instant: datetime) -> DataFrame:
     """The version of each event that was in force at an instant."""
     millis = F.unix_millis(F.lit(instant))
-    return history.where((F.col("valid_from_ms") <= millis) & (F.isnull("valid_to_ms") | (F.col("valid_to_ms") > millis)))
+    has_ended = F.coalesce(F.col("valid_to_ms") <= millis, F.lit(False))
+    return history.where((F.col("valid_from_ms") <= millis) & ~has_ended)
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ def maintain(spark: SparkSession, live: EventTable, archive: EventTable, created
 
 def tier_inventory(live: EventTable, archive: EventTable) -> DataFrame:
     """Per table and insert date, counts and checks that show whether any event was lost or repeated."""
-    both = live.read().withColumn("tier", F.lit("live")).unionByName(archive.read().withColumn("tier", F.lit("archive")))
+    recent, old = live.read().withColumn("tier", F.lit("live")), archive.read().withColumn("tier", F.lit("archive"))
+    both = recent.unionByName(old)
     return both.groupBy("tier", "created_date").agg(
         F.count("*").alias("events"),
         F.count_distinct("id").alias("distinct_ids"),

@@ -36,7 +36,9 @@ def search_results(events: DataFrame, searches: DataFrame) -> DataFrame:
     return searches.select("search_id").join(found, "search_id", "left").fillna({"matches": 0})
 
 
-def lookback_filter(spark: SparkSession, data_dir: str, hours: int = DEFAULT_HOURS, as_of: datetime = PERIOD_END) -> DataFrame:
+def lookback_filter(
+    spark: SparkSession, data_dir: str, hours: int = DEFAULT_HOURS, as_of: datetime = PERIOD_END
+) -> DataFrame:
     """All events inserted within a lookback, whenever they happened."""
     return stored_within(load(spark, data_dir, "earthquakes"), hours, as_of).select(*SHOWN_FIELDS, "created_at")
 

@@ -1 +1,3 @@
-SELECT id, magnitude, place, timestamp, longitude, latitude, depth FROM earthquakes WHERE magnitude >= 4 AND magnitude < 6
+SELECT id, magnitude, place, timestamp, longitude, latitude, depth
+FROM earthquakes
+WHERE magnitude >= 4 AND magnitude < 6

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.events import network
 from tremorline.functions.numbers import finite
+from tremorline.functions.time import HOUR_MS
 from tremorline.operators.charts import display_texts, histogram, hourly_series
 from tremorline.operators.enrich import classify
 from tremorline.plans.dashboard.panels import LOOKBACK_HOURS, serving_columns, window_summaries
@@ -48,7 +49,8 @@ def empty_window(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_EN
     """For each network and lookback, whether anything was stored; this shows networks that fell silent."""
     latest = load(spark, data_dir, "earthquakes").groupBy(network()).agg(F.max("created_at").alias("last_stored_at"))
     windows = latest.withColumn("hours", F.explode(F.lit(list(LOOKBACK_HOURS))))
-    return windows.withColumn("has_data", F.col("last_stored_at") >= F.timestamp_add("HOUR", -F.col("hours"), F.lit(as_of)))
+    start = F.timestamp_millis(F.unix_millis(F.lit(as_of)) - F.col("hours") * HOUR_MS)
+    return windows.withColumn("has_data", F.col("last_stored_at") >= start)
 
 
 def magnitude_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def recency() -> list[Column]:
 
 def serving_columns(events: DataFrame) -> DataFrame:
     """The eleven columns that the dashboard works from."""
-    return classify(events).select(*SHOWN_FIELDS, "magnitude_category", "depth_category", "event_datetime", "created_at")
+    derived = ["magnitude_category", "depth_category", "event_datetime"]
+    return classify(events).select(*SHOWN_FIELDS, *derived, "created_at")
 
 
 def newest_events(events: DataFrame, lookbacks: Sequence[int], as_of: datetime, limit: int | None) -> DataFrame:
@@ -64,7 +65,8 @@ def window_summaries(events: DataFrame, windows: Mapping[int, Column]) -> DataFr
 
 def latest_list(shown: DataFrame) -> DataFrame:
     """The first few of :func:`newest_events` as display text."""
-    return top_per_key(shown, ["hours"], recency(), LATEST_ROWS).select("hours", "row_no", "id", "place", *display_texts())
+    latest = top_per_key(shown, ["hours"], recency(), LATEST_ROWS)
+    return latest.select("hours", "row_no", "id", "place", *display_texts())
 
 
 def draw_panels(shown: DataFrame, lookbacks: Sequence[int]) -> dict[str, DataFrame]:
@@ -113,8 +115,8 @@ class Dashboard:
 
     def items(self) -> DataFrame:
         """All panels in one long form: ``hours``, ``panel``, ``item`` and ``value``."""
-        figures = self.read("summary").select(
-            "hours", F.col("total").cast("double"), F.col("mean_magnitude").alias("mean"), F.col("max_magnitude").alias("max")
+        figures = self.read("summary").selectExpr(
+            "hours", "double(total) AS total", "mean_magnitude AS mean", "max_magnitude AS max"
         )
         parts = {
             "summary": (figures.unpivot("hours", None, "item", "value"), F.col("item"), F.col("value")),
@@ -153,4 +155,5 @@ def recent_events(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_E
 
 def latest_table(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
     """The ten latest events of the past day as display text."""
-    return latest_list(newest_events(load(spark, data_dir, "earthquakes"), [DEFAULT_HOURS], as_of, LATEST_ROWS)).drop("hours")
+    shown = newest_events(load(spark, data_dir, "earthquakes"), [DEFAULT_HOURS], as_of, LATEST_ROWS)
+    return latest_list(shown).drop("hours")

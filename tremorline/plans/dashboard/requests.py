@@ -71,8 +71,9 @@ def _cut_windows(requests: DataFrame) -> DataFrame:
     pieces = [(_HOUR_US, F.greatest(floor_div(start, _HOUR_US) + 1, calendar_start), floor_div(end, _HOUR_US) - 1)]
     for step_us, parent_us, already_counted in ((1, _SECOND_US, 0), (_SECOND_US, _HOUR_US, 1)):
         steps = parent_us // step_us
-        pieces.append((step_us, floor_div(start, step_us) + already_counted, (floor_div(start, parent_us) + 1) * steps - 1))
-        pieces.append((step_us, floor_div(end, parent_us) * steps, floor_div(end, step_us) - already_counted))
+        first, last = floor_div(start, step_us) + already_counted, floor_div(end, step_us) - already_counted
+        pieces.append((step_us, first, (floor_div(start, parent_us) + 1) * steps - 1))
+        pieces.append((step_us, floor_div(end, parent_us) * steps, last))
     rows = (
         F.struct(F.lit(step_us).cast("bigint").alias("step_us"), low.alias("low"), high.alias("high"))
         for step_us, low, high in pieces

@@ -27,8 +27,8 @@ def backfill(snapshots: DataFrame, table: EventStore, quarantine: Table) -> int:
     is_set_aside = F.col("reason").isNotNull()
     features = materialize(judged.withColumn("feature", F.when(is_set_aside, F.to_json("feature"))))
 
-    set_aside = features.where(is_set_aside).select(*FEATURE_KEY, "polled_at", "reason", faults().alias("faults"), "feature")
-    quarantine.append_missing(set_aside, FEATURE_KEY)
+    set_aside = features.where(is_set_aside).withColumn("faults", faults())
+    quarantine.append_missing(set_aside.select(*FEATURE_KEY, "polled_at", "reason", "faults", "feature"), FEATURE_KEY)
     accepted = features.where(~is_set_aside).withColumn("created_at", F.col("polled_at"))
     return table.insert_missing(accepted, SIGHTING_ORDER)
 

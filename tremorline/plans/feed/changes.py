@@ -38,7 +38,9 @@ def change_log(snapshots: DataFrame) -> DataFrame:
     old_place, new_place = (F.when(F.col("side") == side, F.col("feature_index")) for side in (0, 1))
     old, new = F.min_by("updated", old_place), F.min_by("updated", new_place)
     change = (
-        F.when(F.count(old_place) == 0, "added").when(F.count(new_place) == 0, "removed").when(~old.eqNullSafe(new), "revised")
+        F.when(F.count(old_place) == 0, "added")
+        .when(F.count(new_place) == 0, "removed")
+        .when(~old.eqNullSafe(new), "revised")
     )
     compared = sides.groupBy(F.col("poll").alias("snapshot_id"), "id").agg(
         change.alias("change"), old.alias("old_updated"), new.alias("new_updated")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.operators.features import explode_features, reject_reason, sightings, text_at
+from tremorline.operators.features import explode_features, flatten, sightings, text_at
 from tremorline.operators.polls import is_fresh
 from tremorline.schema import EVENT_COLUMNS
 from tremorline.session import scratch_folder, spread
@@ -17,7 +17,7 @@ FEATURE_KEY = ("snapshot_id", "feature_index")
 
 def quarantine_rejects(snapshots: DataFrame, quarantine: Table) -> None:
     """Add each feature that cannot be converted to a quarantine, once, with its JSON and the reason."""
-    features = explode_features(snapshots).withColumn("reason", reject_reason())
+    features = flatten(explode_features(snapshots))
     rejects = features.where(F.col("reason").isNotNull()).select(
         *FEATURE_KEY, "polled_at", text_at("id").alias("id"), "reason", F.to_json("feature").alias("feature")
     )

@@ -4,7 +4,8 @@ WITH polls AS (
     WHERE has_list
 ), listed AS (
     SELECT seen.snapshot_id AS listed_in, seen.text_id AS id,
-           if(json_type(seen.feature, '$.properties.updated') LIKE '%BIGINT', try_cast(updated AS BIGINT), NULL) AS revision
+           if(json_type(seen.feature, '$.properties.updated') LIKE '%BIGINT', try_cast(updated AS BIGINT), NULL)
+               AS revision
     FROM {{flat_features}}
     WHERE seen.text_id <> ''
     QUALIFY row_number() OVER (PARTITION BY seen.snapshot_id, seen.text_id ORDER BY seen.feature_index) = 1

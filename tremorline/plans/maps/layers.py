@@ -52,8 +52,8 @@ def stratified_sample(events: DataFrame, per_class: int = 150, seed: int = 0) ->
         "id", "longitude", "latitude", "magnitude", MAGNITUDE_SCALE.classify("magnitude").alias("magnitude_category")
     )
     drawn = top_per_key(located, ["magnitude_category"], [F.xxhash64("id", F.lit(seed)), "id"], per_class)
-    weights = located.groupBy("magnitude_category").agg((F.count("*") / F.least(F.count("*"), F.lit(per_class))).alias("weight"))
-    return drawn.join(weights, "magnitude_category").select(*located.columns, "weight")
+    sized = drawn.join(located.groupBy("magnitude_category").count(), "magnitude_category")
+    return sized.select(*located.columns, (F.col("count") / F.least("count", F.lit(per_class))).alias("weight"))
 
 
 def marker_clusters(events: DataFrame, markers: int = 50) -> DataFrame:

@@ -21,7 +21,7 @@ def locality() -> Column:
 
 def strongest_per_region(events: DataFrame, limit: int = 10) -> DataFrame:
     """Each region's strongest events, the newer first among equals, and how many rated events it has."""
-    rated = events.where(finite("magnitude").isNotNull()).select(region().alias("region"), "id", "magnitude", "timestamp")
+    rated = events.where(finite("magnitude").isNotNull()).withColumn("region", region())
     order = [F.desc("magnitude"), F.desc_nulls_last("timestamp"), "id"]
     sizes = rated.groupBy("region").agg(F.count("*").alias("region_events"))
     strongest = top_per_key(rated, ["region"], order, limit).join(sizes, "region")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorline.functions.events import has_magnitude
@@ -33,11 +33,12 @@ def with_nearest_town(events: DataFrame, towns: DataFrame) -> DataFrame:
     placed = events.withColumns(squares)
     shortlists = _shortlists(materialize(placed.select(*_SQUARE).dropna().distinct()), towns)
 
-    def measured(town):
+    def measured(town: Column) -> Column:
         distance = distance_km(town["longitude"], town["latitude"])
         return F.struct(distance.alias("distance_km"), town["town_id"].alias("town_id"), town["name"].alias("town"))
 
-    labelled = lookup_join(placed, shortlists, _SQUARE, "left").withColumn("nearest", F.array_min(F.transform("towns", measured)))
+    nearest = F.array_min(F.transform("towns", measured))
+    labelled = lookup_join(placed, shortlists, _SQUARE, "left").withColumn("nearest", nearest)
     return labelled.select(*events.columns, "nearest.town_id", "nearest.town", "nearest.distance_km")
 
 
@@ -55,7 +56,8 @@ def _shortlists(occupied: DataFrame, towns: DataFrame) -> DataFrame:
 
     for coarser, doublings in zip((_DOUBLINGS[0], *_DOUBLINGS), _DOUBLINGS):
         parents = [F.shiftright(name, coarser).alias(name) for name in _SQUARE]
-        parts = occupied.select(*parents, F.struct(*(F.shiftright(name, doublings).alias(name) for name in _SQUARE)).alias("part"))
+        part = F.struct(*(F.shiftright(name, doublings).alias(name) for name in _SQUARE))
+        parts = occupied.select(*parents, part.alias("part"))
         width = _SQUARE_DEGREES * 2**doublings
         centred = candidates.join(parts.distinct(), _SQUARE).select(
             "part.*",
@@ -79,10 +81,12 @@ def exposure(events: DataFrame, towns: DataFrame, least_magnitude: float = 4.0)
         "cube", F.struct(*settled.columns).alias("site")
     )
     felt = events.where(has_position() & has_magnitude(least_magnitude)).withColumns(cartesian())
-    pairs = lookup_join(felt.select("id", "magnitude", "longitude", "latitude", cube(2 * reach).alias("cube")), by_cube, ["cube"], "left")
+    placed = felt.select("id", "magnitude", "longitude", "latitude", cube(2 * reach).alias("cube"))
+    pairs = lookup_join(placed, by_cube, ["cube"], "left")
 
-    def total_within(measure: str, radius: int):
-        return F.sum(F.when(F.col("km") <= radius, F.col(f"site.{measure}")).otherwise(0)).alias(f"{measure}_{radius}km")
+    def total_within(measure: str, radius: int) -> Column:
+        counted = F.when(F.col("km") <= radius, F.col(f"site.{measure}")).otherwise(0)
+        return F.sum(counted).alias(f"{measure}_{radius}km")
 
     measured = pairs.withColumn("km", distance_km("site.longitude", "site.latitude"))
     return measured.groupBy("id", "magnitude").agg(

@@ -11,10 +11,12 @@ WITH zones AS (
     FROM edges
     JOIN {{stored_events}} ON located AND latitude BETWEEN least(y1, y2) AND greatest(y1, y2)
     GROUP BY ALL
-    HAVING count(*) FILTER ((y1 > latitude) <> (y2 > latitude) AND longitude < x1 + (latitude - y1) / (y2 - y1) * (x2 - x1)) % 2 = 1
+    HAVING count(*) FILTER ((y1 > latitude) <> (y2 > latitude)
+                            AND longitude < x1 + (latitude - y1) / (y2 - y1) * (x2 - x1)) % 2 = 1
         OR bool_or(longitude BETWEEN least(x1, x2) AND greatest(x1, x2)
                    AND (x2 - x1) * (latitude - y1) = (y2 - y1) * (longitude - x1))
 )
-SELECT zone_id, name, usable, count(id) AS events, max(finite_magnitude) AS max_magnitude, avg(finite_depth) AS mean_depth
+SELECT zone_id, name, usable, count(id) AS events, max(finite_magnitude) AS max_magnitude,
+       avg(finite_depth) AS mean_depth
 FROM zones LEFT JOIN inside USING (zone_id)
 GROUP BY ALL

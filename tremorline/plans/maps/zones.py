@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.functions.geo import has_position
-from tremorline.functions.numbers import finite, within
+from tremorline.functions.numbers import finite
 from tremorline.operators.joins import lookup_join
 from tremorline.session import spread
 from tremorline.sources.datasets import load
@@ -20,7 +20,7 @@ _COORDINATES = ("longitude", "latitude")
 
 def is_usable() -> Column:
     """Whether a zone's ``ring`` has at least three corners, all of them valid positions."""
-    valid = F.forall("ring", lambda corner: within(corner["longitude"], -180, 180) & within(corner["latitude"], -90, 90))
+    valid = F.forall("ring", lambda corner: has_position(corner["longitude"], corner["latitude"]))
     return F.coalesce((F.array_size("ring") >= 3) & valid, F.lit(False))
 
 
@@ -39,7 +39,8 @@ def join_zones(events: DataFrame, zones: DataFrame) -> DataFrame:
     )
     filed, placed = boxed.drop("ring"), events.where(has_position())
     for name in _COORDINATES:
-        filed = filed.withColumn(f"{name}_square", F.explode(F.sequence(_square(f"min_{name}"), _square(f"max_{name}"))))
+        squares = F.sequence(_square(f"min_{name}"), _square(f"max_{name}"))
+        filed = filed.withColumn(f"{name}_square", F.explode(squares))
         placed = placed.withColumn(f"{name}_square", _square(name))
     in_box = lookup_join(placed, filed, [f"{name}_square" for name in _COORDINATES]).where(
         "longitude BETWEEN min_longitude AND max_longitude AND latitude BETWEEN min_latitude AND max_latitude"
@@ -53,13 +54,16 @@ def zone_summaries(events: DataFrame, zones: DataFrame) -> DataFrame:
     """For every zone, even an empty or unusable one: its events, their largest magnitude and mean depth."""
     inside = join_zones(events.select(*_COORDINATES, "magnitude", "depth"), zones).groupBy("zone_id")
     activity = inside.agg(
-        F.count("*").alias("events"), F.max(finite("magnitude")).alias("max_magnitude"), F.avg(finite("depth")).alias("mean_depth")
+        F.count("*").alias("events"),
+        F.max(finite("magnitude")).alias("max_magnitude"),
+        F.avg(finite("depth")).alias("mean_depth"),
     )
-    return zones.select("zone_id", "name", is_usable().alias("usable")).join(activity, "zone_id", "left").fillna({"events": 0})
+    listed = zones.select("zone_id", "name", is_usable().alias("usable"))
+    return listed.join(activity, "zone_id", "left").fillna({"events": 0})
 
 
 def _edges_by_strip(zones: DataFrame) -> DataFrame:
-    """The ``edges`` that touch each strip, from their ``low`` end to their ``high`` one whatever the ring's direction."""
+    """The ``edges`` that touch each strip, each from ``low`` to ``high`` whatever the ring's direction."""
 
     def edge(corner: Column, place: Column) -> Column:
         following = F.get("ring", (place + 1) % F.size("ring"))
@@ -83,7 +87,8 @@ def _strip(latitude: str) -> Column:
 def _side(edge: Column) -> Column:
     """Positive when the event lies west of the edge's line, and zero when it lies on it."""
     low, high = edge["low"], edge["high"]
-    return (high["x"] - low["x"]) * (F.col("latitude") - low["y"]) - (high["y"] - low["y"]) * (F.col("longitude") - low["x"])
+    east, north = F.col("longitude") - low["x"], F.col("latitude") - low["y"]
+    return (high["x"] - low["x"]) * north - (high["y"] - low["y"]) * east
 
 
 def _passes_east(edge: Column) -> Column:

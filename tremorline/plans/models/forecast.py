@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.events import has_magnitude
 from tremorline.functions.geo import has_position
-from tremorline.functions.numbers import clamp, floor_div
+from tremorline.functions.numbers import clamp
 from tremorline.operators.search import in_time_range
 from tremorline.sources.datasets import LAST_WEEK_START, PERIOD_END, PERIOD_START, load
 
@@ -44,12 +44,13 @@ def forecast(events: DataFrame, learn_from: datetime, start: datetime, end: date
         clamp(F.col("cell_lat") + F.col("north"), -90, 89).alias("cell_lat"),
     ).agg(F.sum(F.col("count") * share).alias("nearby"))
 
-    cells = events.sparkSession.range(CELLS).select(
-        (F.col("id") % 360 - 180).cast("int").alias("cell_lon"), (floor_div("id", 360) - 90).cast("int").alias("cell_lat")
+    cells = events.sparkSession.range(CELLS).selectExpr(
+        "int(id % 360 - 180) AS cell_lon", "int(id div 360 - 90) AS cell_lat"
     )
     anywhere = past.agg(F.coalesce(F.sum("count"), F.lit(1)) / CELLS).scalar()
     rate = F.coalesce("nearby", F.lit(0.0)) * (1 - _SURPRISE_SHARE) + anywhere * _SURPRISE_SHARE
-    return cells.join(smoothed, _CELL, "left").select(*_CELL, (rate * ((end - start) / (start - learn_from))).alias("expected"))
+    periods = (end - start) / (start - learn_from)
+    return cells.join(smoothed, _CELL, "left").select(*_CELL, (rate * periods).alias("expected"))
 
 
 def activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

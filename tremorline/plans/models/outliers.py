@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.functions.events import MAGNITUDE_SCALE, network
+from tremorline.functions.events import network
 from tremorline.functions.numbers import finite
+from tremorline.operators.enrich import classify
 from tremorline.operators.joins import lookup_join
 from tremorline.operators.ordered import number_rows
 from tremorline.sources.datasets import load
@@ -25,7 +26,7 @@ def rank_solutions(events: DataFrame) -> DataFrame:
     and magnitude class, or of the class alone where those are too few. The score is the root mean
     square of the z-scores that a solution has, and ``main_cause`` names the largest.
     """
-    classed = events.withColumns({"net": network(), "magnitude_category": MAGNITUDE_SCALE.classify("magnitude", "Unknown")})
+    classed = classify(events, unknown="Unknown").withColumn("net", network())
     solutions = classed.where(F.lower("status") == "automatic").select(
         "id", "net", "magnitude", "magnitude_category", *MEASURE_SCALES
     )

@@ -96,7 +96,9 @@ def predict_reviews(arrivals: DataFrame, split: datetime) -> DataFrame:
     )
 
 
-def _fit_linear(learner: Estimator, rows: DataFrame, features: list[Column], label: Column, untrained: Column) -> Column:
+def _fit_linear(
+    learner: Estimator, rows: DataFrame, features: list[Column], label: Column, untrained: Column
+) -> Column:
     """Fit a linear model to the labelled rows, and return it as a plain expression that scores in the scan.
 
     A missing feature counts as zero. Without any labelled row the result is ``untrained``.

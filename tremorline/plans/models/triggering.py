@@ -157,8 +157,8 @@ def _score(causes: DataFrame, rates: np.ndarray) -> DataFrame:
             event = batch["causes"].value_parent_indices().to_numpy()
             cause, count = (field.to_numpy() for field in batch["causes"].flatten().flatten())
             scored = batch.drop_columns("causes")
-            for name, chosen in {"background_rate": cause >= _TRIGGER_BINS, "triggered_rate": cause < _TRIGGER_BINS}.items():
-                scored = scored.append_column(name, pa.array(np.bincount(event, rates[cause] * count * chosen, len(batch))))
+            for name, chosen in {"background": cause >= _TRIGGER_BINS, "triggered": cause < _TRIGGER_BINS}.items():
+                scored = scored.append_column(f"{name}_rate", np.bincount(event, rates[cause] * count * chosen))
             yield scored
 
     schema = "id string, timestamp bigint, magnitude double, background_rate double, triggered_rate double"
@@ -169,7 +169,8 @@ def _score(causes: DataFrame, rates: np.ndarray) -> DataFrame:
 def _most_likely(triggered: np.ndarray, exposure: np.ndarray, alpha: float) -> Triggering:
     """The maximisation step, by grid search: the laws that best explain the events given to each bin."""
     d_squared, q = _best_power_law(_DISTANCE_EDGES_KM**2, triggered.sum(axis=(0, 1)), np.ones(_SHAPE[2]))
-    c_days, p = _best_power_law(_LAG_EDGES_DAYS, triggered.sum(axis=(0, 2)), np.exp(alpha * _EXCESS_MAGNITUDES) @ exposure)
+    watched = np.exp(alpha * _EXCESS_MAGNITUDES) @ exposure
+    c_days, p = _best_power_law(_LAG_EDGES_DAYS, triggered.sum(axis=(0, 2)), watched)
 
     alphas = np.linspace(0, 3, 301)
     by_magnitude, parents = triggered.sum(axis=(1, 2)), exposure @ _bin_shares(_LAG_EDGES_DAYS, c_days, p)

@@ -14,6 +14,7 @@ WITH RECURSIVE events AS (
 ), trees(id, parent_id, root_id, generation) AS (
     SELECT id, NULL::VARCHAR, id, 0 FROM events WHERE id NOT IN (SELECT id FROM parents)
     UNION ALL
-    SELECT parents.id, parents.parent_id, root_id, generation + 1 FROM parents JOIN trees ON parents.parent_id = trees.id
+    SELECT parents.id, parents.parent_id, root_id, generation + 1
+    FROM parents JOIN trees ON parents.parent_id = trees.id
 )
 SELECT *, count(*) OVER (PARTITION BY root_id) AS tree_size FROM trees

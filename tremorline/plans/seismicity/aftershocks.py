@@ -71,7 +71,10 @@ def decay_fits(events: DataFrame, least_magnitude: float = MAIN_SHOCK_MAGNITUDE,
     sequences = (
         groups.cover(shocks, SEQUENCE_RADIUS_KM, may_match, is_alike)
         .groupBy("id", "magnitude")
-        .agg(F.sum("events").alias("aftershocks"), (F.sum(log_delay * F.col("events")) / F.sum("events")).alias("mean_log"))
+        .agg(
+            F.sum("events").alias("aftershocks"),
+            (F.sum(log_delay * F.col("events")) / F.sum("events")).alias("mean_log"),
+        )
     )
     fitted = sequences.where(F.col("aftershocks") >= least_events)
     return fitted.withColumn("decay_p", _most_likely_exponent(F.col("mean_log"))).drop("mean_log")

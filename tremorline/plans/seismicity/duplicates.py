@@ -24,7 +24,9 @@ def duplicate_pairs(events: DataFrame, max_gap_ms: int = 16_000, max_km: float =
     side_km, slot_ms = 4 * max_km, 4 * max_gap_ms
     usable = events.where(has_event_time() & has_position() & (F.col("net") != ""))
     reports = usable.select("id", "net", "timestamp", "longitude", "latitude").withColumns(cartesian())
-    binned = reports.withColumns({"cube": cube(side_km), "slot": floor_div("timestamp", slot_ms), "other_net": F.col("net")})
+    binned = reports.withColumns(
+        {"cube": cube(side_km), "slot": floor_div("timestamp", slot_ms), "other_net": F.col("net")}
+    )
     bin_key = ["cube", "slot", "other_net"]
     extent = F.struct(F.min("timestamp").alias("first_ms"), F.max("timestamp").alias("last_ms"), *bounding_box())
     bins = binned.groupBy(*bin_key).agg(extent.alias("bin"))
@@ -55,7 +57,8 @@ def alias_groups(events: DataFrame) -> DataFrame:
     located by the most stations. Rows that share a name are each linked to the first of them, so a
     name that is everywhere adds one link per row.
     """
-    names = events.select("id", F.explode(F.array_union(F.array("id"), list_items("ids"))).alias("name")).where("name <> ''")
+    own_names = F.array_remove(F.array_union(F.array("id"), list_items("ids")), "")
+    names = events.select("id", F.explode(own_names).alias("name"))
     bearers = names.groupBy("name").agg(F.min("id").alias("b"), F.count("*").alias("bearers"))
     links = lookup_join(names, bearers.where("bearers > 1"), ["name"]).select(F.col("id").alias("a"), "b")
     groups = connected_components(links).toDF("id", "group_id")

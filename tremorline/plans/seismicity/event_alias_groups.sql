@@ -12,6 +12,7 @@ WITH RECURSIVE named AS (
     SELECT id, min(origin) AS group_id FROM reached GROUP BY id
 )
 SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size,
-       row_number() OVER (PARTITION BY group_id ORDER BY status IS DISTINCT FROM 'reviewed', nst DESC NULLS LAST, id) = 1
-           AS preferred
+       row_number() OVER (
+           PARTITION BY group_id ORDER BY status IS DISTINCT FROM 'reviewed', nst DESC NULLS LAST, id
+       ) = 1 AS preferred
 FROM earthquakes JOIN labelled USING (id)

@@ -9,8 +9,8 @@ WITH binned AS (
     QUALIFY row_number() OVER (PARTITION BY net ORDER BY count(*) DESC, level) = 1
 )
 SELECT net, count(*) AS events, completeness, count(*) FILTER (level >= completeness) AS complete_events,
-       if(complete_events >= 30, log10(exp(1)) / (avg(level) FILTER (level >= completeness) - completeness + 0.05), NULL)
-           AS b_value,
+       CASE WHEN complete_events >= 30
+            THEN log10(exp(1)) / (avg(level) FILTER (level >= completeness) - completeness + 0.05) END AS b_value,
        log10(complete_events) + b_value * completeness AS a_value
 FROM binned JOIN fullest USING (net)
 GROUP BY net, completeness

@@ -46,9 +46,13 @@ def gutenberg_richter(events: DataFrame, least_events: int = 30) -> DataFrame:
 def daily_energy(events: DataFrame) -> DataFrame:
     """The radiated energy of each network's events per UTC day, and its running total."""
     joules = F.pow(10.0, 1.5 * F.col("magnitude") + 4.8)
-    days = events.where(has_event_time() & has_magnitude()).groupBy(network(), utc_date(event_time()).alias("event_date"))
-    daily = days.agg(F.count("*").alias("events"), F.sum(joules).alias("energy_joules"))
-    return daily.withColumn("cumulative_joules", F.sum("energy_joules").over(Window.partitionBy("net").orderBy("event_date")))
+    daily = (
+        events.where(has_event_time() & has_magnitude())
+        .groupBy(network(), utc_date(event_time()).alias("event_date"))
+        .agg(F.count("*").alias("events"), F.sum(joules).alias("energy_joules"))
+    )
+    so_far = Window.partitionBy("net").orderBy("event_date")
+    return daily.withColumn("cumulative_joules", F.sum("energy_joules").over(so_far))
 
 
 def wait_statistics(events: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from tremorline.sources.datasets import load
 
 def reconcile(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Per id on either side: both revisions, and whether the row is missing, table_only, stale or current."""
-    on_topic = decode_identified(messages).groupBy("id")
+    by_id = decode_identified(messages).groupBy("id")
+    on_topic = by_id.agg(F.count("*").alias("sent"), F.max(revision()).alias("topic_revision"))
     in_table = stored.select("id", revision().alias("stored_revision"), F.lit(True).alias("stored"))
-    both = on_topic.agg(F.count("*").alias("sent"), F.max(revision()).alias("topic_revision")).join(in_table, "id", "full")
+    both = on_topic.join(in_table, "id", "full")
     state = (
         F.when(F.col("stored").isNull(), "missing")
         .when(F.col("sent").isNull(), "table_only")

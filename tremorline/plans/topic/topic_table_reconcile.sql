@@ -8,6 +8,7 @@ WITH topic AS (
 )
 SELECT id, coalesce(sent, 0) AS messages, topic_revision, stored_revision,
        CASE WHEN created_at IS NULL THEN 'missing' WHEN sent IS NULL THEN 'table_only'
-            WHEN topic_revision IS NOT NULL AND (stored_revision IS NULL OR stored_revision < topic_revision) THEN 'stale'
+            WHEN topic_revision > stored_revision OR (topic_revision IS NOT NULL AND stored_revision IS NULL)
+            THEN 'stale'
             ELSE 'current' END AS state
 FROM topic FULL JOIN kept USING (id)

@@ -11,6 +11,11 @@ class Field(NamedTuple):
     path: str
     limit: int | None = None
 
+    @property
+    def key(self) -> str:
+        """The field's key among a feature's properties; empty if it lies elsewhere."""
+        return self.path.partition("properties.")[2]
+
 
 # The event fields in wire order. A limit is the most characters that the event table accepts.
 EVENT_FIELDS = (

@@ -45,7 +45,11 @@ def build_session(app_name: str = "tremorline", settings: Mapping[str, str] | No
 
 def tuned(spark: SparkSession) -> SparkSession:
     """The same session, after making those ``SQL_SETTINGS`` that it does not have yet."""
-    for key, value in SQL_SETTINGS.items():
+    settings = dict(SQL_SETTINGS)
+    if is_local(spark):
+        # A stream keeps one state store per shuffle partition, and the default of 200 swamps a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

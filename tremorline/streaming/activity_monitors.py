@@ -70,7 +70,8 @@ class SwarmSessions(Monitor):
             runs = runs.unionByName(self.output.read(months).drop("ended_month"))
         by_start = Window.partitionBy(*_CELL).orderBy("started_ms")
         pause = F.col("started_ms") - F.max("ended_ms").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = runs.withColumn("is_break", pause > self.PAUSE_MS).withColumn("session", F.count_if("is_break").over(by_start))
+        marked = runs.withColumn("is_break", pause > self.PAUSE_MS)
+        numbered = marked.withColumn("session", F.count_if("is_break").over(by_start))
         month = F.trunc(utc_date(F.timestamp_millis("ended_ms")), "month")
         sessions = _combine(numbered, F.col("session")).withColumn("ended_month", month)
         self.output.replace(sessions.hint("rebalance", "ended_month"), months, batch)

@@ -46,7 +46,8 @@ class MagnitudeEscalations(Monitor):
         firsts = (F.min(F.when(F.col("rank") == rank, report)) for rank in range(len(MAGNITUDE_SCALE.labels)))
         states = rated.groupBy("id").agg(F.array(*firsts).alias("firsts"))
 
-        new_reports = states.select("id", "firsts", F.inline("firsts")).where(F.col("batch_time") == F.current_timestamp())
+        is_new = F.col("batch_time") == F.current_timestamp()
+        new_reports = states.select("id", "firsts", F.inline("firsts")).where(is_new)
         earlier = F.filter("firsts", lambda first: first["arrival_id"] < F.col("arrival_id"))
         compared = new_reports.withColumn("previous_rank", F.array_max(earlier["rank"]))
         return compared.where(F.col("rank") > F.col("previous_rank")).select(

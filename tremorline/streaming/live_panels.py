@@ -54,7 +54,8 @@ class LivePanels(Monitor):
             F.count("*").alias("rows"), F.min("created_at").alias("oldest"), F.max(place).alias("last_place")
         )
         full = panels.where(F.col("rows") == self._limit).agg(F.collect_list(F.struct("oldest", "last_place")))
-        is_beaten = F.exists("full", lambda panel: (F.col("created_at") <= panel["oldest"]) & (place > panel["last_place"]))
+        stored_at = F.col("created_at")
+        is_beaten = F.exists("full", lambda panel: (stored_at <= panel["oldest"]) & (place > panel["last_place"]))
         return pool.withColumn("full", full.scalar()).where(~is_beaten).drop("full")
 
 
