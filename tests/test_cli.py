@@ -52,6 +52,7 @@ def test_stages_and_monitors_run_as_separate_jobs(spark, folder, run):
     run("watch-table sliding @events @sliding --catch-up")
     run("alert @topic @notices --catch-up")
     for name, rows in {"firsts": 2, "log": 3, "sliding": 6, "notices": 1}.items():
+        run(f"compact @{name}/output")
         assert Table(spark, f"{folder}/{name}/output").read().count() == rows
 
 

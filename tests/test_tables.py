@@ -19,8 +19,7 @@ from tremorline.sources import database, event_table
 from tremorline.sources import table as table_module
 from tremorline.sources.database import EventDatabase, embedded_database
 from tremorline.sources.event_table import EventTable
-from tremorline.sources.files import Folder
-from tremorline.sources.table import Batch, KeyedTable, Table
+from tremorline.sources.table import Batch, Table
 
 SPARK_FAILURE = (Py4JJavaError, PySparkException)
 
@@ -71,15 +70,33 @@ def test_only_a_jobs_own_replaced_folders_are_deleted(spark, folder, monkeypatch
     for _ in range(3):
         table.replace(spark.range(2))
     assert table.unused_folders() == of_earlier_run
+    assert [int(path.stem) for path in sorted(Path(folder).glob("_versions/*.json"))] == [0, 3]
 
 
-def test_the_later_of_two_racing_writers_fails(spark, folder, monkeypatch):
+def test_a_swap_keeps_what_another_job_appends_meanwhile(spark, folder, monkeypatch):
     table = Table(spark, folder)
     table.append(spark.range(1))
-    monkeypatch.setattr(Folder, "count_numbered", lambda *_, **__: 1)
-    table.append(spark.range(1, 2))
-    with pytest.raises(FileExistsError):
-        table.append(spark.range(2, 3))
+    old, save = table.select(), table._save
+
+    def lose_the_race(version):
+        monkeypatch.undo()
+        Table(spark, folder).append(spark.range(2, 3))
+        save(version)
+
+    Table(spark, folder).append(spark.range(1, 2))
+    monkeypatch.setattr(table, "_save", lose_the_race)
+    table.swap(old, spark.range(9, 10))
+    assert ids(table) == [1, 2, 9]
+
+
+def test_the_later_of_two_swaps_of_the_same_rows_fails(spark, folder):
+    table = Table(spark, folder)
+    table.append(spark.range(1))
+    old = table.select()
+    Table(spark, folder).compact()
+    with pytest.raises(RuntimeError):
+        table.swap(old, old.rows)
+    assert ids(table) == [0]
 
 
 def test_a_missing_table_is_an_error_and_not_an_empty_one(spark, folder):
@@ -88,11 +105,11 @@ def test_a_missing_table_is_an_error_and_not_an_empty_one(spark, folder):
 
 
 def test_keyed_table_shows_the_newest_row_before_and_after_compaction(spark, folder):
-    table = KeyedTable(spark, folder, ["id"])
+    table = Table(spark, folder, key=["id"])
     for start in range(3):
         table.append(spark.range(start, 4).withColumn("value", F.lit(start)))
         if start == 1:
-            table.compact()
+            Table(spark, folder).compact()
     assert (sorted(table.read().collect()), len(table.folders())) == ([(0, 0), (1, 1), (2, 2), (3, 2)], 2)
 
 

@@ -46,6 +46,7 @@ _PATHS = {
     "arrivals": "Parquet file or folder of flat events with arrival_id and kafka_timestamp",
     "quarantine": "folder of the table that keeps refused rows",
     "old_table": "folder of the table that takes the old events",
+    "output": "folder of a table that a job has written",
     "data_dir": "folder with one Parquet table per input",
 }
 
@@ -147,6 +148,11 @@ def _maintain(spark: SparkSession, options: Namespace) -> None:
     maintain(spark, EventTable(spark, options.table), EventTable(spark, options.old_table), cutoff)
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of a quarantine, a metrics table or a monitor's output, even while its job runs."""
+    Table(spark, options.output).compact()
+
+
 def _republish(spark: SparkSession, options: Namespace) -> None:
     """Publish all stored events again, for a new consumer to replay."""
     republish(open_store(spark, options.store).read(), open_topic(spark, options.topic))
@@ -206,6 +212,7 @@ def _parser() -> ArgumentParser:
     command(_merge, "arrivals", "store", "quarantine")
     command(_upsert, "arrivals", "table", "quarantine")
     _with_clock(command(_maintain, "table", "old_table"))
+    command(_compact, "output")
     command(_republish, "store", "topic")
     command(_export, "store", "folder")
     query = command(_query, "data_dir", name=sorted(ready_made_queries()))

@@ -26,8 +26,9 @@ _LAYOUT_BITS = 10
 class EventTable:
     """Events keyed by ``id``. Rows given to it must already have passed validation.
 
-    Keeping ids unique takes a scan of the stored ids for every write. ``recent_dates`` limits that
-    scan to the newest insert dates, in which case ids are unique only within so many dates.
+    One job at a time may add ids; archiving and compaction can run beside it. Keeping ids unique
+    takes a scan of the stored ids for every write. ``recent_dates`` limits that scan to the newest
+    insert dates, in which case ids are unique only within so many dates.
     """
 
     def __init__(self, spark: SparkSession, path: str, recent_dates: int | None = None, keep_journal: bool = False):
@@ -87,18 +88,18 @@ class EventTable:
         is_news = F.col("stored_at").isNull() | (revision(-1) > F.col("stored_revision"))
         changes = materialize(stamp(newest).join(stored, "id", "left").where(is_news))
         touched = changes.select(utc_date("stored_at").cast("string")).dropna().distinct()
-        dates = {date for (date,) in touched.collect()}
-        unchanged = self._table.read(dates).join(changes.select("id"), "id", "left_anti")
+        old = self._table.select({date for (date,) in touched.collect()})
+        unchanged = old.rows.join(changes.select("id"), "id", "left_anti")
         changed = self._conform(changes.withColumn("created_at", F.coalesce("stored_at", "created_at")))
-        self._table.replace(_clustered(unchanged.unionByName(changed)), dates)
+        self._table.swap(old, _clustered(unchanged.unionByName(changed)))
 
     def move_to(self, archive: Self, created_before: datetime) -> None:
         """Move old events to another table. They leave this one only once the other holds them."""
-        dates = {date for date in self._table.partitions() if date <= _date_text(created_before)}
-        candidates = self._table.read(dates)
+        last_date = _date_text(created_before)
+        old = self._table.select({date for date in self._table.partitions() if date <= last_date})
         is_old = F.col("created_at") < created_before
-        archive.load(candidates.where(is_old))
-        self._table.replace(_clustered(self._table.read({_date_text(created_before)}).where(~is_old)), dates)
+        archive.load(old.rows.where(is_old))
+        self._table.swap(old, _clustered(old.rows.where((F.col("created_date") == last_date) & ~is_old)))
 
     def compact(self) -> None:
         """Rewrite the insert dates that have clearly more files than their size calls for."""
@@ -108,11 +109,12 @@ class EventTable:
         needs = sizes.agg(F.count("*").alias("files"), F.ceil(F.sum("length") / TARGET_FILE_BYTES).alias("needed"))
         needed = dict(needs.where(F.col("files") > 2 * F.col("needed")).select("date", "needed").collect())
         if needed:
-            self._table.replace(_clustered(self._table.read(needed), sum(needed.values())), needed)
+            old = self._table.select(needed)
+            self._table.swap(old, _clustered(old.rows, sum(needed.values())))
 
     def _stored(self, like: DataFrame | None = None) -> DataFrame:
         """The rows to compare a write with. A small write filters them in the scan, before any shuffle."""
-        dates = sorted(set(self._table.partitions()), reverse=True)[: self._recent_dates]
+        dates = sorted(self._table.partitions(), reverse=True)[: self._recent_dates]
         stored = self._table.read(set(dates))
         if dates and like is not None and fits_broadcast(like.select("id")):
             return stored.join(F.broadcast(like.select("id")), "id", "left_semi")

@@ -28,13 +28,13 @@ class Folder:
         self._fs.deleteOnExit(self._at(""))
 
     def new_name(self, prefix: str) -> str:
-        """A name that nothing has had yet. Only what is written under such names can be discarded."""
+        """A name that nothing has had yet, for the caller to write under."""
         name = f"{prefix}{uuid.uuid4().hex}"
         self._own_names.add(name)
         return name
 
     def discard_if_own(self, name: str) -> None:
-        """Delete an entry that this very object named, and leave any other alone."""
+        """Delete an entry that this very object made or named, and leave any other alone."""
         if name in self._own_names:
             self._own_names.remove(name)
             self._fs.delete(self._at(name), True)
@@ -47,18 +47,10 @@ class Folder:
         matches = self._fs.globStatus(self._at(pattern)) or []
         return sorted(status.getPath().getName() for status in matches)
 
-    def count_numbered(self, template: str, at_least: int = 0) -> int:
-        """How many entries, numbered from 0 without gaps, fit a template like ``part-{}``.
-
-        This probes a few names instead of listing a folder that may hold millions.
-        """
-        count, step = at_least, 1
-        while step:
-            if self.exists(template.format(count + step - 1)):
-                count, step = count + step, step * 2
-            else:
-                step //= 2
-        return count
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching the others from the JVM."""
+        matches = self._fs.globStatus(self._at(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename a file or folder, refusing to replace another."""
@@ -76,10 +68,11 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a new file, which appears whole or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = f"{name}.draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
         self.rename(draft, name)
+        self._own_names.add(name)

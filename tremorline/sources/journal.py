@@ -39,14 +39,14 @@ class Journal:
         self._folder.rename(draft, segment)
 
     def read(self) -> DataFrame:
-        segments = [f"{self._folder.path}/segment-*"] if self._folder.exists(_SEGMENT.format(0)) else []
+        segments = [f"{self._folder.path}/segment-*"] if self._folder.last_name("segment-*") else []
         return self._spark.read.schema(self._schema).parquet(*segments)
 
     def read_stream(self) -> DataFrame:
         return self._spark.readStream.schema(self._schema).parquet(f"{self._folder.path}/segment-*")
 
     def _progress(self) -> dict:
-        segments = self._folder.count_numbered(_SEGMENT)
-        if not segments:
+        last = self._folder.last_name("segment-*")
+        if last is None:
             return {"segments": 0, "rows": 0, "last_batches": {}}
-        return json.loads(self._folder.read_text(f"{_SEGMENT.format(segments - 1)}/{_PROGRESS}"))
+        return json.loads(self._folder.read_text(f"{last}/{_PROGRESS}"))

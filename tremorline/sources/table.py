@@ -3,16 +3,15 @@
 Spark's ``overwrite`` deletes before it writes, and its ``append`` repeats rows when a batch is
 replayed. So every write here goes to a new folder, and takes effect when a small version file
 lists it among the table's folders. A job that stops midway changes nothing that a reader can see.
-A table has one writer at a time.
 
-A long-running job deletes folders that it wrote itself an hour after it replaced them. Nothing else
-is ever deleted; :meth:`Table.unused_folders` names what a retention policy may remove.
+A long-running job deletes what it wrote itself an hour after replacing it. Nothing else is ever
+deleted; :meth:`Table.unused_folders` names what a retention policy may remove.
 """
 
 import json
 import time
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +21,9 @@ from pyspark.sql.types import StructType
 from tremorline.operators.dedup import first_per_key
 from tremorline.sources.files import WHOLE_FILE_SCHEMA, Folder
 
-# How long readers of a replaced version have to finish.
+# How long the readers of a replaced version have to finish.
 GRACE_SECONDS = 3_600
-_VERSION_FILE = "_version-{:012d}.json"
+_VERSION_FILE = "_versions/{:012d}.json"
 
 
 class Batch(NamedTuple):
@@ -34,45 +33,63 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class _Version:
+class Selection(NamedTuple):
+    """Rows together with the folders that they came from, so that exactly those can be swapped out."""
+
+    rows: DataFrame
+    folders: frozenset[str]
+
+
+class _Version(NamedTuple):
     number: int
-    schema: dict
-    folders: list[str] = field(default_factory=list)
-    last_batches: dict[str, dict] = field(default_factory=dict)
+    schema: dict | None
+    format: str
+    partition_by: str | None
+    key: list[str]
+    folders: list[str]
+    last_batches: dict[str, dict]
 
     def writes(self) -> set[str]:
         return {folder.partition("/")[0] for folder in self.folders}
 
 
 class Table:
-    """A table at ``path``, optionally split into one folder per value of a number or date column."""
+    """The table at ``path``. The other arguments matter only when it is first written.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, format: str = "parquet"):
+    ``partition_by`` names a number or date column that gets one folder per value. In a table with a
+    ``key``, an append is an upsert: it writes only the changed rows, and reading picks the newest
+    row of each key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        key: Sequence[str] = (),
+        format: str = "parquet",
+    ):
         self.spark = spark
-        self.partition_by = partition_by
-        self.format = format
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._versions = 0
+        self._unwritten = _Version(-1, None, format, partition_by, list(key), [], {})
         self._replaced_at: dict[str, float] = {}
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        return self._latest().schema is not None
 
-    def create(self, schema: StructType | str) -> None:
+    def create(self, schema: str) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._save(_Version(0, declared.jsonValue()))
+            self._commit(StructType.fromDDL(schema), [], frozenset(), {})
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self._current().schema)
 
-    def partitions(self) -> list[str]:
-        """The partition value of each folder, as text; a value recurs once per write that added to it."""
-        return [_partition_of(folder) for folder in self._current().folders]
+    def partitions(self) -> set[str]:
+        """The partition values that hold rows, as text."""
+        return set(map(_partition_of, self._current().folders))
 
     def folders(self) -> list[str]:
         """Where the table's files are now, for tools that read them directly."""
@@ -80,61 +97,85 @@ class Table:
 
     def files(self) -> DataFrame:
         """The ``path``, ``length`` and partition value of each file, from the listing alone."""
-        partition = [self.schema[self.partition_by]] if self.partition_by else []
-        schema = StructType([*StructType.fromDDL(WHOLE_FILE_SCHEMA), *partition])
-        return self.spark.read.load(self.folders(), "binaryFile", schema, basePath=self.path).drop("content")
+        return self.spark.read.load(self.folders(), "binaryFile", WHOLE_FILE_SCHEMA, basePath=self.path).drop("content")
 
     def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never committed. Ask only while no writer is running."""
+        """Folders that were replaced or never committed. Ask only while no job is writing."""
         used = self._current().writes()
         return [f"{self.path}/{name}" for name in self._folder.names("write=*") if name not in used]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions, as they are now; later writes do not show."""
+        return self.select(partitions).rows
+
+    def select(self, partitions: Collection[str] | None = None) -> Selection:
         version = self._current()
         schema = StructType.fromJson(version.schema)
         chosen = [name for name in version.folders if partitions is None or _partition_of(name) in partitions]
-        if not chosen:
-            return self.spark.read.schema(schema).parquet().limit(0)
-        paths = [f"{self.path}/{name}" for name in chosen]
-        return self.spark.read.load(paths, self.format, schema, basePath=self.path).selectExpr(*schema.names)
+        if chosen:
+            paths = [f"{self.path}/{name}" for name in chosen]
+            rows = self.spark.read.load(paths, version.format, schema, basePath=self.path).selectExpr(*schema.names)
+        else:
+            rows = self.spark.read.schema(schema).parquet().limit(0)
+        if version.key:
+            rows = first_per_key(rows, version.key, [F.desc("_version")]).drop("_version")
+        return Selection(rows, frozenset(chosen))
 
     def receipt(self, batch: Batch | None) -> dict | None:
         """What was noted with the writer's last batch if ``batch`` is already in, otherwise None."""
-        version = self._latest() if batch else None
-        last = version.last_batches.get(batch.writer) if version else None
+        last = batch and self._latest().last_batches.get(batch.writer)
         return last if last and last["number"] >= batch.number else None
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, **notes) -> None:
-        self._write(rows, (), batch, notes)
-
-    def append_record(self, step: Batch | None = None, /, **counts: int) -> None:
-        """Append one row of counts, such as the metrics of a batch."""
-        columns = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
-        self.append(self.spark.range(0, 1, numPartitions=1).select(*columns), step)
+    def append(self, rows: DataFrame, batch: Batch | None = None, **notes: int) -> None:
+        self._write(rows, frozenset(), batch, notes)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key the table does not hold yet."""
         self.append(rows.join(self.read(), list(key), "left_anti") if self.exists() else rows)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None) -> None:
-        """Drop the given partitions, or everything, and add ``rows``, in one step."""
-        self._write(rows, partitions, batch, {})
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        self._write(rows, frozenset(self._latest().folders), batch, {})
+
+    def swap(self, old: Selection, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Replace a selection by ``rows``. What other jobs have appended since it was made stays."""
+        self._write(rows, old.folders, batch, {})
+
+    def compact(self) -> None:
+        """Rewrite the table into few files. A stream may go on appending meanwhile."""
+        everything, partition_by = self.select(), self._current().partition_by
+        self.swap(everything, everything.rows.hint("rebalance", *filter(None, [partition_by])))
 
-    def _write(self, rows: DataFrame, dropped: Collection[str] | None, batch: Batch | None, notes: dict) -> None:
+    def _write(self, rows: DataFrame, dropped: frozenset[str], batch: Batch | None, notes: dict) -> None:
         if self.receipt(batch):
             return
-        before = self._latest() or _Version(-1, rows.schema.jsonValue())
-        name = self._folder.new_name("write=w")
-        rows.write.save(f"{self.path}/{name}", self.format, partitionBy=self.partition_by)
+        layout, name = self._latest(), self._folder.new_name("write=w")
+        if layout.key:
+            rows = rows.withColumn("_version", F.lit(-1 if dropped else layout.number + 1))
+        rows.write.save(f"{self.path}/{name}", layout.format, partitionBy=layout.partition_by)
         added = [name]
-        if self.partition_by:
-            added = [f"{name}/{part}" for part in self._folder.names(f"{name}/{self.partition_by}=*")]
-        kept = [] if dropped is None else [old for old in before.folders if _partition_of(old) not in dropped]
-        receipts = {batch.writer: {"number": batch.number, **notes}} if batch else {}
-        after = _Version(before.number + 1, before.schema, kept + added, before.last_batches | receipts)
-        self._save(after)
-        self._retire(before.writes() - after.writes())
+        if layout.partition_by:
+            added = [f"{name}/{part}" for part in self._folder.names(f"{name}/{layout.partition_by}=*")]
+        self._commit(rows.schema, added, dropped, {batch.writer: {"number": batch.number, **notes}} if batch else {})
+
+    def _commit(self, schema: StructType, added: list[str], dropped: frozenset[str], receipts: dict) -> None:
+        """Publish the next version. If another job takes its number first, start again from that job's."""
+        while True:
+            before = self._latest()
+            if not dropped.issubset(before.folders):
+                raise RuntimeError(f"Another job has replaced the same rows of {self.path}")
+            after = before._replace(
+                number=before.number + 1,
+                schema=before.schema or schema.jsonValue(),
+                folders=[folder for folder in before.folders if folder not in dropped] + added,
+                last_batches=before.last_batches | receipts,
+            )
+            with suppress(FileExistsError):
+                self._save(after)
+                break
+        self._retire({_VERSION_FILE.format(before.number), *(before.writes() - after.writes())})
+
+    def _save(self, version: _Version) -> None:
+        self._folder.write_text(_VERSION_FILE.format(version.number), json.dumps(version._asdict()))
 
     def _retire(self, replaced: set[str]) -> None:
         now = time.monotonic()
@@ -143,43 +184,16 @@ class Table:
             self._folder.discard_if_own(name)
             del self._replaced_at[name]
 
-    def _save(self, version: _Version) -> None:
-        self._folder.write_text(_VERSION_FILE.format(version.number), json.dumps(asdict(version)))
-
-    def _latest(self) -> _Version | None:
-        self._versions = self._folder.count_numbered(_VERSION_FILE, at_least=self._versions)
-        if not self._versions:
-            return None
-        return _Version(**json.loads(self._folder.read_text(_VERSION_FILE.format(self._versions - 1))))
+    def _latest(self) -> _Version:
+        name = self._folder.last_name("_versions/*.json")
+        return _Version(**json.loads(self._folder.read_text(f"_versions/{name}"))) if name else self._unwritten
 
     def _current(self) -> _Version:
         version = self._latest()
-        if version is None:
+        if version.schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return version
 
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
-
-
-class KeyedTable(Table):
-    """A table with one row per key, kept current by one stream.
-
-    An append is an upsert. It writes only the changed rows, so its cost follows the batch and not
-    the table. Reading picks the newest row of each key, and :meth:`compact` writes that choice back.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
-        self.key = key
-
-    def append(self, rows: DataFrame, batch: Batch | None = None, **notes) -> None:
-        latest = self._latest()
-        super().append(rows.withColumn("_version", F.lit(latest.number + 1 if latest else 0)), batch, **notes)
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        return first_per_key(super().read(partitions), self.key, [F.desc("_version")]).drop("_version")
-
-    def compact(self) -> None:
-        self.replace(self.read().withColumn("_version", F.lit(0)))

@@ -12,7 +12,7 @@ from tremorline.operators.grid import cube, with_cubes_near
 from tremorline.operators.joins import salted_join
 from tremorline.session import materialize
 from tremorline.sources.datasets import load
-from tremorline.sources.table import Batch, Table
+from tremorline.sources.table import Batch
 from tremorline.streaming.monitor import Monitor
 
 _CELL = ["cell_lon", "cell_lat"]
@@ -47,10 +47,7 @@ class SwarmSessions(Monitor):
 
     PAUSE_MS = HOUR_MS
     LEAST_EVENTS = 3
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.output = Table(spark, self.output.path, partition_by="ended_month")
+    partition_by = "ended_month"
 
     def transform(self, events: DataFrame) -> DataFrame:
         located = events.where(has_event_time() & has_position()).withColumns(degree_cell())
@@ -65,16 +62,11 @@ class SwarmSessions(Monitor):
     def write(self, events: DataFrame, batch: Batch) -> None:
         # Events of one clock hour always share a session, so a cell has at most one row per hour from here on.
         runs = materialize(_combine(events, floor_div("started_ms", self.PAUSE_MS)))
-        months = self._touched_months(runs) if self.output.exists() else set()
-        if months:
-            runs = runs.unionByName(self.output.read(months).drop("ended_month"))
-        by_start = Window.partitionBy(*_CELL).orderBy("started_ms")
-        pause = F.col("started_ms") - F.max("ended_ms").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-        marked = runs.withColumn("is_break", pause > self.PAUSE_MS)
-        numbered = marked.withColumn("session", F.count_if("is_break").over(by_start))
-        month = F.trunc(utc_date(F.timestamp_millis("ended_ms")), "month")
-        sessions = _combine(numbered, F.col("session")).withColumn("ended_month", month)
-        self.output.replace(sessions.hint("rebalance", "ended_month"), months, batch)
+        if self.output.exists():
+            touched = self.output.select(self._touched_months(runs))
+            self.output.swap(touched, self._sessions(runs.unionByName(touched.rows.drop("ended_month"))), batch)
+        else:
+            self.output.append(self._sessions(runs), batch)
 
     def read(self) -> DataFrame:
         """The sessions that are long enough to be swarms, including those still open."""
@@ -86,6 +78,15 @@ class SwarmSessions(Monitor):
             "max_magnitude",
         )
 
+    def _sessions(self, runs: DataFrame) -> DataFrame:
+        by_start = Window.partitionBy(*_CELL).orderBy("started_ms")
+        pause = F.col("started_ms") - F.max("ended_ms").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+        marked = runs.withColumn("is_break", pause > self.PAUSE_MS)
+        numbered = marked.withColumn("session", F.count_if("is_break").over(by_start))
+        month = F.trunc(utc_date(F.timestamp_millis("ended_ms")), "month")
+        sessions = _combine(numbered, F.col("session")).withColumn("ended_month", month)
+        return sessions.hint("rebalance", "ended_month")
+
     def _touched_months(self, runs: DataFrame) -> set[str]:
         reach = runs.groupBy(*_CELL).agg(
             (F.min("started_ms") - self.PAUSE_MS).alias("from_ms"), (F.max("ended_ms") + self.PAUSE_MS).alias("to_ms")

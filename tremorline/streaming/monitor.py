@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorline.session import scratch_folder
 from tremorline.sources.replay import Replay
-from tremorline.sources.table import Batch, KeyedTable, Table
+from tremorline.sources.table import Batch, Table
 from tremorline.streaming.runtime import BATCH_SECONDS, CATCH_UP, start_batches
 
 
@@ -20,11 +20,11 @@ class Monitor(ABC):
 
     mode = "append"
     key: tuple[str, ...] = ()
+    partition_by: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self._checkpoint = f"{folder}/checkpoint"
-        path = f"{folder}/output"
-        self.output = KeyedTable(spark, path, self.key) if self.key else Table(spark, path)
+        self.output = Table(spark, f"{folder}/output", self.partition_by, self.key)
 
     @abstractmethod
     def transform(self, stream: DataFrame, /) -> DataFrame:
