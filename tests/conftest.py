@@ -63,7 +63,13 @@ def set_option(spark, request):
 
 
 @pytest.fixture
-def nothing_is_small(set_option, monkeypatch):
+def many_partitions(set_option):
+    """Keep small shuffles from being merged into a single partition."""
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def nothing_is_small(set_option, many_partitions, monkeypatch):
     """Send small inputs down the paths meant for large ones: no broadcasts, and salted hot keys."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 20)

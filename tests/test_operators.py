@@ -28,10 +28,10 @@ def skewed(spark, rows: int = 600):
     return spark.range(rows).withColumn("key", F.col("id") % 2 * (F.col("id") % 50))
 
 
-def test_chunked_window_equals_a_plain_window(spark):
+def test_chunked_window_equals_a_plain_window(spark, many_partitions):
     rows = skewed(spark).withColumn("value", F.when(F.col("id") % 97 < 9, F.col("id")))
     value, plain = F.col("value"), Window.partitionBy("key").orderBy("id")
-    window = ChunkedWindow(["key"], ["id"], F.floor(F.col("id") / 20))
+    window = ChunkedWindow(["key"], ["id"])
     chunked = window.annotate(
         rows,
         before=window.previous(value),
@@ -48,14 +48,13 @@ def test_chunked_window_equals_a_plain_window(spark):
     assert_same_rows(chunked, rows.withColumns(expected).toArrow())
 
 
-def test_rows_are_numbered_across_partitions(spark, set_option):
-    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_rows_are_numbered_across_partitions(spark, many_partitions):
     numbered, count = number_rows(spark.range(5_000), [F.desc("id")], "place")
     assert numbered.rdd.getNumPartitions() > 1
     assert count == numbered.where("place + id = 4999").count() == 5_000
 
 
-def test_order_statistics_are_exact_across_signs_and_sizes(spark):
+def test_order_statistics_are_exact_across_signs_and_sizes(spark, many_partitions):
     draw = random.Random(0)
     values = [draw.choice([-1, 1]) * 10 ** draw.uniform(-300, 300) for _ in range(150)] + [0.0, 5e-324] + [1.0] * 48
     ranked = rank_values(column_of(spark, "value", values).withColumn("key", F.isnan("value")), ["key"])

@@ -12,6 +12,7 @@ from tremorline.functions.geo import has_position
 from tremorline.functions.numbers import decimal_text, finite
 from tremorline.functions.time import event_hour, event_time, has_event_time, utc_text
 
+# About how many bars a histogram has, and the size of the marker of a map's largest event.
 HISTOGRAM_BINS = 20
 LARGEST_MARKER = 15.0
 # Keeps a value on an edge in the bin that starts there: in binary, 0.6 / 0.2 is just below 3.
@@ -64,9 +65,9 @@ def display_texts() -> list[Column]:
 
 
 def _with_aggregate(rows: DataFrame, by: Sequence[str], name: str, aggregate: Column) -> DataFrame:
-    """Attach an aggregate of its chart to each row, without gathering the chart's rows in one task."""
+    """Attach an aggregate of its chart to each row, without shuffling them: only one row per chart moves."""
     totals = rows.groupBy(*by).agg(aggregate.alias(name))
-    return rows.join(totals, list(by)) if by else rows.withColumn(name, totals.scalar())
+    return rows.join(F.broadcast(totals), list(by)) if by else rows.withColumn(name, totals.scalar())
 
 
 def _even_width(least: Column) -> Column:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tremorline.functions.geo import AXES, chord_of_arc, vector_length
 from tremorline.operators.graph import connected_components
 from tremorline.operators.grid import bounding_box, cube, with_cubes_near
-from tremorline.operators.joins import lookup_join
-from tremorline.session import materialize
+from tremorline.operators.joins import Lookup, lookup_join
+from tremorline.session import materialize, run_together, spread
 
 # Two patches are compared position by position once that takes no more than this many distances.
 DIRECT_COMPARISONS = 65_536
@@ -37,31 +37,36 @@ def density_clusters(
     points = points.withColumn("cell", cube(side))
     sites = materialize(points.groupBy("cell", *AXES).agg(F.count("*").alias("copies"), F.min("id").alias("id")))
     cells = sites.groupBy("cell").agg(F.sum("copies").alias("load"), F.min("id").alias("cell_unit"))
-    crowded_cells = cells.where(F.col("load") >= min_points).drop("load")
-    sites = lookup_join(sites, crowded_cells, ["cell"], "left").withColumns(
+    crowded_cells = Lookup(cells.where(F.col("load") >= min_points).drop("load"), ["cell"])
+    sites = crowded_cells.join(spread(sites, "id"), "left").withColumns(
         {"unit": F.coalesce("cell_unit", "id"), "crowded": F.col("cell_unit").isNotNull()}
     )
 
-    contacts = materialize(_sparse_contacts(sites, reach))
+    contacts, crowded_links = run_together(
+        points.sparkSession,
+        [
+            lambda: materialize(_sparse_contacts(sites, reach)),
+            lambda: _crowded_links(sites.where("crowded"), reach, side, direct_comparisons),
+        ],
+    )
     neighbours = contacts.groupBy("a").agg(F.sum("copies").alias("neighbours"))
     sparse_core = neighbours.where(F.col("neighbours") >= min_points).select(F.col("a").alias("node"))
-    core = materialize(sparse_core.union(crowded_cells.select("cell_unit")))
-    to_core = contacts.join(core.withColumnRenamed("node", "b"), "b", "left_semi").select("a", "b")
-    sparse_links = to_core.join(core.withColumnRenamed("node", "a"), "a", "left_semi")
-    links = sparse_links.unionByName(_crowded_links(sites.where("crowded"), reach, side, direct_comparisons))
+    core = materialize(sparse_core.union(crowded_cells.rows.select("cell_unit")))
+    to_core = contacts.join(core.withColumnRenamed("node", "b"), "b", "left_semi")
+    sparse_links = to_core.join(core.withColumnRenamed("node", "a"), "a", "left_semi").select("a", "b")
 
     clusters = materialize(
-        core.join(connected_components(links), "node", "left").select(
+        core.join(connected_components(sparse_links.union(crowded_links)), "node", "left").select(
             F.col("node").alias("unit"),
             F.lit("core").alias("role"),
             F.coalesce("component", "node").alias("cluster_id"),
         )
     )
     borders = (
-        contacts.join(clusters.withColumnRenamed("unit", "b"), "b")
+        contacts.join(core.withColumnRenamed("node", "a"), "a", "left_anti")
+        .join(clusters.withColumnRenamed("unit", "b"), "b")
         .groupBy(F.col("a").alias("unit"))
         .agg(F.lit("border").alias("role"), F.min("cluster_id").alias("cluster_id"))
-        .join(clusters, "unit", "left_anti")
     )
     return _label_points(points, sites, clusters.unionByName(borders))
 

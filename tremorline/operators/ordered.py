@@ -26,13 +26,13 @@ class _Scan(NamedTuple):
 class ChunkedWindow:
     """Like ``Window.partitionBy(*key).orderBy(*order)``, but each group is cut into chunks.
 
-    Rows are sorted only within their chunk, and one summary row per chunk carries what the other
-    chunks need to know. ``chunk`` must not fall as ``order`` rises, for example the hour of the time
-    that orders the rows. Keys must not be null.
+    The chunks are range partitions, so they are even however the rows are distributed. Rows are
+    sorted only within their chunk, and one summary row per group and chunk carries what the other
+    chunks need to know. Keys must not be null.
     """
 
-    def __init__(self, key: Sequence[str], order: Sequence[str], chunk: Column):
-        self._key, self._order, self._chunk = list(key), list(order), chunk
+    def __init__(self, key: Sequence[str], order: Sequence[str]):
+        self._key, self._order = list(key), list(order)
         self._chunks = Window.partitionBy(*key)
         self._rows = Window.partitionBy(*key, "_chunk")
 
@@ -58,9 +58,11 @@ class ChunkedWindow:
         return _Scan(F.sum(value), lambda summary: F.sum(summary).over(self._chunks), lambda carried: carried)
 
     def annotate(self, rows: DataFrame, **columns: _Scan) -> DataFrame:
-        """Add the named columns. ``rows`` is read twice, so materialize it if it is costly."""
+        """Add the named columns. Finding the ranges reads ``rows`` once more, so materialize it if it is costly."""
         chunk_key = [*self._key, "_chunk"]
-        chunked = rows.withColumn("_chunk", self._chunk)
+        # The ranges come from a sample, so they have to be fixed before they are used twice.
+        ranges = rows.repartitionByRange(*self._key, *self._order)
+        chunked = materialize(ranges.withColumn("_chunk", F.spark_partition_id()))
         carried = (
             chunked.groupBy(*chunk_key)
             .agg(*(scan.summary.alias(f"_{name}") for name, scan in columns.items()))

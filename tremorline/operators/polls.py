@@ -7,7 +7,6 @@ later poll publishes only those that happened at or after the previous poll that
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.functions.time import HOUR_MS, period_number
 from tremorline.operators.ordered import ChunkedWindow
 
 POLL_ORDER = ("polled_at", "snapshot_id")
@@ -16,7 +15,7 @@ SIGHTING_ORDER = (*POLL_ORDER, "feature_index")
 
 def run_window() -> ChunkedWindow:
     """The polls of each run in order."""
-    return ChunkedWindow(["run_id"], POLL_ORDER, period_number("polled_at", HOUR_MS))
+    return ChunkedWindow(["run_id"], POLL_ORDER)
 
 
 def first_of_poll() -> Column:

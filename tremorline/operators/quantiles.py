@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from tremorline.functions.numbers import finite, truncating_div
 from tremorline.operators.ordered import ChunkedWindow
 
-# Values are sorted together only when they are within about 0.3 percent of each other.
-_CHUNKS_PER_DOUBLING = 256
-# Lifts the base-2 logarithm of even the smallest double above zero.
-_EXPONENT_BIAS = 1_100
-
 
 def finite_measures(rows: DataFrame, keep: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per finite ``value`` of the given columns, with the column's name as ``measure``."""
@@ -32,8 +27,7 @@ def rank_values(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     copies = F.sum("copies") if "copies" in rows.columns else F.count("*")
     counted = rows.groupBy(*key, "value").agg(copies.alias("copies"))
-    size = F.floor((F.log2(F.abs("value")) + _EXPONENT_BIAS) * _CHUNKS_PER_DOUBLING)
-    window = ChunkedWindow(key, ["value"], F.coalesce(F.signum("value").cast("bigint") * size, F.lit(0)))
+    window = ChunkedWindow(key, ["value"])
     return window.annotate(
         counted, last_place=window.running_sum(F.col("copies")), group_size=window.group_sum(F.col("copies"))
     )

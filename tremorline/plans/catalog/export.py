@@ -30,7 +30,7 @@ def geojson_feature() -> Column:
 def export_geojson(events: DataFrame, path: str) -> Table:
     """Write one feature per line, in a folder per insert date. The export replaces any earlier one."""
     export = Table(events.sparkSession, path, partition_by="export_date", format="text")
-    by_date = events.withColumn("export_date", utc_date("created_at")).hint("rebalance", "export_date")
+    by_date = events.withColumn("export_date", utc_date("created_at")).repartitionByRange("export_date", "id")
     export.replace(by_date.select(geojson_feature().alias("feature"), "export_date"))
     return export
 

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.functions.events import has_id, revision
-from tremorline.functions.numbers import floor_div
-from tremorline.functions.time import HOUR_MS
 from tremorline.operators.dedup import first_per_key
 from tremorline.operators.ordered import ChunkedWindow
-from tremorline.session import materialize, scratch_folder
+from tremorline.session import scratch_folder
 from tremorline.sources.datasets import LAST_WEEK_START, load
 from tremorline.sources.table import Table
 
@@ -21,15 +19,15 @@ def versions(arrivals: DataFrame) -> DataFrame:
     """One row per id and stretch of revisions in which the tracked fields stayed the same.
 
     A version is valid from ``valid_from_ms`` up to ``valid_to_ms``, which is null for the last. Of
-    equal revisions the first arrival counts. A much-revised event is handled an hour at a time.
+    equal revisions the first arrival counts.
     """
     dated = arrivals.where(has_id()).select("id", "arrival_id", revision().alias("valid_from_ms"), *TRACKED)
     revisions = first_per_key(dated.dropna(subset="valid_from_ms"), ["id", "valid_from_ms"], ["arrival_id"])
 
-    window = ChunkedWindow(["id"], ["valid_from_ms"], floor_div("valid_from_ms", HOUR_MS))
+    window = ChunkedWindow(["id"], ["valid_from_ms"])
     state = F.struct(*TRACKED)
     compared = window.annotate(revisions, before=window.previous(state))
-    starts = materialize(compared.where(~state.eqNullSafe(F.col("before"))).drop("before"))
+    starts = compared.where(~state.eqNullSafe(F.col("before"))).drop("before")
     numbered = window.annotate(
         starts, version=window.running_sum(F.lit(1)), valid_to_ms=window.following(F.col("valid_from_ms"))
     )

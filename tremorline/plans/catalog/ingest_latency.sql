@@ -1,14 +1,6 @@
-WITH days AS (
-    SELECT network, created_at::DATE AS created_date, count(*) AS events,
-           count(*) FILTER (timestamp > epoch_us(created_at) // 1000) AS early,
-           list_sort(list(epoch_us(created_at) // 1000 - timestamp)) AS latencies
+WITH delays AS (
+    SELECT network AS net, created_at::DATE AS created_date, epoch_us(created_at) // 1000 - timestamp AS delay
     FROM {{stored_events}}
     WHERE event_time IS NOT NULL
-    GROUP BY ALL
 )
-SELECT network AS net, created_date, events, early,
-       latencies[ceil(50 * events / 100)::BIGINT] AS p50_ms,
-       latencies[ceil(95 * events / 100)::BIGINT] AS p95_ms,
-       latencies[ceil(99 * events / 100)::BIGINT] AS p99_ms,
-       latencies[events] AS max_ms
-FROM days
+SELECT * FROM {{delay_percentiles}}

@@ -1,4 +1,4 @@
-"""How good the stored events are: plausibility, latency, location quality and products by network."""
+"""How good the stored events are: plausibility, location quality and products by network."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tremorline.functions.events import has_depth, has_magnitude, list_items, network
 from tremorline.functions.geo import has_position
 from tremorline.functions.numbers import finite
-from tremorline.functions.time import has_event_time, utc_date
-from tremorline.operators.quantiles import finite_measures, median, percentile, rank_values
+from tremorline.operators.quantiles import finite_measures, median, rank_values
 from tremorline.sources.datasets import load
 
 LOCATION_MEASURES = ("nst", "gap", "dmin", "rms")
@@ -27,26 +26,6 @@ def broken_rules(events: DataFrame) -> DataFrame:
     return events.select("id", F.explode(verdicts).alias("rule"), "net").where(F.col("rule").isNotNull())
 
 
-def latency_percentiles(events: DataFrame) -> DataFrame:
-    """Per network and insert date, exact percentiles of the time from happening to being stored."""
-    latencies = events.where(has_event_time()).select(
-        network(),
-        utc_date("created_at").alias("created_date"),
-        (F.unix_millis("created_at") - F.col("timestamp")).alias("value"),
-    )
-    key = ["net", "created_date"]
-    return (
-        rank_values(latencies, key)
-        .groupBy(*key)
-        .agg(
-            F.sum("copies").alias("events"),
-            F.sum(F.when(F.col("value") < 0, F.col("copies")).otherwise(0)).alias("early"),
-            *(percentile(percent).alias(f"p{percent}_ms") for percent in (50, 95, 99)),
-            F.max("value").alias("max_ms"),
-        )
-    )
-
-
 def network_scores(events: DataFrame) -> DataFrame:
     """Per network: events, those reviewed, those lacking a location measure, and each measure's exact median."""
     is_incomplete = F.greatest(*(finite(F.col(name).cast("double")).isNull() for name in LOCATION_MEASURES))
@@ -79,11 +58,6 @@ def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_rules(load(spark, data_dir, "earthquakes"))
 
 
-def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long events take to be stored, per network and day."""
-    return latency_percentiles(load(spark, data_dir, "earthquakes"))
-
-
 def network_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each network locates and reviews its events."""
     return network_scores(load(spark, data_dir, "earthquakes"))

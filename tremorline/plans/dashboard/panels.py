@@ -17,6 +17,7 @@ from tremorline.session import materialize, run_together, scratch_folder
 from tremorline.sources.datasets import PERIOD_END, load
 from tremorline.sources.table import Table
 
+# The lookbacks on offer, the one shown first, the most rows behind a panel and the length of the latest list.
 LOOKBACK_HOURS = (1, 6, 24, 168)
 DEFAULT_HOURS = 24
 ROW_LIMIT = 1_000

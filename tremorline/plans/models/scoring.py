@@ -10,12 +10,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.functions.events import has_depth, has_id, has_magnitude, network
+from tremorline.functions.events import has_depth, has_magnitude
 from tremorline.functions.geo import has_position
 from tremorline.functions.numbers import clamp, within
 from tremorline.functions.time import DAY_MS, has_event_time
-from tremorline.operators.dedup import first_per_key
 from tremorline.operators.joins import lookup_join
+from tremorline.operators.reviews import first_reports_and_reviews
 from tremorline.session import materialize
 from tremorline.sources.datasets import LAST_WEEK_START, load
 
@@ -66,17 +66,6 @@ def predict_intensity(events: DataFrame, split: datetime) -> DataFrame:
     )
 
 
-def first_reports_and_reviews(arrivals: DataFrame) -> DataFrame:
-    """Each id's ``first`` automatic report and the ``review`` that first followed it, if any, as structs."""
-    report = F.struct("arrival_id", "magnitude", "kafka_timestamp", network())
-    usable = arrivals.where(has_id() & has_magnitude())
-    automatic = usable.where(F.col("status") == "automatic").select("id", report.alias("first"))
-    firsts = materialize(first_per_key(automatic, ["id"], ["first.arrival_id"]))
-    reviewed = usable.where(F.col("status") == "reviewed").select("id", report.alias("review"))
-    later = lookup_join(reviewed, firsts, ["id"]).where(F.col("review.arrival_id") > F.col("first.arrival_id"))
-    return firsts.join(first_per_key(later.drop("first"), ["id"], ["review.arrival_id"]), "id", "left")
-
-
 def predict_reviews(arrivals: DataFrame, split: datetime) -> DataFrame:
     """The magnitude that review will give each event first reported from ``split`` on.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.functions.events import list_items
+from tremorline.functions.events import has_magnitude, list_items
 from tremorline.functions.geo import cartesian, distance_km, has_position
 from tremorline.functions.numbers import floor_div
 from tremorline.functions.time import has_event_time
@@ -40,8 +40,9 @@ def duplicate_pairs(events: DataFrame, max_gap_ms: int = 16_000, max_km: float =
         & (F.col("bin.last_ms") >= earliest)
         & (gap_to_box("bin") <= max_km)
     )
-    others = binned.select(*bin_key, F.struct("id", "timestamp", "longitude", "latitude").alias("other"))
-    pairs = promising.join(others, bin_key).select(
+    shown = ["id", "timestamp", "longitude", "latitude"]
+    others = binned.select(*bin_key, F.struct(*shown).alias("other"))
+    pairs = lookup_join(others, promising.select(*bin_key, *shown), bin_key).select(
         F.least("id", "other.id").alias("id_a"),
         F.greatest("id", "other.id").alias("id_b"),
         F.abs(F.col("timestamp") - F.col("other.timestamp")).alias("gap_ms"),
@@ -73,6 +74,21 @@ def alias_groups(events: DataFrame) -> DataFrame:
     return grouped.union(members.where(F.isnull("group_id")).select("id", "id", F.lit(1), F.lit(True)))
 
 
+def merge_aliases(events: DataFrame) -> DataFrame:
+    """One row per real quake: its preferred row, how many ``reports`` it has, and how those disagree.
+
+    ``magnitude_spread`` is the range of their plausible magnitudes, and ``first_net`` was stored first.
+    """
+    members = alias_groups(events).join(events, "id")
+    magnitude = F.when(has_magnitude(), F.col("magnitude"))
+    quakes = members.groupBy("group_id").agg(
+        (F.max(magnitude) - F.min(magnitude)).alias("magnitude_spread"),
+        F.min_by("net", F.struct("created_at", "id")).alias("first_net"),
+    )
+    preferred = members.where("preferred").join(quakes, "group_id")
+    return preferred.select(*events.columns, F.col("group_size").alias("reports"), "magnitude_spread", "first_net")
+
+
 def duplicate_event_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of stored events that are probably one quake reported by two networks."""
     return duplicate_pairs(load(spark, data_dir, "earthquakes"))
@@ -81,3 +97,8 @@ def duplicate_event_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row with the real quake that it belongs to."""
     return alias_groups(load(spark, data_dir, "earthquakes"))
+
+
+def merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with one row per real quake, however many networks reported it."""
+    return merge_aliases(load(spark, data_dir, "earthquakes"))

@@ -1,16 +1,2 @@
-WITH binned AS (
-    SELECT coalesce(net, '') AS net, floor(magnitude * 10 + 0.5 + 1e-9) / 10 AS level
-    FROM earthquakes
-    WHERE event_type = 'earthquake' AND magnitude BETWEEN -2 AND 10
-), fullest AS (
-    SELECT net, level AS completeness
-    FROM binned
-    GROUP BY net, level
-    QUALIFY row_number() OVER (PARTITION BY net ORDER BY count(*) DESC, level) = 1
-)
-SELECT net, count(*) AS events, completeness, count(*) FILTER (level >= completeness) AS complete_events,
-       CASE WHEN complete_events >= 30
-            THEN log10(exp(1)) / (avg(level) FILTER (level >= completeness) - completeness + 0.05) END AS b_value,
-       log10(complete_events) + b_value * completeness AS a_value
-FROM binned JOIN fullest USING (net)
-GROUP BY net, completeness
+WITH parted AS (SELECT *, coalesce(net, '') AS part FROM earthquakes)
+SELECT part AS net, * EXCLUDE (part) FROM {{frequency_law}}

@@ -1,15 +1,16 @@
 """The size, energy and rhythm of each network's events, and bursts of activity by place."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorline.functions.events import has_magnitude, network
 from tremorline.functions.geo import degree_cell, has_position
-from tremorline.functions.numbers import floor_div
 from tremorline.functions.time import HOUR_MS, SECOND_MS, event_time, has_event_time, period_number, utc_date
 from tremorline.operators.charts import hourly_series
+from tremorline.operators.joins import lookup_join
 from tremorline.operators.ordered import ChunkedWindow
 from tremorline.operators.quantiles import finite_measures, median, rank_values
 from tremorline.operators.search import in_time_range
@@ -18,19 +19,19 @@ from tremorline.sources.datasets import PERIOD_END, PERIOD_START, load
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def gutenberg_richter(events: DataFrame, least_events: int = 30) -> DataFrame:
-    """Each network's completeness magnitude and the a- and b-value of its magnitude-frequency law.
+def gutenberg_richter(events: DataFrame, by: Sequence[str], least_events: int = 30) -> DataFrame:
+    """Each group's completeness magnitude and the a- and b-value of its magnitude-frequency law.
 
     Completeness is the fullest bin of a tenth of a magnitude. The b-value is the maximum-likelihood
     estimate of Aki (1965) over the events from that bin up, corrected for the binning.
     """
     quakes = events.where((F.col("event_type") == "earthquake") & has_magnitude())
-    bins = quakes.groupBy(network(), F.floor(F.col("magnitude") * 10 + 0.5 + 1e-9).alias("bin")).count()
-    fullest = F.first("bin").over(Window.partitionBy("net").orderBy(F.desc("count"), "bin"))
+    bins = quakes.groupBy(*by, F.floor(F.col("magnitude") * 10 + 0.5 + 1e-9).alias("bin")).count()
+    fullest = F.first("bin").over(Window.partitionBy(*by).orderBy(F.desc("count"), "bin"))
     complete = F.when(F.col("bin") >= F.col("fullest"), F.col("count"))
     laws = (
         bins.withColumn("fullest", fullest)
-        .groupBy("net")
+        .groupBy(*by)
         .agg(
             F.sum("count").alias("events"),
             (F.min("fullest") / 10).alias("completeness"),
@@ -57,11 +58,8 @@ def daily_energy(events: DataFrame) -> DataFrame:
 
 def wait_statistics(events: DataFrame) -> DataFrame:
     """The waits between each network's consecutive events. A ``variation`` above 1 means that they come in bursts."""
-    instants = events.where(has_event_time()).groupBy(network(), "timestamp").count()
-    window = ChunkedWindow(["net"], ["timestamp"], floor_div("timestamp", HOUR_MS))
-    ordered = window.annotate(instants, before=window.previous(F.col("timestamp")))
     # The first event of an instant has waited since the instant before, and the others not at all.
-    waits = ordered.selectExpr("net", "stack(2, timestamp - before, 1L, 0L, count - 1) AS (value, copies)")
+    waits = _instants(events).selectExpr("net", "stack(2, timestamp - before, 1L, 0L, count - 1) AS (value, copies)")
 
     seconds, copies = F.col("value") / SECOND_MS, F.col("copies")
     mean = F.sum(seconds * copies) / F.sum(copies)
@@ -80,6 +78,33 @@ def wait_statistics(events: DataFrame) -> DataFrame:
     )
 
 
+def silences(events: DataFrame, chance: float = 0.01) -> DataFrame:
+    """The gaps between a network's events that are too long to be luck, and so suggest an outage.
+
+    At a steady rate, a gap in which ``expected_events`` were due has a probability of e to the minus
+    that. It is reported when even the longest of the network's gaps had less than ``chance`` of being so long.
+    """
+    instants = _instants(events)
+    rates = instants.groupBy("net").agg(
+        (F.sum("count") - 1).alias("waits"), (F.max("timestamp") - F.min("timestamp")).alias("span_ms")
+    )
+    expected = F.try_divide(F.col("timestamp") - F.col("before"), F.col("span_ms")) * F.col("waits")
+    unlikely = lookup_join(instants, rates, ["net"]).where(expected > F.ln(F.col("waits") / chance))
+    return unlikely.select(
+        "net",
+        F.timestamp_millis("before").alias("silent_from"),
+        F.timestamp_millis("timestamp").alias("silent_until"),
+        expected.alias("expected_events"),
+    )
+
+
+def _instants(events: DataFrame) -> DataFrame:
+    """Each network's distinct event times, with their ``count`` of events and the time ``before`` them."""
+    instants = events.where(has_event_time()).groupBy(network(), "timestamp").count()
+    window = ChunkedWindow(["net"], ["timestamp"])
+    return window.annotate(instants, before=window.previous(F.col("timestamp")))
+
+
 def hourly_spikes(events: DataFrame, prior_hours: int = 168, factor: int = 5, least_events: int = 3) -> DataFrame:
     """Each active hour of each one-degree cell, flagged when it is ``factor`` times the prior hourly mean."""
     cell = degree_cell()
@@ -104,7 +129,13 @@ def sketch_quantiles(events: DataFrame, rank_error: float = 0.0005) -> DataFrame
 
 def magnitude_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The magnitude-frequency law of each network's stored earthquakes."""
-    return gutenberg_richter(load(spark, data_dir, "earthquakes"))
+    return gutenberg_richter(load(spark, data_dir, "earthquakes").withColumn("net", network()), ["net"])
+
+
+def b_value_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The magnitude-frequency law of each one-degree cell; a low b-value means a high share of large events."""
+    cell = degree_cell()
+    return gutenberg_richter(load(spark, data_dir, "earthquakes").where(has_position()).withColumns(cell), list(cell))
 
 
 def energy_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +148,11 @@ def interevent_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return wait_statistics(load(spark, data_dir, "earthquakes").where(in_time_range(PERIOD_START, PERIOD_END)))
 
 
+def network_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of the monitored period in which a network reported nothing for improbably long."""
+    return silences(load(spark, data_dir, "earthquakes").where(in_time_range(PERIOD_START, PERIOD_END)))
+
+
 def activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places and hours in which activity far exceeded that of the week before."""
     return hourly_spikes(load(spark, data_dir, "earthquakes"))

@@ -40,7 +40,9 @@ def append_to_archive(snapshots: DataFrame, folder: str) -> None:
     dated = snapshots.withColumn("poll_date", utc_date("polled_at"))
     if Folder(snapshots.sparkSession, folder).exists():
         dated = dated.join(read_archive(snapshots.sparkSession, folder), "snapshot_id", "left_anti")
-    dated.hint("rebalance", "poll_date").write.parquet(folder, "append", "poll_date", compression="zstd")
+    order = ["poll_date", "run_id", "polled_at", "snapshot_id"]
+    packed = dated.repartitionByRange(*order).sortWithinPartitions(*order)
+    packed.write.parquet(folder, "append", "poll_date", compression="zstd")
 
 
 def read_archive(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:

@@ -84,8 +84,7 @@ class SwarmSessions(Monitor):
         marked = runs.withColumn("is_break", pause > self.PAUSE_MS)
         numbered = marked.withColumn("session", F.count_if("is_break").over(by_start))
         month = F.trunc(utc_date(F.timestamp_millis("ended_ms")), "month")
-        sessions = _combine(numbered, F.col("session")).withColumn("ended_month", month)
-        return sessions.hint("rebalance", "ended_month")
+        return _combine(numbered, F.col("session")).withColumn("ended_month", month)
 
     def _touched_months(self, runs: DataFrame) -> set[str]:
         reach = runs.groupBy(*_CELL).agg(

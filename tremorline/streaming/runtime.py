@@ -15,6 +15,7 @@ from tremorline.session import tuned
 from tremorline.sources.table import Batch
 
 CATCH_UP = None
+# The usual seconds between polls of the feed, and between batches of the other streams.
 POLL_SECONDS = 60
 BATCH_SECONDS = 30
 
