@@ -10,7 +10,8 @@ from tremorline.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # Every task gets a second attempt, as on a cluster.
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "6g",
         # The inputs are tiny, so the JVM's optimising compiler would never earn its cost back.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -1,6 +1,7 @@
 """The building blocks: skew-proof operators against their plain counterparts, and functions at their edges."""
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -125,3 +126,14 @@ def test_z_order_interleaves_bits(spark):
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert session.scratch_folder(spark).startswith(session.shared_folder(spark))
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_setting_that_the_user_made_is_kept(spark, set_option):
+    set_option("spark.sql.codegen.hugeMethodLimit", "9000")
+    assert session.tuned(spark).conf.get("spark.sql.codegen.hugeMethodLimit") == "9000"

@@ -100,6 +100,14 @@ def test_producer_carries_its_cutoff_through_crashes(spark, folder, monkeypatch)
     ]
 
 
+def test_producer_can_keep_late_events(spark, folder):
+    polls = [poll(1, 1000, [feature("a", time=1)]), poll(2, 2000, [feature("a", time=1), feature("late", time=2), 7])]
+    topic = FolderTopic(spark, f"{folder}/topic")
+    producer = Producer(spark, topic, folder, age_cutoff=False)
+    Replay(frame(spark, "feed_snapshots", polls), "polled_at").run(lambda stream: producer.start(stream, CATCH_UP))
+    assert [row.id for row in decode(topic.read()).orderBy("msg_offset").collect()] == ["a", "a", "late"]
+
+
 def messages_of_three_batches(spark) -> Replay:
     values = [event("a"), b"oops", event("a"), event("b"), event("c", net="n" * 11), event("c")]
     return Replay(frame(spark, "quake_messages", [message(*pair) for pair in enumerate(values)]), "msg_offset", 3)

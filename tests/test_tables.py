@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -138,6 +139,24 @@ def test_layout_lets_each_kind_of_lookup_skip_files(spark, folder, monkeypatch):
         assert sum(file[name].min() < low + (high - low) / 8 for file in files) < 0.65 * len(files), name
 
 
+def test_rows_are_in_layout_order_within_a_file(spark, folder):
+    rows = [event(str(number), magnitude=number * 7 % 11 - 1.0) for number in range(11)]
+    magnitudes = [row.magnitude for row in set_up(spark, folder, frame(spark, "earthquakes", rows)).read().collect()]
+    assert magnitudes == sorted(magnitudes)
+
+
+def test_tasks_that_die_after_producing_rows_leave_no_repeats(spark, folder):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    steady = frame(spark, "quake_arrivals", [arrival(n, f"e{n % 30}" if n % 10 else None) for n in range(100)])
+    table, quarantine = set_up(spark, f"{folder}/events"), Table(spark, f"{folder}/refused")
+    assert merge_new(steady.mapInArrow(die_once, steady.schema), table, quarantine) == 27
+    assert (len(ids(table)), quarantine.read().count()) == (27, 10)
+
+
 def test_merging_again_adds_nothing_to_table_or_quarantine(spark, folder):
     table, quarantine = set_up(spark, f"{folder}/events"), Table(spark, f"{folder}/refused")
     rows = [arrival(1, "a", net="n" * 11, tz="t" * 11), arrival(3, "a"), arrival(2, "a", sig=2), arrival(4, None)]

@@ -68,7 +68,7 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """The producer: turn feed polls into event messages."""
-    producer = Producer(spark, open_topic(spark, options.topic), options.folder)
+    producer = Producer(spark, open_topic(spark, options.topic), options.folder, age_cutoff=not options.keep_late)
     producer.start(_snapshot_stream(spark, options), options.interval).awaitTermination()
 
 
@@ -195,7 +195,8 @@ def _parser() -> ArgumentParser:
 
     command(_setup, "store")
     command(_load, "table").add_argument("events", help="Parquet file or folder of events with distinct ids")
-    _with_feed(_with_interval(command(_publish, "topic", "folder"), POLL_SECONDS))
+    publish = _with_feed(_with_interval(command(_publish, "topic", "folder"), POLL_SECONDS))
+    publish.add_argument("--keep-late", action="store_true", help="also publish events older than the previous poll")
     ingest = _with_interval(command(_ingest, "topic", "store", "folder"))
     ingest.add_argument("--journal", action="store_true", help="also log the inserted rows, for watch-table")
     ingest.add_argument("--recent-dates", type=int, help="look for stored ids in only so many insert dates")

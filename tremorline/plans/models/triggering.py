@@ -72,7 +72,11 @@ class TriggeringFit(NamedTuple):
 def fit_triggering(
     events: DataFrame, start: datetime, end: datetime, tolerance: float = 0.003, max_passes: int = 50
 ) -> TriggeringFit:
-    """Fit the model to the events of a period, until a pass gives under ``tolerance`` of them another cause."""
+    """Fit the model to the events of a period, until a pass gives under ``tolerance`` of them another cause.
+
+    A second network's report of a quake looks like an instant aftershock, so a catalogue whose
+    aliases have been merged gives truer laws.
+    """
     groups = EventGroups(
         located_events(events.where(in_time_range(start, end)), LEAST_MAGNITUDE),
         mean=F.struct(*(F.avg(name).alias(name) for name in ("timestamp", "magnitude", *AXES))),

@@ -49,6 +49,10 @@ def tuned(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         # A stream keeps one state store per shuffle partition, and the default of 200 swamps a single machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # On a local disk, the default manager starts several processes for every file that it renames.
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        )
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -54,10 +54,9 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename a file or folder, refusing to replace another."""
-        if self.exists(new_name):
-            raise FileExistsError(f"{self.path}/{new_name}")
-        if not self._fs.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")
+        if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            failure = FileExistsError if self.exists(new_name) else OSError
+            raise failure(f"Cannot rename {name} to {new_name} in {self.path}")
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.operators.search import stored_within
-from tremorline.plans.dashboard.panels import LOOKBACK_HOURS, ROW_LIMIT, SHOWN_FIELDS, Dashboard
+from tremorline.plans.dashboard.panels import LOOKBACK_HOURS, ROW_LIMIT, SHOWN_FIELDS, Dashboard, newest_events
 from tremorline.sources.datasets import load
 from tremorline.sources.table import Batch
 from tremorline.streaming.monitor import Monitor
@@ -33,7 +33,10 @@ class LivePanels(Monitor):
         pool = events.unionByName(self.output.read()) if self.output.exists() else events
         as_of = _EPOCH + timedelta(microseconds=pool.agg(F.max(F.unix_micros("created_at"))).first()[0] or 0)
         shown = self.dashboard.refresh(pool, LOOKBACK_HOURS, as_of, self._limit)
-        self.output.replace(self._contenders(stored_within(pool, max(LOOKBACK_HOURS), as_of), shown), batch=batch)
+        # The batch's own newest rows are the last to age out, so they rule out the most.
+        of_batch = newest_events(events, [max(LOOKBACK_HOURS)], as_of, self._limit).withColumn("hours", F.lit(0))
+        unexpired = stored_within(pool, max(LOOKBACK_HOURS), as_of)
+        self.output.replace(self._contenders(unexpired, shown.unionByName(of_batch)), batch)
 
     def read(self) -> DataFrame:
         """One row per lookback with the headline figures of its panels; none before the first event."""

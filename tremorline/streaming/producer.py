@@ -20,11 +20,13 @@ class Producer:
     """Publishes the events of each poll that pass its run's age cutoff.
 
     Failed polls and broken features are counted and skipped. ``folder`` holds the job's checkpoint,
-    each run's cutoff and the ``metrics`` of every poll.
+    each run's cutoff and the ``metrics`` of every poll. Without ``age_cutoff`` every sighting is
+    published, which loses no late event and leaves the repeats for the consumer to skip.
     """
 
-    def __init__(self, spark: SparkSession, topic: Topic, folder: str):
+    def __init__(self, spark: SparkSession, topic: Topic, folder: str, age_cutoff: bool = True):
         self._topic = topic
+        self._age_cutoff = age_cutoff
         self._checkpoint = f"{folder}/checkpoint"
         self._cutoffs = Table(spark, f"{folder}/cutoffs")
         self.metrics = Table(spark, f"{folder}/poll_metrics")
@@ -36,7 +38,10 @@ class Producer:
 
     def publish(self, features: DataFrame, batch: Batch) -> None:
         features, earlier = materialize(features), self._cutoffs.read()
-        outcomes = with_outcomes(features, materialize(poll_cutoffs(features, earlier)))
+        cutoffs = materialize(poll_cutoffs(features, earlier))
+        if not self._age_cutoff:
+            cutoffs = cutoffs.withColumn("cutoff_ms", F.lit(None).cast("bigint"))
+        outcomes = with_outcomes(features, cutoffs)
         messages = encode(outcomes.where(F.col("outcome") == "published"), "polled_at", "snapshot_id", "feature_index")
         run_together(
             features.sparkSession,

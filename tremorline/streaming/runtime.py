@@ -1,4 +1,4 @@
-"""What all streaming jobs share: triggers, checkpoints, state settings and first sightings.
+"""What all streaming jobs share: triggers, checkpoints and first sightings.
 
 Every job takes an ``interval`` in seconds between batches, or ``CATCH_UP`` to process what is there
 and stop. No job sets a watermark: events are reported days late and some carry future times, so a
