@@ -9,22 +9,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorline.expected import expected_sql
+from tremorline.expected import expand_sql, expected_sql
 from tremorline.queries import ready_made_queries
 
 QUERIES = ready_made_queries()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement over the tables of a data folder.
-
-    They are loaded instead of viewed: DuckDB drops conditions that a Parquet file's minima and
-    maxima seem to settle, and those leave NaN out.
-    """
+    """Run a statement over views of the tables of a data folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(path.stem)
-        return pa.table(connection.sql(statement))
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        return pa.table(connection.sql(expand_sql(statement)))
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:

@@ -7,6 +7,7 @@ import pytest
 from tests.builders import NOW_MS, event, feature, poll, write_rows
 from tremorline.cli import main
 from tremorline.plans.dashboard.panels import Dashboard
+from tremorline.queries import ready_made_queries
 from tremorline.sources.event_table import EventTable
 from tremorline.sources.table import Table
 from tremorline.sources.topic import FolderTopic
@@ -80,3 +81,8 @@ def test_queries_run_by_name(spark, folder, run, sample_dir):
     assert spark.read.parquet(f"{folder}/result").count() == 5
     with pytest.raises(SystemExit):
         run(f"query no_such_query {sample_dir}")
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in ready_made_queries() if f"| `{name}` |" not in listing] == []

@@ -13,7 +13,7 @@ from tremorline.plans.seismicity.statistics import QUANTILES, approx_quantiles
 from tremorline.plans.topic.traffic import approx_distinct_events, distinct_keys, flooding_keys, heavy_message_keys
 from tremorline.sources.datasets import load
 
-LOCATED = "FROM earthquakes WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90"
+LOCATED = "FROM {{stored_events}} WHERE located"
 DATED = "(SELECT make_timestamp(epoch_us(timestamp))::DATE AS day, key FROM quake_messages)"
 
 
@@ -80,7 +80,7 @@ def test_quantiles_are_values_near_their_rank(spark, any_dir):
     exact = run_sql(
         """SELECT net, measure, list_sort(list(x)) AS xs
            FROM (SELECT coalesce(net, '') AS net, unnest(['magnitude', 'depth']) AS measure,
-                        unnest([magnitude, depth]) AS x FROM earthquakes)
+                        unnest([magnitude, depth]) AS x FROM {{stored_rows}})
            WHERE isfinite(x) GROUP BY ALL ORDER BY net, measure""",
         any_dir,
     )
@@ -110,9 +110,11 @@ def test_sample_and_markers_do_not_depend_on_row_order(spark, sample_dir):
         assert sorted(map(str, rows)) == sorted(map(str, shuffled))
 
 
-def test_markers_are_settled_and_close_to_their_events(spark, sample_dir):
-    points = unit_vectors(run_sql(f"SELECT longitude, latitude {LOCATED}", sample_dir))
-    markers = map_marker_clusters(spark, sample_dir).toPandas()
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_markers_are_settled_and_close_to_their_events(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    points = unit_vectors(run_sql(f"SELECT longitude, latitude {LOCATED}", data_dir))
+    markers = map_marker_clusters(spark, data_dir).toPandas()
     costs = ((points[:, None] - unit_vectors(markers)) ** 2).sum(axis=2)
     nearest = costs.argmin(axis=1)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY_MS, NOW, NOW_MS, event, frame
+from tests.builders import DAY_MS, HOUR_MS, NAN, NOW, NOW_MS, event, frame
 from tests.comparison import run_sql
 from tremorline.plans.models import scoring
 from tremorline.plans.models.forecast import activity_forecast, forecast
@@ -15,7 +15,7 @@ from tremorline.plans.models.outliers import rank_solutions, solution_outliers
 from tremorline.plans.models.triggering import Triggering, fit_triggering, triggering_model_fit
 from tremorline.sources.datasets import LAST_WEEK_START, PERIOD_END, PERIOD_START, load
 
-SCORED = "FROM earthquakes WHERE created_at >= TIMESTAMPTZ '2024-01-24 00:00:00+00'"
+SCORED = "FROM {{stored_rows}} WHERE created_at >= TIMESTAMP '2024-01-24'"
 
 
 def test_blasts_score_above_earthquakes(spark, sample_dir):
@@ -43,6 +43,36 @@ def test_forecast_is_high_where_events_then_happen(spark, sample_dir):
     assert np.average(np.log(cells.expected / cells.expected.mean()), weights=cells.observed) >= 3
 
 
+def test_planted_laws_are_learnt_despite_odd_rows(spark):
+    draw, rows = np.random.default_rng(0), []
+    for number in range(600):
+        is_blast, magnitude = number % 4 == 0, draw.uniform(2, 6)
+        depth, hour = (draw.uniform(0, 2), draw.uniform(11, 15)) if is_blast else draw.uniform(0, [60, 24])
+        labels = {"event_type": "quarry blast" if is_blast else "earthquake", "cdi": 4 + magnitude - np.log(depth + 10)}
+        inputs = {"magnitude": magnitude, "depth": depth, "timestamp": int(hour * HOUR_MS)}
+        if number % 25 == 0:
+            inputs[draw.choice(["magnitude", "depth", "longitude"])] = draw.choice([None, NAN, 9999.0])
+        rows.append(event(str(number), **inputs, **labels, created_at=PERIOD_START if number < 400 else NOW))
+    events = frame(spark, "earthquakes", rows)
+
+    blasts = scoring.score_blasts(events, LAST_WEEK_START).toPandas()
+    assert len(blasts) == 200 and ((blasts.blast_probability > 0.5) == blasts.is_blast).mean() >= 0.95
+    felt = scoring.predict_intensity(events, LAST_WEEK_START).toPandas()
+    assert felt.predicted_cdi.tolist() == pytest.approx(felt.cdi.tolist(), abs=0.1)
+
+
+def test_each_networks_bias_is_learnt_and_an_unknown_network_is_left_alone(spark):
+    reports = []
+    for net, bias in [("high", -0.4), (None, 0.3)] * 20:
+        past = {"id": f"past{len(reports)}", "net": net, "kafka_timestamp": PERIOD_START}
+        steps = [("reviewed", 9.0), ("automatic", 3.0), ("reviewed", NAN), ("reviewed", 3.0 + bias), ("reviewed", 0.0)]
+        reports += [event(**past, status=status, magnitude=magnitude) for status, magnitude in steps]
+    reports += [event(str(net), net=net, status="automatic", magnitude=5.0) for net in ("high", None, "new")]
+    arrivals = frame(spark, "quake_arrivals", [{**row, "arrival_id": n} for n, row in enumerate(reports)] * 2)
+    predicted = scoring.predict_reviews(arrivals, LAST_WEEK_START).select("id", "predicted_magnitude")
+    assert dict(predicted.collect()) == pytest.approx({"high": 4.6, "None": 5.3, "new": 5.0}, abs=0.03)
+
+
 def test_every_later_row_gets_a_usable_score(spark, any_dir):
     blasts = scoring.blast_classifier(spark, any_dir).toPandas()
     assert sorted(blasts.id) == sorted(run_sql(f"SELECT id {SCORED}", any_dir)["id"].to_pylist())
@@ -60,11 +90,11 @@ def test_every_later_row_gets_a_usable_score(spark, any_dir):
 
 def test_reviews_are_paired_with_the_first_automatic_report(spark, any_dir):
     expected = run_sql(
-        """WITH usable AS (FROM quake_arrivals WHERE id <> '' AND magnitude BETWEEN -2 AND 10),
+        """WITH usable AS (FROM {{arrival_rows}} WHERE id <> '' AND magnitude BETWEEN -2 AND 10),
            firsts AS (SELECT DISTINCT ON (id) * FROM usable WHERE status = 'automatic' ORDER BY arrival_id)
            SELECT id, magnitude, (SELECT arg_min(u.magnitude, u.arrival_id) FROM usable AS u
                                   WHERE u.id = f.id AND u.status = 'reviewed' AND u.arrival_id > f.arrival_id) AS review
-           FROM firsts AS f WHERE kafka_timestamp >= TIMESTAMPTZ '2024-01-24 00:00:00+00' ORDER BY id""",
+           FROM firsts AS f WHERE kafka_timestamp >= TIMESTAMP '2024-01-24' ORDER BY id""",
         any_dir,
     )
     rows = sorted(scoring.magnitude_revision_model(spark, any_dir).collect())
@@ -162,8 +192,8 @@ def test_triggering_fit_recovers_known_laws(spark):
 
 def test_every_modelled_event_gets_a_probability(spark, any_dir):
     modelled = run_sql(
-        """SELECT id FROM earthquakes
-           WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90 AND magnitude BETWEEN 2 AND 10
+        """SELECT id FROM {{stored_events}}
+           WHERE located AND magnitude BETWEEN 2 AND 10
              AND timestamp >= epoch_ms(TIMESTAMP '2024-01-01') AND timestamp < epoch_ms(TIMESTAMP '2024-01-31')""",
         any_dir,
     )

@@ -15,6 +15,9 @@ def has_expected_sql(name: str) -> bool:
 
 
 def expected_sql(name: str) -> str:
-    """The self-contained statement called ``name``, over tables named as in a data folder."""
-    statement = _FILES[name].read_text(encoding="utf-8")
+    """The self-contained statement called ``name``, over views named after the tables of a data folder."""
+    return expand_sql(_FILES[name].read_text(encoding="utf-8"))
+
+
+def expand_sql(statement: str) -> str:
     return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{expected_sql(part[1])})", statement)

@@ -1,11 +1,13 @@
 -- Whether the event called e matches the saved search called s.
-(s.start_ms IS NULL OR e.timestamp >= s.start_ms)
+NOT coalesce(greatest(
+    isnan(s.min_magnitude), isnan(s.max_magnitude), isnan(s.west), isnan(s.south), isnan(s.east), isnan(s.north)
+), false)
+AND (s.start_ms IS NULL OR e.timestamp >= s.start_ms)
 AND (s.end_ms IS NULL OR e.timestamp < s.end_ms)
-AND (s.min_magnitude IS NULL OR nullif(e.magnitude, 'NaN') >= nullif(s.min_magnitude, 'NaN'))
-AND (s.max_magnitude IS NULL OR nullif(e.magnitude, 'NaN') < nullif(s.max_magnitude, 'NaN'))
-AND (s.south IS NULL OR nullif(e.latitude, 'NaN') >= nullif(s.south, 'NaN'))
-AND (s.north IS NULL OR nullif(e.latitude, 'NaN') <= nullif(s.north, 'NaN'))
-AND CASE WHEN nullif(s.west, 'NaN') > s.east
-         THEN nullif(e.longitude, 'NaN') >= s.west OR e.longitude <= s.east
-         ELSE (s.west IS NULL OR nullif(e.longitude, 'NaN') >= nullif(s.west, 'NaN'))
-              AND (s.east IS NULL OR nullif(e.longitude, 'NaN') <= nullif(s.east, 'NaN')) END
+AND (s.min_magnitude IS NULL OR (NOT isnan(e.magnitude) AND e.magnitude >= s.min_magnitude))
+AND (s.max_magnitude IS NULL OR (NOT isnan(e.magnitude) AND e.magnitude < s.max_magnitude))
+AND (s.south IS NULL OR (NOT isnan(e.latitude) AND e.latitude >= s.south))
+AND (s.north IS NULL OR (NOT isnan(e.latitude) AND e.latitude <= s.north))
+AND (coalesce(s.west, s.east) IS NULL OR NOT isnan(e.longitude))
+AND CASE WHEN s.west > s.east THEN e.longitude >= s.west OR e.longitude <= s.east
+         ELSE (s.west IS NULL OR e.longitude >= s.west) AND (s.east IS NULL OR e.longitude <= s.east) END

@@ -1,3 +1,3 @@
-SELECT if(nullif(depth, 'NaN') IS NULL, 'Unknown', {{depth_class}}) AS depth_category, count(*) AS events
-FROM earthquakes
+SELECT if(isnan(depth) IS NOT FALSE, 'Unknown', {{depth_class}}) AS depth_category, count(*) AS events
+FROM {{stored_rows}}
 GROUP BY 1

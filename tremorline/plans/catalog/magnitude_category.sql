@@ -1,3 +1,3 @@
-SELECT if(nullif(magnitude, 'NaN') IS NULL, 'Unknown', {{magnitude_class}}) AS magnitude_category, count(*) AS events
-FROM earthquakes
+SELECT if(isnan(magnitude) IS NOT FALSE, 'Unknown', {{magnitude_class}}) AS magnitude_category, count(*) AS events
+FROM {{stored_rows}}
 GROUP BY 1

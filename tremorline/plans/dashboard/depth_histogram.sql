@@ -1,2 +1,2 @@
-WITH measured AS (SELECT depth AS x FROM earthquakes WHERE isfinite(depth))
+WITH measured AS (SELECT depth AS x FROM {{stored_rows}} WHERE isfinite(depth))
 SELECT * FROM {{value_histogram}}

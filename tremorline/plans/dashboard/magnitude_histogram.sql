@@ -1,2 +1,2 @@
-WITH measured AS (SELECT magnitude AS x FROM earthquakes WHERE isfinite(magnitude))
+WITH measured AS (SELECT magnitude AS x FROM {{stored_rows}} WHERE isfinite(magnitude))
 SELECT * FROM {{value_histogram}}

@@ -4,7 +4,7 @@ WITH topic AS (
     WHERE id_is_text
     GROUP BY id
 ), kept AS (
-    SELECT id, created_at, {{revision_number}} AS stored_revision FROM earthquakes
+    SELECT id, created_at, {{revision_number}} AS stored_revision FROM {{stored_rows}}
 )
 SELECT id, coalesce(sent, 0) AS messages, topic_revision, stored_revision,
        CASE WHEN created_at IS NULL THEN 'missing' WHEN sent IS NULL THEN 'table_only'

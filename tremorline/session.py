@@ -12,11 +12,13 @@ from tremorline.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Settings that can only be made when the application starts.
+# Settings for a session of our own: they are fixed at start-up, or would change what other code writes.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unlike the default encoding, this one has minima and maxima by which a scan can skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # Settings that the jobs make in any session, unless its owner has chosen otherwise.
@@ -26,8 +28,6 @@ SQL_SETTINGS = {
     # The JVM only interprets longer methods, so wide stages are far faster when Spark does not fuse them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the default encoding, this one has minima and maxima by which a scan can skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state is kept for good, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -59,6 +59,8 @@ class EventTable:
         """
         if self._table.partitions():
             events = materialize(events.join(self._stored().select("id"), "id", "left_anti"))
+            if events.isEmpty():
+                return
         rows = self._conform(events)
         self._table.append(_clustered(rows) if clustered else rows)
 
