@@ -68,8 +68,7 @@ def test_crowds_that_barely_touch_or_barely_miss(spark, folder, nothing_is_small
     assert 6 < len(set(found.values())) < 12
 
 
-@pytest.mark.parametrize("edges_per_task", [40, 10_000])
-def test_components_of_chains_stars_and_scatter(spark, edges_per_task):
+def test_components_of_chains_stars_and_scatter(spark):
     draw = random.Random(0)
     edges = [(f"chain{step:03}", f"chain{step + 1:03}") for step in range(300)]
     edges += [("star", f"ray{number}") for number in range(300)] + [("loop", "loop")]
@@ -79,7 +78,7 @@ def test_components_of_chains_stars_and_scatter(spark, edges_per_task):
         if a != b:
             neighbours.setdefault(a, []).append(b)
             neighbours.setdefault(b, []).append(a)
-    found = connected_components(spark.createDataFrame(edges, "a string, b string"), edges_per_task).collect()
+    found = connected_components(spark.createDataFrame(edges, "a string, b string")).collect()
     assert sorted(found) == sorted(smallest_reachable(neighbours).items())
 
 

@@ -1,40 +1,40 @@
 """Connected components and tree roots, in a number of passes that is logarithmic in the graph's size."""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.operators.joins import Lookup, lookup_join
 from tremorline.session import materialize
 
-# A graph is contracted until no more than this many edges are left, which one task then settles.
-EDGES_PER_TASK = 500_000
 _JUMPS_PER_PASS = 3
+# A second pass in the same order finishes every star that the first one began.
+_PASSES_PER_ORDER = 2
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``a``-``b`` with the smallest node of its ``component``.
 
-    Each pass merges every node into its neighbour with the lowest hash, which removes a fixed share
-    of the nodes whatever the graph's shape (Bögeholz, Brand and Todor, 2020). Nodes that are linked
+    Each pass merges every node into the first of its neighbours, until no edge is left. The order
+    starts as that of the nodes themselves and is then drawn anew, which removes a fixed share of
+    the nodes whatever the graph's shape (Bögeholz, Brand and Todor, 2020). Nodes that are linked
     only to themselves get no row.
     """
     remaining = materialize(_simple(edges))
-    merges = []
-    while remaining.count() > edges_per_task:
-        leaders = materialize(_choose_leaders(remaining, seed=len(merges)))
+    merges: list[Lookup] = []
+    while not remaining.isEmpty():
+        leaders = Lookup(_choose_leaders(remaining, order=len(merges) // _PASSES_PER_ORDER), ["_node"])
         merges.append(leaders)
         remaining = materialize(_simple(_relabel(_relabel(remaining, "a", leaders), "b", leaders)))
 
-    labels = _settle(remaining)
-    if not merges:
-        return labels.withColumnRenamed("leader", "component")
-    for merge in reversed(merges):
-        labels = _relabel(merge, "leader", labels)
+    labels = (merges[0].rows if merges else remaining).toDF("node", "component")
+    for leaders in merges[1:]:
+        labels = _relabel(labels, "component", leaders)
+    if len(merges) <= _PASSES_PER_ORDER:
+        # In the nodes' own order, the leader that is left is the smallest node already.
+        return labels
     labels = materialize(labels)
-    smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
-    return lookup_join(labels, smallest, ["leader"]).select("node", "component")
+    smallest = labels.groupBy(F.col("component").alias("_node")).agg(F.min("node").alias("_leader"))
+    return _relabel(labels, "component", Lookup(smallest, ["_node"]))
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
@@ -63,33 +63,16 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+def _choose_leaders(edges: DataFrame, order: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        draw = F.xxhash64(F.lit(order), end) if order else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("id"))
 
+    offers = edges.select(F.explode(F.array("a", "b")).alias("_node"), F.least(ranked("a"), ranked("b")).alias("offer"))
+    return offers.groupBy("_node").agg(F.min("offer")["id"].alias("_leader"))
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+
+def _relabel(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
-    renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    joined = lookup_join(rows, renamed, [column], "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
-
-
-def _settle(edges: DataFrame) -> DataFrame:
-    """The smallest node of each component of a graph that is known to fit in one task."""
-
-    def label(batches):
-        ends = [batch.to_numpy().ravel() for batch in batches]
-        if not ends:
-            return
-        codes, nodes = pd.factorize(np.concatenate(ends), sort=True)
-        leader = np.arange(len(nodes))
-        while ((left := leader[codes[::2]]) != (right := leader[codes[1::2]])).any():
-            np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-        yield pd.DataFrame({"node": nodes, "leader": nodes[leader]})
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInPandas(label, f"node {node_type}, leader {node_type}")
+    joined = leaders.join(rows.withColumn("_node", F.col(column)), "left")
+    return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
