@@ -1,5 +1,6 @@
 """A quality classifier that asks whether a text compresses better beside good text or beside bad."""
 
+from itertools import filterfalse
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,8 @@ from tremorline.session import materialize
 
 # Texts are compressed block by block, or a long one would soon learn more from itself than from a dictionary.
 _BLOCK_BYTES = 1024
+# A few bytes say little, so every text counts as having this many more that neither dictionary shortens.
+_NEUTRAL_BYTES = 128
 _LEVEL = 3
 _FOLDS = 3
 _BAD, _GOOD = 0, 1
@@ -57,11 +60,12 @@ def fit_classifier(
     if not (bad and good):
         return CompressionClassifier((b"", b""), np.array([np.log((counts[_GOOD] + 1) / (counts[_BAD] + 1)), 0, 0]))
 
+    telling = _without_shared_lines(examples)
     # Both dictionaries have one size, so that neither wins by being larger.
-    size = min(dictionary_bytes, *(sum(map(len, texts)) // 2 for texts in examples))
+    size = min(dictionary_bytes, *(sum(map(len, texts)) // 2 for texts in telling))
     measures, classes = [], []
     for fold in range(_FOLDS):
-        others = ([text for place, text in enumerate(texts) if place % _FOLDS != fold] for texts in examples)
+        others = ([text for place, text in enumerate(texts) if place % _FOLDS != fold] for texts in telling)
         dictionaries = tuple(_dictionary(texts, size) for texts in others)
         for label, texts in enumerate(examples):
             measures.append(_measure(texts[fold::_FOLDS], dictionaries))
@@ -70,7 +74,7 @@ def fit_classifier(
     # Platt's targets keep the curve finite when the classes do not overlap.
     targets = np.array([1 / (len(bad) + 2), (len(good) + 1) / (len(good) + 2)])[classes]
     coefficients = _fit_logistic(np.concatenate(measures), targets, weights / weights.mean())
-    return CompressionClassifier((_dictionary(bad, size), _dictionary(good, size)), coefficients)
+    return CompressionClassifier(tuple(_dictionary(texts, size) for texts in telling), coefficients)
 
 
 def score_quality(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
@@ -101,6 +105,12 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: in
     return tuple([bytes(row.text) for row in rows if row.label == label] for label in (_BAD, _GOOD))
 
 
+def _without_shared_lines(examples: tuple[list[bytes], list[bytes]]) -> list[list[bytes]]:
+    """Boilerplate that both classes have would otherwise count for whichever dictionary happened to take it in."""
+    shared = set.intersection(*({line for text in texts for line in text.split(b"\n")} for texts in examples))
+    return [[b"\n".join(filterfalse(shared.__contains__, text.split(b"\n"))) for text in texts] for texts in examples]
+
+
 def _blocks(text: bytes) -> list[bytes]:
     return [text[start : start + _BLOCK_BYTES] for start in range(0, len(text), _BLOCK_BYTES)]
 
@@ -126,7 +136,7 @@ def _measure(texts: list[bytes], dictionaries: tuple[bytes, bytes]) -> np.ndarra
         compress = zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), **settings).compress
         frame = len(compress(b""))
         sizes.append([sum(len(compress(block)) - frame for block in _blocks(text)) for text in texts])
-    with_bad, with_good = np.array(sizes) / np.maximum(list(map(len, texts)), 1)
+    with_bad, with_good = np.add(sizes, _NEUTRAL_BYTES) / np.add(list(map(len, texts)), _NEUTRAL_BYTES)
     return np.column_stack([np.ones(len(texts)), with_bad - with_good, with_good])
 
 
