@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY_MS, HOUR_MS, NAN, NOW, NOW_MS, event, frame
-from tests.comparison import run_sql
+from tests.comparison import distances_km, run_sql, unit_vectors
+from tremorline.operators import event_groups
 from tremorline.plans.models import scoring
 from tremorline.plans.models.forecast import activity_forecast, forecast
 from tremorline.plans.models.outliers import rank_solutions, solution_outliers
@@ -190,16 +191,35 @@ def test_triggering_fit_recovers_known_laws(spark):
     assert ((events.aftershock_probability > 0.5) == events.id.str.startswith("after")).mean() >= 0.95
 
 
-def test_every_modelled_event_gets_a_probability(spark, any_dir):
-    modelled = run_sql(
-        """SELECT id FROM {{stored_events}}
-           WHERE located AND magnitude BETWEEN 2 AND 10
-             AND timestamp >= epoch_ms(TIMESTAMP '2024-01-01') AND timestamp < epoch_ms(TIMESTAMP '2024-01-31')""",
-        any_dir,
-    )
+def test_every_event_has_a_row_and_every_placed_one_a_probability(spark, any_dir):
+    stored = run_sql("SELECT id, located AND event_time IS NOT NULL AS placed FROM {{stored_events}}", any_dir)
     events = triggering_model_fit(spark, any_dir).toPandas()
-    assert sorted(events.id) == sorted(modelled["id"].to_pylist())
-    assert events.aftershock_probability.between(0, 1).all() and events.notna().all(axis=None)
+    has_probability = events.aftershock_probability.between(0, 1)
+    assert sorted(zip(events.id, has_probability)) == sorted(zip(*stored.to_pydict().values()))
+    assert events.aftershock_probability[~has_probability].isna().all() and events.settled.all()
+
+
+@pytest.mark.parametrize("fan_out", [3, 16])
+def test_triggered_rates_equal_a_sum_over_all_pairs(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(event_groups, "FAN_OUT", fan_out)
+    draw = np.random.default_rng(0)
+    swarm = {
+        "timestamp": NOW_MS - draw.integers(1, 5, 500) * 7 * DAY_MS // 2 + draw.integers(0, DAY_MS // 4, 500),
+        "magnitude": draw.uniform(1.7, 3, 500),
+        "longitude": draw.integers(0, 3, 500) * 0.45 + draw.normal(0, 0.01, 500),
+        "latitude": draw.normal(0, 0.01, 500),
+    }
+    rows = [event(f"{n:03}", **{name: values[n].item() for name, values in swarm.items()}) for n in range(500)]
+    fit = fit_triggering(frame(spark, "earthquakes", rows), PERIOD_START, PERIOD_END, max_passes=1)
+    rates, points = fit.triggering.bin_rates().reshape(17, 14, 9), unit_vectors(swarm)
+    for row, point in zip(fit.events.orderBy("id").collect(), points, strict=True):
+        days, km = (row.timestamp - swarm["timestamp"]) / DAY_MS, 6371 * np.linalg.norm(points - point, axis=1)
+        parents = (days > 0) & (days <= 7) & (distances_km(points, point) <= 100) & (swarm["magnitude"] >= 2)
+        lag_bin = np.searchsorted(7 * 2.0 ** np.arange(-13, 1), days[parents])
+        distance_bin = np.searchsorted(100 * 2.0 ** np.arange(-8, 1), km[parents])
+        magnitude_bin = (2 * (swarm["magnitude"][parents] - 2)).astype(int)
+        assert row.triggered_rate == pytest.approx(rates[magnitude_bin, lag_bin, distance_bin].sum())
+    assert not fit.settled
 
 
 def test_isolated_events_are_all_background(spark):

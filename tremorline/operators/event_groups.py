@@ -60,17 +60,18 @@ def located_events(events: DataFrame, least_magnitude: float = MAGNITUDE_RANGE[0
 class EventGroups:
     """Nested summaries of :func:`located_events`. Probes are taken from ``events``, which is evenly dealt out.
 
-    ``extras`` are further aggregates of each group that :meth:`cover` passes on.
+    ``extras`` are further aggregates of each group that :meth:`cover` passes on. Events of one ``band``,
+    by default a whole magnitude, are grouped together.
     """
 
-    def __init__(self, events: DataFrame, **extras: Column):
+    def __init__(self, events: DataFrame, band: Column | None = None, **extras: Column):
         spark = tuned(events.sparkSession)
         self._extras = extras
         steps = {f"_{axis}": F.floor(F.col(axis) / _CUBE_KM * 2**_ORDER_LEVELS) for axis in AXES}
         keyed = events.withColumns({"_tick": floor_div("timestamp", _TICK_MS), **steps}).select(
             *_POINT,
             cube(_CUBE_KM).alias("cube"),
-            F.floor("magnitude").alias("band"),
+            (F.floor("magnitude") if band is None else band).alias("band"),
             floor_div("_tick", 4**_ORDER_LEVELS).alias("period"),
             z_order(_ORDER_LEVELS, _tick=2, **dict.fromkeys(steps, 1)).alias("curve"),
         )
@@ -79,8 +80,8 @@ class EventGroups:
         self._levels = 1
         while fullest > 2 * FAN_OUT ** (self._levels + 1):
             self._levels += 1
-        tasks = max(self._sorted.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-        self.events = self._sorted.select(*_POINT).repartition(tasks, "id")
+        self.tasks = max(self._sorted.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        self.events = self._sorted.select(*_POINT).repartition(self.tasks, "id")
 
     def best_match(self, probes: DataFrame, reach_km: Callable[[Column], Column], cost: SpanRule) -> DataFrame:
         """The lowest ``cost`` of any event, per probe ``id`` that has a match.

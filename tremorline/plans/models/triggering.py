@@ -2,14 +2,15 @@
 
 The rate of events is a background rate per one-degree cell plus what every event of the past week
 within 100 km triggers: more for a larger one, fading as a power of both time and distance. Each
-event's predecessors are counted once, into bins of magnitude, lag and distance. A pass of the fit
-then shares every event out over its bins (Veen and Schoenberg, 2008) and needs no join; only one
-total per bin comes back, from which the next parameters are chosen.
+event's predecessors are counted once, exactly, into bins of magnitude, lag and distance. A pass of
+the fit then shares every event out over its bins (Veen and Schoenberg, 2008) and needs no join;
+only one total per bin comes back, from which the next parameters are chosen.
 """
 
 import math
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,16 +18,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.functions.geo import AXES, EARTH_RADIUS_KM, vector_length
+from tremorline.functions.events import has_magnitude
+from tremorline.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, has_position, vector_length
 from tremorline.functions.numbers import clamp
-from tremorline.functions.time import DAY_MS, WEEK_MS
+from tremorline.functions.time import DAY_MS, WEEK_MS, has_event_time
 from tremorline.operators.event_groups import EventGroups, Span, located_events
 from tremorline.operators.search import in_time_range
 from tremorline.session import materialize
 from tremorline.sources.datasets import PERIOD_END, PERIOD_START, load
 
-LEAST_MAGNITUDE = 2.0
+# The magnitude from which a catalogue is taken to miss no event.
+COMPLETENESS = 2.0
 REACH_KM = 100.0
+_EVENT = ("id", "timestamp", "magnitude", "fitted")
 
 # Lag and distance bins double in width up to a week and to the reach.
 _LAG_EDGES_DAYS = np.append(0, 7 * 2.0 ** np.arange(-13, 1))
@@ -43,8 +47,8 @@ _CELL_AREAS_KM2 = np.repeat(np.diff(np.sin(np.radians(np.arange(-90, 91)))) * ma
 class Triggering:
     """How events trigger others.
 
-    An event of magnitude M has ``productivity * exp(alpha * (M - 2))`` direct aftershocks. Their
-    density follows ``(days + c_days) ** -p`` in time and ``(km ** 2 + d_km ** 2) ** -q`` in space.
+    An event M magnitudes above completeness has ``productivity * exp(alpha * M)`` direct aftershocks.
+    Their density follows ``(days + c_days) ** -p`` in time and ``(km ** 2 + d_km ** 2) ** -q`` in space.
     """
 
     productivity: float = 0.1
@@ -64,76 +68,92 @@ class Triggering:
 
 class TriggeringFit(NamedTuple):
     triggering: Triggering
-    # Per event: id, timestamp, magnitude, background_rate, triggered_rate and aftershock_probability.
+    # Per event: id, timestamp, magnitude, fitted, background_rate, triggered_rate and aftershock_probability.
     events: DataFrame
     passes: int
+    settled: bool
 
 
 def fit_triggering(
-    events: DataFrame, start: datetime, end: datetime, tolerance: float = 0.003, max_passes: int = 50
+    events: DataFrame,
+    start: datetime,
+    end: datetime,
+    completeness: float = COMPLETENESS,
+    tolerance: float = 0.003,
+    max_passes: int = 50,
 ) -> TriggeringFit:
-    """Fit the model to the events of a period, until a pass gives under ``tolerance`` of them another cause.
+    """Fit the model, and give every event its probability of being an aftershock.
+
+    Only events from the ``completeness`` magnitude trigger others, and the laws are ``fitted`` to
+    those of them that lie in the period. All others are scored by the same laws, and get null only
+    if they lack a time or a position. The fit has ``settled`` if, within ``max_passes``, a pass
+    gave under ``tolerance`` of the fitted events another cause.
 
     A second network's report of a quake looks like an instant aftershock, so a catalogue whose
     aliases have been merged gives truer laws.
     """
-    groups = EventGroups(
-        located_events(events.where(in_time_range(start, end)), LEAST_MAGNITUDE),
-        mean=F.struct(*(F.avg(name).alias(name) for name in ("timestamp", "magnitude", *AXES))),
-        scatter_km2=sum(map(F.var_pop, AXES)),
-    )
-    causes = materialize(_possible_causes(groups))
-    exposure = _exposure(groups.events, end)
+    is_placed = F.coalesce(has_event_time() & has_position(), F.lit(False))
+    is_fitted = F.coalesce(is_placed & in_time_range(start, end) & has_magnitude(completeness), F.lit(False))
+    marked = events.withColumn("fitted", is_fitted)
+    parents = EventGroups(located_events(events, completeness), band=_magnitude_bin(F.col("magnitude"), completeness))
+    probes = marked.where(is_placed).withColumns(cartesian()).select(*_EVENT, *AXES).repartition(parents.tasks, "id")
+    causes = materialize(_possible_causes(probes, parents, completeness))
+    fitted = causes.where("fitted")
+    exposure = _exposure(parents.events, start, end, completeness)
     cell_exposure = _CELL_AREAS_KM2 * ((end - start) / timedelta(days=1))
 
     triggering = Triggering()
-    blame = _share_out(causes, np.concatenate([np.zeros(_TRIGGER_BINS), 1 / cell_exposure])) / 2
+    blame = _share_out(fitted, np.concatenate([np.zeros(_TRIGGER_BINS), 1 / cell_exposure])) / 2
     passes, settled = 0, not blame.any()
     while not settled and passes < max_passes:
         rates = np.concatenate([triggering.bin_rates(), blame[_TRIGGER_BINS:] / cell_exposure])
-        blame, before = _share_out(causes, rates), blame
+        blame, before = _share_out(fitted, rates), blame
         triggering = _most_likely(blame[:_TRIGGER_BINS].reshape(_SHAPE), exposure, triggering.alpha)
-        passes, settled = passes + 1, np.abs(blame - before).sum() <= 2 * tolerance * blame.sum()
+        passes, settled = passes + 1, bool(np.abs(blame - before).sum() <= 2 * tolerance * blame.sum())
     rates = np.concatenate([triggering.bin_rates(), blame[_TRIGGER_BINS:] / cell_exposure])
-    return TriggeringFit(triggering, _score(causes, rates), passes)
+    scored = _score(causes, rates).unionByName(marked.where(~is_placed).select(*_EVENT), allowMissingColumns=True)
+    return TriggeringFit(triggering, scored, passes, settled)
+
 
+def _possible_causes(probes: DataFrame, parents: EventGroups, completeness: float) -> DataFrame:
+    """One row per probe with its ``causes``: its background cell, and each bin of predecessors with their count."""
 
-def _possible_causes(groups: EventGroups) -> DataFrame:
-    """One row per event with its ``causes``: its background cell, and each bin of predecessors with their count."""
+    def trigger_bin(magnitude: Column, lag_ms: Column, distance_km: Column) -> Column:
+        lag_bin = _doubling_bin(lag_ms / DAY_MS, _LAG_EDGES_DAYS)
+        distance_bin = _doubling_bin(distance_km, _DISTANCE_EDGES_KM)
+        return (_magnitude_bin(magnitude, completeness) * _SHAPE[1] + lag_bin) * _SHAPE[2] + distance_bin
 
     def may_match(span: Span) -> Column:
         return (span.max_lag_ms > 0) & (span.min_lag_ms <= WEEK_MS)
 
     def is_alike(span: Span) -> Column:
-        """Seen from afar, in time or in space, a group of similar events goes whole into the bin of its mean."""
-        is_long_ago = span.max_lag_ms <= span.min_lag_ms * 2
-        is_far_off = (span.min_lag_ms > 0) & (span.max_lag_ms <= WEEK_MS) & (span.max_chord <= span.min_chord * 2)
-        return (span.max_magnitude - span.min_magnitude < 2 * _MAGNITUDE_STEP) & (is_long_ago | is_far_off)
-
-    lag_days = (F.col("timestamp") - F.coalesce("mean.timestamp", "strongest.timestamp")) / DAY_MS
-    to_centre = vector_length("coalesce(mean.{axis}, strongest.{axis}) - {axis}")
-    distance = F.sqrt(F.pow(to_centre, 2) + F.coalesce("scatter_km2", F.lit(0.0)))
-    magnitude_bin = _magnitude_bin(F.coalesce("mean.magnitude", "strongest.magnitude"))
-    lag_bin, distance_bin = _doubling_bin(lag_days, _LAG_EDGES_DAYS), _doubling_bin(distance, _DISTANCE_EDGES_KM)
-    trigger_bin = ((magnitude_bin * _SHAPE[1] + lag_bin) * _SHAPE[2] + distance_bin).alias("cause")
+        """A group is counted whole only if all its members share one bin, so grouping never changes a count."""
+        lowest = trigger_bin(span.min_magnitude, span.min_lag_ms, span.min_chord)
+        highest = trigger_bin(span.max_magnitude, span.max_lag_ms, span.max_chord)
+        return (span.min_lag_ms > 0) & (span.max_lag_ms <= WEEK_MS) & (lowest == highest)
+
+    lag_ms, distance_km = F.col("timestamp") - F.col("strongest.timestamp"), vector_length("strongest.{axis} - {axis}")
+    cause = trigger_bin(F.col("strongest.magnitude"), lag_ms, distance_km).alias("cause")
     row = clamp(F.floor(F.degrees(F.atan2("z", F.hypot("x", "y"))) + 90), 0, 179)
     column = clamp(F.floor(F.degrees(F.atan2("y", "x")) + 180), 0, 359)
 
-    event = ["id", "timestamp", "magnitude"]
-    predecessors = groups.cover(groups.events, REACH_KM, may_match, is_alike).where(lag_days <= WEEK_MS / DAY_MS)
-    triggers = predecessors.select(*event, trigger_bin, "events")
-    background = groups.events.select(*event, row * 360 + column + _TRIGGER_BINS, F.lit(1))
-    counted = triggers.union(background).groupBy(*event, "cause").agg(F.sum("events").alias("count"))
-    return counted.groupBy(*event).agg(F.collect_list(F.struct("cause", "count")).alias("causes"))
-
-
-def _exposure(events: DataFrame, end: datetime) -> np.ndarray:
-    """How many events of each magnitude bin could be watched through each lag bin before the period ended."""
-    days_left = (F.unix_millis(F.lit(end)) - F.col("timestamp")) / DAY_MS
-    edges = _LAG_EDGES_DAYS.tolist()
-    watched = (F.sum(clamp((days_left - low) / (high - low), 0.0, 1.0)) for low, high in zip(edges, edges[1:]))
-    exposure = np.zeros(_SHAPE[:2])
-    for magnitude_bin, totals in events.groupBy(_magnitude_bin(F.col("magnitude"))).agg(F.array(*watched)).collect():
+    triggers = parents.cover(probes, REACH_KM, may_match, is_alike).select(*_EVENT, cause, "events")
+    background = probes.select(*_EVENT, row * 360 + column + _TRIGGER_BINS, F.lit(1))
+    counted = triggers.union(background).groupBy(*_EVENT, "cause").agg(F.sum("events").alias("count"))
+    return counted.groupBy(*_EVENT).agg(F.collect_list(F.struct("cause", "count")).alias("causes"))
+
+
+def _exposure(parents: DataFrame, start: datetime, end: datetime, completeness: float) -> np.ndarray:
+    """How many events of each magnitude bin could be watched through each lag bin during the period."""
+
+    def passed_by(instant: datetime, low: float, high: float) -> Column:
+        days = (F.unix_millis(F.lit(instant)) - F.col("timestamp")) / DAY_MS
+        return clamp((days - low) / (high - low), 0.0, 1.0)
+
+    bins = pairwise(_LAG_EDGES_DAYS.tolist())
+    watched = F.array(*(F.sum(passed_by(end, *edges) - passed_by(start, *edges)) for edges in bins))
+    exposure, by_magnitude = np.zeros(_SHAPE[:2]), parents.groupBy(_magnitude_bin(F.col("magnitude"), completeness))
+    for magnitude_bin, totals in by_magnitude.agg(watched).collect():
         exposure[magnitude_bin] = totals
     return exposure
 
@@ -165,8 +185,8 @@ def _score(causes: DataFrame, rates: np.ndarray) -> DataFrame:
                 scored = scored.append_column(f"{name}_rate", np.bincount(event, rates[cause] * count * chosen))
             yield scored
 
-    schema = "id string, timestamp bigint, magnitude double, background_rate double, triggered_rate double"
-    share = F.col("triggered_rate") / (F.col("triggered_rate") + F.col("background_rate"))
+    schema = f"{causes.drop('causes').schema.toDDL()}, background_rate double, triggered_rate double"
+    share = F.coalesce(F.try_divide("triggered_rate", F.col("triggered_rate") + F.col("background_rate")), F.lit(0.0))
     return causes.mapInArrow(sum_rates, schema).withColumn("aftershock_probability", share)
 
 
@@ -198,15 +218,16 @@ def _bin_shares(edges: np.ndarray, offset: np.ndarray | float, exponent: np.ndar
     return mass / mass.sum(axis=-1, keepdims=True)
 
 
-def _magnitude_bin(magnitude: Column) -> Column:
-    return clamp(F.floor((magnitude - LEAST_MAGNITUDE) / _MAGNITUDE_STEP), 0, _SHAPE[0] - 1)
+def _magnitude_bin(magnitude: Column, completeness: float) -> Column:
+    return clamp(F.floor((magnitude - completeness) / _MAGNITUDE_STEP), 0, _SHAPE[0] - 1)
 
 
 def _doubling_bin(value: Column, edges: np.ndarray) -> Column:
     return clamp(F.ceil(F.log2(value / edges[1].item())), 0, len(edges) - 2)
 
 
-def triggering_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event of the monitored period with its probability of being an aftershock, and the fitted laws."""
-    fit = fit_triggering(load(spark, data_dir, "earthquakes"), PERIOD_START, PERIOD_END)
-    return fit.events.withColumns({name: F.lit(value) for name, value in asdict(fit.triggering).items()})
+def triggering_model_fit(spark: SparkSession, data_dir: str, completeness: float = COMPLETENESS) -> DataFrame:
+    """Every stored event with its probability of being an aftershock, by laws fitted to the monitored period."""
+    fit = fit_triggering(load(spark, data_dir, "earthquakes"), PERIOD_START, PERIOD_END, completeness)
+    laws = asdict(fit.triggering) | {"settled": fit.settled}
+    return fit.events.withColumns({name: F.lit(value) for name, value in laws.items()})
