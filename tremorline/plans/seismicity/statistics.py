@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,22 +79,29 @@ def wait_statistics(events: DataFrame) -> DataFrame:
     )
 
 
-def silences(events: DataFrame, chance: float = 0.01) -> DataFrame:
-    """The gaps between a network's events that are too long to be luck, and so suggest an outage.
+def silences(events: DataFrame, start: datetime, end: datetime, chance: float = 0.01) -> DataFrame:
+    """The gaps in a network's events of a period that are too long to be luck, and so suggest an outage.
 
     At a steady rate, a gap in which ``expected_events`` were due has a probability of e to the minus
     that. It is reported when even the longest of the network's gaps had less than ``chance`` of being so long.
+    The stretches before its first event and after its last count too; the last has a null ``silent_until``.
     """
-    instants = _instants(events)
+    instants = _instants(events.where(in_time_range(start, end)))
     rates = instants.groupBy("net").agg(
-        (F.sum("count") - 1).alias("waits"), (F.max("timestamp") - F.min("timestamp")).alias("span_ms")
+        (F.sum("count") - 1).alias("waits"),
+        (F.max("timestamp") - F.min("timestamp")).alias("span_ms"),
+        F.max("timestamp").alias("last_ms"),
     )
-    expected = F.try_divide(F.col("timestamp") - F.col("before"), F.col("span_ms")) * F.col("waits")
-    unlikely = lookup_join(instants, rates, ["net"]).where(expected > F.ln(F.col("waits") / chance))
-    return unlikely.select(
+    start_ms, end_ms = (F.unix_millis(F.lit(instant)) for instant in (start, end))
+    ended = F.struct(F.coalesce("before", start_ms).alias("from_ms"), F.col("timestamp").alias("until_ms"))
+    still_open = F.struct(F.col("timestamp").alias("from_ms"), F.lit(None).cast("bigint").alias("until_ms"))
+    around = F.when(F.col("timestamp") == F.col("last_ms"), F.array(ended, still_open)).otherwise(F.array(ended))
+    gaps = lookup_join(instants, rates, ["net"]).select("net", "waits", "span_ms", F.inline(around))
+    expected = F.try_divide(F.coalesce("until_ms", end_ms) - F.col("from_ms"), F.col("span_ms")) * F.col("waits")
+    return gaps.where(expected > F.ln(F.col("waits") / chance)).select(
         "net",
-        F.timestamp_millis("before").alias("silent_from"),
-        F.timestamp_millis("timestamp").alias("silent_until"),
+        F.timestamp_millis("from_ms").alias("silent_from"),
+        F.timestamp_millis("until_ms").alias("silent_until"),
         expected.alias("expected_events"),
     )
 
@@ -148,9 +156,11 @@ def interevent_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return wait_statistics(load(spark, data_dir, "earthquakes").where(in_time_range(PERIOD_START, PERIOD_END)))
 
 
-def network_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of the monitored period in which a network reported nothing for improbably long."""
-    return silences(load(spark, data_dir, "earthquakes").where(in_time_range(PERIOD_START, PERIOD_END)))
+def network_silences(
+    spark: SparkSession, data_dir: str, start: datetime = PERIOD_START, end: datetime = PERIOD_END
+) -> DataFrame:
+    """The stretches of a period, by default the monitored one, in which a network was quiet for improbably long."""
+    return silences(load(spark, data_dir, "earthquakes"), start, end)
 
 
 def activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
