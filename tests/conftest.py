@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample data, at the size that TEST_DATASET names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{os.environ.get('TEST_DATASET', 'sf0.01')}"
 
 

@@ -67,6 +67,8 @@ def test_batch_jobs(spark, folder, run, capsys):
     run("backfill @archive @events @aside")
     run("merge @arrivals @events @refused")
     run("upsert @arrivals @events @refused")
+    run("repair @refused @events @outcomes")
+    run("offload @events @copy")
     run("maintain @events @old --as-of 2024-03-01")
     run("republish @old @topic")
     run("export @old @geojson")

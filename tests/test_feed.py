@@ -11,7 +11,7 @@ from tremorline.plans.feed.extraction import quarantine_rejects
 from tremorline.plans.feed.health import judge_features, poll_states
 from tremorline.plans.feed.profile import field_profile
 from tremorline.sources.archive import append_to_archive, read_archive, read_documents
-from tremorline.sources.live_feed import poll_feeds
+from tremorline.sources.live_feed import fetch_polls, poll_feeds
 from tremorline.sources.table import Table
 from tremorline.streaming.feed_monitors import PollLog
 from tremorline.streaming.runtime import CATCH_UP
@@ -97,6 +97,17 @@ def test_live_polling_goes_on_after_a_failed_request(spark, folder):
     assert [row.state for row in log.read().orderBy("snapshot_id").collect()] == ["ok", "failed"] * 2
 
 
+def test_every_failed_poll_keeps_its_cause(spark, folder):
+    bodies = {"fine": "{}", "cut": '{"features": [', "nan": "NaN", "list": "[]"}
+    for name, body in bodies.items():
+        Path(folder, name).write_text(body)
+    addresses = [*(Path(folder, name).as_uri() for name in [*bodies, "gone"]), "htp://mistyped.example", "no address"]
+    polls = fetch_polls(spark.createDataFrame(enumerate(addresses), "snapshot_id int, address string")).collect()
+    assert [row.body for row in polls] == [*bodies.values(), None, None, None]
+    assert [row.failure for row in polls] == [None, "json", "json", "shape", "fetch", "fetch", "fetch"]
+    assert polls[0].error is None and len({row.error for row in polls}) == 7 and "No such file" in polls[4].error
+
+
 def test_rejects_keep_their_json_and_are_set_aside_once(spark, folder):
     rejects = [None, "text", {"id": "a", "geometry": None}]
     quarantine = Table(spark, folder)

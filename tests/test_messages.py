@@ -4,13 +4,16 @@ import json
 import math
 from pathlib import Path
 
+import pytest
+
 from tests.builders import NOW, event, frame, message
-from tests.comparison import assert_same_rows, run_sql
-from tremorline.operators.messages import decode, decode_identified, encode
+from tests.comparison import assert_same_rows, plan_of, run_sql
+from tremorline.operators.messages import decode, decode_identified, encode, message_order
 from tremorline.plans.catalog.export import export_geojson, geojson_export
-from tremorline.plans.topic.codec import message_encode
+from tremorline.plans.topic.codec import message_encode, republish
 from tremorline.schema import EVENT_COLUMNS, EVENT_FIELDS
-from tremorline.sources.table import Batch
+from tremorline.sources.journal import Journal
+from tremorline.sources.table import Batch, Table
 from tremorline.sources.topic import FolderTopic, KafkaTopic, open_topic
 
 
@@ -48,8 +51,22 @@ def test_folder_topic_orders_messages_and_skips_a_replayed_batch(spark, folder):
     topic = FolderTopic(spark, f"{folder}/topic")
     assert topic.read().isEmpty()
     for ids, batch in [("ba", Batch("x", 0)), ("ba", Batch("x", 0)), ("", Batch("x", 1)), ("c", Batch("y", 0))]:
-        topic.publish(encode(frame(spark, "earthquakes", [event(id) for id in ids]), "created_at"), ["key"], batch)
-    assert sorted(decode(topic.read()).select("msg_offset", "id").collect()) == [(0, "a"), (1, "b"), (2, "c")]
+        arrivals = frame(spark, "quake_arrivals", [event(id, arrival_id=ord(id)) for id in ids])
+        topic.publish(encode(arrivals, "kafka_timestamp", "arrival_id"), ["timestamp", "arrival_id"], batch)
+    assert [row.id for row in decode(topic.read()).orderBy(*message_order(topic.read())).collect()] == list("abc")
+
+
+def test_an_id_that_is_not_text_keeps_its_json_text(spark):
+    values = [b'{"id":2.0}', b'{"id":{"b":1,"a":2}}']
+    messages = frame(spark, "quake_messages", [message(*pair) for pair in enumerate(values)])
+    assert [row.id for row in decode(messages).orderBy("msg_offset").collect()] == ["2.0", '{"b":1,"a":2}']
+
+
+def test_republishing_shuffles_nothing(spark, folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Journal, "append", lambda journal, rows, batch: plans.append(plan_of(rows)))
+    republish(frame(spark, "earthquakes", [event("a")]), FolderTopic(spark, folder))
+    assert len(plans) == 1 and "Exchange" not in plans[0] and "ExistingRDD" not in plans[0]
 
 
 def test_topic_addresses(spark, folder):
@@ -85,6 +102,13 @@ def test_exported_features_hold_every_field(spark, any_dir):
 
 def test_a_second_export_replaces_the_first(spark, folder):
     export_geojson(frame(spark, "earthquakes", [event("old", created_at=NOW.replace(day=1))]), folder)
-    (day,) = export_geojson(frame(spark, "earthquakes", [event("new")]), folder).folders()
-    assert day.endswith("export_date=2024-01-31")
-    assert [json.loads(file.read_text())["id"] for file in Path(day).glob("part-*")] == ["new"]
+    export_geojson(frame(spark, "earthquakes", [event("replaced")]), folder)
+    export_geojson(frame(spark, "earthquakes", [event("new")]), folder)
+    assert [day.name for day in Path(folder).glob("export_date=*")] == ["export_date=2024-01-31"]
+    assert [json.loads(row.value)["id"] for row in spark.read.text(folder).collect()] == ["new"]
+
+
+def test_an_export_refuses_the_folder_of_another_table(spark, folder):
+    Table(spark, folder).append(spark.range(1))
+    with pytest.raises(FileExistsError):
+        export_geojson(frame(spark, "earthquakes", [event("a")]), folder)

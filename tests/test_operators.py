@@ -77,6 +77,14 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark, nothing_is_small, set_o
     assert max(row["count"] for row in loads) < 2_000 / 3
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_spread_too(spark, monkeypatch, set_option):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1_000)
+    set_option("spark.sql.adaptive.enabled", "false")
+    left, right = (spark.range(200).select(F.lit(0).alias("key"), F.col("id").alias(name)) for name in "ab")
+    loads = joins.salted_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in loads) == 40_000 > 3 * max(row["count"] for row in loads)
+
+
 def test_broadcast_check_measures_nested_text(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     short, long = (spark.range(10).select(F.array(F.struct(F.lit("x" * size))).alias("deep")) for size in (10, 2_000))
@@ -119,6 +127,11 @@ def test_histogram_widths_and_edges(spark, values, width, bins):
     assert [(row.bin, row.bin_start) for row in rows] == [(number, number * width) for number in bins]
 
 
+def test_histogram_of_the_largest_doubles_does_not_overflow(spark):
+    rows = sorted(histogram(column_of(spark, "x", [-1e308, 1e308]), "x").collect())
+    assert [(row.bin, row.bin_start) for row in rows] == [(-10, -10 * 1e307), (10, 10 * 1e307)]
+
+
 def test_z_order_interleaves_bits(spark):
     row = spark.range(1).select(F.lit(0b11_00_10_01).alias("a"), F.lit(0b0110).alias("b"))
     assert row.select(z_order(4, a=2, b=1)).first()[0] == 0b110_001_101_010

@@ -46,13 +46,14 @@ def test_json_is_parsed_once(plan, name):
 
 
 def test_newest_rows_are_a_top_k_and_not_a_sort(plan):
-    assert steps(plan("recent_events"), "TakeOrderedAndProject") == 4
+    assert steps(plan("latest_table"), "TakeOrderedAndProject") == 1
 
 
-@pytest.mark.parametrize("name", ["strongest_by_region", "map_sample"])
+@pytest.mark.parametrize("name", ["strongest_by_region", "map_sample", "recent_events"])
 def test_limits_per_group_apply_before_the_shuffle(plan, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan(name))
 
 
-def test_all_lookbacks_are_summarised_in_one_scan(plan):
-    assert steps(plan("summary_stats"), "Scan") == 1
+@pytest.mark.parametrize("name", ["summary_stats", "recent_events"])
+def test_all_lookbacks_share_one_scan(plan, name):
+    assert steps(plan(name), "Scan") == 1

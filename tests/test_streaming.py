@@ -1,6 +1,8 @@
 """Streaming jobs give the same result whatever the batches, and after a crash at the worst moment."""
 
+import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,11 +11,14 @@ from tests.builders import HOUR_MS, NOW, NOW_MS, event, feature, frame, message,
 from tests.comparison import assert_same_rows, run_sql
 from tremorline.expected import expected_sql
 from tremorline.operators.messages import decode
+from tremorline.plans.catalog.loading import set_up
+from tremorline.plans.catalog.maintenance import maintain
+from tremorline.plans.dashboard.panels import Dashboard
 from tremorline.sources.database import embedded_database
 from tremorline.sources.datasets import load
 from tremorline.sources.event_table import EventTable
 from tremorline.sources.replay import Replay
-from tremorline.sources.table import Table
+from tremorline.sources.staging import StagedFolder
 from tremorline.sources.topic import FolderTopic
 from tremorline.streaming.activity_monitors import AftershockPairs, SlidingSummary, SwarmSessions
 from tremorline.streaming.alerts import MagnitudeEscalations, SearchAlerts
@@ -23,6 +28,7 @@ from tremorline.streaming.live_panels import LivePanels
 from tremorline.streaming.producer import Producer
 from tremorline.streaming.recovery import rehearse_recovery
 from tremorline.streaming.runtime import CATCH_UP
+from tremorline.streaming.timed_panels import start_timed_refresh
 from tremorline.streaming.topic_monitors import HourlyActivity, LatestState
 
 MONITORS = {
@@ -40,17 +46,17 @@ MONITORS = {
 
 def crash_at_commit(monkeypatch, start, table_name: str, after: bool) -> None:
     """Run a job that dies just before or just after its write to one table takes effect."""
-    save = Table._save
+    mark_ready = StagedFolder._mark_ready
 
-    def die(table, version):
-        is_target = table.path.endswith(table_name)
+    def die(folder, *names):
+        is_target = folder.path.endswith(table_name)
         if after or not is_target:
-            save(table, version)
+            mark_ready(folder, *names)
         if is_target:
             raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Table, "_save", die)
+        patch.setattr(StagedFolder, "_mark_ready", die)
         start().awaitTermination()
 
 
@@ -91,7 +97,8 @@ def test_producer_carries_its_cutoff_through_crashes(spark, folder, monkeypatch)
         crash_at_commit(monkeypatch, start, table_name, after)
     replay.run(start)
 
-    assert sorted(decode(topic.read()).select("msg_offset", "id").collect()) == [(0, "a"), (1, "b"), (2, "c")]
+    published = decode(topic.read()).select("msg_offset", "msg_tiebreak", "id").collect()
+    assert sorted(published) == [(1_000_000, [1, 0], "a"), (2_000_000, [2, 1], "b"), (4_000_000, [4, 1], "c")]
     assert sorted(Producer(spark, topic, folder).metrics.read().collect()) == [
         (1, 1, None, 1, 0, 0, 1),
         (2, 1, 1000, 3, 1, 1, 1),
@@ -105,7 +112,7 @@ def test_producer_can_keep_late_events(spark, folder):
     topic = FolderTopic(spark, f"{folder}/topic")
     producer = Producer(spark, topic, folder, age_cutoff=False)
     Replay(frame(spark, "feed_snapshots", polls), "polled_at").run(lambda stream: producer.start(stream, CATCH_UP))
-    assert [row.id for row in decode(topic.read()).orderBy("msg_offset").collect()] == ["a", "a", "late"]
+    assert [row.id for row in decode(topic.read()).orderBy("msg_offset", "msg_tiebreak").collect()] == ["a", "a", "late"]
 
 
 def messages_of_three_batches(spark) -> Replay:
@@ -136,6 +143,60 @@ def test_a_failed_write_fails_the_consumer_and_loses_nothing(spark, folder, monk
     assert sorted(row.id for row in table.read().collect()) == list("abc")
 
 
+def test_a_small_batch_reads_as_little_from_a_table_ten_times_larger(spark, folder, monkeypatch):
+    def rows_read_by_second_batch(stored: int) -> int:
+        events = frame(spark, "earthquakes", [event(str(id)) for id in range(stored)])
+        table = set_up(spark, f"{folder}/{stored}/events", events)
+        monkeypatch.setattr(table._ids, "read", None)
+        messages = [message(offset, event(id)) for offset, id in enumerate(["0", "first", "1", "second"])]
+        replay = Replay(frame(spark, "quake_messages", messages), "msg_offset")
+        while replay.deliver():
+            query = Consumer(spark, table, f"{folder}/{stored}").start(replay.stream, CATCH_UP)
+            query.awaitTermination()
+        assert table.read().count() == stored + 2
+        return query.lastProgress.numInputRows
+
+    assert rows_read_by_second_batch(100) == rows_read_by_second_batch(1_000) < 10
+
+
+def test_consumer_respects_other_writers_and_the_archive_even_across_a_crash(spark, folder, monkeypatch):
+    table = EventTable(spark, f"{folder}/events").create()
+    messages = [message(offset, event(id)) for offset, id in enumerate("aaabcd")]
+    replay = Replay(frame(spark, "quake_messages", messages), "msg_offset", slices=3)
+
+    def start():
+        return Consumer(spark, table, folder).start(replay.stream, CATCH_UP, backdate=True)
+
+    replay.deliver()
+    start().awaitTermination()
+    maintain(spark, table, EventTable(spark, f"{folder}/archive"), NOW + timedelta(days=1))
+    table.load(frame(spark, "earthquakes", [event("b")]))
+    replay.deliver()
+    start().awaitTermination()
+    replay.deliver()
+    crash_at_commit(monkeypatch, start, "events", after=False)
+    table.load(frame(spark, "earthquakes", [event("c")]))
+    start().awaitTermination()
+    assert sorted(row.id for row in table.read().collect()) == list("bcd")
+
+
+@pytest.mark.parametrize("kind", ["files", "database"])
+def test_events_age_out_of_an_idle_store_on_the_timer(spark, folder, kind):
+    store = (EventTable(spark, f"{folder}/events") if kind == "files" else embedded_database(spark)).create()
+    store.insert_missing(frame(spark, "earthquakes", [event("a")]), ["id"])
+    dashboard, totals = Dashboard(spark, f"{folder}/panels"), []
+
+    def clock():
+        totals.append(dashboard.read("summary").first().total if totals else None)
+        return NOW + timedelta(hours=20 * len(totals))
+
+    query = start_timed_refresh(store, dashboard, clock=clock, interval=0.1)
+    while query.isActive and len(totals) < 3:
+        time.sleep(0.1)
+    query.stop()
+    assert totals[1:3] == [1, 0]
+
+
 def test_consumer_runs_on_a_timer_into_a_database(spark, folder):
     replay, database = messages_of_three_batches(spark), embedded_database(spark)
     while replay.deliver():
@@ -158,6 +219,18 @@ def test_a_late_event_joins_two_sessions_across_a_month_end(spark):
     assert spans.collect() == [(midnight - HOUR_MS, midnight + HOUR_MS, 3, 4.0)]
 
 
+@pytest.mark.parametrize("kind", [SwarmSessions, SlidingSummary])
+def test_a_batch_of_one_event_rewrites_one_partition(spark, folder, kind):
+    noon = NOW_MS + 12 * HOUR_MS
+    rows = [event(f"{n}", timestamp=noon - n % 3 * 24 * HOUR_MS, longitude=float(n)) for n in range(30)]
+    source, monitor, files = frame(spark, "earthquakes", rows), kind(spark, folder), []
+    for batch in (source, source.where("id = '4'")):
+        batch.write.parquet(f"{folder}/input", "append")
+        monitor.start(spark.readStream.schema(source.schema).parquet(f"{folder}/input"), CATCH_UP).awaitTermination()
+        files.append(set(monitor.output.read().inputFiles()))
+    assert len(files[0]) >= 3 and len({Path(path).parent for path in files[0] ^ files[1]}) == 1
+
+
 def test_hidden_rows_surface_when_newer_events_age_out(spark, folder):
     def stored(id, timestamp, minutes):
         return event(id, timestamp=timestamp, created_at=NOW + timedelta(minutes=minutes))

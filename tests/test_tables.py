@@ -12,14 +12,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import DAY_MS, NOW, NOW_MS, event, frame
+from tests.comparison import plan_of
 from tremorline.plans.catalog.loading import set_up
 from tremorline.plans.catalog.maintenance import maintain
 from tremorline.plans.catalog.merging import append_in_batches, merge_new, merge_revisions
+from tremorline.plans.catalog.offload import offload
+from tremorline.plans.catalog.repair import replay_quarantine
 from tremorline.plans.dashboard.panels import PANELS, Dashboard
 from tremorline.sources import database, event_table
-from tremorline.sources import table as table_module
 from tremorline.sources.database import EventDatabase, embedded_database
 from tremorline.sources.event_table import EventTable
+from tremorline.sources.staging import REPLACED, StagedFolder
+from tremorline.sources.store import open_store
 from tremorline.sources.table import Batch, Table
 
 SPARK_FAILURE = (Py4JJavaError, PySparkException)
@@ -55,37 +59,51 @@ def test_each_batch_of_each_writer_is_taken_once(spark, folder):
     assert ids(Table(spark, folder)) == [0, 2, 3]
 
 
-def test_a_reader_keeps_its_version(spark, folder):
-    table = Table(spark, folder)
-    table.append(spark.range(2))
-    before = table.read()
-    table.replace(spark.range(5, 6))
-    assert (before.count(), ids(table), len(table.unused_folders())) == (2, [5], 1)
+def test_a_plain_read_gives_exactly_the_current_rows(spark, folder):
+    for start in (0, 5):
+        rows = spark.range(start, start + 3).selectExpr("id", "id div 2 AS half")
+        Table(spark, folder, ["half"]).replace(rows, Batch("job", start))
+    assert sorted(spark.read.parquet(folder).collect()) == [(5, 2), (6, 3), (7, 3)]
+
+
+@pytest.mark.parametrize("moves", range(4))
+def test_a_stop_between_any_two_moves_is_made_good(spark, folder, monkeypatch, moves):
+    Table(spark, folder).append(spark.range(0, 2, numPartitions=2))
+    steps = [stop] + [StagedFolder._move] * moves
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(StagedFolder, "_move", lambda *arguments: steps.pop()(*arguments))
+        Table(spark, folder).replace(spark.range(2, 4, numPartitions=2))
+    assert ids(Table(spark, folder)) == [2, 3] and spark.read.parquet(folder).count() == 2
 
 
-def test_only_a_jobs_own_replaced_folders_are_deleted(spark, folder, monkeypatch):
-    monkeypatch.setattr(table_module, "GRACE_SECONDS", 0)
-    Table(spark, folder).append(spark.range(1))
+def test_only_a_jobs_own_replaced_files_are_deleted(spark, folder):
+    Table(spark, folder).append(spark.range(1, numPartitions=1))
+    (of_earlier_run,) = Path(folder).glob("part-*")
     table = Table(spark, folder)
-    of_earlier_run = table.folders()
     for _ in range(3):
         table.replace(spark.range(2))
-    assert table.unused_folders() == of_earlier_run
-    assert [int(path.stem) for path in sorted(Path(folder).glob("_versions/*.json"))] == [0, 3]
+    assert [path.name for path in Path(folder, REPLACED).rglob("part-*")] == [of_earlier_run.name]
+
+
+def test_a_folder_of_other_files_is_not_taken_for_a_table(spark, folder):
+    Path(folder, "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        Table(spark, folder).replace(spark.range(1))
+    assert [path.name for path in Path(folder).iterdir()] == ["notes.txt"]
 
 
 def test_a_swap_keeps_what_another_job_appends_meanwhile(spark, folder, monkeypatch):
     table = Table(spark, folder)
     table.append(spark.range(1))
-    old, save = table.select(), table._save
+    old = table.read()
 
-    def lose_the_race(version):
+    def lose_the_race(*arguments):
         monkeypatch.undo()
         Table(spark, folder).append(spark.range(2, 3))
-        save(version)
+        StagedFolder._mark_ready(*arguments)
 
     Table(spark, folder).append(spark.range(1, 2))
-    monkeypatch.setattr(table, "_save", lose_the_race)
+    monkeypatch.setattr(StagedFolder, "_mark_ready", lose_the_race)
     table.swap(old, spark.range(9, 10))
     assert ids(table) == [1, 2, 9]
 
@@ -93,10 +111,10 @@ def test_a_swap_keeps_what_another_job_appends_meanwhile(spark, folder, monkeypa
 def test_the_later_of_two_swaps_of_the_same_rows_fails(spark, folder):
     table = Table(spark, folder)
     table.append(spark.range(1))
-    old = table.select()
+    old = table.read()
     Table(spark, folder).compact()
     with pytest.raises(RuntimeError):
-        table.swap(old, old.rows)
+        table.swap(old, spark.range(1))
     assert ids(table) == [0]
 
 
@@ -105,13 +123,16 @@ def test_a_missing_table_is_an_error_and_not_an_empty_one(spark, folder):
         EventTable(spark, folder).read()
 
 
-def test_keyed_table_shows_the_newest_row_before_and_after_compaction(spark, folder):
-    table = Table(spark, folder, key=["id"])
-    for start in range(3):
-        table.append(spark.range(start, 4).withColumn("value", F.lit(start)))
-        if start == 1:
-            Table(spark, folder).compact()
-    assert (sorted(table.read().collect()), len(table.folders())) == ([(0, 0), (1, 1), (2, 2), (3, 2)], 2)
+def test_an_upsert_rewrites_only_its_own_partition_and_reads_need_no_shuffle(spark, folder):
+    table = Table(spark, folder, ["bucket"])
+    table.upsert(spark.range(4).selectExpr("id", "0 AS value", "id % 2 AS bucket"), ["id"])
+    files = set(table.read().inputFiles())
+    for value in (1, 2):
+        table.upsert(spark.sql(f"SELECT 3L AS id, {value} AS value, 1L AS bucket"), ["id"])
+    assert [Path(path).parent.name for path in files & set(table.read().inputFiles())] == ["bucket=0"]
+    assert "Exchange" not in plan_of(table.read())
+    Table(spark, folder).compact()
+    assert sorted(spark.read.parquet(folder).collect()) == [(0, 0, 0), (1, 0, 1), (2, 0, 0), (3, 2, 1)]
 
 
 def test_event_table_has_its_declared_columns_even_when_empty(spark, folder):
@@ -168,11 +189,37 @@ def test_merging_again_adds_nothing_to_table_or_quarantine(spark, folder):
     ]
 
 
-def test_recent_dates_bound_the_search_for_stored_ids(spark, folder):
-    set_up(spark, folder, frame(spark, "earthquakes", [event("old", created_at=NOW - timedelta(days=9)), event("new")]))
-    table = EventTable(spark, folder, recent_dates=1)
-    table.insert_missing(frame(spark, "earthquakes", [event("old"), event("new")]), ["created_at"])
-    assert ids(table) == ["new", "old", "old"]
+def test_archived_events_are_not_stored_again(spark, folder):
+    events = frame(spark, "earthquakes", [event("old", created_at=NOW - timedelta(days=9)), event("new")])
+    live, archive = set_up(spark, f"{folder}/live", events), EventTable(spark, f"{folder}/archive")
+    maintain(spark, live, archive, NOW - timedelta(days=7))
+    assert live.insert_missing(events, ["created_at"]) == 0
+    live.load(events)
+    live.upsert_revisions(events.withColumn("updated", F.lit("9")), ["created_at"])
+    assert (ids(live), ids(archive)) == (["new"], ["old"])
+
+
+def test_a_revision_rewrites_only_the_file_that_holds_it(spark, folder):
+    table = EventTable(spark, folder).create()
+    table.load(frame(spark, "earthquakes", [event(str(id)) for id in range(40)]).repartition(4), clustered=False)
+    files = set(table.read().inputFiles())
+    table.upsert_revisions(frame(spark, "earthquakes", [event("7", updated="1")]), ["created_at"])
+    assert (len(files & set(table.read().inputFiles())), len(ids(table))) == (3, 40)
+
+
+def test_a_replay_of_the_quarantine_ends_the_same_after_a_stop(spark, folder, monkeypatch):
+    table, (quarantine, outcomes) = set_up(spark, f"{folder}/events"), (Table(spark, f"{folder}/{n}") for n in "qo")
+    long = {"net": "0123456789😀"}
+    rows = [arrival(1, None), arrival(2, "a", **long), arrival(3, "a", **long), arrival(4, "b", **long), arrival(5, "b")]
+    merge_new(frame(spark, "quake_arrivals", rows), table, quarantine)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(table, "insert_missing", stop)
+        replay_quarantine(quarantine, table, outcomes)
+    for _ in range(2):
+        replay_quarantine(quarantine, table, outcomes)
+    told = [row.outcome for row in sorted(outcomes.read().collect())]
+    assert told == ["unrepairable", "recovered", "superseded", "superseded"]
+    assert sorted(table.read()["id", "net"].collect()) == [("a", "0123456789"), ("b", "aa")]
 
 
 def test_upsert_survives_a_stop_and_rewrites_only_touched_dates(spark, folder, monkeypatch):
@@ -184,7 +231,7 @@ def test_upsert_survives_a_stop_and_rewrites_only_touched_dates(spark, folder, m
     files = set(table.read().inputFiles())
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(table._table, "_save", stop)
+        patch.setattr(table._table._folder, "_mark_ready", stop)
         merge_revisions(arrivals, table, quarantine)
     assert set(table.read().inputFiles()) == files
 
@@ -201,7 +248,7 @@ def test_archiving_survives_a_stop_and_leaves_few_files(spark, folder, monkeypat
     live.load(frame(spark, "earthquakes", rows).repartition(8), clustered=False)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(live._table, "_save", stop)
+        patch.setattr(live._table._folder, "_mark_ready", stop)
         maintain(spark, live, archive, cutoff)
     assert (len(ids(live)), len(ids(archive))) == (72, 36)
 
@@ -233,11 +280,31 @@ def test_a_failed_database_write_fails_the_job_and_stores_nothing(spark):
     assert ids(store) == []
 
 
+def test_database_keeps_the_enriched_columns_behind_its_password(spark):
+    store = embedded_database(spark, user="owner").create()
+    store.insert_missing(frame(spark, "earthquakes", [event("a", magnitude=6.1, timestamp=None)]), ["id"])
+    assert len(store.read().columns) == 35 and store.read().first().magnitude_category == "Strong"
+    # A made-up password, which is not the database's.
+    login = {"user": "owner", "password": "wrong", "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    with pytest.raises(Py4JJavaError, match="authentication"):
+        open_store(spark, store.url, login).create()
+    with pytest.raises(ValueError, match="journal"):
+        open_store(spark, store.url, keep_journal=True)
+
+
+def test_an_offload_takes_late_rows_of_its_last_instant_and_no_earlier_ones(spark, folder):
+    store, copy, copied = embedded_database(spark).create(), EventTable(spark, folder), []
+    for rows in [[event("a")], [event("same instant"), event("earlier", created_at=NOW - timedelta(seconds=1))], []]:
+        store.insert_missing(frame(spark, "earthquakes", rows), ["id"])
+        copied.append(offload(store, copy))
+    assert (copied, sorted(copy.read()["id", "copy_run"].collect())) == ([1, 1, 0], [("a", 1), ("same instant", 2)])
+
+
 def test_postgresql_definition_carries_the_limits(spark):
     table, *indexes = EventDatabase(spark, "jdbc:postgresql://db.example/quakes").definition()
     for part in ['"id" VARCHAR(255)', '"net" VARCHAR(10)', '"place" TEXT', 'PRIMARY KEY ("id")']:
         assert part in table
-    assert len(indexes) == 3
+    assert len(indexes) == 4
 
 
 def test_a_refresh_replaces_all_panels_and_says_when_there_is_no_data(spark, folder):
@@ -255,3 +322,14 @@ def test_a_refresh_replaces_all_panels_and_says_when_there_is_no_data(spark, fol
     dashboard.refresh(events, as_of=NOW + timedelta(hours=25))
     assert dashboard.read("summary").select(summary).collect() == [(0, "N/A", "N/A", "No data available")]
     assert [panel for panel in PANELS if not dashboard.read(panel).isEmpty()] == ["summary"]
+
+
+def test_a_failed_refresh_leaves_all_six_old_panels(spark, folder, monkeypatch):
+    events, dashboard = frame(spark, "earthquakes", [event("a")]), Dashboard(spark, folder)
+    dashboard.refresh(events, as_of=NOW)
+    write = dashboard.write_panel
+    monkeypatch.setattr(dashboard, "write_panel", lambda rows, path: (stop if path[-3:] == "map" else write)(rows, path))
+    with pytest.raises(Stop):
+        dashboard.refresh(events, as_of=NOW + timedelta(hours=1))
+    for panel in PANELS:
+        assert spark.read.parquet(f"{folder}/{panel}").select(F.col("as_of") == NOW).collect() == [(True,)]

@@ -3,14 +3,18 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tremorline.operators.messages import decode
+from tremorline.operators.messages import decode, message_order
 from tremorline.plans.catalog.export import export_geojson
 from tremorline.plans.catalog.loading import set_up
 from tremorline.plans.catalog.maintenance import maintain
 from tremorline.plans.catalog.merging import merge_new, merge_revisions
+from tremorline.plans.catalog.offload import offload
+from tremorline.plans.catalog.repair import replay_quarantine
 from tremorline.plans.dashboard.panels import DEFAULT_HOURS, LOOKBACK_HOURS, ROW_LIMIT, Dashboard
 from tremorline.plans.feed.backfill import backfill
 from tremorline.plans.topic.codec import republish
@@ -18,21 +22,22 @@ from tremorline.queries import ready_made_queries
 from tremorline.session import build_session
 from tremorline.sources.archive import append_to_archive, read_archive, read_documents
 from tremorline.sources.event_table import EventTable
-from tremorline.sources.live_feed import poll_feeds
-from tremorline.sources.store import open_store
+from tremorline.sources.live_feed import REQUEST_TIMEOUT_SECONDS, poll_feeds
+from tremorline.sources.store import EventStore, open_store
 from tremorline.sources.table import Table
 from tremorline.sources.topic import open_topic
 from tremorline.streaming.activity_monitors import AftershockPairs, SlidingSummary, SwarmSessions
 from tremorline.streaming.alerts import MagnitudeEscalations, SearchAlerts
 from tremorline.streaming.consumer import Consumer
-from tremorline.streaming.feed_monitors import FirstSightings, PollLog
+from tremorline.streaming.feed_monitors import FirstSightings, PollCapture, PollLog
 from tremorline.streaming.live_panels import LivePanels
 from tremorline.streaming.producer import Producer
 from tremorline.streaming.runtime import BATCH_SECONDS, CATCH_UP, POLL_SECONDS
 from tremorline.streaming.system import run_system
+from tremorline.streaming.timed_panels import start_timed_refresh
 from tremorline.streaming.topic_monitors import HourlyActivity, LatestState, MessageLog
 
-_FEED_MONITORS = {"poll-log": PollLog, "first-sightings": FirstSightings}
+_FEED_MONITORS = {"capture": PollCapture, "poll-log": PollLog, "first-sightings": FirstSightings}
 _TOPIC_MONITORS = {"message-log": MessageLog, "hourly": HourlyActivity, "latest-state": LatestState}
 _TABLE_MONITORS = {"panels": LivePanels, "sliding": SlidingSummary, "swarms": SwarmSessions, "pairs": AftershockPairs}
 
@@ -45,6 +50,7 @@ _PATHS = {
     "documents": "folder with one GeoJSON file per poll",
     "arrivals": "Parquet file or folder of flat events with arrival_id and kafka_timestamp",
     "quarantine": "folder of the table that keeps refused rows",
+    "outcomes": "folder of the table that records what became of each refused row",
     "old_table": "folder of the table that takes the old events",
     "output": "folder of a table that a job has written",
     "data_dir": "folder with one Parquet table per input",
@@ -58,7 +64,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _setup(spark: SparkSession, options: Namespace) -> None:
     """Create the event table if it is missing. Safe to repeat."""
-    open_store(spark, options.store).create()
+    _store(spark, options).create()
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -74,16 +80,19 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """The consumer: store each event of the topic once."""
-    store = open_store(spark, options.store, recent_dates=options.recent_dates, keep_journal=options.journal)
+    store = _store(spark, options, options.journal)
     messages = open_topic(spark, options.topic).read_stream()
     Consumer(spark, store, options.folder).start(messages, options.interval).awaitTermination()
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
-    """The dashboard: write its six panels from the stored events."""
-    as_of = options.as_of or datetime.now(UTC)
-    events = open_store(spark, options.store).read(as_of - timedelta(hours=max(options.hours)))
-    Dashboard(spark, options.folder).refresh(events, options.hours, as_of, options.limit or None)
+    """The dashboard: write its six panels from the stored events, once or on a timer."""
+    store, dashboard, limit = _store(spark, options), Dashboard(spark, options.folder), options.limit or None
+    if options.every:
+        start_timed_refresh(store, dashboard, options.hours, limit, interval=options.every).awaitTermination()
+    else:
+        as_of = options.as_of or datetime.now(UTC)
+        dashboard.refresh(store.read(as_of - timedelta(hours=max(options.hours))), options.hours, as_of, limit)
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
@@ -115,7 +124,8 @@ def _alert(spark: SparkSession, options: Namespace) -> None:
         monitor = SearchAlerts(spark, options.folder, spark.read.parquet(options.searches))
     else:
         monitor = MagnitudeEscalations(spark, options.folder)
-    arrivals = decode(open_topic(spark, options.topic).read_stream()).withColumnRenamed("msg_offset", "arrival_id")
+    messages = open_topic(spark, options.topic).read_stream()
+    arrivals = decode(messages).withColumn("arrival_id", F.struct(*message_order(messages)))
     monitor.start(arrivals, options.interval).awaitTermination()
 
 
@@ -126,13 +136,13 @@ def _pack(spark: SparkSession, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Add the events of the feed archive that the table lacks."""
-    store = open_store(spark, options.store).create()
+    store = _store(spark, options).create()
     print(f"Added {backfill(read_archive(spark, options.archive), store, Table(spark, options.quarantine))} events")
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Insert the arriving events whose id is not stored yet."""
-    store = open_store(spark, options.store).create()
+    store = _store(spark, options).create()
     print(f"Added {merge_new(spark.read.parquet(options.arrivals), store, Table(spark, options.quarantine))} events")
 
 
@@ -142,6 +152,17 @@ def _upsert(spark: SparkSession, options: Namespace) -> None:
     merge_revisions(spark.read.parquet(options.arrivals), table, Table(spark, options.quarantine))
 
 
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Repair the quarantined arrivals, and store those whose id is still missing."""
+    quarantine, outcomes = Table(spark, options.quarantine), Table(spark, options.outcomes)
+    replay_quarantine(quarantine, set_up(spark, options.table), outcomes)
+
+
+def _offload(spark: SparkSession, options: Namespace) -> None:
+    """Copy to a Parquet table what the database has gained since the last run."""
+    print(f"Copied {offload(_store(spark, options), EventTable(spark, options.table))} events")
+
+
 def _maintain(spark: SparkSession, options: Namespace) -> None:
     """Move events older than the longest lookback to another table, and merge small files."""
     cutoff = (options.as_of or datetime.now(UTC)) - timedelta(hours=max(LOOKBACK_HOURS))
@@ -149,18 +170,19 @@ def _maintain(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the small files of a quarantine, a metrics table or a monitor's output, even while its job runs."""
+    """Merge the small files of a quarantine, a metrics table or a monitor's log, even while its job runs."""
     Table(spark, options.output).compact()
 
 
 def _republish(spark: SparkSession, options: Namespace) -> None:
     """Publish all stored events again, for a new consumer to replay."""
-    republish(open_store(spark, options.store).read(), open_topic(spark, options.topic))
+    republish(_store(spark, options).read(), open_topic(spark, options.topic))
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Export the stored events as GeoJSON lines, and print the folder of each day."""
-    print("\n".join(export_geojson(open_store(spark, options.store).read(), options.folder).folders()))
+    export = export_geojson(_store(spark, options).read(), options.folder)
+    print("\n".join(f"{export.path}/{day}" for day in export.partitions()))
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -172,9 +194,15 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
+def _store(spark: SparkSession, options: Namespace, keep_journal: bool = False) -> EventStore:
+    password = options.password_file and options.password_file.read_text(encoding="utf-8").rstrip("\r\n")
+    given = {"user": options.user, "password": password, "driver": options.jdbc_class}
+    return open_store(spark, options.store, {key: value for key, value in given.items() if value}, keep_journal)
+
+
 def _snapshot_stream(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.feed:
-        return poll_feeds(spark, options.feed)
+        return poll_feeds(spark, options.feed, options.timeout)
     if options.documents:
         return read_documents(spark, options.documents, streaming=True)
     return read_archive(spark, options.archive, streaming=True)
@@ -191,7 +219,7 @@ def _parser() -> ArgumentParser:
             added.add_argument(name, choices=allowed, metavar=name, help=", ".join(allowed))
         for name in paths:
             added.add_argument(name, help=_PATHS[name])
-        return added
+        return _with_login(added) if "store" in paths else added
 
     command(_setup, "store")
     command(_load, "table").add_argument("events", help="Parquet file or folder of events with distinct ids")
@@ -199,8 +227,10 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--keep-late", action="store_true", help="also publish events older than the previous poll")
     ingest = _with_interval(command(_ingest, "topic", "store", "folder"))
     ingest.add_argument("--journal", action="store_true", help="also log the inserted rows, for watch-table")
-    ingest.add_argument("--recent-dates", type=int, help="look for stored ids in only so many insert dates")
-    refresh = _with_clock(command(_refresh, "store", "folder"))
+    refresh = command(_refresh, "store", "folder")
+    _with_clock(refresh.add_mutually_exclusive_group()).add_argument(
+        "--every", type=float, nargs="?", const=BATCH_SECONDS, help="keep refreshing, after so many seconds or 30"
+    )
     refresh.add_argument("--hours", type=int, nargs="+", default=[DEFAULT_HOURS], help="lookbacks (default: 24)")
     refresh.add_argument("--limit", type=int, default=ROW_LIMIT, help="rows per lookback, 0 for all (default: 1000)")
     _with_feed(_with_clock(command(_run, "folder")))
@@ -212,6 +242,8 @@ def _parser() -> ArgumentParser:
     command(_backfill, "archive", "store", "quarantine")
     command(_merge, "arrivals", "store", "quarantine")
     command(_upsert, "arrivals", "table", "quarantine")
+    command(_repair, "quarantine", "table", "outcomes")
+    command(_offload, "store", "table")
     _with_clock(command(_maintain, "table", "old_table"))
     command(_compact, "output")
     command(_republish, "store", "topic")
@@ -226,6 +258,14 @@ def _with_feed(command: ArgumentParser) -> ArgumentParser:
     source.add_argument("--feed", nargs="+", metavar="URL", help="GeoJSON feeds to poll")
     source.add_argument("--documents", help=_PATHS["documents"])
     source.add_argument("--archive", help=_PATHS["archive"])
+    command.add_argument("--timeout", type=float, default=REQUEST_TIMEOUT_SECONDS, help="seconds to wait for a feed")
+    return command
+
+
+def _with_login(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--user", help="user of the database")
+    command.add_argument("--password-file", type=Path, help="file that holds the user's password")
+    command.add_argument("--jdbc-class", help="the database's JDBC class, such as org.postgresql.Driver")
     return command
 
 

@@ -1,5 +1,7 @@
 """Event time and the UTC calendar, by epoch arithmetic so that the session's time zone never matters."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ WEEK_MS = 7 * DAY_MS
 CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
+def from_micros(micros: int) -> datetime:
+    """The instant that Spark's ``unix_micros`` gave. A collected timestamp would be in the local time zone."""
+    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros)
+
+
 def has_event_time() -> Column:
     """Whether the event's ``timestamp`` field names an instant on the calendar."""
     return within("timestamp", *CALENDAR_MS)

@@ -27,7 +27,8 @@ def magnitude_summary() -> list[Column]:
 def histogram(rows: DataFrame, column: str, bins: int = HISTOGRAM_BINS, by: Sequence[str] = ()) -> DataFrame:
     """Count finite values in at most ``bins`` + 1 bins that are 1, 2 or 5 times a power of ten wide."""
     values = rows.select(*by, finite(column).alias("value")).where(F.col("value").isNotNull())
-    width = _even_width((F.max("value") - F.min("value")) / bins)
+    # Halving first is exact, and keeps the range of the largest doubles from overflowing.
+    width = _even_width((F.max("value") / 2 - F.min("value") / 2) / (bins / 2))
     binned = _with_aggregate(values, by, "width", width).groupBy(
         *by, "width", F.floor(F.col("value") / F.col("width") + _EDGE_TOLERANCE).alias("bin")
     )
@@ -65,9 +66,9 @@ def display_texts() -> list[Column]:
 
 
 def _with_aggregate(rows: DataFrame, by: Sequence[str], name: str, aggregate: Column) -> DataFrame:
-    """Attach an aggregate of its chart to each row, without shuffling them: only one row per chart moves."""
+    """Attach an aggregate of its chart to each row. Spark broadcasts the totals if it finds them few."""
     totals = rows.groupBy(*by).agg(aggregate.alias(name))
-    return rows.join(F.broadcast(totals), list(by)) if by else rows.withColumn(name, totals.scalar())
+    return rows.join(totals, list(by)) if by else rows.withColumn(name, totals.scalar())
 
 
 def _even_width(least: Column) -> Column:

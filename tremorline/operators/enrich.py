@@ -28,3 +28,9 @@ def stamp(events: DataFrame, now: datetime | None = None) -> DataFrame:
     clock = F.current_timestamp() if now is None else F.lit(now)
     stamped = events.withColumn("processed_at", clock)
     return stamped if "created_at" in events.columns else stamped.withColumn("created_at", clock)
+
+
+def enriched(events: DataFrame) -> DataFrame:
+    """The events with their classes and stamps, deriving only those that they do not have yet."""
+    classified = events if "magnitude_category" in events.columns else classify(events)
+    return classified if "processed_at" in events.columns else stamp(classified)

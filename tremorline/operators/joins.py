@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tremorline.session import materialize
+from tremorline.session import materialize, shuffle_partitions
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 16 * 1024 * 1024
 ROWS_PER_TASK = 2_000_000
-# Only this many keys are split; each of the others holds under a ten-thousandth of the rows.
+# Only this many keys are split; each of the others holds under a ten-thousandth of the work.
 HOT_KEYS = 10_000
-# A stream cannot be counted in advance, so all its keys are split this many ways.
-STREAM_SALTS = 16
+# Splitting a key more finely than this would copy its lookup rows without reaching more tasks.
+_SALTS_PER_PARTITION = 4
 
 
 class Lookup:
@@ -47,24 +47,33 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that deals the rows of a hot key out to several tasks, each with its lookup rows."""
-    row_hash = F.xxhash64(*rows.columns)
-    if rows.isStreaming:
-        salts = F.lit(STREAM_SALTS)
-    else:
-        rows = materialize(rows)
-        hot = F.broadcast(materialize(_hot_keys(rows, key)))
-        is_hot = F.xxhash64(*key) == F.col("_key_hash")
-        rows, lookup = rows.join(hot, is_hot, "left"), lookup.join(hot, is_hot, "left").hint("merge")
-        salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.withColumn("_salt", F.pmod(row_hash, salts).cast("int")).drop("_key_hash", "_salts")
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key_hash", "_salts")
+    """A shuffle join that deals the rows of a hot key out to several tasks, each with its lookup rows.
+
+    A key is hot by the pairs that it makes, which are counted from the key columns of both sides.
+    """
+    hot = F.broadcast(materialize(_hot_keys(rows, lookup, key)))
+    is_hot = F.xxhash64(*key) == F.col("_key_hash")
+    rows, lookup = (side.join(hot, is_hot, "left").drop("_key_hash") for side in (rows, lookup))
+    return evenly_salted_join(rows, lookup.hint("merge"), key, F.coalesce("_salts", F.lit(1)), how)
+
+
+def evenly_salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], salts: Column | int, how: str = "inner"
+) -> DataFrame:
+    """A join that splits every key so many ways, for streams, whose keys cannot be counted in advance."""
+    row_hash = F.xxhash64(*rows.drop("_salts").columns)
+    dealt = rows.withColumn("_salt", F.pmod(row_hash, F.lit(salts)).cast("int")).drop("_salts")
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts) - 1))).drop("_salts")
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    salts = F.ceil(F.count("*") / ROWS_PER_TASK).cast("int")
-    loads = rows.groupBy(F.xxhash64(*key).alias("_key_hash")).agg(salts.alias("_salts"))
+def _hot_keys(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    hashed = F.xxhash64(*key).alias("_key_hash")
+    keys = rows.select(hashed, F.lit(True).alias("is_left")).union(lookup.select(hashed, F.lit(False)))
+    left, right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    tasks = F.ceil(left / ROWS_PER_TASK * F.greatest(right, F.lit(1)))
+    most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    loads = keys.groupBy("_key_hash").agg(F.least(tasks, left, F.lit(most)).cast("int").alias("_salts"))
     return loads.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), "_key_hash").limit(HOT_KEYS)
 
 

@@ -28,8 +28,13 @@ def geojson_feature() -> Column:
 
 
 def export_geojson(events: DataFrame, path: str) -> Table:
-    """Write one feature per line, in a folder per insert date. The export replaces any earlier one."""
-    export = Table(events.sparkSession, path, partition_by="export_date", format="text")
+    """Write one feature per line, in a folder per insert date directly under ``path``.
+
+    The export replaces an earlier one, and refuses a folder that holds anything else.
+    """
+    export = Table(events.sparkSession, path, partition_by=["export_date"], format="text")
+    if export.exists() and export.schema.names != ["feature", "export_date"]:
+        raise FileExistsError(f"{path} holds another table than an export")
     by_date = events.withColumn("export_date", utc_date("created_at")).repartitionByRange("export_date", "id")
     export.replace(by_date.select(geojson_feature().alias("feature"), "export_date"))
     return export

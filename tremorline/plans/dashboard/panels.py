@@ -1,11 +1,12 @@
 """The dashboard: six panels drawn from the newest events stored within a lookback."""
 
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tremorline.functions.numbers import decimal_text, finite
 from tremorline.functions.time import utc_text
@@ -15,7 +16,7 @@ from tremorline.operators.enrich import classify
 from tremorline.operators.search import stored_within
 from tremorline.session import materialize, run_together, scratch_folder
 from tremorline.sources.datasets import PERIOD_END, load
-from tremorline.sources.table import Table
+from tremorline.sources.staging import StagedFolder
 
 # The lookbacks on offer, the one shown first, the most rows behind a panel and the length of the latest list.
 LOOKBACK_HOURS = (1, 6, 24, 168)
@@ -31,21 +32,29 @@ def recency() -> list[Column]:
     return [F.desc_nulls_first("timestamp"), F.asc("id")]
 
 
-def serving_columns(events: DataFrame) -> DataFrame:
-    """The eleven columns that the dashboard works from."""
+def serving_columns(events: DataFrame, *leading: str) -> DataFrame:
+    """The eleven columns that the dashboard works from, after any ``leading`` ones."""
     derived = ["magnitude_category", "depth_category", "event_datetime"]
-    return classify(events).select(*SHOWN_FIELDS, *derived, "created_at")
+    return classify(events).select(*leading, *SHOWN_FIELDS, *derived, "created_at")
 
 
 def newest_events(events: DataFrame, lookbacks: Sequence[int], as_of: datetime, limit: int | None) -> DataFrame:
-    """For each lookback, in ``hours``, the newest ``limit`` events stored within it, or all for None."""
-
-    def newest(hours: int) -> DataFrame:
-        window = stored_within(events, hours, as_of).select(*SHOWN_FIELDS, "created_at")
-        kept = window if limit is None else window.orderBy(*recency()).limit(limit)
-        return serving_columns(kept).select(F.lit(hours).alias("hours"), "*")
-
-    return reduce(DataFrame.union, map(newest, lookbacks))
+    """For each lookback, in ``hours``, the newest ``limit`` events stored within it, or all for None.
+
+    The longest lookback is scanned once. Rows that lie in the same lookbacks form an age band, and
+    only the newest of each band can be among the newest of any lookback.
+    """
+    window = stored_within(events, max(lookbacks), as_of).select(*SHOWN_FIELDS, "created_at")
+    inside = (F.when(F.col("created_at") >= as_of - timedelta(hours=hours), hours) for hours in lookbacks)
+    banded, hours = window.withColumn("band", F.array_compact(F.array(*inside))), F.explode("band")
+    if limit is None:
+        kept = banded.withColumn("hours", hours)
+    elif len(lookbacks) == 1:
+        kept = banded.orderBy(*recency()).limit(limit).withColumn("hours", hours)
+    else:
+        contenders = top_per_key(banded.withColumn("age", F.size("band")), ["age"], recency(), limit)
+        kept = top_per_key(contenders.withColumn("hours", hours), ["hours"], recency(), limit)
+    return serving_columns(kept, "hours")
 
 
 def window_summaries(events: DataFrame, windows: Mapping[int, Column]) -> DataFrame:
@@ -89,10 +98,11 @@ def draw_panels(shown: DataFrame, lookbacks: Sequence[int]) -> dict[str, DataFra
 
 
 class Dashboard:
-    """One table per panel under a folder. Every row names its lookback and the clock of its refresh."""
+    """One Parquet folder per panel. Every row names its lookback and the clock of its refresh."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._tables = {panel: Table(spark, f"{folder}/{panel}") for panel in PANELS}
+        self.folder = StagedFolder(spark, folder)
+        self._schemas: dict[str, StructType] = {}
 
     def refresh(
         self,
@@ -101,26 +111,31 @@ class Dashboard:
         as_of: datetime | None = None,
         limit: int | None = ROW_LIMIT,
     ) -> DataFrame:
-        """Pick the rows once, replace all six panels from them, and return them."""
+        """Pick the rows once and return them. The six panels drawn from them replace the old six, or none does."""
         as_of = as_of or datetime.now(UTC)
         shown = materialize(newest_events(events, lookbacks, as_of, limit))
-        writes = (
-            partial(self._tables[panel].replace, rows.withColumn("as_of", F.lit(as_of)))
-            for panel, rows in draw_panels(shown, lookbacks).items()
-        )
-        run_together(events.sparkSession, writes)
+        panels = {name: rows.withColumn("as_of", F.lit(as_of)) for name, rows in draw_panels(shown, lookbacks).items()}
+        self.folder.finish_changes()
+        with self.folder.change(self.folder.names(f"{{{','.join(PANELS)}}}/part-*")) as draft:
+            writes = [partial(self.write_panel, rows, f"{draft.path}/{name}") for name, rows in panels.items()]
+            run_together(events.sparkSession, writes)
+        self._schemas = {name: rows.schema for name, rows in panels.items()}
         return shown
 
+    def write_panel(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
     def read(self, panel: str) -> DataFrame:
-        return self._tables[panel].read()
+        self.folder.finish_changes()
+        return self.folder.spark.read.load(f"{self.folder.path}/{panel}", "parquet", self._schemas.get(panel))
 
-    def items(self) -> DataFrame:
-        """All panels in one long form: ``hours``, ``panel``, ``item`` and ``value``."""
+    def items(self, by: str = "hours") -> DataFrame:
+        """All panels in one long form: ``hours`` or ``as_of``, then ``panel``, ``item`` and ``value``."""
         figures = self.read("summary").selectExpr(
-            "hours", "double(total) AS total", "mean_magnitude AS mean", "max_magnitude AS max"
+            by, "double(total) AS total", "mean_magnitude AS mean", "max_magnitude AS max"
         )
         parts = {
-            "summary": (figures.unpivot("hours", None, "item", "value"), F.col("item"), F.col("value")),
+            "summary": (figures.unpivot(by, None, "item", "value"), F.col("item"), F.col("value")),
             "map": (self.read("map"), F.col("id"), finite("magnitude")),
             "magnitude": (self.read("magnitude"), F.col("bin"), F.col("events")),
             "depth": (self.read("depth"), F.col("bin"), F.col("events")),
@@ -128,10 +143,10 @@ class Dashboard:
             "latest": (self.read("latest"), F.col("id"), F.col("row_no")),
         }
         frames = (
-            rows.select("hours", F.lit(panel), item.cast("string"), value.cast("double"))
+            rows.select(by, F.lit(panel), item.cast("string"), value.cast("double"))
             for panel, (rows, item, value) in parts.items()
         )
-        return reduce(DataFrame.union, frames).toDF("hours", "panel", "item", "value")
+        return reduce(DataFrame.union, frames).toDF(by, "panel", "item", "value")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:

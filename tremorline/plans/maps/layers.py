@@ -82,7 +82,7 @@ def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tiles of all stored events as a table split by zoom, and read it back."""
-    tiles = Table(spark, f"{scratch_folder(spark)}/tiles", partition_by="zoom")
+    tiles = Table(spark, f"{scratch_folder(spark)}/tiles", partition_by=["zoom"])
     tiles.replace(tile_pyramid(load(spark, data_dir, "earthquakes")))
     return tiles.read()
 

@@ -12,7 +12,7 @@ from tremorline.sources.topic import FolderTopic, Topic
 
 def republish(events: DataFrame, topic: Topic) -> None:
     """Publish stored events in insert order, so that a new consumer can replay the history."""
-    topic.publish(encode(events, "created_at"), ["timestamp", "key"])
+    topic.publish(encode(events, "created_at"), ["timestamp"])
 
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,2 @@
-SELECT row_number() OVER (ORDER BY arrival_id) - 1 AS msg_offset, nullif(id, '') AS event_key,
-       id, updated, kafka_timestamp
+SELECT arrival_id AS msg_offset, nullif(id, '') AS event_key, id, updated, kafka_timestamp
 FROM {{arrival_rows}}

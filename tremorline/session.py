@@ -49,6 +49,8 @@ def tuned(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         # A stream keeps one state store per shuffle partition, and the default of 200 swamps a single machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # Listing local folders one by one is quicker than starting a job with a task for each.
+        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "10000"
         # On a local disk, the default manager starts several processes for every file that it renames.
         settings["spark.sql.streaming.checkpointFileManagerClass"] = (
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -64,6 +66,10 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -1,7 +1,8 @@
 """The stored event table: one row per id, split by insert date and laid out for lookups."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,28 +13,29 @@ from tremorline.functions.numbers import clamp
 from tremorline.functions.time import DAY_MS, period_number, utc_date
 from tremorline.functions.zorder import z_order
 from tremorline.operators.dedup import first_per_key
-from tremorline.operators.enrich import classify, stamp
-from tremorline.operators.joins import fits_broadcast
+from tremorline.operators.enrich import enriched, stamp
+from tremorline.operators.joins import fits_broadcast, lookup_join
 from tremorline.schema import STORED_SCHEMA
-from tremorline.session import materialize
-from tremorline.sources.journal import Journal
+from tremorline.session import materialize, run_together
+from tremorline.sources.journal import Journal, batch_folder
 from tremorline.sources.table import Batch, Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 _LAYOUT_BITS = 10
+_IDS, _JOURNAL = "_ids", "_journal"
 
 
 class EventTable:
     """Events keyed by ``id``. Rows given to it must already have passed validation.
 
-    One job at a time may add ids; archiving and compaction can run beside it. Keeping ids unique
-    takes a scan of the stored ids for every write. ``recent_dates`` limits that scan to the newest
-    insert dates, in which case ids are unique only within so many dates.
+    Every id that is added is also noted in a hidden log, in the same step. The log is what keeps ids
+    unique: it outlives the archiving of their rows, and a stream can follow it instead of searching
+    it. One job at a time may add ids; archiving and compaction can run beside it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, recent_dates: int | None = None, keep_journal: bool = False):
-        self._table = Table(spark, path, partition_by="created_date")
-        self._recent_dates = recent_dates
+    def __init__(self, spark: SparkSession, path: str, keep_journal: bool = False):
+        self._table = Table(spark, path, partition_by=["created_date"])
+        self._ids = Journal(spark, f"{self._table.path}/{_IDS}", "id string")
         self._keep_journal = keep_journal
 
     def create(self, *extra_columns: str) -> Self:
@@ -45,94 +47,117 @@ class EventTable:
         """All events, or those inserted at or after a time; earlier dates are not even listed."""
         if created_from is None:
             return self._table.read()
-        dates = {date for date in self._table.partitions() if date >= _date_text(created_from)}
+        dates = [date for date in self._table.partitions() if date >= _partition_of(created_from)]
         return self._table.read(dates).where(F.col("created_at") >= created_from)
 
+    def read_last_date(self) -> DataFrame:
+        return self._table.read(self._table.partitions()[-1:])
+
+    def follow_ids(self) -> DataFrame:
+        """A stream of every ``id`` that has ever been stored, by any job."""
+        return self._ids.read_stream()
+
     def journal(self) -> Journal:
-        """What :meth:`insert_missing` has inserted under ``keep_journal``, for streaming monitors to follow."""
-        return Journal(self._table.spark, f"{self._table.path}/journal", self._table.schema)
+        """What has been inserted under ``keep_journal``, for streaming monitors to follow."""
+        return Journal(self._table.spark, f"{self._table.path}/{_JOURNAL}", self._table.schema)
+
+    def without_stored(self, events: DataFrame) -> DataFrame:
+        """The events whose id the table neither holds nor has archived."""
+        if not self._table.exists() or self._ids.is_empty():
+            return events
+        return events.join(_among(self._ids.read(), events), "id", "left_anti")
 
     def load(self, events: DataFrame, clustered: bool = True) -> None:
         """Bulk-load events that have distinct ids, leaving out those already stored.
 
         A load that is not ``clustered`` saves a shuffle and leaves the layout to :meth:`compact`.
         """
-        if self._table.partitions():
-            events = materialize(events.join(self._stored().select("id"), "id", "left_anti"))
-            if events.isEmpty():
-                return
         rows = self._conform(events)
-        self._table.append(_clustered(rows) if clustered else rows)
+        if not self._ids.is_empty():
+            rows = materialize(rows.join(self._ids.read(), "id", "left_anti"))
+            if rows.isEmpty():
+                return
+        self._write(_clustered(rows) if clustered else rows, {_IDS: rows.select("id")})
 
     def insert_missing(self, events: DataFrame, order: Sequence[str], batch: Batch | None = None) -> int:
-        """Insert the first row, by ``order``, of each id that is not stored. Returns how many."""
-        if receipt := self._table.receipt(batch):
-            return receipt["written"]
-        firsts = first_per_key(events, ["id"], order)
-        unstored = firsts.join(self._stored(like=events).select("id"), "id", "left_anti")
-        missing = materialize(self._conform(unstored))
-        written = missing.count()
-        if self._keep_journal:
-            self.journal().append(missing, written, batch)
-        self._table.append(_clustered(missing), batch, written=written)
-        return written
+        """Insert the first row, by ``order``, of each id that was never stored. Returns how many."""
+        return self._insert(self.without_stored(first_per_key(events, ["id"], order)), batch)
+
+    def insert_new(self, events: DataFrame, order: Sequence[str], new_ids: DataFrame, batch: Batch) -> int:
+        """Like :meth:`insert_missing`, for a stream that knows from :meth:`follow_ids` which ids are new."""
+        return self._insert(first_per_key(events, ["id"], order).join(new_ids, "id", "left_semi"), batch)
 
     def upsert_revisions(self, events: DataFrame, order: Sequence[str]) -> None:
         """Insert new ids and replace the rows of which a strictly newer revision has come.
 
-        Equal revisions go to the first by ``order``. A replaced row keeps its insert time, and only
-        the insert dates that hold such rows are rewritten.
+        Equal revisions go to the first by ``order``, and archived events stay as they are. A replaced
+        row keeps its insert time. Only the files that hold such rows are rewritten, and their other
+        rows are copied without being sorted again.
         """
         newest = first_per_key(events, ["id"], [revision(-1).desc(), *order])
-        stored = self._stored(like=events).select(
-            "id", revision(-1).alias("stored_revision"), F.col("created_at").alias("stored_at")
+        stored = self._table.read().select(
+            "id", F.struct(revision(-1).alias("revision"), "created_at", F.input_file_name().alias("file")).alias("was")
         )
-        is_news = F.col("stored_at").isNull() | (revision(-1) > F.col("stored_revision"))
-        changes = materialize(stamp(newest).join(stored, "id", "left").where(is_news))
-        touched = changes.select(utc_date("stored_at").cast("string")).dropna().distinct()
-        old = self._table.select({date for (date,) in touched.collect()})
-        unchanged = old.rows.join(changes.select("id"), "id", "left_anti")
-        changed = self._conform(changes.withColumn("created_at", F.coalesce("stored_at", "created_at")))
-        self._table.swap(old, _clustered(unchanged.unionByName(changed)))
+        is_news = F.isnull("was") | (revision(-1) > F.col("was.revision"))
+        changes = materialize(stamp(newest).join(_among(stored, events), "id", "left").where(is_news))
+        added = materialize(self.without_stored(changes.where(F.isnull("was"))))
+        revised = changes.where(F.isnotnull("was")).withColumn("created_at", F.col("was.created_at"))
+
+        files = [self._table.name_of(path) for (path,) in revised.select("was.file").distinct().collect()]
+        unchanged = lookup_join(self._table.read(files), revised.select("id"), ["id"], "left_anti")
+        changed = _clustered(self._conform(added.unionByName(revised)))
+        self._write(unchanged.unionByName(changed), {_IDS: added.select("id")}, replacing=files)
 
     def move_to(self, archive: Self, created_before: datetime) -> None:
         """Move old events to another table. They leave this one only once the other holds them."""
-        last_date = _date_text(created_before)
-        old = self._table.select({date for date in self._table.partitions() if date <= last_date})
+        last_date = _partition_of(created_before)
+        old = self._table.read([date for date in self._table.partitions() if date <= last_date])
         is_old = F.col("created_at") < created_before
-        archive.load(old.rows.where(is_old))
-        self._table.swap(old, _clustered(old.rows.where((F.col("created_date") == last_date) & ~is_old)))
+        archive.load(old.where(is_old))
+        on_last_date = F.col("created_date") == utc_date(F.lit(created_before))
+        self._table.swap(old, _clustered(old.where(on_last_date & ~is_old)))
 
     def compact(self) -> None:
         """Rewrite the insert dates that have clearly more files than their size calls for."""
-        if not self._table.partitions():
+        if not self.read().inputFiles():
             return
-        sizes = self._table.files().groupBy(F.col("created_date").cast("string").alias("date"))
+        sizes = self._table.file_sizes().groupBy(F.concat(F.lit("created_date="), "created_date").alias("date"))
         needs = sizes.agg(F.count("*").alias("files"), F.ceil(F.sum("length") / TARGET_FILE_BYTES).alias("needed"))
         needed = dict(needs.where(F.col("files") > 2 * F.col("needed")).select("date", "needed").collect())
         if needed:
-            old = self._table.select(needed)
-            self._table.swap(old, _clustered(old.rows, sum(needed.values())))
+            old = self._table.read(needed)
+            self._table.swap(old, _clustered(old, sum(needed.values())))
+
+    def _insert(self, events: DataFrame, batch: Batch | None) -> int:
+        if self._table.exists() and self._ids.has(batch):
+            return self._ids.read(batch).count()
+        rows = materialize(self._conform(events))
+        if written := rows.count():
+            logs = {_IDS: rows.select("id")} | ({_JOURNAL: rows} if self._keep_journal else {})
+            self._write(_clustered(rows), logs, batch=batch)
+        return written
 
-    def _stored(self, like: DataFrame | None = None) -> DataFrame:
-        """The rows to compare a write with. A small write filters them in the scan, before any shuffle."""
-        dates = sorted(self._table.partitions(), reverse=True)[: self._recent_dates]
-        stored = self._table.read(set(dates))
-        if dates and like is not None and fits_broadcast(like.select("id")):
-            return stored.join(F.broadcast(like.select("id")), "id", "left_semi")
-        return stored
+    def _write(
+        self, rows: DataFrame, logs: dict[str, DataFrame], replacing: Collection[str] = (), batch: Batch | None = None
+    ) -> None:
+        with self._table.change(replacing) as draft:
+            entry = batch_folder(batch)
+            notes = [partial(noted.write.parquet, f"{draft.path}/{log}/{entry}") for log, noted in logs.items()]
+            run_together(rows.sparkSession, [partial(self._table.save, rows, draft), *notes])
 
     def _conform(self, events: DataFrame) -> DataFrame:
         """Give events exactly the table's columns, deriving what can be derived and leaving the rest null."""
-        if "magnitude_category" not in events.columns:
-            events = classify(events)
-        if "processed_at" not in events.columns:
-            events = stamp(events)
-        return events.withColumn("created_date", utc_date("created_at")).to(self._table.schema)
+        return enriched(events).withColumn("created_date", utc_date("created_at")).to(self._table.schema)
+
+
+def _among(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The stored rows to compare a write with. A small write filters them in the scan, before any shuffle."""
+    ids = events.select("id")
+    return stored.join(F.broadcast(ids), "id", "left_semi") if fits_broadcast(ids) else stored
 
 
-def _date_text(instant: datetime) -> str:
-    return instant.astimezone(UTC).date().isoformat()
+def _partition_of(instant: datetime) -> str:
+    return f"created_date={instant.astimezone(UTC).date()}"
 
 
 def _clustered(events: DataFrame, tasks: int | None = None) -> DataFrame:

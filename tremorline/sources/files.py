@@ -1,6 +1,7 @@
 """Small file operations on whichever file system Spark itself uses for a path."""
 
 import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +13,9 @@ class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_names: set[str] = set()
 
@@ -24,17 +26,18 @@ class Folder:
         """Create the folder, which must be new, and have it removed when the application exits."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._fs.mkdirs(self._at(""))
+        self.create()
         self._fs.deleteOnExit(self._at(""))
 
-    def new_name(self, prefix: str) -> str:
-        """A name that nothing has had yet, for the caller to write under."""
-        name = f"{prefix}{uuid.uuid4().hex}"
-        self._own_names.add(name)
-        return name
+    def create(self, name: str = "") -> None:
+        self._fs.mkdirs(self._at(name))
+
+    def note_as_own(self, names: Iterable[str]) -> None:
+        """Remember entries that the caller has made itself, as the only ones that may be discarded."""
+        self._own_names.update(names)
 
     def discard_if_own(self, name: str) -> None:
-        """Delete an entry that this very object made or named, and leave any other alone."""
+        """Delete an entry that was made through this very object, and leave any other alone."""
         if name in self._own_names:
             self._own_names.remove(name)
             self._fs.delete(self._at(name), True)
@@ -42,15 +45,19 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_folder(self, name: str) -> bool:
+        return self._fs.isDirectory(self._at(name))
+
     def names(self, pattern: str) -> list[str]:
-        """The last parts of the paths that match a glob pattern, in order."""
-        matches = self._fs.globStatus(self._at(pattern)) or []
-        return sorted(status.getPath().getName() for status in matches)
+        """The names that match a glob pattern, in order."""
+        matches, depth = self._fs.globStatus(self._at(pattern)) or [], pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in matches)
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others from the JVM."""
-        matches = self._fs.globStatus(self._at(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def files(self, name: str = "") -> Iterator[str]:
+        """The names of all files below a folder."""
+        for status in self._fs.listStatus(self._at(name)):
+            entry = f"{name}/{status.getPath().getName()}".lstrip("/")
+            yield from self.files(entry) if status.isDirectory() else [entry]
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename a file or folder, refusing to replace another."""
@@ -74,4 +81,3 @@ class Folder:
         finally:
             stream.close()
         self.rename(draft, name)
-        self._own_names.add(name)

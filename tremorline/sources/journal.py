@@ -1,6 +1,5 @@
-"""An append-only folder of Parquet files that streams can follow."""
+"""An append-only Parquet folder that streams can follow, with one subfolder per batch."""
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,44 +8,38 @@ from pyspark.sql.types import StructType
 from tremorline.sources.files import Folder
 from tremorline.sources.table import Batch
 
-_SEGMENT = "segment-{:012d}"
-_PROGRESS = "_progress.json"
-
 
 class Journal:
-    """Each append is written aside and renamed into view, so a follower sees all of it or none, once."""
+    """Each batch is written aside and renamed into view, so a follower sees all of it or none, once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
 
-    def row_count(self) -> int:
-        return self._progress()["rows"]
-
-    def append(self, rows: DataFrame, row_count: int, batch: Batch | None = None) -> None:
-        """Add rows, whose number the caller knows, unless ``batch`` is already in."""
-        progress = self._progress()
-        if batch:
-            if progress["last_batches"].get(batch.writer, -1) >= batch.number:
-                return
-            progress["last_batches"][batch.writer] = batch.number
-        draft, segment = f"_draft-{uuid.uuid4().hex}", _SEGMENT.format(progress["segments"])
-        rows.write.parquet(f"{self._folder.path}/{draft}")
-        progress["rows"] += row_count
-        progress["segments"] += 1
-        self._folder.write_text(f"{draft}/{_PROGRESS}", json.dumps(progress))
-        self._folder.rename(draft, segment)
-
-    def read(self) -> DataFrame:
-        segments = [f"{self._folder.path}/segment-*"] if self._folder.last_name("segment-*") else []
-        return self._spark.read.schema(self._schema).parquet(*segments)
+    def is_empty(self) -> bool:
+        return not self._folder.exists()
+
+    def has(self, batch: Batch | None) -> bool:
+        return self._folder.exists(batch_folder(batch))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows, unless ``batch`` is already in."""
+        if not self.has(batch):
+            draft = f"_draft-{uuid.uuid4().hex}"
+            rows.write.parquet(f"{self._folder.path}/{draft}")
+            self._folder.rename(draft, batch_folder(batch))
+
+    def read(self, batch: Batch | None = None) -> DataFrame:
+        """All rows so far, or those of one batch."""
+        path = f"{self._folder.path}/{batch_folder(batch)}" if batch else self._folder.path
+        paths = [] if self.is_empty() else [path]
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def read_stream(self) -> DataFrame:
-        return self._spark.readStream.schema(self._schema).parquet(f"{self._folder.path}/segment-*")
+        return self._spark.readStream.schema(self._schema).parquet(f"{self._folder.path}/batch_id=*")
+
 
-    def _progress(self) -> dict:
-        last = self._folder.last_name("segment-*")
-        if last is None:
-            return {"segments": 0, "rows": 0, "last_batches": {}}
-        return json.loads(self._folder.read_text(f"{last}/{_PROGRESS}"))
+def batch_folder(batch: Batch | None) -> str:
+    """The subfolder for a batch, or a new one for rows that belong to none."""
+    return f"batch_id={batch.writer}-{batch.number}" if batch else f"batch_id=once-{uuid.uuid4().hex}"

@@ -1,5 +1,7 @@
 """Polling GeoJSON feeds over HTTP as a stream of snapshots."""
 
+import json
+import logging
 import urllib.request
 from collections.abc import Sequence
 from http.client import HTTPException
@@ -10,26 +12,46 @@ from pyspark.sql import functions as F
 REQUEST_TIMEOUT_SECONDS = 30
 
 
-def poll_feeds(spark: SparkSession, urls: Sequence[str], timeout: float = REQUEST_TIMEOUT_SECONDS) -> DataFrame:
-    """A stream with one snapshot of each feed per trigger, so the trigger's interval is the poll interval.
+def fetch_polls(polls: DataFrame, timeout: float = REQUEST_TIMEOUT_SECONDS) -> DataFrame:
+    """Replace each poll's ``address`` by the ``body`` that the executors fetch from it, and why it failed if it did.
 
-    The executors fetch the feeds in parallel. A feed's ``run_id`` is its place in ``urls``. A failed
-    request gives a null ``body`` and does not stop the stream.
+    ``failure`` is fetch if nothing came, json if what came is not one JSON value, and shape if that
+    is not an object. ``error`` gives the cause, which is also logged. No failure stops the job.
     """
 
-    def fetch(url: str) -> str | None:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def attempt(address: str) -> tuple[str | None, str | None, str | None]:
         try:
-            with urllib.request.urlopen(url, timeout=timeout) as response:
-                return response.read().decode("utf-8", errors="replace")
-        except (OSError, HTTPException):
-            return None
+            with urllib.request.urlopen(address, timeout=timeout) as response:
+                body = response.read().decode("utf-8", errors="replace")
+        except (OSError, HTTPException, ValueError) as error:
+            return None, "fetch", f"{type(error).__name__}: {error}"
+        try:
+            document = json.loads(body, parse_int=float, parse_constant=refuse)
+        except (ValueError, RecursionError) as error:
+            return body, "json", str(error)
+        return (body, None, None) if isinstance(document, dict) else (body, "shape", "The document is not an object")
+
+    def fetch(address: str) -> tuple[str | None, str | None, str | None]:
+        body, failure, error = attempt(address)
+        if failure:
+            logging.getLogger("tremorline").warning("The poll of %s failed: %s", address, error)
+        return body, failure, error
 
+    answer = F.udf(fetch, "body string, failure string, error string", useArrow=True).asNondeterministic()
+    return polls.withColumn("answer", answer("address")).select(*polls.drop("address").columns, "answer.*")
+
+
+def poll_feeds(spark: SparkSession, urls: Sequence[str], timeout: float = REQUEST_TIMEOUT_SECONDS) -> DataFrame:
+    """A stream of :func:`fetch_polls` with one poll of each feed per trigger. A ``run_id`` is a place in ``urls``."""
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=len(urls), numPartitions=len(urls)).load()
     run_id = F.col("value") % len(urls)
-    body = F.udf(fetch, "string", useArrow=True).asNondeterministic()(F.get(F.lit(list(urls)), run_id.cast("int")))
-    return ticks.select(
+    polls = ticks.select(
         F.col("value").alias("snapshot_id"),
         run_id.alias("run_id"),
         F.current_timestamp().alias("polled_at"),
-        body.alias("body"),
+        F.get(F.lit(list(urls)), run_id.cast("int")).alias("address"),
     )
+    return fetch_polls(polls, timeout)

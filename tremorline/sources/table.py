@@ -1,199 +1,156 @@
-"""Output tables whose writes happen whole or not at all.
-
-Spark's ``overwrite`` deletes before it writes, and its ``append`` repeats rows when a batch is
-replayed. So every write here goes to a new folder, and takes effect when a small version file
-lists it among the table's folders. A job that stops midway changes nothing that a reader can see.
-
-A long-running job deletes what it wrote itself an hour after replacing it. Nothing else is ever
-deleted; :meth:`Table.unused_folders` names what a retention policy may remove.
-"""
+"""Output tables: plain folders of Spark's files, written so that a stop or a replayed batch does no harm."""
 
 import json
-import time
-from collections.abc import Collection, Sequence
-from contextlib import suppress
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tremorline.operators.dedup import first_per_key
+from tremorline.session import materialize
 from tremorline.sources.files import WHOLE_FILE_SCHEMA, Folder
+from tremorline.sources.staging import StagedFolder
 
-# How long the readers of a replaced version have to finish.
-GRACE_SECONDS = 3_600
-_VERSION_FILE = "_versions/{:012d}.json"
+# Names the table's columns and format, which an empty table has no file to tell from. It never changes.
+_LAYOUT = "_layout.json"
 
 
 class Batch(NamedTuple):
-    """One step of a named writer. A table takes each step once, however often it is replayed."""
+    """One step of a named writer. An output takes each step once, however often it is replayed."""
 
     writer: str
     number: int
 
 
-class Selection(NamedTuple):
-    """Rows together with the folders that they came from, so that exactly those can be swapped out."""
-
-    rows: DataFrame
-    folders: frozenset[str]
-
-
-class _Version(NamedTuple):
-    number: int
-    schema: dict | None
-    format: str
-    partition_by: str | None
-    key: list[str]
-    folders: list[str]
-    last_batches: dict[str, dict]
-
-    def writes(self) -> set[str]:
-        return {folder.partition("/")[0] for folder in self.folders}
-
-
 class Table:
-    """The table at ``path``. The other arguments matter only when it is first written.
+    """The table at ``path``. Pointing ``spark.read`` at that path gives exactly its current rows.
 
-    ``partition_by`` names a number or date column that gets one folder per value. In a table with a
-    ``key``, an append is an upsert: it writes only the changed rows, and reading picks the newest
-    row of each key.
+    ``partition_by`` names number or date columns that get one folder per value. A partition is
+    known by the name of its folder, such as ``created_date=2024-01-30``. That and the ``format``
+    matter only when the table is first written.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        key: Sequence[str] = (),
-        format: str = "parquet",
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), format: str = "parquet"):
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self._folder = StagedFolder(spark, path)
         self.path = self._folder.path
-        self._unwritten = _Version(-1, None, format, partition_by, list(key), [], {})
-        self._replaced_at: dict[str, float] = {}
+        self._partition_by = list(partition_by)
+        self._format = format
+        self._schema: StructType | None = None
 
     def exists(self) -> bool:
-        return self._latest().schema is not None
+        """Whether the table has been created. Asking also finishes any change that a stopped job left."""
+        self._folder.finish_changes()
+        if self._schema is None and self._folder.exists(_LAYOUT):
+            layout = json.loads(self._folder.read_text(_LAYOUT))
+            self._partition_by, self._format = layout["partition_by"], layout["format"]
+            self._schema = StructType.fromJson(layout["schema"])
+        return self._schema is not None
 
     def create(self, schema: str) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self._commit(StructType.fromDDL(schema), [], frozenset(), {})
+            self._refuse_foreign_files()
+            self._describe(StructType.fromDDL(schema), self._folder)
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._current().schema)
-
-    def partitions(self) -> set[str]:
-        """The partition values that hold rows, as text."""
-        return set(map(_partition_of, self._current().folders))
-
-    def folders(self) -> list[str]:
-        """Where the table's files are now, for tools that read them directly."""
-        return [f"{self.path}/{folder}" for folder in self._current().folders]
-
-    def files(self) -> DataFrame:
-        """The ``path``, ``length`` and partition value of each file, from the listing alone."""
-        return self.spark.read.load(self.folders(), "binaryFile", WHOLE_FILE_SCHEMA, basePath=self.path).drop("content")
-
-    def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never committed. Ask only while no job is writing."""
-        used = self._current().writes()
-        return [f"{self.path}/{name}" for name in self._folder.names("write=*") if name not in used]
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the table, or of some partitions, as they are now; later writes do not show."""
-        return self.select(partitions).rows
-
-    def select(self, partitions: Collection[str] | None = None) -> Selection:
-        version = self._current()
-        schema = StructType.fromJson(version.schema)
-        chosen = [name for name in version.folders if partitions is None or _partition_of(name) in partitions]
-        if chosen:
-            paths = [f"{self.path}/{name}" for name in chosen]
-            rows = self.spark.read.load(paths, version.format, schema, basePath=self.path).selectExpr(*schema.names)
-        else:
-            rows = self.spark.read.schema(schema).parquet().limit(0)
-        if version.key:
-            rows = first_per_key(rows, version.key, [F.desc("_version")]).drop("_version")
-        return Selection(rows, frozenset(chosen))
-
-    def receipt(self, batch: Batch | None) -> dict | None:
-        """What was noted with the writer's last batch if ``batch`` is already in, otherwise None."""
-        last = batch and self._latest().last_batches.get(batch.writer)
-        return last if last and last["number"] >= batch.number else None
-
-    def append(self, rows: DataFrame, batch: Batch | None = None, **notes: int) -> None:
-        self._write(rows, frozenset(), batch, notes)
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        return self._schema
+
+    def partitions(self) -> list[str]:
+        return self._folder.names("/".join(f"{column}=*" for column in self._partition_by)) if self.exists() else []
+
+    def file_sizes(self) -> DataFrame:
+        """The ``path``, ``length`` and partition values of each file, from the listing alone."""
+        return self.spark.read.load(self.path, "binaryFile", WHOLE_FILE_SCHEMA).drop("content")
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of the table, or of the named partitions or files."""
+        schema = self.schema
+        paths = [self.path] if parts is None else [f"{self.path}/{name}" for name in parts]
+        options = {"basePath": self.path} if paths else {}
+        return self.spark.read.load(paths, self._format, schema, **options).selectExpr(*schema.names)
+
+    def name_of(self, file_path: str) -> str:
+        """The name by which :meth:`read` knows one of the table's files."""
+        return "/".join(file_path.split("/")[-1 - len(self._partition_by) :])
+
+    def has(self, batch: Batch | None) -> bool:
+        """Whether this batch, or a later one of its writer, has been written."""
+        return any(int(marker.rpartition("-")[2]) >= batch.number for marker in self._markers(batch))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        self._write(rows, [], batch)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key the table does not hold yet."""
         self.append(rows.join(self.read(), list(key), "left_anti") if self.exists() else rows)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self._write(rows, frozenset(self._latest().folders), batch, {})
+        self._write(rows, None, batch)
+
+    def swap(self, old: DataFrame, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Replace what an earlier :meth:`read` gave by ``rows``. What other jobs have appended since stays."""
+        self._write(rows, list(map(self.name_of, old.inputFiles())), batch)
 
-    def swap(self, old: Selection, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Replace a selection by ``rows``. What other jobs have appended since it was made stays."""
-        self._write(rows, old.folders, batch, {})
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None, outdated: DataFrame | None = None
+    ) -> None:
+        """Put ``rows`` in the place of the stored rows that have their keys, or those of ``outdated``.
+
+        Only the partitions that either lies in are read and rewritten.
+        """
+        if not self.exists():
+            return self.append(rows.hint("rebalance", *self._partition_by), batch)
+        rows = materialize(rows)
+        outdated = rows if outdated is None else outdated
+        partition = F.concat_ws("/", *(F.concat(F.lit(f"{column}="), column) for column in self._partition_by))
+        touched = rows.select(partition).union(outdated.select(partition)).distinct().collect()
+        old = self.read([name for (name,) in touched if self._folder.exists(name)])
+        unchanged = old.join(outdated.select(*key), list(key), "left_anti")
+        self.swap(old, rows.unionByName(unchanged).hint("rebalance", *self._partition_by), batch)
 
     def compact(self) -> None:
         """Rewrite the table into few files. A stream may go on appending meanwhile."""
-        everything, partition_by = self.select(), self._current().partition_by
-        self.swap(everything, everything.rows.hint("rebalance", *filter(None, [partition_by])))
+        everything = self.read()
+        self.swap(everything, everything.hint("rebalance", *self._partition_by))
 
-    def _write(self, rows: DataFrame, dropped: frozenset[str], batch: Batch | None, notes: dict) -> None:
-        if self.receipt(batch):
-            return
-        layout, name = self._latest(), self._folder.new_name("write=w")
-        if layout.key:
-            rows = rows.withColumn("_version", F.lit(-1 if dropped else layout.number + 1))
-        rows.write.save(f"{self.path}/{name}", layout.format, partitionBy=layout.partition_by)
-        added = [name]
-        if layout.partition_by:
-            added = [f"{name}/{part}" for part in self._folder.names(f"{name}/{layout.partition_by}=*")]
-        self._commit(rows.schema, added, dropped, {batch.writer: {"number": batch.number, **notes}} if batch else {})
-
-    def _commit(self, schema: StructType, added: list[str], dropped: frozenset[str], receipts: dict) -> None:
-        """Publish the next version. If another job takes its number first, start again from that job's."""
-        while True:
-            before = self._latest()
-            if not dropped.issubset(before.folders):
-                raise RuntimeError(f"Another job has replaced the same rows of {self.path}")
-            after = before._replace(
-                number=before.number + 1,
-                schema=before.schema or schema.jsonValue(),
-                folders=[folder for folder in before.folders if folder not in dropped] + added,
-                last_batches=before.last_batches | receipts,
-            )
-            with suppress(FileExistsError):
-                self._save(after)
-                break
-        self._retire({_VERSION_FILE.format(before.number), *(before.writes() - after.writes())})
-
-    def _save(self, version: _Version) -> None:
-        self._folder.write_text(_VERSION_FILE.format(version.number), json.dumps(version._asdict()))
-
-    def _retire(self, replaced: set[str]) -> None:
-        now = time.monotonic()
-        self._replaced_at |= dict.fromkeys(replaced, now)
-        for name in [name for name, since in self._replaced_at.items() if now - since >= GRACE_SECONDS]:
-            self._folder.discard_if_own(name)
-            del self._replaced_at[name]
-
-    def _latest(self) -> _Version:
-        name = self._folder.last_name("_versions/*.json")
-        return _Version(**json.loads(self._folder.read_text(f"_versions/{name}"))) if name else self._unwritten
-
-    def _current(self) -> _Version:
-        version = self._latest()
-        if version.schema is None:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        return version
+    @contextmanager
+    def change(self, replacing: Collection[str] | None = ()) -> Iterator[Folder]:
+        """A draft to :meth:`save` rows into, for a caller that adds hidden files of its own in the same step."""
+        if not self.exists():
+            self._refuse_foreign_files()
+        with self._folder.change(replacing) as draft:
+            yield draft
 
+    def save(self, rows: DataFrame, draft: Folder) -> None:
+        rows.write.save(draft.path, self._format, "append", self._partition_by)
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    def _write(self, rows: DataFrame, replacing: list[str] | None, batch: Batch | None) -> None:
+        if self.has(batch):
+            return
+        if markers := self._markers(batch):
+            files = map(self.name_of, self.read().inputFiles()) if replacing is None else replacing
+            replacing = [*files, *markers]
+        with self.change(replacing) as draft:
+            self.save(rows, draft)
+            if self._schema is None:
+                self._describe(rows.schema, draft)
+            if batch:
+                draft.write_text(f"_batch-{batch.writer}-{batch.number}", "")
+
+    def _markers(self, batch: Batch | None) -> list[str]:
+        """An empty file names each writer's last batch, and moves in together with that batch's rows."""
+        return self._folder.names(f"_batch-{batch.writer}-*") if batch and self.exists() else []
+
+    def _describe(self, schema: StructType, folder: Folder) -> None:
+        layout = {"schema": schema.jsonValue(), "partition_by": self._partition_by, "format": self._format}
+        folder.write_text(_LAYOUT, json.dumps(layout))
+
+    def _refuse_foreign_files(self) -> None:
+        if self._folder.names("[!_.]*"):
+            raise FileExistsError(f"{self.path} holds other files than a table's")

@@ -1,6 +1,7 @@
 """The topic of event messages: on Kafka, or in a folder that stands in for it.
 
-Both are read as ``msg_offset``, ``key``, ``value`` and ``timestamp``.
+Both are read as ``key``, ``value`` and ``timestamp``, with ``msg_offset`` and then ``msg_tiebreak``
+giving the order of each key's messages.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,6 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.operators.ordered import number_rows
 from tremorline.schema import MESSAGE_SCHEMA
 from tremorline.sources.journal import Journal
 from tremorline.sources.table import Batch
@@ -20,7 +20,7 @@ _RECORD = ("key", "value", "timestamp")
 
 class Topic(Protocol):
     def publish(self, messages: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
-        """Append messages so that the offsets of each key rise with ``order``."""
+        """Append messages so that each key's are read in ``order``, which names whole numbers or times."""
 
     def read(self) -> DataFrame:
         """All messages so far."""
@@ -38,15 +38,20 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
 
 
 class FolderTopic:
-    """Messages in Parquet files. Each publication appears at once, and a replayed batch is skipped."""
+    """Messages in Parquet files. Each publication appears at once, and a replayed batch is skipped.
+
+    Nothing is sorted or numbered: a message carries the values that order it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._journal = Journal(spark, path, MESSAGE_SCHEMA)
+        self._journal = Journal(spark, path, f"{MESSAGE_SCHEMA}, msg_tiebreak array<bigint>")
 
     def publish(self, messages: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
-        numbered, count = number_rows(messages, order, "place")
-        offset = F.col("place") + self._journal.row_count()
-        self._journal.append(numbered.select(offset.alias("msg_offset"), *_RECORD), count, batch)
+        types = dict(messages.dtypes)
+        first, *rest = (F.unix_micros(name) if types[name] == "timestamp" else F.col(name) for name in order)
+        offset, tiebreak = first.cast("bigint"), F.array(*rest).cast("array<bigint>")
+        records = messages.select(offset.alias("msg_offset"), *_RECORD, tiebreak.alias("msg_tiebreak"))
+        self._journal.append(records, batch)
 
     def read(self) -> DataFrame:
         return self._journal.read()
@@ -59,7 +64,9 @@ class KafkaTopic:
     """Messages on Kafka, through Spark's ``spark-sql-kafka-0-10`` package.
 
     Kafka may receive a replayed batch twice, which the consumer absorbs by storing each id once.
-    Offsets are per partition; they order the messages of a key because a key stays in one partition.
+    Offsets are per partition; they order the messages of a key because a key stays in one partition,
+    and the partition breaks ties between keys. To keep that order, one task sends all of a
+    publication's messages of a key, however many they are.
     """
 
     def __init__(self, spark: SparkSession, servers: str, name: str, options: dict[str, str] | None = None):
@@ -79,4 +86,5 @@ class KafkaTopic:
 
     def _load(self, reader) -> DataFrame:
         records = reader.format("kafka").options(**self.options, subscribe=self.name).load()
-        return records.select(F.col("offset").alias("msg_offset"), *_RECORD)
+        partition = F.array(F.col("partition").cast("bigint"))
+        return records.select(F.col("offset").alias("msg_offset"), *_RECORD, partition.alias("msg_tiebreak"))

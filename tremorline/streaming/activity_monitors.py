@@ -9,7 +9,7 @@ from tremorline.functions.numbers import finite, floor_div
 from tremorline.functions.time import HOUR_MS, event_time, has_event_time, utc_date
 from tremorline.operators.charts import magnitude_summary
 from tremorline.operators.grid import cube, with_cubes_near
-from tremorline.operators.joins import salted_join
+from tremorline.operators.joins import evenly_salted_join
 from tremorline.session import materialize
 from tremorline.sources.datasets import load
 from tremorline.sources.table import Batch
@@ -24,6 +24,7 @@ class SlidingSummary(Monitor):
 
     mode = "update"
     key = ("net", "window_start")
+    partition_by = ("window_date",)
 
     def transform(self, events: DataFrame) -> DataFrame:
         windows = events.where(has_event_time()).groupBy(network(), F.window(event_time(), "6 hours", "1 hour"))
@@ -34,6 +35,7 @@ class SlidingSummary(Monitor):
             "events",
             "mean_magnitude",
             "max_magnitude",
+            utc_date("window.start").alias("window_date"),
         )
 
 
@@ -41,13 +43,15 @@ class SwarmSessions(Monitor):
     """Keeps the runs of events in each one-degree cell that have no pause longer than an hour.
 
     Spark's session windows emit only behind a watermark or all at once. Here the table itself is
-    the state: a batch is merged with the sessions of just the months that it touches, so a late
-    event can still join two sessions into one.
+    the state: a batch is merged with the sessions of just its own cells, so a late event can still
+    join two sessions into one. Only the days and buckets in which a session changes are rewritten.
     """
 
     PAUSE_MS = HOUR_MS
     LEAST_EVENTS = 3
-    partition_by = "ended_month"
+    # A cell has at most 24 sessions a day, so a few buckets keep every partition small at any scale.
+    CELL_BUCKETS = 4
+    partition_by = ("ended_date", "bucket")
 
     def transform(self, events: DataFrame) -> DataFrame:
         located = events.where(has_event_time() & has_position()).withColumns(degree_cell())
@@ -62,11 +66,11 @@ class SwarmSessions(Monitor):
     def write(self, events: DataFrame, batch: Batch) -> None:
         # Events of one clock hour always share a session, so a cell has at most one row per hour from here on.
         runs = materialize(_combine(events, floor_div("started_ms", self.PAUSE_MS)))
-        if self.output.exists():
-            touched = self.output.select(self._touched_months(runs))
-            self.output.swap(touched, self._sessions(runs.unionByName(touched.rows.drop("ended_month"))), batch)
-        else:
-            self.output.append(self._sessions(runs), batch)
+        stored = self._stored_near(runs) if self.output.exists() else runs.limit(0)
+        pieces = runs.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        changed = materialize(self._in_changed_sessions(pieces))
+        sessions, outdated = _combine(changed, F.col("session")), changed.where(~F.col("is_new"))
+        self.output.upsert(self._placed(sessions), [*_CELL, "started_ms"], batch, self._placed(outdated))
 
     def read(self) -> DataFrame:
         """The sessions that are long enough to be swarms, including those still open."""
@@ -78,20 +82,28 @@ class SwarmSessions(Monitor):
             "max_magnitude",
         )
 
-    def _sessions(self, runs: DataFrame) -> DataFrame:
+    def _stored_near(self, runs: DataFrame) -> DataFrame:
+        """The stored sessions within a pause of their cell's runs. Days that ended earlier are not read."""
+        reach = runs.groupBy(*_CELL).agg(
+            (F.min("started_ms") - self.PAUSE_MS).alias("from_ms"), (F.max("ended_ms") + self.PAUSE_MS).alias("to_ms")
+        )
+        from_ms, to_ms = map(F.lit, reach.agg(F.min("from_ms"), F.max("to_ms")).first())
+        recent = self.output.read().where(F.col("ended_date") >= utc_date(F.timestamp_millis(from_ms)))
+        paired = recent.where(F.col("started_ms") <= to_ms).join(reach, _CELL)
+        return paired.where("ended_ms >= from_ms AND started_ms <= to_ms").select(*runs.columns)
+
+    def _in_changed_sessions(self, pieces: DataFrame) -> DataFrame:
+        """Number each cell's sessions anew, and keep the pieces of those that have a new one."""
         by_start = Window.partitionBy(*_CELL).orderBy("started_ms")
         pause = F.col("started_ms") - F.max("ended_ms").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-        marked = runs.withColumn("is_break", pause > self.PAUSE_MS)
+        marked = pieces.withColumn("is_break", pause > self.PAUSE_MS)
         numbered = marked.withColumn("session", F.count_if("is_break").over(by_start))
-        month = F.trunc(utc_date(F.timestamp_millis("ended_ms")), "month")
-        return _combine(numbered, F.col("session")).withColumn("ended_month", month)
+        is_changed = F.max("is_new").over(Window.partitionBy(*_CELL, "session"))
+        return numbered.withColumn("is_changed", is_changed).where("is_changed")
 
-    def _touched_months(self, runs: DataFrame) -> set[str]:
-        reach = runs.groupBy(*_CELL).agg(
-            (F.min("started_ms") - self.PAUSE_MS).alias("from_ms"), (F.max("ended_ms") + self.PAUSE_MS).alias("to_ms")
-        )
-        touched = self.output.read().join(reach, _CELL).where("ended_ms >= from_ms AND started_ms <= to_ms")
-        return {month for (month,) in touched.select(F.col("ended_month").cast("string")).distinct().collect()}
+    def _placed(self, sessions: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*_CELL), F.lit(self.CELL_BUCKETS))
+        return sessions.withColumns({"ended_date": utc_date(F.timestamp_millis("ended_ms")), "bucket": bucket})
 
 
 def _combine(runs: DataFrame, part: Column) -> DataFrame:
@@ -123,7 +135,7 @@ class AftershockPairs(Monitor):
         shocks = with_cubes_near(located.where(has_magnitude(self.SHOCK_MAGNITUDE)), side_km, self.REACH_KM).select(
             F.struct(*fields).alias("shock"), "cube", F.explode(F.array(slot, slot + 1)).alias("slot")
         )
-        pairs = salted_join(followers, shocks, ["cube", "slot"]).select(
+        pairs = evenly_salted_join(followers, shocks, ["cube", "slot"], self.parallelism()).select(
             F.col("shock.id").alias("shock_id"),
             "id",
             "magnitude",

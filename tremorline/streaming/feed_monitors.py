@@ -18,6 +18,13 @@ class PollLog(Monitor):
         return poll_states(snapshots)
 
 
+class PollCapture(Monitor):
+    """Logs every poll whole. Those of a live feed come with their ``failure`` and its ``error``."""
+
+    def transform(self, snapshots: DataFrame) -> DataFrame:
+        return snapshots
+
+
 class FirstSightings(Monitor):
     """Emits each event once although polls overlap. Unlike the age cutoff, it loses none that come late."""
 

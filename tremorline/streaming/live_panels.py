@@ -1,18 +1,15 @@
 """Keeping the dashboard current as events are stored."""
 
-from datetime import UTC, datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorline.functions.time import from_micros
 from tremorline.operators.search import stored_within
 from tremorline.plans.dashboard.panels import LOOKBACK_HOURS, ROW_LIMIT, SHOWN_FIELDS, Dashboard, newest_events
 from tremorline.sources.datasets import load
 from tremorline.sources.table import Batch
 from tremorline.streaming.monitor import Monitor
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
 
 class LivePanels(Monitor):
     """Rewrites the six panels of every lookback after each batch, with the newest insert time as the clock.
@@ -31,7 +28,7 @@ class LivePanels(Monitor):
 
     def write(self, events: DataFrame, batch: Batch) -> None:
         pool = events.unionByName(self.output.read()) if self.output.exists() else events
-        as_of = _EPOCH + timedelta(microseconds=pool.agg(F.max(F.unix_micros("created_at"))).first()[0] or 0)
+        as_of = from_micros(pool.agg(F.max(F.unix_micros("created_at"))).first()[0] or 0)
         shown = self.dashboard.refresh(pool, LOOKBACK_HOURS, as_of, self._limit)
         # The batch's own newest rows are the last to age out, so they rule out the most.
         of_batch = newest_events(events, [max(LOOKBACK_HOURS)], as_of, self._limit).withColumn("hours", F.lit(0))
@@ -39,8 +36,8 @@ class LivePanels(Monitor):
         self.output.replace(self._contenders(unexpired, shown.unionByName(of_batch)), batch)
 
     def read(self) -> DataFrame:
-        """One row per lookback with the headline figures of its panels; none before the first event."""
-        summary = self.dashboard.read("summary").where("has_data")
+        """One row per lookback with the headline figures of its panels. Before the first event there is no clock."""
+        summary = self.dashboard.read("summary").withColumn("as_of", F.when(F.col("has_data"), F.col("as_of")))
         figures = summary.select("hours", "as_of", "total", "mean_magnitude", "max_magnitude")
         for panel, figure in {
             "map": F.count("*").alias("mapped"),

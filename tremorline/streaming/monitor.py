@@ -5,7 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tremorline.session import scratch_folder
+from tremorline.session import scratch_folder, shuffle_partitions, tuned
+from tremorline.sources.files import Folder
 from tremorline.sources.replay import Replay
 from tremorline.sources.table import Batch, Table
 from tremorline.streaming.runtime import BATCH_SECONDS, CATCH_UP, start_batches
@@ -15,27 +16,37 @@ class Monitor(ABC):
     """Keeps its output and checkpoint under ``folder``, and resumes from there when started again.
 
     By default the transformed rows of each batch are appended, exactly once. A monitor with a
-    ``key`` upserts them instead.
+    ``key`` upserts them instead, rewriting only the partitions that they lie in.
     """
 
     mode = "append"
     key: tuple[str, ...] = ()
-    partition_by: str | None = None
+    partition_by: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._folder = Folder(spark, folder)
         self._checkpoint = f"{folder}/checkpoint"
-        self.output = Table(spark, f"{folder}/output", self.partition_by, self.key)
+        self.output = Table(spark, f"{folder}/output", self.partition_by)
+
+    def parallelism(self) -> int:
+        """The shuffle partitions of the job's first run. Like its state, whatever is split by them must stay so."""
+        if not self._folder.exists("parallelism"):
+            self._folder.write_text("parallelism", str(shuffle_partitions(tuned(self._folder.spark))))
+        return int(self._folder.read_text("parallelism"))
 
     @abstractmethod
     def transform(self, stream: DataFrame, /) -> DataFrame:
         """The streaming plan, whose rows :meth:`write` receives batch by batch."""
 
     def write(self, rows: DataFrame, batch: Batch, /) -> None:
-        self.output.append(rows, batch)
+        if self.key:
+            self.output.upsert(rows, self.key, batch)
+        else:
+            self.output.append(rows, batch)
 
     def read(self) -> DataFrame:
         """The result as of the last batch."""
-        return self.output.read()
+        return self.output.read().drop(*self.partition_by)
 
     def start(self, stream: DataFrame, interval: float | None = BATCH_SECONDS) -> StreamingQuery:
         return start_batches(self.transform(stream), self._write_once, self._checkpoint, interval, self.mode)
@@ -49,7 +60,7 @@ class Monitor(ABC):
         return monitor.read()
 
     def _write_once(self, rows: DataFrame, batch: Batch) -> None:
-        if self.output.receipt(batch):
+        if self.output.has(batch):
             # The output has this batch already, but Spark saves its state only once it has been computed.
             rows.write.format("noop").mode("append").save()
         else:

@@ -1,9 +1,11 @@
 """A rehearsal of the consumer's recovery from a clean stop and from a crash."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorline.operators.validation import split_refused
 from tremorline.plans.catalog.loading import working_copy
 from tremorline.session import run_together, scratch_folder
 from tremorline.sources.datasets import load
@@ -15,13 +17,22 @@ from tremorline.streaming.runtime import CATCH_UP
 
 
 class RehearsedCrash(Exception):
-    """Raised on purpose between a batch's write and the saving of its progress."""
+    """Raised on purpose in the middle of a batch, before its progress is saved."""
+
+
+@contextmanager
+def surviving_rehearsed_crash() -> Iterator[None]:
+    """Go on after a stream has failed with a :class:`RehearsedCrash`, but not after any other failure."""
+    try:
+        yield
+    except StreamingQueryException as failure:
+        if RehearsedCrash.__name__ not in str(failure):
+            raise
 
 
 class _CrashingConsumer(Consumer):
-    def store(self, events: DataFrame, batch: Batch) -> None:
-        accepted, _ = split_refused(events)
-        self._table.insert_missing(accepted, ["msg_offset"], batch)
+    def insert(self, accepted: DataFrame, new_ids: DataFrame | None, batch: Batch) -> int:
+        super().insert(accepted, new_ids, batch)
         raise RehearsedCrash(f"Stopping after the write of batch {batch.number}")
 
 
@@ -35,11 +46,8 @@ def rehearse_recovery(spark: SparkSession, messages: Replay, table: EventTable,
     catch_up()
 
     messages.deliver()
-    try:
+    with surviving_rehearsed_crash():
         catch_up(_CrashingConsumer)
-    except StreamingQueryException as failure:
-        if RehearsedCrash.__name__ not in str(failure):
-            raise
 
     while messages.deliver():
         pass

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.events import has_id, revision
 from tremorline.operators.charts import hourly_series
-from tremorline.operators.messages import decode, decode_identified
+from tremorline.operators.messages import decode, decode_identified, message_order
 from tremorline.sources.datasets import load
 from tremorline.sources.table import Batch
 from tremorline.streaming.monitor import Monitor
@@ -26,8 +26,9 @@ class HourlyActivity(Monitor):
     mode = "update"
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        events = decode_identified(messages).where(has_id()).select("id", "msg_offset", "timestamp")
-        return first_seen(events, ["id"], ["msg_offset"])
+        order = message_order(messages)
+        events = decode_identified(messages).where(has_id()).select("id", *order, "timestamp")
+        return first_seen(events, ["id"], order)
 
     def write(self, new_events: DataFrame, batch: Batch) -> None:
         counts = hourly_series(new_events)
@@ -41,13 +42,15 @@ class LatestState(Monitor):
 
     mode = "update"
     key = ("id",)
+    partition_by = ("bucket",)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         shown = ["msg_offset", "revision", "magnitude", "longitude", "latitude", "depth", "status"]
         events = decode_identified(messages).where(has_id()).withColumn("revision", revision(-1))
         newest = F.min(F.struct((-F.col("revision")).alias("age"), *shown))
         states = events.groupBy("id").agg(F.count("*").alias("messages"), newest.alias("newest"))
-        return states.select("id", "messages", *(f"newest.{name}" for name in shown))
+        bucket = F.pmod(F.xxhash64("id"), F.lit(self.parallelism())).alias("bucket")
+        return states.select("id", "messages", *(f"newest.{name}" for name in shown), bucket)
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
