@@ -12,10 +12,9 @@ from tremorline.llm.columns import unpack_row, whole_row, word_count
 from tremorline.llm.exact_dedup import drop_exact_duplicates
 from tremorline.llm.jaccard_join import drop_near_duplicates
 from tremorline.llm.mixing import in_training_order
-from tremorline.llm.packing import pack_best_fit
+from tremorline.llm.packing import pack_documents
 from tremorline.llm.quality_classifier import fit_classifier, score_quality
 from tremorline.llm.queries import GOOD_SCORE, TOKENIZER_FILE, load_table, plan_standard_mix, tokenizer_path
-from tremorline.llm.tokens import tokenize_pieces
 from tremorline.session import scratch_folder
 
 
@@ -53,7 +52,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Partitions pack their own rows, so neighbours in the training order share sequences. A null or
     empty text is one end token.
     """
-    return pack_best_fit(tokenize_pieces(docs, tokenizer_path(TOKENIZER_FILE)))
+    return pack_documents(docs, tokenizer_path(TOKENIZER_FILE))
 
 
 STAGES = [

@@ -111,7 +111,7 @@ def _expected_uses(word_counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray
 
 
 def _least_uses(word_counts: DataFrame, words: int) -> float:
-    """The least power of 1.1 that at most so many words reach. A histogram finds it without sorting the words."""
+    """A count that at most so many words reach. A histogram in steps of a tenth finds it without sorting them."""
     step = F.floor(F.log(1.1, "uses"))
     least = math.inf
     for _, count, fewest in sorted(word_counts.groupBy(step).agg(F.count("*"), F.min("uses")).collect(), reverse=True):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorline.llm.columns import unpack_row, whole_row
 from tremorline.operators.joins import lookup_join
-from tremorline.session import materialize
+from tremorline.session import materialize, shuffle_partitions
 
 _BUCKETS_PER_TASK = 8
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -35,7 +35,7 @@ def plan_curriculum(
     """
     size = F.greatest(F.col("size").cast("bigint"), F.lit(0))
     # A bucket is a stretch of a source's reading order, so no task has to sum a whole source.
-    bucket_bits = (_BUCKETS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    bucket_bits = (_BUCKETS_PER_TASK * shuffle_partitions(docs.sparkSession)).bit_length()
     rows = docs.select(whole_row(), _source_key(), size.alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
     rows = rows.withColumn("draw", F.xxhash64("draw", "size"))
     rows = rows.withColumn("bucket", F.shiftright("draw", 64 - bucket_bits))

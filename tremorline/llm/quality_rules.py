@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tremorline.llm.columns import WORD, document_text, unpack_row, whole_row
 from tremorline.operators.joins import lookup_join
-from tremorline.session import materialize
+from tremorline.session import materialize, shuffle_partitions
 
 SYMBOL = "[#*$%&|<>]"
 # A sketch is exact up to this many values, and beyond that errs by about 0.3% in rank.
@@ -81,7 +81,7 @@ def fit_thresholds(
     Null is a language or source like any other, and repeated rows count each time.
     """
     # Two steps keep any one task from merging the sketches that every partition has of a hot source.
-    salts = math.isqrt(int(measured.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = math.isqrt(shuffle_partitions(measured.sparkSession))
     sketches = (
         F.kll_sketch_agg_float(F.expr(rule.signal).cast("float"), _SKETCH_SIZE).alias(name)
         for name, rule in rules.items()

@@ -2,13 +2,15 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tremorline.llm.batches import bounds_of, joined_bytes, sliced
@@ -20,6 +22,14 @@ _WORDS_PER_CALL = 2_000
 _IDS = pa.large_list(pa.uint32())
 
 
+class Cutting(NamedTuple):
+    """Texts, and the function that turns their batches into pieces of this ``schema`` inside a task."""
+
+    texts: DataFrame
+    cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    schema: StructType
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
     """Encode every text with a ``tokenizers`` file, append ``end_id``, and cut what exceeds ``max_tokens``.
 
@@ -28,6 +38,12 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048
     short. A null or empty text gives the end token alone. Every row is encoded, also if its id is
     null or repeated, and an empty table gives no pieces.
     """
+    texts, cut, schema = plan_cutting(docs, tokenizer_path, max_tokens, end_id)
+    return texts.mapInArrow(cut, schema)
+
+
+def plan_cutting(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> Cutting:
+    """The parts of :func:`tokenize_pieces`, for a caller that goes on with the pieces in the same Python worker."""
     encoder = broadcast(docs.sparkSession, _Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,8 +53,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, max_tokens)
 
     texts = docs.select("doc_id", document_text().alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"doc_id {id_type}, piece int, start bigint, length bigint, token_ids binary")
+    added = StructType.fromDDL("piece int, start bigint, length bigint, token_ids binary")
+    return Cutting(texts, cut, StructType([texts.schema["doc_id"], *added]))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> pa.RecordBatch:
