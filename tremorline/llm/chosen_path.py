@@ -1,9 +1,9 @@
 """The search of the chosen-path join (Christiani, Pagh and Sivertsen, 2018), on sketched sets.
 
-A run starts with all sets in one bucket. A bucket samples, on average, 1 / threshold places of the
-sketch, and each set goes on to one child per place, named by the token that it has there. Two sets
-at the threshold thus expect to share one child, while less similar ones soon part. All runs descend
-together, a few levels per shuffle.
+A run starts with all sets in one bucket. A bucket samples a few places of the sketch, and each set
+goes on to one child per place, named by the token that it has there. The places are just enough for
+two sets that are worth an exact look to expect one child in common, while less similar ones soon
+part. All runs descend together, a few levels per shuffle.
 """
 
 import math
@@ -19,21 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorline.llm.shingles import SKETCH_SIZE, SKETCH_TYPE
-from tremorline.operators.joins import lookup_join
+from tremorline.operators.joins import Lookup, lookup_join
 from tremorline.session import materialize
 
 SKETCHES_PER_TILE = 4_096
 _LEVELS_PER_SHUFFLE = 3
+_PAIRS_PER_ESTIMATE = 8
 
 
 class Search(NamedTuple):
     """How a search is carried out. Sketches that agree in ``min_agreement`` places are worth an exact look."""
 
-    threshold: float
     bucket_size: int
     depth: int
     runs: int
     min_agreement: int
+    branching: float
 
 
 def plan_search(sets: int, threshold: float, recall: float, bucket_size: int) -> Search:
@@ -48,8 +49,11 @@ def plan_search(sets: int, threshold: float, recall: float, bucket_size: int) ->
     ways = np.array([float(math.comb(SKETCH_SIZE, places)) for places in agreement])
     chance = ways * threshold**agreement * (1 - threshold) ** (SKETCH_SIZE - agreement)
     min_agreement = int(np.searchsorted(np.cumsum(chance), (1 - recall) / 2))
+    if not min_agreement:
+        raise ValueError("The sketches are too coarse for such a recall at so low a threshold")
 
-    branches, extra = divmod(1 / threshold, 1)
+    branching = SKETCH_SIZE / min_agreement
+    branches, extra = divmod(branching, 1)
     together = np.ones(len(agreement))
     for _ in range(depth):
         per_branch = together * agreement / SKETCH_SIZE
@@ -57,7 +61,7 @@ def plan_search(sets: int, threshold: float, recall: float, bucket_size: int) ->
     runs = 1
     while (chance * (1 - (1 - together) ** runs))[min_agreement:].sum() < recall:
         runs += 1
-    return Search(threshold, bucket_size, depth, runs, min_agreement)
+    return Search(bucket_size, depth, runs, min_agreement, branching)
 
 
 def candidate_edges(sets: DataFrame, search: Search) -> DataFrame:
@@ -114,33 +118,46 @@ def find_roots(count: int, is_near: Callable[[int, np.ndarray], np.ndarray]) ->
 def _leaves(sketches: DataFrame, search: Search) -> DataFrame:
     """The ``path`` and ``node`` of the members of every final bucket that has two or more.
 
-    A bucket is final when it is small, or when splitting has kept together as much of its parent as
-    it would of sets at the threshold: they are then mostly alike, and further splits would only copy them.
+    A bucket is final when it is small, or when its members are so alike that a split would only copy them.
     """
-    runs = F.explode(F.sequence(F.lit(1), F.lit(search.runs)))
-    nodes = sketches.withColumn("path", runs).withColumn("parent_load", F.lit(math.inf))
-    is_dense = F.col("load") >= F.col("parent_load") * search.threshold**_LEVELS_PER_SHUFFLE
-    is_final = (F.col("load") <= search.bucket_size) | is_dense
-    leaves = []
+    nodes, leaves = sketches.withColumn("path", F.explode(F.sequence(F.lit(1), F.lit(search.runs)))), []
     for levels_left in reversed(range(0, search.depth, _LEVELS_PER_SHUFFLE)):
         for _ in range(_LEVELS_PER_SHUFFLE):
-            nodes = _split(nodes, search.threshold)
+            nodes = _split(nodes, search.branching)
         loads = nodes.groupBy("path").agg(F.count("*").alias("load")).where("load > 1")
         members = materialize(lookup_join(nodes.drop("sketch"), loads, ["path"]))
-        crowded = members.where(~is_final)
+        crowded = members.where(F.col("load") > search.bucket_size).drop("load")
         if not levels_left or crowded.isEmpty():
             leaves.append(members)
             break
-        leaves.append(members.where(is_final))
-        nodes = crowded.select("node", "path", F.col("load").alias("parent_load")).join(sketches, "node")
+        crowded = materialize(crowded.join(sketches, "node"))
+        dense = Lookup(_dense_buckets(crowded, search.min_agreement), ["path"])
+        leaves += [members.where(F.col("load") <= search.bucket_size), dense.join(crowded, "left_semi")]
+        nodes = dense.join(crowded, "left_anti")
     return reduce(DataFrame.unionByName, (members.select("path", "node") for members in leaves))
 
 
-def _split(nodes: DataFrame, threshold: float) -> DataFrame:
+def _dense_buckets(members: DataFrame, min_agreement: int) -> DataFrame:
+    """The buckets whose average pair, judged by a few drawn ones, is worth an exact look. Only the cost rests on it."""
+    drawn = (F.min_by("sketch", F.xxhash64(F.lit(draw), "path", "node")) for draw in range(2 * _PAIRS_PER_ESTIMATE))
+    sketches, places = F.col("drawn"), F.sequence(F.lit(0), F.lit(SKETCH_SIZE - 1))
+
+    def agreement(pair: int) -> Column:
+        one, other = sketches[2 * pair], sketches[2 * pair + 1]
+        return F.size(F.filter(places, lambda place: _token(one, place) == _token(other, place)))
+
+    estimate = sum(map(agreement, range(_PAIRS_PER_ESTIMATE))) / _PAIRS_PER_ESTIMATE
+    return members.groupBy("path").agg(F.array(*drawn).alias("drawn")).where(estimate >= min_agreement).select("path")
+
+
+def _split(nodes: DataFrame, branching: float) -> DataFrame:
     """Send each set from its bucket to the children. Everything random is a hash of the path, so retries agree."""
     draw = F.pmod(F.xxhash64("path"), F.lit(2**20)) / 2**20
-    branched = nodes.withColumn("branch", F.explode(F.sequence(F.lit(1), F.floor(1 / threshold + draw))))
+    branched = nodes.withColumn("branch", F.explode(F.sequence(F.lit(1), F.floor(branching + draw))))
     choice = F.xxhash64("path", "branch")
-    place = F.pmod(choice, F.lit(SKETCH_SIZE)).cast("int")
-    token = F.substring("sketch", place * SKETCH_TYPE.itemsize + 1, SKETCH_TYPE.itemsize)
+    token = _token(F.col("sketch"), F.pmod(choice, F.lit(SKETCH_SIZE)).cast("int"))
     return branched.withColumn("path", F.xxhash64(choice, token)).drop("branch")
+
+
+def _token(sketch: Column, place: Column) -> Column:
+    return F.substring(sketch, place * SKETCH_TYPE.itemsize + 1, SKETCH_TYPE.itemsize)
