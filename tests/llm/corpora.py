@@ -91,7 +91,8 @@ def odd_corpus(folder: str) -> str:
     """Ordinary, junk and copied documents beside all the odd texts, with nulls in every column but the id."""
     texts = [*ODD_TEXTS, *map(prose, range(100, 160)), prose(100).upper(), edited(prose(101), 0), *map(junk, range(20))]
     langs, sources = ["aa", "aa", "aa", None], ["b", None, "B", "b", "é"]
-    urls = [None, "", "no scheme.net/", "https://EXAMPLE.net", "x://a.Example.NET/en/?q=://b.org/fr/", "http://net/#/en/"]
+    urls = [None, "", "no scheme.net/", "https://EXAMPLE.net", "x://a.Example.NET/en/?q=://b.org/fr/"]
+    urls += ["http://net/#/en/"]
     urls += ["http://myexample.net/en/", "http://example.net/EN/", "http://example.com:80/de/", "://É.org/fr/\n"]
     return write_corpus(
         folder,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tremorline.llm.batches import bounds_of, sliced, split_words
+from tremorline.llm.batches import sliced, split_words
 from tremorline.llm.columns import document_text
 from tremorline.llm.lattice import Vocabulary
 from tremorline.llm.shipping import broadcast
@@ -73,8 +73,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = 300_0
 
     ``score`` is the log10 marginal probability of the whole text, and ``base_score`` that under the
     smoothed word counts; ``n_known`` counts the tokens that training had. The ``common_words`` most
-    frequent short words are broadcast. All others are looked up by a join, which thus has no hot
-    key from training, so this setting changes the cost and never the result.
+    frequent short words are broadcast. That keeps them out of the join by which all others
+    are looked up, so the setting changes the cost and never the result.
 
     A null or empty text is the end token alone. Rows with null or repeated ids are scored like any
     other, and an empty table gives no rows.
