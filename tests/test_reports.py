@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.builders import DAY_MS, HOUR_MS, NOW, NOW_MS, event, frame, instant
+from tests.builders import DAY_MS, HOUR_MS, NOW, NOW_MS, event, feature, frame, instant, poll
 from tremorline.plans.catalog.merging import slot_accounts
+from tremorline.plans.feed.changes import change_log
 from tremorline.plans.seismicity.duplicates import duplicate_pairs, merge_aliases
 from tremorline.plans.seismicity.statistics import silences
 
@@ -28,7 +29,8 @@ def test_duplicates_are_close_in_time_and_place_and_from_different_networks(spar
         return event(id, net=net, timestamp=NOW_MS + later_ms, longitude=longitude, latitude=0.0)
 
     rows = [report("a", "aa", 0, 179.75), report("across the date line", "bb", 16_000, -179.75)]
-    rows += [report("own network", "aa", -1, 179.75), report("late", "bb", 16_001, 179.75), report("far", "bb", 0, 178.8)]
+    rows += [report("own network", "aa", -1, 179.75), report("late", "bb", 16_001, 179.75)]
+    rows += [report("far", "bb", 0, 178.8)]
     assert as_tuples(duplicate_pairs(frame(spark, "earthquakes", rows))) == [
         ("a", "across the date line", 16_000, pytest.approx(55.597, abs=0.001))
     ]
@@ -45,6 +47,20 @@ def test_a_chain_of_aliases_becomes_its_reviewed_row(spark):
     assert as_tuples(merged) == [("alone", 1, 0.0, "aa"), ("b", 3, 0.5, "first")]
 
 
+def test_changes_are_told_against_the_runs_last_usable_poll(spark):
+    polls = [
+        poll(1, 1000, [feature("kept", updated=1), feature("revised", updated=1), feature("gone", updated=1)]),
+        poll(2, 2000, None),
+        poll(3, 2500, [], run_id=2),
+        poll(4, 3000, [feature("kept", updated=1), feature("revised", updated=2), feature("new")]),
+    ]
+    assert as_tuples(change_log(frame(spark, "feed_snapshots", polls)).where("snapshot_id > 1")) == [
+        (4, "gone", "removed", 1, None),
+        (4, "new", "added", None, None),
+        (4, "revised", "revised", 1, 2),
+    ]
+
+
 def test_each_arrival_is_accounted_for_in_its_slot(spark):
     sent = [("new", 0), ("stored", 1), (None, 29_999), ("new", 30_000), ("other", 59_999)]
     rows = [event(id, arrival_id=n, kafka_timestamp=instant(NOW_MS + later)) for n, (id, later) in enumerate(sent)]

@@ -112,7 +112,8 @@ def test_producer_can_keep_late_events(spark, folder):
     topic = FolderTopic(spark, f"{folder}/topic")
     producer = Producer(spark, topic, folder, age_cutoff=False)
     Replay(frame(spark, "feed_snapshots", polls), "polled_at").run(lambda stream: producer.start(stream, CATCH_UP))
-    assert [row.id for row in decode(topic.read()).orderBy("msg_offset", "msg_tiebreak").collect()] == ["a", "a", "late"]
+    published = decode(topic.read()).orderBy("msg_offset", "msg_tiebreak").collect()
+    assert [row.id for row in published] == ["a", "a", "late"]
 
 
 def messages_of_three_batches(spark) -> Replay:

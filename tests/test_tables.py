@@ -209,8 +209,8 @@ def test_a_revision_rewrites_only_the_file_that_holds_it(spark, folder):
 
 def test_a_replay_of_the_quarantine_ends_the_same_after_a_stop(spark, folder, monkeypatch):
     table, (quarantine, outcomes) = set_up(spark, f"{folder}/events"), (Table(spark, f"{folder}/{n}") for n in "qo")
-    long = {"net": "0123456789😀"}
-    rows = [arrival(1, None), arrival(2, "a", **long), arrival(3, "a", **long), arrival(4, "b", **long), arrival(5, "b")]
+    overlong = [arrival(number, id, net="0123456789😀") for number, id in enumerate("aab", 2)]
+    rows = [arrival(1, None), *overlong, arrival(5, "b")]
     merge_new(frame(spark, "quake_arrivals", rows), table, quarantine)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(table, "insert_missing", stop)
@@ -327,8 +327,11 @@ def test_a_refresh_replaces_all_panels_and_says_when_there_is_no_data(spark, fol
 def test_a_failed_refresh_leaves_all_six_old_panels(spark, folder, monkeypatch):
     events, dashboard = frame(spark, "earthquakes", [event("a")]), Dashboard(spark, folder)
     dashboard.refresh(events, as_of=NOW)
-    write = dashboard.write_panel
-    monkeypatch.setattr(dashboard, "write_panel", lambda rows, path: (stop if path[-3:] == "map" else write)(rows, path))
+
+    def write_all_but_the_map(rows, path):
+        (stop if path.endswith("/map") else rows.write.parquet)(path)
+
+    monkeypatch.setattr(dashboard, "write_panel", write_all_but_the_map)
     with pytest.raises(Stop):
         dashboard.refresh(events, as_of=NOW + timedelta(hours=1))
     for panel in PANELS:
