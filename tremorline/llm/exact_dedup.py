@@ -28,7 +28,8 @@ def find_exact_duplicates(docs: DataFrame, max_filter_blocks: int = MAX_FILTER_B
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of equal texts, the row with the largest id is kept, a null id being the smallest. If several
-    rows of a group have that id, exactly one of them is kept. An empty table gives no rows.
+    rows of a group have that id, exactly one of them is kept. Texts of any length are compared whole,
+    and a null one as empty. Further columns are ignored, and an empty table gives no rows.
     """
     # The serial number tells repeated rows apart. It is fixed by being stored.
     serial = F.monotonically_increasing_id()
@@ -47,7 +48,7 @@ def find_exact_duplicates(docs: DataFrame, max_filter_blocks: int = MAX_FILTER_B
 
 
 def drop_exact_duplicates(docs: DataFrame, max_filter_blocks: int = MAX_FILTER_BLOCKS) -> DataFrame:
-    """The whole rows that :func:`find_exact_duplicates` keeps. Only possibly repeated texts shuffle."""
+    """The rows that :func:`find_exact_duplicates` keeps, with all their columns. Only possibly repeated texts shuffle."""
     rows = docs.select(whole_row(), "doc_id", "text")
     unique, suspects = split_possible_repeats(rows, _normalised(), max_filter_blocks)
     keepers = first_per_key(suspects.select("row", "doc_id", _digest()), ["digest"], [F.desc_nulls_last("doc_id")])

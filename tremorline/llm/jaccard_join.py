@@ -46,7 +46,8 @@ def find_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
     A class is whatever links connect, and has the smallest non-null id among its rows. A text that
     is shorter than a shingle is linked only to those with the same words, and a null or wordless
-    text to none. Repeated rows are copies of each other. An empty table gives no rows.
+    text to none. Every shingle of a long text counts, and a similarity exactly at the threshold links.
+    Repeated rows are copies of each other, further columns are ignored, and an empty table gives no rows.
     """
     return _classify(docs, settings).select("node.doc_id", F.col("keeper.doc_id").alias("class_id"), "n_links")
 

@@ -76,7 +76,8 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, document_size
     A document's profile is the ``document_size`` most frequent n-grams of its whole text. The score
     is the winner's relative lead, so a tie scores 0; it goes to the first language by code point.
     A null text, one without a letter, and any text when no language was learned get ``und`` and 0.
-    Every row is judged on its own and nothing shuffles.
+    Every row, repeated or not, is judged on its own, and an empty table gives no rows. Other columns
+    stay, unless they have one of the two added names.
     """
     shared = broadcast(docs.sparkSession, profiles)
     compared = min(document_size, profiles.size)

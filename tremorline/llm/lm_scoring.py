@@ -76,8 +76,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = 300_0
     frequent short words are broadcast. That keeps them out of the join by which all others
     are looked up, so the setting changes the cost and never the result.
 
-    A null or empty text is the end token alone. Rows with null or repeated ids are scored like any
-    other, and an empty table gives no rows.
+    A null or empty text is the end token alone, and sums in log space keep the longest one finite. Rows
+    with null or repeated ids are scored like any other, further columns are ignored, and an empty table
+    gives no rows.
     """
     short = model.word_counts.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
     common = short.where(F.col("uses") >= _least_uses(short, common_words))

@@ -31,7 +31,8 @@ def plan_curriculum(
     Adds ``source_size``, the source's ``target`` and ``positions``: for each use of the document,
     how many tokens into training it lies. Null is a source like any other. A null or zero size, or a
     source without a schedule, gets no positions. Repeated rows are separate documents, and rows
-    that agree in source, id and size are interchangeable. An empty table gives no rows.
+    that agree in source, id and size are interchangeable. A document is never cut, however long it is.
+    Other columns stay, unless they have one of the added names, and an empty table gives no rows.
     """
     size = F.greatest(F.col("size").cast("bigint"), F.lit(0))
     # A bucket is a stretch of a source's reading order, so no task has to sum a whole source.

@@ -80,7 +80,8 @@ def fit_classifier(
 def score_quality(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
     """Add ``score``, the probability that the whole text is good.
 
-    A null or empty text scores 0. Every row is scored on its own and nothing shuffles.
+    A null or empty text scores 0, and equal texts score the same. Every row, repeated or not, is scored
+    on its own, and an empty table gives no rows. Other columns stay, but an earlier ``score`` is replaced.
     """
     shared = broadcast(docs.sparkSession, classifier)
 

@@ -1,6 +1,7 @@
 """Quality rules whose thresholds follow what is usual in each language and source.
 
-Everything here is built-in Spark functions: measure the texts, fit the thresholds, apply them.
+Everything here is built-in Spark functions: measure the texts, fit the thresholds, apply them. The
+caller's columns stay throughout, unless they have the name of one that is added.
 """
 
 import math

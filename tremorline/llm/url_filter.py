@@ -28,7 +28,8 @@ def judge_urls(
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z lower-cased. A
     null URL, or one without ``://``, has an empty host and path. A rule with a null path fits every
     path; one without a host or a known verdict is ignored. Repeated pages each get their row,
-    repeated rules count once, and either table may be empty.
+    repeated rules count once, and either table may be empty. A URL may have any length. Other columns
+    stay, unless they have one of the added names.
     """
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
     listed = usable.select(_key(lower_ascii(F.col("host")), F.coalesce("path", F.lit("")), F.col("verdict")))
