@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from tremorline.session import materialize, shuffle_partitions
 
-BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
+# What a row costs in the hash table of a broadcast, beyond its values. For narrow rows it is most of the cost.
+_ROW_OVERHEAD_BYTES = 48
 ROWS_PER_TASK = 2_000_000
 # Only this many keys are split; each of the others holds under a ten-thousandth of the work.
 HOT_KEYS = 10_000
@@ -32,6 +35,10 @@ class Lookup:
         """Join ``rows``, on the left, to the lookup. ``how`` is inner, left, left_semi or left_anti."""
         if self._is_small:
             return rows.join(F.broadcast(self.rows), self._key, how)
+        if rows.isStreaming:
+            # Every batch copies the whole lookup once per salt, which is weighed against the share of a hot key.
+            salts = math.isqrt(shuffle_partitions(rows.sparkSession))
+            return evenly_salted_join(rows, self.rows, self._key, salts, how)
         return salted_join(rows, self.rows, self._key, how)
 
 
@@ -43,7 +50,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured value by value, are few enough to send to every executor."""
     row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
+    return (rows.selectExpr(f"sum({row_bytes} + {_ROW_OVERHEAD_BYTES})").first()[0] or 0) <= BROADCAST_BYTES
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
