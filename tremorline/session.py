@@ -28,6 +28,8 @@ SQL_SETTINGS = {
     # The JVM only interprets longer methods, so wide stages are far faster when Spark does not fuse them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Both the JVM and each Python worker keep several copies of a batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streaming state is kept for good, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
