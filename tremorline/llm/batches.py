@@ -33,7 +33,10 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, cut into :func:`slices` of their ``text``."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], max_bytes))
+    for batch in batches:
+        yield from (batch[part] for part in slices(batch["text"], max_bytes))
+        # Workers are reused, and would otherwise carry their peak memory into every later stage.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

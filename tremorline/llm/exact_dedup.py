@@ -48,7 +48,7 @@ def find_exact_duplicates(docs: DataFrame, max_filter_blocks: int = MAX_FILTER_B
 
 
 def drop_exact_duplicates(docs: DataFrame, max_filter_blocks: int = MAX_FILTER_BLOCKS) -> DataFrame:
-    """The rows that :func:`find_exact_duplicates` keeps, with all their columns. Only possibly repeated texts shuffle."""
+    """The rows that :func:`find_exact_duplicates` keeps, with all their columns. Only possible repeats shuffle."""
     rows = docs.select(whole_row(), "doc_id", "text")
     unique, suspects = split_possible_repeats(rows, _normalised(), max_filter_blocks)
     keepers = first_per_key(suspects.select("row", "doc_id", _digest()), ["digest"], [F.desc_nulls_last("doc_id")])

@@ -17,6 +17,7 @@ from tremorline.llm.batches import bounds_of, joined_bytes, sliced
 from tremorline.llm.columns import document_text
 from tremorline.llm.shipping import broadcast
 
+_SLICE_BYTES = 2 * 2**20
 _CACHE_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 2_000
 _IDS = pa.large_list(pa.uint32())
@@ -47,7 +48,7 @@ def plan_cutting(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
     encoder = broadcast(docs.sparkSession, _Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, _SLICE_BYTES):
             ids, bounds = encoder.value.encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, max_tokens)
