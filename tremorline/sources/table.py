@@ -73,7 +73,9 @@ class Table:
         schema = self.schema
         paths = [self.path] if parts is None else [f"{self.path}/{name}" for name in parts]
         options = {"basePath": self.path} if paths else {}
-        return self.spark.read.load(paths, self._format, schema, **options).selectExpr(*schema.names)
+        # With no folder to find them in, the text source would refuse the partition columns.
+        source = "parquet" if self._format == "text" and self._partition_by and not self.partitions() else self._format
+        return self.spark.read.load(paths, source, schema, **options).selectExpr(*schema.names)
 
     def name_of(self, file_path: str) -> str:
         """The name by which :meth:`read` knows one of the table's files."""
