@@ -52,7 +52,8 @@ def test_pieces_are_the_tokenizers_ids_tightly_packed(spark, corpus_dir):
 def test_encoding_by_words_changes_no_id(spark, file):
     draw = random.Random(0)
     parts = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u0085", "\u2003", "a", "é", "语", "1", "'s", "!", "<|endoftext|>"]
-    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3_000)]
+    parts += ["\u2028", "\u202f", "\u205f", "\u3000", "\u1680", "\r", "ü", "ß", "t", "'", "|", ".", "ll"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(10_000)]
     tokenizer = Tokenizer.from_file(tokenizer_path(file))
     pieces = tokenize_pieces(frame(spark, enumerate(texts)).coalesce(2), tokenizer_path(file), end_id=7).collect()
     assert {row.doc_id: np.frombuffer(row.token_ids, "<u4").tolist() for row in pieces} == {

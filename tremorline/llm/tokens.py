@@ -4,6 +4,7 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from string import ascii_letters, punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -75,23 +76,32 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: i
     )
 
 
+def _boundaries(settings: dict) -> np.ndarray:
+    """For each byte and the next, whether the tokenizer with these settings is sure to cut between them."""
+    is_boundary = np.zeros((256, 256), bool)
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
+    splits_plainly = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    looks_around = any(token["rstrip"] or token["single_word"] for token in added)
+    if splits_plainly and not (settings["normalizer"] or splitter["add_prefix_space"] or looks_around):
+        # These bytes end no white-space character in UTF-8.
+        visible = [*range(0x21, 0x7F), *range(0x8B, 0x9F), *range(0xA1, 0xA8), *range(0xAA, 0xAF), *range(0xB0, 0xC0)]
+        is_boundary[np.ix_(visible, list(b" \t\r\n"))] = True
+        is_boundary[np.ix_(list(ascii_letters.encode()), list(punctuation.encode()))] = True
+    for token in added:
+        spelling = list(token["content"].encode())
+        is_boundary[spelling[:-1], spelling[1:]] = False
+    return is_boundary
+
+
 class _Encoder:
     """Gives a tokenizer's own ids, but encodes a recurring word only once per worker.
 
-    A byte-level tokenizer never merges a visible character with the space after it, so texts can be
-    cut there. Any other kind of tokenizer is given whole texts.
+    A byte-level tokenizer's texts are cut into words where it would cut them itself. Any other kind is
+    given whole texts.
     """
 
     def __init__(self, definition: str):
-        settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
-        self._cuts_at_spaces = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
-        )
+        self._is_boundary = _boundaries(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -101,10 +111,7 @@ class _Encoder:
         """The ids of all texts one after another, and the bounds of each text among them."""
         data, bounds = joined_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            # Visible ASCII characters, and two-byte ones from U+00C0 on, are never white space.
-            after_visible = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | ((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
-            is_cut[2:-1] = (data[2:] == 0x20) & after_visible
+        is_cut[1:-1] = self._is_boundary.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
