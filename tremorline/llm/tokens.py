@@ -18,7 +18,7 @@ from tremorline.llm.batches import bounds_of, joined_bytes, sliced
 from tremorline.llm.columns import document_text
 from tremorline.llm.shipping import broadcast
 
-_SLICE_BYTES = 2 * 2**20
+_SLICE_BYTES = 2**20
 _CACHE_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 2_000
 _IDS = pa.large_list(pa.uint32())
@@ -105,7 +105,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self._words, self._ids = pa.chunked_array([], pa.large_string()), pa.chunked_array([], _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the bounds of each text among them."""
@@ -124,14 +124,15 @@ class _Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         # Searching the cache for the words, and not the reverse, hashes only the smaller side.
         is_wanted = pc.is_in(self._words, words)
-        cached = self._words.filter(is_wanted)
+        cached = self._words.filter(is_wanted).combine_chunks()
         new = words.filter(pc.invert(pc.is_in(words, cached)))
         new_ids = []
         for first in range(0, len(new), _WORDS_PER_CALL):
             some = new[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             new_ids.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        ids = pa.concat_arrays([self._ids.filter(is_wanted), *new_ids])
-        if self._words.nbytes + self._ids.nbytes < _CACHE_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *new_ids])
+        ids = pa.concat_arrays([self._ids.filter(is_wanted).combine_chunks(), *new_ids])
+        if new_ids and self._words.nbytes + self._ids.nbytes < _CACHE_BYTES:
+            self._words = pa.chunked_array([*self._words.chunks, new])
+            self._ids = pa.chunked_array([*self._ids.chunks, pa.concat_arrays(new_ids)])
         return ids.take(pc.index_in(words, pa.concat_arrays([cached, new])))
