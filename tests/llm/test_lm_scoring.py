@@ -1,6 +1,7 @@
 """The lattice against a listing of all segmentations, and the baseline against SQL."""
 
 import math
+import struct
 from collections import Counter
 from collections.abc import Iterator
 
@@ -46,6 +47,20 @@ def test_the_recursions_sum_over_all_spellings(vocabulary):
     assert np.allclose(vocabulary.expected_uses(words, np.array(list(counts.values()))), expected)
 
 
+def test_the_scores_of_a_unigram_file_are_taken_as_log_probabilities(tmp_path):
+    def entry(piece: str, chance: float, kind: int = 1) -> bytes:
+        """One piece of a made-up model, in the protocol buffer encoding of SentencePiece files."""
+        name = piece.encode()
+        fields = struct.pack(f"<BB{len(name)}sBfBB", 0x0A, len(name), name, 0x15, math.log(chance), 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    given = {"▁": 0.1, "a": 0.2, "A": 0.1, "b": 0.2, "▁ab": 0.4, "z": 1e-12}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(entry("<unk>", 1, kind=2) + b"".join(entry(*piece) for piece in given.items()))
+    marginals = Vocabulary.from_sentencepiece(str(path)).log_marginals(pa.array(["ab", "b"]))
+    assert np.exp(marginals) == pytest.approx([0.4 + 0.1 * 0.3 * 0.2, 0.1 * 0.2])
+
+
 def test_a_score_is_the_marginal_of_the_whole_text(spark, vocabulary):
     model = fit_language_model(frame(spark, enumerate(map(prose, range(20)))), vocabulary)
     chances = chances_of(model.vocabulary)
