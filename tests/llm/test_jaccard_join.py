@@ -3,12 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import edited, frame, prose, with_clashes, write_corpus
 from tremorline.expected import expected_sql
 from tremorline.llm import chosen_path, jaccard_join
-from tremorline.llm.chosen_path import plan_search
+from tremorline.llm.chosen_path import plan_search, tile_pairs
 from tremorline.llm.jaccard_join import JoinSettings, drop_near_duplicates, find_near_duplicates
 from tremorline.llm.queries import load_table, near_duplicates
 
@@ -36,6 +37,20 @@ def test_crowds_and_chains_that_span_many_tiles(spark, folder, monkeypatch, many
     assert_same_rows(found, run_sql(expected_sql("near_duplicates"), folder))
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "similarities", None)
+    texts = [f"{prose(0, 200)} visitor{number}" for number in range(600)]
+    found = find_near_duplicates(frame(spark, enumerate([*texts, texts[7]])))
+    assert found.groupBy("class_id", "n_links").count().collect() == [(0, 600, 601)]
+
+
+def test_tiles_of_the_core_meet_only_those_of_the_rim(spark):
+    members = spark.range(200).selectExpr("0 AS cluster", "id AS node", "id < 100 AS is_core")
+    meetings = tile_pairs(members, "cluster", F.lit(2), F.lit(3)).count().select("low_tile", "high_tile")
+    assert sorted(meetings.collect()) == [(low, high) for low in range(2) for high in range(low, 5)]
+    assert tile_pairs(members.where("is_core"), "cluster", F.lit(0), F.lit(3)).count().isEmpty()
+
+
 @pytest.mark.parametrize("recall", [0.7, 0.9999])
 def test_pairs_exactly_at_the_threshold_are_found_as_often_as_asked(spark, recall):
     docs = frame(spark, enumerate(text for pair in range(1_000) for text in at_the_threshold(pair)))

@@ -68,30 +68,45 @@ def candidate_edges(sets: DataFrame, search: Search) -> DataFrame:
     """Edges ``a``-``b`` that connect, directly or through others, each ``node`` to those with a similar ``sketch``.
 
     Buckets are searched by brute force, but give at most one edge per member, never all their pairs.
+    Members that are connected through their bucket's pivot are not compared with each other at all.
     """
     sketches = sets.select("node", "sketch")
     leaves = _leaves(sketches, search)
     # The runs often arrive at the same members by different paths, and once is enough for those.
-    contents = leaves.groupBy("path").agg(F.count("*").alias("load"), F.bit_xor(F.xxhash64("node")).alias("members"))
-    different = contents.groupBy("load", "members").agg(F.min("path").alias("path")).drop("members")
-    members = lookup_join(leaves, different, ["path"]).join(sketches, "node")
+    contents = leaves.groupBy("path").agg(
+        F.count("*").alias("load"), F.bit_xor(F.xxhash64("node")).alias("members"), F.count("pivot").alias("in_core")
+    )
+    different = contents.groupBy("load", "members").agg(
+        F.min("path").alias("path"), F.min_by("in_core", "path").alias("in_core")
+    )
+    marked = leaves.select("path", "node", F.isnotnull("pivot").alias("is_core"))
+    members = lookup_join(marked, different.where("in_core < load").drop("members"), ["path"]).join(sketches, "node")
 
     def compare(bucket: pa.Table) -> pa.Table:
         bucket = in_node_order(bucket)
-        tokens = np.frombuffer(b"".join(bucket["sketch"].to_numpy()), SKETCH_TYPE).reshape(-1, SKETCH_SIZE)
+        tokens = _tokens(bucket["sketch"])
         roots = find_roots(len(bucket), lambda one, rest: (tokens[rest] == tokens[one]).sum(1) >= search.min_agreement)
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         return pa.table({"a": bucket["node"].take(linked), "b": bucket["node"].take(roots[linked])})
 
     node_type = sets.schema["node"].dataType
-    tiles = tile_pairs(members, "path", F.ceil(F.col("load") / SKETCHES_PER_TILE))
-    return tiles.applyInArrow(compare, StructType().add("a", node_type).add("b", node_type))
+    rim_tiles, core_tiles = (F.ceil(F.expr(count) / SKETCHES_PER_TILE) for count in ("load - in_core", "in_core"))
+    tiles = tile_pairs(members, "path", rim_tiles, core_tiles)
+    compared = tiles.applyInArrow(compare, StructType().add("a", node_type).add("b", node_type))
+    return compared.union(leaves.where(F.isnotnull("pivot")).select("node", "pivot"))
 
 
-def tile_pairs(members: DataFrame, group: str, tiles: Column) -> GroupedData:
-    """Cut each group into ``tiles`` and bring every two tiles together once, so no task holds a large group."""
-    dealt = members.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-    met = dealt.withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+def tile_pairs(members: DataFrame, group: str, rim_tiles: Column, core_tiles: Column) -> GroupedData:
+    """Cut each group into tiles and bring every two tiles together once, so no task holds a large group.
+
+    Members marked ``is_core`` are known to be linked to each other. Their tiles meet only those of the
+    others, the rim, and a group that is all core shuffles nothing.
+    """
+    is_core, draw = F.col("is_core"), F.xxhash64("node")
+    tile = F.when(is_core, rim_tiles + F.pmod(draw, core_tiles)).otherwise(F.pmod(draw, rim_tiles))
+    partners = F.when(is_core, rim_tiles).otherwise(rim_tiles + core_tiles)
+    dealt = members.where(rim_tiles > 0).withColumn("tile", tile)
+    met = dealt.withColumn("other_tile", F.explode(F.sequence(F.lit(0), partners - 1)))
     pair = {"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")}
     return met.withColumns(pair).groupBy(group, *pair)
 
@@ -119,7 +134,15 @@ def _leaves(sketches: DataFrame, search: Search) -> DataFrame:
     """The ``path`` and ``node`` of the members of every final bucket that has two or more.
 
     A bucket is final when it is small, or when its members are so alike that a split would only copy them.
+    In the second kind one member is drawn, and is the ``pivot`` of all whose sketches are similar to its own.
     """
+
+    @F.arrow_udf("boolean")
+    def are_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array((_tokens(ones) == _tokens(others)).sum(1) >= search.min_agreement)
+
+    pivot = F.when(are_similar("sketch", "drawn.sketch"), F.col("drawn.node")).alias("pivot")
+    no_pivot = F.lit(None).cast(sketches.schema.toNullable()["node"].dataType)
     nodes, leaves = sketches.withColumn("path", F.explode(F.sequence(F.lit(1), F.lit(search.runs)))), []
     for levels_left in reversed(range(0, search.depth, _LEVELS_PER_SHUFFLE)):
         for _ in range(_LEVELS_PER_SHUFFLE):
@@ -127,27 +150,30 @@ def _leaves(sketches: DataFrame, search: Search) -> DataFrame:
         loads = nodes.groupBy("path").agg(F.count("*").alias("load")).where("load > 1")
         members = materialize(lookup_join(nodes.drop("sketch"), loads, ["path"]))
         crowded = members.where(F.col("load") > search.bucket_size).drop("load")
+        members = members.withColumn("pivot", no_pivot)
         if not levels_left or crowded.isEmpty():
             leaves.append(members)
             break
         crowded = materialize(crowded.join(sketches, "node"))
         dense = Lookup(_dense_buckets(crowded, search.min_agreement), ["path"])
-        leaves += [members.where(F.col("load") <= search.bucket_size), dense.join(crowded, "left_semi")]
+        leaves.append(members.where(F.col("load") <= search.bucket_size))
+        leaves.append(materialize(dense.join(crowded).select("path", "node", pivot)))
         nodes = dense.join(crowded, "left_anti")
-    return reduce(DataFrame.unionByName, (members.select("path", "node") for members in leaves))
+    return reduce(DataFrame.unionByName, (members.select("path", "node", "pivot") for members in leaves))
 
 
 def _dense_buckets(members: DataFrame, min_agreement: int) -> DataFrame:
     """The buckets whose average pair, judged by a few drawn ones, is worth an exact look. Only the cost rests on it."""
-    drawn = (F.min_by("sketch", F.xxhash64(F.lit(draw), "path", "node")) for draw in range(2 * _PAIRS_PER_ESTIMATE))
-    sketches, places = F.col("drawn"), F.sequence(F.lit(0), F.lit(SKETCH_SIZE - 1))
+    member, sketches = F.struct("node", "sketch"), F.col("sample.sketch")
+    drawn = (F.min_by(member, F.xxhash64(F.lit(draw), "path", "node")) for draw in range(2 * _PAIRS_PER_ESTIMATE))
+    samples = members.groupBy("path").agg(F.array(*drawn).alias("sample"))
+    total = sum(_agreement(sketches[2 * pair], sketches[2 * pair + 1]) for pair in range(_PAIRS_PER_ESTIMATE))
+    return samples.where(total >= _PAIRS_PER_ESTIMATE * min_agreement).select("path", F.get("sample", 0).alias("drawn"))
 
-    def agreement(pair: int) -> Column:
-        one, other = sketches[2 * pair], sketches[2 * pair + 1]
-        return F.size(F.filter(places, lambda place: _token(one, place) == _token(other, place)))
 
-    estimate = sum(map(agreement, range(_PAIRS_PER_ESTIMATE))) / _PAIRS_PER_ESTIMATE
-    return members.groupBy("path").agg(F.array(*drawn).alias("drawn")).where(estimate >= min_agreement).select("path")
+def _agreement(one: Column, other: Column) -> Column:
+    places = F.sequence(F.lit(0), F.lit(SKETCH_SIZE - 1))
+    return F.size(F.filter(places, lambda place: _token(one, place) == _token(other, place)))
 
 
 def _split(nodes: DataFrame, branching: float) -> DataFrame:
@@ -159,5 +185,9 @@ def _split(nodes: DataFrame, branching: float) -> DataFrame:
     return branched.withColumn("path", F.xxhash64(choice, token)).drop("branch")
 
 
+def _tokens(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_numpy(zero_copy_only=False)), SKETCH_TYPE).reshape(-1, SKETCH_SIZE)
+
+
 def _token(sketch: Column, place: Column) -> Column:
     return F.substring(sketch, place * SKETCH_TYPE.itemsize + 1, SKETCH_TYPE.itemsize)

@@ -4,6 +4,9 @@ Documents with the same shingles are searched as one. The chosen-path search gat
 sets into clusters of likely partners, and within each cluster the similarities are computed
 exactly, tile by tile. Links are counted in the tasks and never listed, so a group of copies adds
 rows only in proportion to its size.
+
+Jaccard distance obeys the triangle inequality. So the sets that lie within half the allowed distance
+of a cluster's centre, its core, are all linked to each other, and those links are counted by a sum.
 """
 
 from collections.abc import Iterator
@@ -16,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from tremorline.llm.batches import sliced
+from tremorline.llm.batches import sliced, slices
 from tremorline.llm.chosen_path import candidate_edges, find_roots, in_node_order, plan_search, tile_pairs
 from tremorline.llm.columns import document_text, unpack_row, whole_row
-from tremorline.llm.shingles import shingle_sets, similarities, sketch
+from tremorline.llm.shingles import consensus, shingle_sets, similarities, similarity, sketch
+from tremorline.operators.dedup import top_per_key
 from tremorline.operators.graph import connected_components
 from tremorline.operators.joins import Lookup, lookup_join
 from tremorline.session import materialize
@@ -27,6 +31,10 @@ from tremorline.session import materialize
 SETS_PER_TILE = 512
 SHINGLES_PER_TILE = 500_000
 _SLICE_BYTES = 2 * 2**20
+# A cluster's centre is voted on by this many members. Any centre gives the same links, a good one more cheaply.
+_VOTERS = 9
+# Keeps rounding from admitting a set to the core that lies just outside it.
+_MARGIN = 1e-9
 
 
 class JoinSettings(NamedTuple):
@@ -101,7 +109,7 @@ def _sketch_texts(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _compare_exactly(members: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each member and pair of tiles: its ``n_links`` across the two, and a ``root`` that links lead it to."""
+    """Rows that add up to each member's ``n_links`` to other sets, each with a ``root`` that links lead it to."""
 
     def compare(tiles: pa.Table) -> pa.Table:
         tiles = in_node_order(tiles)
@@ -116,8 +124,45 @@ def _compare_exactly(members: DataFrame, texts: DataFrame, settings: JoinSetting
 
     node = members.schema["node"].dataType
     schema = StructType().add("node", node).add("set_hash", "binary").add("root", node).add("n_links", "long")
-    members = materialize(members)
-    tiles = F.ceil(F.greatest(F.count("*") / SETS_PER_TILE, F.sum("size") / SHINGLES_PER_TILE))
-    tiled = lookup_join(members.drop("size"), members.groupBy("cluster").agg(tiles.alias("tiles")), ["cluster"])
-    with_texts = lookup_join(texts, tiled, ["node"]).dropDuplicates(["node"])
-    return tile_pairs(with_texts, "cluster", F.col("tiles")).applyInArrow(compare, schema)
+    members = _mark_cores(materialize(lookup_join(texts, members, ["node"]).dropDuplicates(["node"])), settings)
+    is_core = F.col("is_core")
+    layouts = members.groupBy("cluster").agg(
+        _tiles_for(~is_core).alias("rim_tiles"),
+        _tiles_for(is_core).alias("core_tiles"),
+        F.min(F.when(is_core, F.col("node"))).alias("root"),
+        F.sum(F.when(is_core, F.col("copies"))).alias("in_core"),
+    )
+    members = lookup_join(members, layouts, ["cluster"])
+    counted = members.where(is_core).select("node", "set_hash", "root", F.col("in_core") - F.col("copies"))
+    tiles = tile_pairs(members.drop("root", "in_core"), "cluster", F.col("rim_tiles"), F.col("core_tiles"))
+    return tiles.applyInArrow(compare, schema).union(counted)
+
+
+def _mark_cores(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add ``is_core``. A cluster that fits one tile is compared in one step anyway, and needs no core."""
+    least = (1 + settings.threshold) / 2 + _MARGIN
+
+    def vote(voters: pa.Table) -> pa.Table:
+        centre = consensus(shingle_sets(voters["text"].combine_chunks(), settings.shingle_words))
+        return pa.table({"cluster": voters["cluster"][:1], "centre": [centre.tobytes()]})
+
+    @F.arrow_udf("boolean")
+    def is_central(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        sets = (shingles for part in slices(texts) for shingles in shingle_sets(texts[part], settings.shingle_words))
+        centre_sets = (np.frombuffer(centre.as_py(), np.uint64) for centre in centres)
+        return pa.array([found >= least for found in map(similarity, sets, centre_sets)], pa.bool_())
+
+    sizes = members.groupBy("cluster").agg(_tiles_for(F.lit(True)).alias("tiles"), F.count("*").alias("sets"))
+    crowd = lookup_join(members.select("cluster", "node", "text"), sizes.where("tiles > 1"), ["cluster"])
+    # Without this draw, every partition would send its own voters of a large cluster to one task.
+    drawn = crowd.where(F.pmod(F.xxhash64("node"), F.col("sets")) < 2 * _VOTERS)
+    voters = top_per_key(drawn, ["cluster"], ["node"], _VOTERS).groupBy("cluster")
+    centres = voters.applyInArrow(vote, StructType([members.schema["cluster"]]).add("centre", "binary"))
+    marks = lookup_join(crowd, centres, ["cluster"]).select("node", is_central("text", "centre").alias("is_core"))
+    return lookup_join(members, marks, ["node"], "left").fillna({"is_core": False})
+
+
+def _tiles_for(is_chosen: Column) -> Column:
+    """How many tiles the chosen members of a cluster fill."""
+    shingles = F.sum(F.when(is_chosen, F.col("size")))
+    return F.ceil(F.greatest(F.count_if(is_chosen) / SETS_PER_TILE, shingles / SHINGLES_PER_TILE))

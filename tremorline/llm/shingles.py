@@ -63,6 +63,18 @@ def similarities(sets: list[np.ndarray]) -> np.ndarray:
     return shared / (sizes[:, None] + sizes - shared)
 
 
+def consensus(sets: list[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets have. Edited copies of a text lie closer to this than to each other."""
+    shingles, owners = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * owners > len(sets)]
+
+
+def similarity(one: np.ndarray, other: np.ndarray) -> float:
+    """The exact Jaccard similarity of two sets, of which one may be empty."""
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return shared / (len(one) + len(other) - shared)
+
+
 def _sorted_set(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     is_first = np.ones(len(ordered), bool)
