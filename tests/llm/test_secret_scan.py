@@ -37,7 +37,7 @@ def assert_base_spans_are_the_plain_ones(spark, folder: str) -> None:
     found = {row.doc_id: row for row in document_secrets(spark, folder).collect()}
     for doc in read_rows(folder):
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(PLAIN_SHAPES)
             for match in re.finditer(pattern, doc["text"] or "")
             if len(match[group]) >= least
@@ -61,6 +61,14 @@ def test_base_spans_of_shapes_that_overlap_or_just_fail(spark, folder):
     assert_base_spans_are_the_plain_ones(spark, write_corpus(folder, documents=list(enumerate(texts))))
 
 
+def test_an_assignment_spans_its_keyword_but_is_judged_by_its_value(spark, folder):
+    # These credentials are made up for the test.
+    texts = ["😀 Api_Key = 'abcdef'", "password=abcde", f"token:{'0a' * 12}"]
+    found = document_secrets(spark, write_corpus(folder, documents=list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.spans for row in found] == ["assign:2:19", "", "assign:0:30,hex:6:30"]
+    assert all(row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest() for row in found)
+
+
 @pytest.mark.parametrize("encoding", ALPHABETS)
 @pytest.mark.parametrize("length", [20, 64])
 def test_p_values_of_random_keys_are_about_uniform(encoding, length):
@@ -94,4 +102,4 @@ def test_a_doubtful_token_is_judged_by_its_peers_of_the_same_length(spark):
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     docs = with_clashes(frame(spark, [(None, "secret=made-up"), (1, None), (1, None)]))
     found = find_secrets(docs).orderBy("doc_id").collect()
-    assert found == [(None, [("assign", 7, 14, None)]), (1, []), (1, [])]
+    assert found == [(None, [("assign", 0, 14, None)]), (1, []), (1, [])]
