@@ -77,6 +77,20 @@ def test_more_items_than_a_fit_takes_are_all_placed(spark, monkeypatch, set_opti
     assert sorted(row.id for row in packed) == list(range(200)) and sum(fills(packed, 100)) == sum(lengths)
 
 
+def test_more_leftovers_than_a_fit_takes_all_merge(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ITEMS_PER_FIT", 5)
+    lengths = [70] * 8 + [30] * 8 + [25] * 8
+    assert fills(pack_best_fit(items(spark, lengths, len(lengths)), capacity=100).collect(), 100) == [100] * 10
+
+
+def test_leftovers_pack_as_tightly_as_in_a_single_fit(spark, monkeypatch, set_option):
+    lengths = random.Random(0).choices(range(61), k=600)
+    at_once = fills(pack_best_fit(items(spark, lengths, 1), capacity=100).collect(), 100)
+    monkeypatch.setattr(packing, "ITEMS_PER_FIT", 1)
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    assert fills(pack_best_fit(items(spark, lengths, 4), capacity=100).collect(), 100) == at_once
+
+
 def test_null_lengths_ties_and_clashing_columns(spark):
     pieces = with_clashes(spark.createDataFrame([(None,), (0,), (5,), (5,), (5,)], "length int"))
     packed = pack_best_fit(pieces.withColumn("OFFSET", F.lit("old")), capacity=10)

@@ -6,13 +6,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorline.llm.columns import unpack_row, whole_row
 from tremorline.llm.tokens import plan_cutting
-from tremorline.operators.dedup import top_per_key
+from tremorline.operators.ordered import number_rows
 from tremorline.session import materialize
 
 NEARLY_FULL = 0.99
@@ -108,16 +108,28 @@ def _merge_leftovers(placed: DataFrame, capacity: int, nearly_full: float, fan_i
 
 
 def _merge_bins(bins: DataFrame, capacity: int) -> DataFrame:
-    """Pack each node's bins into ``host`` bins. Where one fit cannot take them all, the fullest are final."""
+    """Pack all of each node's bins into ``host`` bins, by one best fit however many they are.
 
-    def merge(items: pa.Table) -> pa.Table:
-        items = items.sort_by("bin")
-        host, shift, fill = _best_fit(items["fill"].to_numpy(), capacity)
-        hosts = items["bin"].take(host)
-        return pa.table({"node": items["node"], "bin": items["bin"], "host": hosts, "shift": shift, "fill": fill})
+    Bins of equal fill are interchangeable, so the task that plans a node needs only a count per fill.
+    """
 
-    emptiest = top_per_key(bins, ["node"], ["fill", "bin"], ITEMS_PER_FIT).groupBy("node")
-    return emptiest.applyInArrow(merge, "node bigint, bin bigint, host bigint, shift bigint, fill bigint")
+    def plan(node: tuple[pa.Scalar], counts: pa.Table) -> pa.Table:
+        runs = _best_fit_runs(zip(*(counts[name].to_pylist() for name in ("fill", "start", "stop"))), capacity)
+        return pa.Table.from_pylist([{"node": node[0].as_py(), **run} for run in runs])
+
+    numbered, _ = number_rows(bins, ["node", "fill", "bin"], "place")
+    counts = numbered.groupBy("node", "fill").agg(F.min("place").alias("start"), (F.max("place") + 1).alias("stop"))
+    schema = "node bigint, fill bigint, start bigint, stop bigint, slot bigint, each bigint"
+    runs = counts.groupBy("node").applyInArrow(plan, schema)
+    planned = numbered.join(runs, ["node", "fill"]).where("place >= start AND place < stop")
+    together = Window.partitionBy("node", "slot").orderBy(F.desc("fill"), "bin")
+    return planned.withColumn("slot", F.expr("slot + (place - start) div each")).select(
+        "node",
+        "bin",
+        F.first("bin").over(together).alias("host"),
+        (F.sum("fill").over(together) - F.col("fill")).alias("shift"),
+        F.sum("fill").over(Window.partitionBy("node", "slot")).alias("fill"),
+    )
 
 
 def _follow(moves: DataFrame, merged: DataFrame) -> DataFrame:
@@ -141,3 +153,23 @@ def _best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
         if room > size:
             insort(open_bins, (room - size, host))
     return hosts, offsets, np.bincount(hosts, sizes).astype(np.int64)[hosts]
+
+
+def _best_fit_runs(items: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[dict[str, int]]:
+    """Best-fit decreasing of items that are given as a ``fill`` and the numbers, ``start`` to ``stop``, that have it.
+
+    Each run of the result deals such a range out to the bins from ``slot`` on, ``each`` to a bin.
+    """
+    items = sorted(items, reverse=True)
+    open_bins = [(capacity, 0, sum(stop - start for _, start, stop in items))]
+    for fill, start, stop in items:
+        while start < stop:
+            room, slot, alike = open_bins.pop(bisect_left(open_bins, (fill,)))
+            each = min(room // fill, stop - start) if fill else stop - start
+            used = min(alike, (stop - start) // each)
+            yield {"fill": fill, "start": start, "stop": start + used * each, "slot": slot, "each": each}
+            start += used * each
+            if room > each * fill:
+                insort(open_bins, (room - each * fill, slot, used))
+            if alike > used:
+                insort(open_bins, (room, slot + used, alike - used))
