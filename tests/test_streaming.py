@@ -232,6 +232,15 @@ def test_a_batch_of_one_event_rewrites_one_partition(spark, folder, kind):
     assert len(files[0]) >= 3 and len({Path(path).parent for path in files[0] ^ files[1]}) == 1
 
 
+def test_latest_state_keeps_one_file_per_bucket(spark, folder):
+    messages = [message(offset, event(f"e{offset % 300}")) for offset in range(400)]
+    replay, monitor = Replay(frame(spark, "quake_messages", messages), "msg_offset"), LatestState(spark, folder)
+    while replay.deliver():
+        monitor.start(replay.stream, CATCH_UP).awaitTermination()
+        assert len(monitor.output.read().inputFiles()) == len(monitor.output.partitions()) == monitor.parallelism()
+    assert sorted(row.messages for row in monitor.read().collect()) == [1] * 200 + [2] * 100
+
+
 def test_hidden_rows_surface_when_newer_events_age_out(spark, folder):
     def stored(id, timestamp, minutes):
         return event(id, timestamp=timestamp, created_at=NOW + timedelta(minutes=minutes))

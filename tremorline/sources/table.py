@@ -107,14 +107,14 @@ class Table:
         Only the partitions that either lies in are read and rewritten.
         """
         if not self.exists():
-            return self.append(rows.hint("rebalance", *self._partition_by), batch)
+            return self.append(self._gathered(rows), batch)
         rows = materialize(rows)
         outdated = rows if outdated is None else outdated
         partition = F.concat_ws("/", *(F.concat(F.lit(f"{column}="), column) for column in self._partition_by))
         touched = rows.select(partition).union(outdated.select(partition)).distinct().collect()
         old = self.read([name for (name,) in touched if self._folder.exists(name)])
         unchanged = old.join(outdated.select(*key), list(key), "left_anti")
-        self.swap(old, rows.unionByName(unchanged).hint("rebalance", *self._partition_by), batch)
+        self.swap(old, self._gathered(rows.unionByName(unchanged)), batch)
 
     def compact(self) -> None:
         """Rewrite the table into few files. A stream may go on appending meanwhile."""
@@ -132,6 +132,13 @@ class Table:
     def save(self, rows: DataFrame, draft: Folder) -> None:
         rows.write.save(draft.path, self._format, "append", self._partition_by)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, or every task would write a file into every partition."""
+        # Spark ignores the hint without adaptive execution, which it turns off in the batches of a stateful stream.
+        if self._partition_by and rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+            return rows.repartition(*self._partition_by)
+        return rows.hint("rebalance", *self._partition_by)
+
     def _write(self, rows: DataFrame, replacing: list[str] | None, batch: Batch | None) -> None:
         if self.has(batch):
             return
