@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tests.builders import awkward_dataset, write_dataset
-from tremorline.operators import joins
+from tremorline.operators import event_groups, joins
 from tremorline.session import build_session
 
 
@@ -71,6 +71,14 @@ def many_partitions(set_option):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def small_tiles(set_option, monkeypatch):
+    """Make the neighbourhood searches of small inputs span many tiles, each with several chunks of events."""
+    monkeypatch.setattr(event_groups, "PROBES_PER_TILE", 50)
+    monkeypatch.setattr(event_groups, "EVENTS_PER_CHUNK", 60)
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
+
+
 @pytest.fixture
 def nothing_is_small(set_option, many_partitions, monkeypatch):
     """Send small inputs down the paths meant for large ones: no broadcasts, and salted hot keys."""

@@ -14,6 +14,7 @@ from tremorline.functions.geo import cartesian, has_position
 from tremorline.operators import event_groups
 from tremorline.operators.density import density_clusters
 from tremorline.operators.graph import connected_components, trace_roots
+from tremorline.operators.nested_boxes import unpack_counts
 from tremorline.plans.seismicity.aftershocks import aftershock_decay_fit, aftershock_summary, decay_fits
 from tremorline.plans.seismicity.clusters import epicentre_clusters
 from tremorline.plans.seismicity.triggers import aftershock_trees, catalog_decluster
@@ -108,6 +109,23 @@ def test_a_crowd_is_covered_by_far_fewer_groups_than_pairs(spark):
     assert pairs == math.comb(20_000, 2) and rows < pairs / 100
 
 
+def crowd_of(spark, count: int) -> event_groups.EventGroups:
+    """Equal events at one place, a second apart."""
+    alike = (f"3D AS {name}" for name in ("magnitude", "longitude", "latitude"))
+    crowd = spark.range(count).selectExpr("string(id) AS id", "id * 1000 AS timestamp", *alike)
+    return event_groups.EventGroups(event_groups.located_events(crowd))
+
+
+def test_predecessors_are_counted_across_chunks_into_a_few_bytes_per_bin(spark, small_tiles):
+    groups = crowd_of(spark, 500)
+    counted = groups.count_predecessors(groups.events, 50, 299_000, lambda _, lag, chord: (lag // 1e5).astype(int), 3)
+    (batch,), found = counted.orderBy("timestamp").toArrow().combine_chunks().to_batches(), np.zeros((500, 3))
+    rows, bins, counts = unpack_counts(batch)
+    found[rows, bins] = counts
+    assert (found == [np.bincount(np.arange(1, min(n, 299) + 1) // 100, minlength=3) for n in range(500)]).all()
+    assert batch.select(["bins", "counts"]).nbytes < 500 * 30
+
+
 def most_likely_exponent(delays: np.ndarray) -> float:
     def likelihood(p):
         return -p * np.log(delays + 0.02).mean() - math.log((7.02 ** (1 - p) - 0.02 ** (1 - p)) / (1 - p))

@@ -45,12 +45,6 @@ def chord_of_arc(arc_km: Column | float) -> Column | float:
     return 2 * EARTH_RADIUS_KM * sine(arc_km / (2 * EARTH_RADIUS_KM))
 
 
-def arc_of_chord(chord_km: Column) -> Column:
-    """The great-circle distance that a straight line spans."""
-    diameter = 2 * EARTH_RADIUS_KM
-    return F.asin(F.least(chord_km / diameter, F.lit(1.0))) * diameter
-
-
 def vector_length(component: str) -> Column:
     """The length of a vector given by one SQL expression, in which ``{axis}`` stands for each axis."""
     squares = (f"pow({component.format(axis=axis)}, 2)" for axis in AXES)

@@ -1,54 +1,55 @@
-"""Relating events to the events around them without comparing every pair.
+"""Relating events to the events around them without comparing every pair, and without shuffling any.
 
 A swarm can put a third of a catalogue within reach of itself, and then a join on nearby cells is
-quadratic. So events are sorted by place, magnitude and time and summarised in nested groups of 16,
-256 and so on. A search joins a probe to the widest groups near it, and opens a group only when its
-summary cannot decide for all its members. No event within reach is ever left out.
+quadratic. So probes are sorted by place and time and cut into tiles of equal count, and each event
+is sent to the tiles that it can reach. A task holds one tile and takes its events a chunk at a time.
+It summarises them in nested groups of 4, 16 and so on, and opens a group only when its summary
+cannot decide for all its members. No event within reach is ever left out.
 """
 
-from collections.abc import Callable
-from functools import partial, reduce
-from typing import NamedTuple
+import math
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tremorline.functions.events import MAGNITUDE_RANGE, has_magnitude
-from tremorline.functions.geo import AXES, cartesian, chord_of_arc, has_position, vector_length
-from tremorline.functions.numbers import floor_div
+from tremorline.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, chord_of_arc, has_position
+from tremorline.functions.numbers import INFINITY, truncating_div
 from tremorline.functions.time import has_event_time
 from tremorline.functions.zorder import z_order
-from tremorline.operators.grid import bounding_box, cube, gap_to_box, reach_over_box, with_cubes_near
+from tremorline.operators.grid import bounding_box, cube, gap_to_box, with_cubes_near
 from tremorline.operators.joins import Lookup
+from tremorline.operators.nested_boxes import (
+    BinRule,
+    MomentRule,
+    Span,
+    SpanRule,
+    add_predecessors,
+    cheapest,
+    compact_order,
+    pack_counts,
+    points_of,
+    tally,
+)
 from tremorline.operators.ordered import number_rows
-from tremorline.session import run_together, tuned
-
-FAN_OUT = 16
+from tremorline.session import tuned
+
+FAN_OUT = 4
+# What a task holds at a time. Tiles are smaller where each probe has a count per bin.
+PROBES_PER_TILE = 2**16
+COUNTS_PER_TILE = 2**25
+EVENTS_PER_CHUNK = 2**17
+STRONGEST_FIRST = (("magnitude", "descending"), ("timestamp", "ascending"), ("id", "ascending"))
 _POINT = ("id", "timestamp", "magnitude", *AXES)
-_CUBE_KM = 128.0
-# The sort order splits time four ways whenever it halves space, from 25 days and a cube down to one tick.
-_ORDER_LEVELS = 12
-_TICK_MS = 128
-
-
-class Span(NamedTuple):
-    """What holds for all members of a group, seen from a probe.
-
-    Distances are straight lines in km, and a lag is positive for an earlier member. ``strongest``
-    has the fields of an event and sorts by falling magnitude, then by time, then by id.
-    """
+_CUBE_KM = 256.0
+_ORDER_LEVELS = math.ceil(math.log2(2 * EARTH_RADIUS_KM / _CUBE_KM))
 
-    min_chord: Column
-    max_chord: Column
-    min_lag_ms: Column
-    max_lag_ms: Column
-    min_magnitude: Column
-    max_magnitude: Column
-    min_id: Column
-    strongest: Column
-
-
-SpanRule = Callable[[Span], Column]
+_Search = Callable[[pa.Table, Iterator[pa.Table]], Iterator[pa.Table]]
 
 
 def located_events(events: DataFrame, least_magnitude: float = MAGNITUDE_RANGE[0]) -> DataFrame:
@@ -58,117 +59,163 @@ def located_events(events: DataFrame, least_magnitude: float = MAGNITUDE_RANGE[0
 
 
 class EventGroups:
-    """Nested summaries of :func:`located_events`. Probes are taken from ``events``, which is evenly dealt out.
-
-    ``extras`` are further aggregates of each group that :meth:`cover` passes on. Events of one ``band``,
-    by default a whole magnitude, are grouped together.
-    """
-
-    def __init__(self, events: DataFrame, band: Column | None = None, **extras: Column):
-        spark = tuned(events.sparkSession)
-        self._extras = extras
-        steps = {f"_{axis}": F.floor(F.col(axis) / _CUBE_KM * 2**_ORDER_LEVELS) for axis in AXES}
-        keyed = events.withColumns({"_tick": floor_div("timestamp", _TICK_MS), **steps}).select(
-            *_POINT,
-            cube(_CUBE_KM).alias("cube"),
-            (F.floor("magnitude") if band is None else band).alias("band"),
-            floor_div("_tick", 4**_ORDER_LEVELS).alias("period"),
-            z_order(_ORDER_LEVELS, _tick=2, **dict.fromkeys(steps, 1)).alias("curve"),
-        )
-        self._sorted, _ = number_rows(keyed, ["cube", "band", "period", "curve", "id"], "place")
-        fullest = self._sorted.groupBy("cube").count().agg(F.max("count")).first()[0] or 0
-        self._levels = 1
-        while fullest > 2 * FAN_OUT ** (self._levels + 1):
-            self._levels += 1
-        self.tasks = max(self._sorted.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-        self.events = self._sorted.select(*_POINT).repartition(self.tasks, "id")
-
-    def best_match(self, probes: DataFrame, reach_km: Callable[[Column], Column], cost: SpanRule) -> DataFrame:
-        """The lowest ``cost`` of any event, per probe ``id`` that has a match.
-
-        ``cost`` gives the least that a member of a span can cost, or null if none can match, and is
-        exact for a single event. ``reach_km`` bounds the distance of a match by its magnitude.
+    """Searches among :func:`located_events`. Probes have the same columns as ``events``, and may have more."""
+
+    def __init__(self, events: DataFrame):
+        self.events = events.select(*_POINT)
+        cores = tuned(events.sparkSession).sparkContext.defaultParallelism
+        self._least_tiles = max(cores, math.ceil(self.events.count() / EVENTS_PER_CHUNK))
+
+    def best_match(
+        self,
+        probes: DataFrame,
+        reach_km: Callable[[Column], Column],
+        window_ms: Callable[[Column], Column],
+        cost: SpanRule,
+        ties: Sequence[tuple[str, str]] = (("id", "ascending"),),
+    ) -> DataFrame:
+        """Each probe with whether it is ``matched`` by an earlier event, and the ``match_id`` of the cheapest.
+
+        ``cost`` gives the least that a member of a span can cost, or infinity if none can match, and is
+        exact for a single event. ``reach_km`` and ``window_ms`` bound the distance and lag of a match by
+        its magnitude. Of equal costs, the first in the order of ``ties`` wins.
         """
-        bound, exact = cost(_group_span()), cost(_event_span())
-        pairs, finer_levels = self._start(probes, reach_km)
-        for parts in finer_levels:
-            possible = pairs.withColumn("bound", bound).where(F.isnotnull("bound"))
-            compared = possible.withColumn("best", F.min(exact).over(Window.partitionBy("id")))
-            pairs = _open(compared.where("best IS NULL OR bound <= best").drop("bound"), parts)
-        matches = pairs.withColumn("cost", exact).where("cost <= coalesce(best, cost)")
-        return matches.groupBy("id").agg(F.min("cost").alias("cost"))
-
-    def cover(self, probes: DataFrame, reach_km: float, may_match: SpanRule, is_alike: SpanRule) -> DataFrame:
+        fan_out = FAN_OUT
+
+        def search(tile: pa.Table, chunks: Iterator[pa.Table]) -> Iterator[pa.Table]:
+            events, chosen = tile.slice(0, 0), pa.nulls(len(tile), pa.int64())
+            for chunk in chunks:
+                events = pa.concat_tables([events.take(chosen.drop_null().unique()), chunk])
+                events = events.sort_by(list(ties), null_placement="at_start")
+                numbers = cheapest(points_of(tile), points_of(events), fan_out, cost)
+                chosen = pa.array(numbers, mask=numbers == len(events))
+            yield tile.append_column("matched", chosen.is_valid()).append_column("match_id", events["id"].take(chosen))
+
+        added = self.events.select(F.lit(True).alias("matched"), F.col("id").alias("match_id")).schema
+        return self._by_tile(probes, self.events, reach_km, (1, window_ms(F.col("magnitude"))), search, added)
+
+    def cover(
+        self,
+        probes: DataFrame,
+        reach_km: float,
+        may_match: SpanRule,
+        is_alike: SpanRule,
+        lags_ms: Sequence[float] = (-INFINITY, INFINITY),
+        mean_of: MomentRule | None = None,
+    ) -> DataFrame:
         """Each probe's matching events within reach, as a few disjoint groups.
 
-        A row has the group's number of ``events``, its ``strongest`` member and the extras, which
-        are null for a lone event. ``may_match`` is false when no member of a span matches, and is
-        exact for a single event. ``is_alike`` is true when all members match and the caller need
-        not tell them apart.
+        A row has the group's number of ``events``, its ``strongest`` member, which sorts by falling
+        magnitude, then by time, then by id, and the ``total`` of what ``mean_of`` averages. ``may_match``
+        is false when no member of a span matches, and is exact for a single event. ``is_alike`` is true
+        when all members match and the caller need not tell them apart. Matches have lags from the first
+        of ``lags_ms`` to the last, and a new group starts at each of those in between.
         """
-        group, event, reach = _group_span(), _event_span(), chord_of_arc(reach_km)
-        summary = [f"group.{name}" for name in ("strongest", "events", *self._extras)]
-        is_possible = may_match(group) & (group.min_chord <= reach)
-        is_settled = is_alike(group) & (group.max_chord <= reach)
-        pairs, finer_levels = self._start(probes, lambda _: F.lit(reach_km))
-        found = []
-        for parts in finer_levels:
-            found.append(pairs.where(is_possible & is_settled).select(*probes.columns, *summary))
-            pairs = _open(pairs.where(is_possible & ~is_settled), parts)
-        singles = pairs.where(may_match(event) & (event.min_chord <= reach))
-        found.append(singles.select(*probes.columns, "group.strongest", F.lit(1).alias("events")))
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), found)
-
-    def _start(self, probes: DataFrame, reach_km: Callable[[Column], Column]) -> tuple[DataFrame, list[Lookup]]:
-        """The probes paired with the widest groups that may reach them, and the levels that those open into."""
-        reach = reach_km(F.col("group.strongest.magnitude"))
-        widest = self._groups(self._levels).select("group")
-        by_cube = with_cubes_near(widest, _CUBE_KM, reach, "group.min_{axis}", "group.max_{axis}")
-        finer = [partial(Lookup, self._groups(level), ["cube", "parent"]) for level in reversed(range(self._levels))]
-        nearby, *finer_levels = run_together(probes.sparkSession, [partial(Lookup, by_cube, ["cube"]), *finer])
-        return nearby.join(probes.withColumn("cube", cube(_CUBE_KM))), finer_levels
-
-    def _groups(self, level: int) -> DataFrame:
-        """The ``group`` structs of a level by ``cube`` and ``parent``. Those of level 0 are single events."""
-        member = F.expr(f"struct(-magnitude AS rank, timestamp, id, magnitude, {', '.join(AXES)})")
-        numbered = self._sorted.withColumn("number", F.expr(f"place div {FAN_OUT**level}"))
-        if level == 0:
-            groups = numbered.select("cube", "number", member.alias("strongest"))
-        else:
-            groups = numbered.groupBy("cube", "number").agg(
-                F.min(member).alias("strongest"),
-                F.count("*").alias("events"),
-                F.min("id").alias("min_id"),
-                F.min("magnitude").alias("min_magnitude"),
-                F.min("timestamp").alias("first_ms"),
-                F.max("timestamp").alias("last_ms"),
-                *bounding_box(),
-                *(aggregate.alias(name) for name, aggregate in self._extras.items()),
-            )
-        return groups.selectExpr("cube", f"number div {FAN_OUT} AS parent", "struct(*) AS group")
-
-
-def _open(pairs: DataFrame, parts: Lookup) -> DataFrame:
-    """Replace the group of each pair by its parts."""
-    return parts.join(pairs.withColumns({"cube": F.col("group.cube"), "parent": F.col("group.number")}).drop("group"))
-
-
-def _group_span() -> Span:
-    return Span(
-        gap_to_box("group"),
-        reach_over_box("group"),
-        F.col("timestamp") - F.col("group.last_ms"),
-        F.col("timestamp") - F.col("group.first_ms"),
-        F.col("group.min_magnitude"),
-        F.col("group.strongest.magnitude"),
-        F.col("group.min_id"),
-        F.col("group.strongest"),
-    )
-
-
-def _event_span() -> Span:
-    """The span of just the strongest member of a group."""
-    event = F.col("group.strongest")
-    chord = vector_length("group.strongest.{axis} - {axis}")
-    lag = F.col("timestamp") - event["timestamp"]
-    return Span(chord, chord, lag, lag, event["magnitude"], event["magnitude"], event["id"], event)
+        fan_out, reach, edges = FAN_OUT, chord_of_arc(reach_km), np.array(lags_ms[1:-1])
+        shown = ["timestamp", "id", "magnitude"]
+
+        def is_possible(span: Span) -> np.ndarray:
+            return may_match(span) & (span.min_chord <= reach)
+
+        def is_settled(span: Span) -> np.ndarray:
+            in_one_range = np.digitize(span.min_lag_ms, edges) == np.digitize(span.max_lag_ms, edges)
+            return is_alike(span) & in_one_range & (span.max_chord <= reach)
+
+        def search(tile: pa.Table, chunks: Iterator[pa.Table]) -> Iterator[pa.Table]:
+            for chunk in chunks:
+                events = chunk.sort_by(list(STRONGEST_FIRST), null_placement="at_start")
+                points = points_of(tile), points_of(events)
+                probe, first, counts, totals = tally(*points, fan_out, is_possible, is_settled, edges, mean_of)
+                if len(probe):
+                    strongest = events.select(shown).take(first).to_struct_array()
+                    names = [*tile.column_names, "strongest", "events", "total"]
+                    yield pa.table([*tile.take(probe).columns, strongest, counts, totals], names)
+
+        added = StructType().add("strongest", self.events.select(shown).schema)
+        added = added.add("events", "long").add("total", "double")
+        found = self._by_tile(probes, self.events, lambda _: F.lit(reach_km), lags_ms, search, added)
+        return found.withColumn("strongest", F.struct((-F.col("strongest.magnitude")).alias("rank"), "strongest.*"))
+
+    def count_predecessors(
+        self, probes: DataFrame, reach_km: float, window_ms: int, bin_of: BinRule, bins: int
+    ) -> DataFrame:
+        """Each probe with the ``bins`` and ``counts`` of all earlier events within reach, for ``unpack_counts``."""
+        reach = chord_of_arc(reach_km)
+
+        def search(tile: pa.Table, chunks: Iterator[pa.Table]) -> Iterator[pa.Table]:
+            tile, counts = tile.take(compact_order(points_of(tile))), np.zeros((len(tile), bins), np.uint32)
+            for chunk in chunks:
+                add_predecessors(counts, points_of(tile), points_of(chunk), reach, window_ms, bin_of)
+            for name, values in pack_counts(counts).items():
+                tile = tile.append_column(name, values)
+            yield tile
+
+        events, added = self.events.drop("id"), StructType().add("bins", "binary").add("counts", "binary")
+        return self._by_tile(probes, events, lambda _: F.lit(reach_km), (1, window_ms), search, added, bins)
+
+    def _by_tile(
+        self,
+        probes: DataFrame,
+        events: DataFrame,
+        reach_km: Callable[[Column], Column],
+        lags_ms: Sequence[Column | float],
+        search: _Search,
+        added: StructType,
+        bins: int = 1,
+    ) -> DataFrame:
+        """Run a search once per tile of probes, on the events that can reach it. It gives the ``added`` columns."""
+        steps = {f"_{axis}": F.floor((F.col(axis) + EARTH_RADIUS_KM) / _CUBE_KM) for axis in AXES}
+        curve = z_order(_ORDER_LEVELS, **dict.fromkeys(steps, 1)).alias("curve")
+        keyed = probes.withColumns(steps).select(*probes.columns, curve)
+        numbered, count = number_rows(keyed, ["curve", "timestamp", "id"], "place")
+        size = min(count // self._least_tiles + 1, PROBES_PER_TILE, COUNTS_PER_TILE // bins)
+        tiled = numbered.withColumn("tile", truncating_div("place", size).cast("int"))
+
+        # A straight line is shorter than its arc, and a spare millisecond covers the rounding of a window.
+        is_near = gap_to_box("box") <= reach_km(F.col("magnitude"))
+        is_recent = F.col("box.min_timestamp") - F.col("timestamp") <= lags_ms[-1] + 1
+        is_due = F.col("box.max_timestamp") - F.col("timestamp") >= lags_ms[0]
+        boxes = Lookup(_boxes_by_cube(tiled, reach_km(F.lit(MAGNITUDE_RANGE[1]))), ["cube"])
+        sent = boxes.join(events.withColumn("cube", cube(_CUBE_KM))).where(is_near & is_recent & is_due)
+        both = tiled.select(*probes.columns, "tile", F.lit(False).alias("is_event")).unionByName(
+            sent.select(*events.columns, "tile", F.lit(True).alias("is_event")), allowMissingColumns=True
+        )
+        together = both.repartitionById(count // size + 1, F.col("tile")).sortWithinPartitions("is_event").drop("tile")
+        return together.mapInArrow(_in_chunks(search), StructType([*probes.schema, *added]).toNullable())
+
+
+def _boxes_by_cube(tiled: DataFrame, reach_km: Column) -> DataFrame:
+    """For each ``cube`` and ``tile``, a ``box`` in space and time around the tile's probes near the cube."""
+    times = F.min("timestamp").alias("min_timestamp"), F.max("timestamp").alias("max_timestamp")
+    parts = tiled.groupBy("tile", "curve").agg(*bounding_box(), *times)
+    sides = (f"{end}({end}_{name}) AS {end}_{name}" for name in (*AXES, "timestamp") for end in ("min", "max"))
+    near = with_cubes_near(parts, _CUBE_KM, reach_km, "min_{axis}", "max_{axis}")
+    return near.groupBy("cube", "tile").agg(F.struct(*map(F.expr, sides)).alias("box"))
+
+
+def _in_chunks(search: _Search) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task that reads a tile's probes, which come first, and then lets the search draw on its events."""
+    chunk_size = EVENTS_PER_CHUNK
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held = []
+        for batch in filter(len, batches):
+            held.append(batch.drop_columns("is_event"))
+            if sum(map(len, held)) >= chunk_size:
+                yield pa.Table.from_batches(held)
+                held = []
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        probes, events = [], []
+        for batch in batches:
+            probes.append(batch.slice(0, batch["is_event"].false_count).drop_columns("is_event"))
+            if len(probes[-1]) < len(batch):
+                events.append(batch.slice(len(probes[-1])))
+                break
+        if probes:
+            for found in search(pa.Table.from_batches(probes), chunks(chain(events, batches))):
+                yield from found.to_batches()
+
+    return run

@@ -40,10 +40,5 @@ def gap_to_box(box: str) -> Column:
     return vector_length(f"greatest({box}.min_{{axis}} - {{axis}}, {{axis}} - {box}.max_{{axis}}, 0)")
 
 
-def reach_over_box(box: str) -> Column:
-    """The straight-line distance from the row's point to the farthest corner of a struct's box."""
-    return vector_length(f"greatest({{axis}} - {box}.min_{{axis}}, {box}.max_{{axis}} - {{axis}})")
-
-
 def _cube_number(x: Column, y: Column, z: Column) -> Column:
     return (x * _CUBES_PER_AXIS + y) * _CUBES_PER_AXIS + z

@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.functions.events import has_magnitude
-from tremorline.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, has_position, vector_length
+from tremorline.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, has_position
 from tremorline.functions.numbers import clamp
 from tremorline.functions.time import DAY_MS, WEEK_MS, has_event_time
-from tremorline.operators.event_groups import EventGroups, Span, located_events
+from tremorline.operators.event_groups import EventGroups, located_events
+from tremorline.operators.nested_boxes import unpack_counts
 from tremorline.operators.search import in_time_range
-from tremorline.session import materialize
+from tremorline.session import scratch_folder
 from tremorline.sources.datasets import PERIOD_END, PERIOD_START, load
 
 # The magnitude from which a catalogue is taken to miss no event.
@@ -95,10 +96,12 @@ def fit_triggering(
     is_placed = F.coalesce(has_event_time() & has_position(), F.lit(False))
     is_fitted = F.coalesce(is_placed & in_time_range(start, end) & has_magnitude(completeness), F.lit(False))
     marked = events.withColumn("fitted", is_fitted)
-    parents = EventGroups(located_events(events, completeness), band=_magnitude_bin(F.col("magnitude"), completeness))
-    probes = marked.where(is_placed).withColumns(cartesian()).select(*_EVENT, *AXES).repartition(parents.tasks, "id")
-    causes = materialize(_possible_causes(probes, parents, completeness))
-    fitted = causes.where("fitted")
+    parents = EventGroups(located_events(events, completeness))
+    probes = marked.where(is_placed).withColumns(cartesian()).groupBy(*_EVENT, *AXES).agg(F.count("*").alias("copies"))
+    # Only the fitted events' counts are read more than once, so only they are kept, and compressed.
+    kept = f"{scratch_folder(events.sparkSession)}/causes"
+    _possible_causes(probes.where("fitted"), parents, completeness).write.parquet(kept, compression="zstd")
+    fitted = events.sparkSession.read.parquet(kept)
     exposure = _exposure(parents.events, start, end, completeness)
     cell_exposure = _CELL_AREAS_KM2 * ((end - start) / timedelta(days=1))
 
@@ -111,36 +114,26 @@ def fit_triggering(
         triggering = _most_likely(blame[:_TRIGGER_BINS].reshape(_SHAPE), exposure, triggering.alpha)
         passes, settled = passes + 1, bool(np.abs(blame - before).sum() <= 2 * tolerance * blame.sum())
     rates = np.concatenate([triggering.bin_rates(), blame[_TRIGGER_BINS:] / cell_exposure])
+    causes = fitted.unionByName(_possible_causes(probes.where("NOT fitted"), parents, completeness))
     scored = _score(causes, rates).unionByName(marked.where(~is_placed).select(*_EVENT), allowMissingColumns=True)
     return TriggeringFit(triggering, scored, passes, settled)
 
 
 def _possible_causes(probes: DataFrame, parents: EventGroups, completeness: float) -> DataFrame:
-    """One row per probe with its ``causes``: its background cell, and each bin of predecessors with their count."""
+    """One row per probe with its causes: its background ``cell``, and the ``bins`` and ``counts`` of predecessors."""
 
-    def trigger_bin(magnitude: Column, lag_ms: Column, distance_km: Column) -> Column:
-        lag_bin = _doubling_bin(lag_ms / DAY_MS, _LAG_EDGES_DAYS)
-        distance_bin = _doubling_bin(distance_km, _DISTANCE_EDGES_KM)
-        return (_magnitude_bin(magnitude, completeness) * _SHAPE[1] + lag_bin) * _SHAPE[2] + distance_bin
+    def doubling_bin(value: np.ndarray, first_edge: float) -> np.ndarray:
+        return 1 - np.frexp(first_edge / np.maximum(value, first_edge))[1]
 
-    def may_match(span: Span) -> Column:
-        return (span.max_lag_ms > 0) & (span.min_lag_ms <= WEEK_MS)
+    def trigger_bin(magnitude: np.ndarray, lag_ms: np.ndarray, distance_km: np.ndarray) -> np.ndarray:
+        magnitude_bin = np.minimum((magnitude - completeness) / _MAGNITUDE_STEP, _SHAPE[0] - 1).astype(np.int32)
+        lag_bin = doubling_bin(lag_ms, _LAG_EDGES_DAYS[1] * DAY_MS)
+        return (magnitude_bin * _SHAPE[1] + lag_bin) * _SHAPE[2] + doubling_bin(distance_km, _DISTANCE_EDGES_KM[1])
 
-    def is_alike(span: Span) -> Column:
-        """A group is counted whole only if all its members share one bin, so grouping never changes a count."""
-        lowest = trigger_bin(span.min_magnitude, span.min_lag_ms, span.min_chord)
-        highest = trigger_bin(span.max_magnitude, span.max_lag_ms, span.max_chord)
-        return (span.min_lag_ms > 0) & (span.max_lag_ms <= WEEK_MS) & (lowest == highest)
-
-    lag_ms, distance_km = F.col("timestamp") - F.col("strongest.timestamp"), vector_length("strongest.{axis} - {axis}")
-    cause = trigger_bin(F.col("strongest.magnitude"), lag_ms, distance_km).alias("cause")
     row = clamp(F.floor(F.degrees(F.atan2("z", F.hypot("x", "y"))) + 90), 0, 179)
     column = clamp(F.floor(F.degrees(F.atan2("y", "x")) + 180), 0, 359)
-
-    triggers = parents.cover(probes, REACH_KM, may_match, is_alike).select(*_EVENT, cause, "events")
-    background = probes.select(*_EVENT, row * 360 + column + _TRIGGER_BINS, F.lit(1))
-    counted = triggers.union(background).groupBy(*_EVENT, "cause").agg(F.sum("events").alias("count"))
-    return counted.groupBy(*_EVENT).agg(F.collect_list(F.struct("cause", "count")).alias("causes"))
+    counted = parents.count_predecessors(probes, REACH_KM, WEEK_MS, trigger_bin, _TRIGGER_BINS)
+    return counted.select(*_EVENT, "copies", (row * 360 + column + _TRIGGER_BINS).alias("cell"), "bins", "counts")
 
 
 def _exposure(parents: DataFrame, start: datetime, end: datetime, completeness: float) -> np.ndarray:
@@ -164,13 +157,14 @@ def _share_out(causes: DataFrame, rates: np.ndarray) -> np.ndarray:
     def sum_shares(batches):
         totals = np.zeros(len(rates))
         for batch in batches:
-            event = batch["causes"].value_parent_indices().to_numpy()
-            cause, count = (field.to_numpy() for field in batch["causes"].flatten().flatten())
-            added = rates[cause] * count
-            totals += np.bincount(cause, added / np.bincount(event, added)[event], len(rates))
+            event, cause, count = unpack_counts(batch)
+            cell, added = batch["cell"].to_numpy(), rates[cause] * count
+            whole = rates[cell] + np.bincount(event, added, len(batch))
+            totals += np.bincount(cause, added / whole[event], len(rates))
+            totals += np.bincount(cell, rates[cell] / whole, len(rates))
         yield pa.record_batch({"cause": np.flatnonzero(totals), "events": totals[totals != 0]})
 
-    shares = causes.select("causes").mapInArrow(sum_shares, "cause bigint, events double")
+    shares = causes.select("cell", "bins", "counts").mapInArrow(sum_shares, "cause bigint, events double")
     totals = shares.groupBy("cause").agg(F.sum("events").alias("events")).toArrow()
     return np.bincount(totals["cause"].to_numpy(), totals["events"].to_numpy(), len(rates))
 
@@ -178,14 +172,14 @@ def _share_out(causes: DataFrame, rates: np.ndarray) -> np.ndarray:
 def _score(causes: DataFrame, rates: np.ndarray) -> DataFrame:
     def sum_rates(batches):
         for batch in batches:
-            event = batch["causes"].value_parent_indices().to_numpy()
-            cause, count = (field.to_numpy() for field in batch["causes"].flatten().flatten())
-            scored = batch.drop_columns("causes")
-            for name, chosen in {"background": cause >= _TRIGGER_BINS, "triggered": cause < _TRIGGER_BINS}.items():
-                scored = scored.append_column(f"{name}_rate", np.bincount(event, rates[cause] * count * chosen))
+            event, cause, count = unpack_counts(batch)
+            triggered = np.bincount(event, rates[cause] * count, len(batch)).astype(float)
+            scored = batch.select(list(_EVENT))
+            for name, rate in {"background": rates[batch["cell"].to_numpy()], "triggered": triggered}.items():
+                scored = scored.append_column(f"{name}_rate", rate * batch["copies"].to_numpy())
             yield scored
 
-    schema = f"{causes.drop('causes').schema.toDDL()}, background_rate double, triggered_rate double"
+    schema = f"{causes.select(*_EVENT).schema.toDDL()}, background_rate double, triggered_rate double"
     share = F.coalesce(F.try_divide("triggered_rate", F.col("triggered_rate") + F.col("background_rate")), F.lit(0.0))
     return causes.mapInArrow(sum_rates, schema).withColumn("aftershock_probability", share)
 

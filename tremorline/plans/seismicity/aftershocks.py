@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ OMORI_C_DAYS = 0.02
 OMORI_P_RANGE = (0.2, 3.0)
 # When delays differ by no more than this share, four moments give the mean of their logarithms to 1e-9.
 _ALIKE_DELAYS = 0.035
+# The least lag of each phase of a sequence, followed by the greatest of the last.
+_PHASE_LAGS_MS = (-WEEK_MS, -DAY_MS, 0, 1, WEEK_MS)
 
 
 def sequence_summaries(events: DataFrame, least_magnitude: float = MAIN_SHOCK_MAGNITUDE) -> DataFrame:
@@ -23,13 +26,15 @@ def sequence_summaries(events: DataFrame, least_magnitude: float = MAIN_SHOCK_MA
     groups = EventGroups(located_events(events))
     shocks = groups.events.where(F.col("magnitude") >= least_magnitude)
 
-    def may_match(span: Span) -> Column:
-        return (span.min_magnitude < F.col("magnitude")) & (span.min_lag_ms <= WEEK_MS) & (span.max_lag_ms >= -WEEK_MS)
+    def may_match(span: Span) -> np.ndarray:
+        is_in_time = (span.min_lag_ms <= WEEK_MS) & (span.max_lag_ms >= -WEEK_MS)
+        return (span.min_magnitude < span.probe_magnitude) & is_in_time
 
-    def is_alike(span: Span) -> Column:
-        return (span.max_magnitude < F.col("magnitude")) & (_phase(span.min_lag_ms) == _phase(span.max_lag_ms))
+    def is_alike(span: Span) -> np.ndarray:
+        is_in_time = (span.max_lag_ms <= WEEK_MS) & (span.min_lag_ms >= -WEEK_MS)
+        return (span.max_magnitude < span.probe_magnitude) & is_in_time
 
-    near = groups.cover(shocks, SEQUENCE_RADIUS_KM, may_match, is_alike)
+    near = groups.cover(shocks, SEQUENCE_RADIUS_KM, may_match, is_alike, _PHASE_LAGS_MS)
     phased = near.withColumn("phase", _phase(F.col("timestamp") - F.col("strongest.timestamp")))
     is_after = F.col("phase").isin("first day", "later days")
     counted = {
@@ -52,29 +57,26 @@ def decay_fits(events: DataFrame, least_magnitude: float = MAIN_SHOCK_MAGNITUDE,
     The likelihood depends on the delays only through the mean of their logarithms, so that is all
     that is gathered per shock.
     """
-    moments = {"mean": F.avg, "deviation": F.stddev_pop, "skewness": F.skewness, "kurtosis": F.kurtosis}
-    groups = EventGroups(located_events(events), **{name: moment("timestamp") for name, moment in moments.items()})
+    groups = EventGroups(located_events(events))
     shocks = groups.events.where(F.col("magnitude") >= least_magnitude)
     offset_ms = OMORI_C_DAYS * DAY_MS
 
-    def may_match(span: Span) -> Column:
-        return (span.min_magnitude < F.col("magnitude")) & (span.min_lag_ms < 0) & (span.max_lag_ms >= -WEEK_MS)
+    def may_match(span: Span) -> np.ndarray:
+        return (span.min_magnitude < span.probe_magnitude) & (span.min_lag_ms < 0) & (span.max_lag_ms >= -WEEK_MS)
 
-    def is_alike(span: Span) -> Column:
-        all_match = (span.max_magnitude < F.col("magnitude")) & (span.max_lag_ms < 0) & (span.min_lag_ms >= -WEEK_MS)
+    def is_alike(span: Span) -> np.ndarray:
+        all_match = (span.max_magnitude < span.probe_magnitude) & (span.max_lag_ms < 0) & (span.min_lag_ms >= -WEEK_MS)
         return all_match & (span.max_lag_ms - span.min_lag_ms <= (offset_ms - span.max_lag_ms) * _ALIKE_DELAYS)
 
-    delay_ms = F.coalesce("mean", "strongest.timestamp") - F.col("timestamp") + offset_ms
-    ratio = F.col("deviation") / delay_ms
-    series = ratio * ratio * (-1 / 2 + ratio * (F.col("skewness") / 3 - ratio * (F.col("kurtosis") + 3) / 4))
-    log_delay = F.ln(delay_ms / DAY_MS) + F.coalesce(series, F.lit(0.0))
+    def mean_log_delay(mean: np.ndarray, second: np.ndarray, third: np.ndarray, fourth: np.ndarray) -> np.ndarray:
+        delay_ms = mean + offset_ms
+        series = (-second / 2 + (third / 3 - fourth / 4 / delay_ms) / delay_ms) / delay_ms**2
+        return np.log(delay_ms / DAY_MS) + series
+
     sequences = (
-        groups.cover(shocks, SEQUENCE_RADIUS_KM, may_match, is_alike)
+        groups.cover(shocks, SEQUENCE_RADIUS_KM, may_match, is_alike, (-WEEK_MS, -1), mean_log_delay)
         .groupBy("id", "magnitude")
-        .agg(
-            F.sum("events").alias("aftershocks"),
-            (F.sum(log_delay * F.col("events")) / F.sum("events")).alias("mean_log"),
-        )
+        .agg(F.sum("events").alias("aftershocks"), (F.sum("total") / F.sum("events")).alias("mean_log"))
     )
     fitted = sequences.where(F.col("aftershocks") >= least_events)
     return fitted.withColumn("decay_p", _most_likely_exponent(F.col("mean_log"))).drop("mean_log")

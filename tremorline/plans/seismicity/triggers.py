@@ -1,11 +1,12 @@
 """Which earlier event set off which: by magnitude-dependent windows, and by nearest neighbours."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.functions.geo import arc_of_chord, chord_of_arc
+from tremorline.functions.geo import EARTH_RADIUS_KM, chord_of_arc
 from tremorline.functions.time import DAY_MS, WEEK_MS
-from tremorline.operators.event_groups import EventGroups, Span, located_events
+from tremorline.operators.event_groups import STRONGEST_FIRST, EventGroups, Span, located_events
 from tremorline.operators.graph import trace_roots
 from tremorline.operators.joins import lookup_join
 from tremorline.session import materialize, scratch_folder
@@ -24,28 +25,38 @@ PROXIMITY_THRESHOLD = 1e-5
 TRIGGER_REACH_KM = 100.0
 LOCATION_ERROR_KM = 0.1
 _YEAR_MS = 365.25 * DAY_MS
+_DIAMETER_KM = 2 * EARTH_RADIUS_KM
 
 
 def decluster(events: DataFrame) -> DataFrame:
     """Mark as ``dependent`` each event in the window of an earlier, larger one; ``main_id`` is the strongest such."""
 
-    def reach_km(magnitude: Column) -> Column:
-        return _power_law(WINDOW_KM, magnitude)
+    def power_law(line: tuple[float, float], magnitude: Column | np.ndarray) -> Column | np.ndarray:
+        slope, intercept = line
+        return 10.0 ** (slope * magnitude + intercept)
 
-    def cost(span: Span) -> Column:
+    def reach_km(magnitude: Column | np.ndarray) -> Column | np.ndarray:
+        return power_law(WINDOW_KM, magnitude)
+
+    def window_ms(magnitude: Column) -> Column:
+        small, large = power_law(WINDOW_DAYS, magnitude), power_law(LARGE_WINDOW_DAYS, magnitude)
+        return F.when(magnitude < LARGE_MAGNITUDE, small).otherwise(large) * DAY_MS
+
+    def cost(span: Span) -> np.ndarray:
         # Windows are longest just below the magnitude at which the formula changes.
-        small_magnitude = F.least(span.max_magnitude, F.lit(LARGE_MAGNITUDE))
-        days = F.greatest(
-            F.when(span.min_magnitude < LARGE_MAGNITUDE, _power_law(WINDOW_DAYS, small_magnitude)),
-            F.when(span.max_magnitude >= LARGE_MAGNITUDE, _power_law(LARGE_WINDOW_DAYS, span.max_magnitude)),
+        small_magnitude = np.minimum(span.max_magnitude, LARGE_MAGNITUDE)
+        days = np.maximum(
+            (span.min_magnitude < LARGE_MAGNITUDE) * power_law(WINDOW_DAYS, small_magnitude),
+            (span.max_magnitude >= LARGE_MAGNITUDE) * power_law(LARGE_WINDOW_DAYS, span.max_magnitude),
         )
-        is_earlier_and_larger = (span.max_magnitude > F.col("magnitude")) & (span.max_lag_ms > 0)
-        is_in_reach = span.min_chord <= chord_of_arc(reach_km(span.max_magnitude))
-        return F.when(is_earlier_and_larger & is_in_reach & (span.min_lag_ms <= days * DAY_MS), span.strongest)
+        is_earlier_and_larger = (span.max_magnitude > span.probe_magnitude) & (span.max_lag_ms > 0)
+        is_in_reach = span.min_chord <= _DIAMETER_KM * np.sin(reach_km(span.max_magnitude) / _DIAMETER_KM)
+        is_in_window = is_earlier_and_larger & is_in_reach & (span.min_lag_ms <= days * DAY_MS)
+        return np.where(is_in_window, -span.max_magnitude, np.inf)
 
     groups = EventGroups(located_events(events))
-    marked = groups.events.join(groups.best_match(groups.events, reach_km, cost), "id", "left")
-    return marked.select("id", "magnitude", F.isnotnull("cost").alias("dependent"), F.col("cost.id").alias("main_id"))
+    marked = groups.best_match(groups.events, reach_km, window_ms, cost, STRONGEST_FIRST)
+    return marked.select("id", "magnitude", F.col("matched").alias("dependent"), F.col("match_id").alias("main_id"))
 
 
 def write_declustered(events: DataFrame, table: Table) -> DataFrame:
@@ -57,27 +68,23 @@ def write_declustered(events: DataFrame, table: Table) -> DataFrame:
 
 def trigger_trees(events: DataFrame, least_magnitude: float = 2.0) -> DataFrame:
     """Link each event to its closest predecessor of the past week, if close enough, and trace the cascades."""
+    reach = chord_of_arc(TRIGGER_REACH_KM)
 
-    def cost(span: Span) -> Column:
-        years = F.greatest(span.min_lag_ms, F.lit(1)) / _YEAR_MS
-        km = F.greatest(arc_of_chord(span.min_chord), F.lit(LOCATION_ERROR_KM))
-        proximity = years * F.pow(km, FRACTAL_DIMENSION) * F.pow(10.0, -span.max_magnitude)
+    def cost(span: Span) -> np.ndarray:
+        years = np.maximum(span.min_lag_ms, 1) / _YEAR_MS
+        km = np.maximum(np.arcsin(np.minimum(span.min_chord / _DIAMETER_KM, 1)) * _DIAMETER_KM, LOCATION_ERROR_KM)
+        proximity = years * km**FRACTAL_DIMENSION * 10.0**-span.max_magnitude
         is_recent = (span.max_lag_ms > 0) & (span.min_lag_ms <= WEEK_MS)
-        is_close = (span.min_chord <= chord_of_arc(TRIGGER_REACH_KM)) & (proximity < PROXIMITY_THRESHOLD)
-        return F.when(is_recent & is_close, F.struct(proximity.alias("proximity"), span.min_id.alias("id")))
+        is_close = (span.min_chord <= reach) & (proximity < PROXIMITY_THRESHOLD)
+        return np.where(is_recent & is_close, proximity, np.inf)
 
     groups = EventGroups(located_events(events, least_magnitude))
-    closest = groups.best_match(groups.events, lambda _: F.lit(TRIGGER_REACH_KM), cost)
-    traced = trace_roots(groups.events.join(closest, "id", "left").select("id", F.col("cost.id").alias("parent_id")))
+    closest = groups.best_match(groups.events, lambda _: F.lit(TRIGGER_REACH_KM), lambda _: F.lit(WEEK_MS), cost)
+    traced = trace_roots(closest.select("id", F.col("match_id").alias("parent_id")))
     sizes = traced.groupBy("root_id").agg(F.count("*").alias("tree_size"))
     return lookup_join(traced, sizes, ["root_id"]).select(*traced.columns, "tree_size")
 
 
-def _power_law(line: tuple[float, float], magnitude: Column) -> Column:
-    slope, intercept = line
-    return F.pow(10.0, slope * magnitude + intercept)
-
-
 def catalog_decluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the declustered catalogue, and tell for each event whether it depends on another."""
     return write_declustered(load(spark, data_dir, "earthquakes"), Table(spark, f"{scratch_folder(spark)}/declustered"))
