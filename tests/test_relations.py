@@ -2,19 +2,21 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NOW_MS, event, frame, write_dataset
-from tests.comparison import assert_same_rows, distances_km, run_sql, unit_vectors
+from tests.comparison import assert_same_rows, distances_km, plan_of, run_sql, unit_vectors
 from tremorline.expected import expected_sql
 from tremorline.functions.geo import cartesian, has_position
 from tremorline.operators import event_groups
 from tremorline.operators.density import density_clusters
 from tremorline.operators.graph import connected_components, trace_roots
 from tremorline.operators.nested_boxes import unpack_counts
+from tremorline.plans.seismicity import triggers
 from tremorline.plans.seismicity.aftershocks import aftershock_decay_fit, aftershock_summary, decay_fits
 from tremorline.plans.seismicity.clusters import epicentre_clusters
 from tremorline.plans.seismicity.triggers import aftershock_trees, catalog_decluster
@@ -126,6 +128,17 @@ def test_predecessors_are_counted_across_chunks_into_a_few_bytes_per_bin(spark,
     assert batch.select(["bins", "counts"]).nbytes < 500 * 30
 
 
+def sorting_steps(rows) -> list[str]:
+    return re.findall(r"^\(\d+\) (SortMergeJoin|Window)\b", plan_of(rows), re.MULTILINE)
+
+
+def test_parents_are_found_across_tiles_without_sorting_pairs(spark, awkward_dir, small_tiles, monkeypatch):
+    links = []
+    monkeypatch.setattr(triggers, "trace_roots", lambda parents: links.append(parents) or trace_roots(parents))
+    assert_same_rows(aftershock_trees(spark, awkward_dir), run_sql(expected_sql("aftershock_trees"), awkward_dir))
+    assert list(map(sorting_steps, links)) == [[]]
+
+
 def most_likely_exponent(delays: np.ndarray) -> float:
     def likelihood(p):
         return -p * np.log(delays + 0.02).mean() - math.log((7.02 ** (1 - p) - 0.02 ** (1 - p)) / (1 - p))
