@@ -139,6 +139,12 @@ def test_parents_are_found_across_tiles_without_sorting_pairs(spark, awkward_dir
     assert list(map(sorting_steps, links)) == [[]]
 
 
+def test_main_shocks_are_found_across_tiles_without_sorting_pairs(spark, awkward_dir, small_tiles):
+    verdicts = triggers.decluster(load(spark, awkward_dir, "earthquakes"))
+    assert sorting_steps(verdicts) == []
+    assert_same_rows(verdicts, run_sql(expected_sql("catalog_decluster"), awkward_dir))
+
+
 def most_likely_exponent(delays: np.ndarray) -> float:
     def likelihood(p):
         return -p * np.log(delays + 0.02).mean() - math.log((7.02 ** (1 - p) - 0.02 ** (1 - p)) / (1 - p))
