@@ -241,6 +241,14 @@ def test_latest_state_keeps_one_file_per_bucket(spark, folder):
     assert sorted(row.messages for row in monitor.read().collect()) == [1] * 200 + [2] * 100
 
 
+def test_sliding_summary_keeps_one_file_per_day(spark, folder):
+    rows = [event(f"{n}", timestamp=NOW_MS - n % 90 * HOUR_MS, created_at=NOW + timedelta(n)) for n in range(200)]
+    replay, monitor = Replay(frame(spark, "earthquakes", rows), "created_at"), SlidingSummary(spark, folder)
+    replay.run(lambda stream: monitor.start(stream, CATCH_UP))
+    assert len(monitor.output.read().inputFiles()) == len(monitor.output.partitions()) == 5
+    assert sum(row.events for row in monitor.read().collect()) == 6 * 200
+
+
 def test_hidden_rows_surface_when_newer_events_age_out(spark, folder):
     def stored(id, timestamp, minutes):
         return event(id, timestamp=timestamp, created_at=NOW + timedelta(minutes=minutes))
