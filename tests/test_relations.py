@@ -145,6 +145,26 @@ def test_main_shocks_are_found_across_tiles_without_sorting_pairs(spark, awkward
     assert_same_rows(verdicts, run_sql(expected_sql("catalog_decluster"), awkward_dir))
 
 
+@pytest.mark.parametrize("query", [aftershock_summary, aftershock_decay_fit])
+def test_sequences_do_not_depend_on_tiles_and_chunks(spark, awkward_dir, request, query):
+    whole = query(spark, awkward_dir).toArrow()
+    request.getfixturevalue("small_tiles")
+    assert_same_rows(query(spark, awkward_dir), whole)
+
+
+def test_a_cover_leaves_its_task_as_one_row_per_probe(spark):
+    groups = crowd_of(spark, 5_000)
+    earlier = groups.cover(
+        groups.events,
+        50,
+        lambda span: span.max_lag_ms > 0,
+        lambda span: span.min_lag_ms > 0,
+        mean_of=lambda mean, variance, *_: variance == 0,
+    )
+    rows, pairs, singles = earlier.agg(F.count("*"), F.sum("events"), F.sum("total")).first()
+    assert (rows, pairs) == (4_999, math.comb(5_000, 2)) and singles < pairs / 100
+
+
 def most_likely_exponent(delays: np.ndarray) -> float:
     def likelihood(p):
         return -p * np.log(delays + 0.02).mean() - math.log((7.02 ** (1 - p) - 0.02 ** (1 - p)) / (1 - p))
