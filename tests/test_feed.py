@@ -108,6 +108,16 @@ def test_every_failed_poll_keeps_its_cause(spark, folder):
     assert polls[0].error is None and len({row.error for row in polls}) == 7 and "No such file" in polls[4].error
 
 
+def test_a_task_holds_only_a_few_fetched_documents_at_a_time(spark, folder, monkeypatch):
+    document = Path(folder, "large")
+    document.write_text(body := json.dumps({"title": "x" * 400_000}))
+    polls, tasks = spark.range(20, numPartitions=1).selectExpr("id", f"'{document.as_uri()}' AS address"), []
+    assert fetch_polls(polls).collect() == [(id, body, None, None) for id in range(20)]
+    monkeypatch.setattr(type(polls), "mapInArrow", lambda _, task, schema: tasks.append(task))
+    fetch_polls(polls)
+    assert [len(batch) for task in tasks for batch in task(polls.toArrow().to_batches())] == [3] * 6 + [2]
+
+
 def test_rejects_keep_their_json_and_are_set_aside_once(spark, folder):
     rejects = [None, "text", {"id": "a", "geometry": None}]
     quarantine = Table(spark, folder)

@@ -3,13 +3,18 @@
 import json
 import logging
 import urllib.request
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from http.client import HTTPException
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 REQUEST_TIMEOUT_SECONDS = 30
+# Spark sizes a batch by its short addresses, so a task hands its answers on whenever it holds this much text.
+HELD_CHARACTERS = 2**20
+_ANSWER = ("body", "failure", "error")
 
 
 def fetch_polls(polls: DataFrame, timeout: float = REQUEST_TIMEOUT_SECONDS) -> DataFrame:
@@ -40,8 +45,21 @@ def fetch_polls(polls: DataFrame, timeout: float = REQUEST_TIMEOUT_SECONDS) -> D
             logging.getLogger("tremorline").warning("The poll of %s failed: %s", address, error)
         return body, failure, error
 
-    answer = F.udf(fetch, "body string, failure string, error string", useArrow=True).asNondeterministic()
-    return polls.withColumn("answer", answer("address")).select(*polls.drop("address").columns, "answer.*")
+    def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers, held = [], 0
+            for done, address in enumerate(batch["address"].to_pylist(), 1):
+                answers.append(fetch(address))
+                held += len(answers[-1][0] or "")
+                if held >= HELD_CHARACTERS or done == len(batch):
+                    answered = batch[done - len(answers) : done].drop_columns("address")
+                    for name, values in zip(_ANSWER, zip(*answers)):
+                        answered = answered.append_column(name, pa.array(values, batch["address"].type))
+                    yield answered
+                    answers, held = [], 0
+
+    schema = StructType([*polls.drop("address").schema, *(StructField(name, StringType()) for name in _ANSWER)])
+    return polls.withColumn("address", F.col("address").cast("string")).mapInArrow(fetch_all, schema)
 
 
 def poll_feeds(spark: SparkSession, urls: Sequence[str], timeout: float = REQUEST_TIMEOUT_SECONDS) -> DataFrame:
