@@ -165,6 +165,16 @@ def test_a_cover_leaves_its_task_as_one_row_per_probe(spark):
     assert (rows, pairs) == (4_999, math.comb(5_000, 2)) and singles < pairs / 100
 
 
+def test_a_cover_knows_four_moments_of_its_groups_delays(spark):
+    def mean_fourth_power(mean, second, third, fourth):
+        return mean**4 + 6 * mean**2 * second + 4 * mean * third + fourth
+
+    rows = [event(f"{n}", timestamp=n * n) for n in range(50)]
+    groups = event_groups.EventGroups(event_groups.located_events(frame(spark, "earthquakes", rows)))
+    whole = groups.cover(groups.events.where("id = '0'"), 50, lambda _: True, lambda _: True, mean_of=mean_fourth_power)
+    assert [row.total for row in whole.collect()] == [pytest.approx(sum(n**8 for n in range(50)), rel=1e-12)]
+
+
 def most_likely_exponent(delays: np.ndarray) -> float:
     def likelihood(p):
         return -p * np.log(delays + 0.02).mean() - math.log((7.02 ** (1 - p) - 0.02 ** (1 - p)) / (1 - p))

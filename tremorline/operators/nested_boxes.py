@@ -192,7 +192,7 @@ def _levels(events: np.ndarray, fan_out: int) -> list[_Level]:
         starts = np.arange(0, len(order), fan_out ** len(levels))
         sizes = np.diff(starts, append=len(order))
         mean = np.add.reduceat(ordered[_TIME], starts) / sizes
-        powers = np.cumprod([ordered[_TIME] - mean.repeat(sizes)] * 3, 0)
+        powers = np.cumprod([ordered[_TIME] - mean.repeat(sizes)] * 4, 0)[1:]
         moments = np.vstack([mean, np.add.reduceat(powers, starts, 1) / sizes])
         low, high = np.minimum.reduceat(ordered, starts, 1), np.maximum.reduceat(ordered, starts, 1)
         first, strongest = np.minimum.reduceat(order, starts), by_strength[np.minimum.reduceat(ranks, starts)]
