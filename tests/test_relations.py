@@ -12,7 +12,7 @@ from tests.builders import NOW_MS, event, frame, write_dataset
 from tests.comparison import assert_same_rows, distances_km, plan_of, run_sql, unit_vectors
 from tremorline.expected import expected_sql
 from tremorline.functions.geo import cartesian, has_position
-from tremorline.operators import event_groups
+from tremorline.operators import event_groups, graph
 from tremorline.operators.density import density_clusters
 from tremorline.operators.graph import connected_components, trace_roots
 from tremorline.operators.nested_boxes import unpack_counts
@@ -93,6 +93,25 @@ def test_roots_of_long_chains(spark):
     ]
 
 
+def test_deep_trees_are_written_out_about_once(spark, monkeypatch):
+    written, materialize = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
+    chain = spark.range(0, 5_000, 1, 4).withColumn("parent_id", F.when(F.col("id") > 0, F.col("id") - 1))
+    assert sorted(trace_roots(chain).collect()) == [(id, id - 1 if id else None, 0, id) for id in range(5_000)]
+    assert sum(rows.count() for rows in written) < 5_100
+
+
+def test_roots_of_a_forest_scattered_over_tasks_and_blocks(spark, set_option, monkeypatch):
+    monkeypatch.setattr(graph, "LINKS_PER_BLOCK", 50)
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    draw, expected = random.Random(2), [("", None, "", 0)]
+    for id in map(str, range(400)):
+        parent, _, root, generation = draw.choice(expected[-8:])
+        expected.append((id, None, id, 0) if draw.random() < 0.05 else (id, parent, root, generation + 1))
+    links = spark.createDataFrame([row[:2] for row in draw.sample(expected, 401)], "id string, parent_id string")
+    assert sorted(trace_roots(links.repartition(3)).collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize("query", [aftershock_summary, catalog_decluster, aftershock_trees])
 def test_deeply_nested_groups_give_the_same_answers(spark, awkward_dir, monkeypatch, query):
     monkeypatch.setattr(event_groups, "FAN_OUT", 3)
@@ -145,6 +164,27 @@ def test_main_shocks_are_found_across_tiles_without_sorting_pairs(spark, awkward
     assert_same_rows(verdicts, run_sql(expected_sql("catalog_decluster"), awkward_dir))
 
 
+def assert_a_swarm_is_sent_a_few_times(spark, folder, monkeypatch, query) -> None:
+    """Within one week, the swarm fills 24 tiles. Its stragglers need events that the first pass holds back."""
+    draw, rows = random.Random(5), []
+    for number in range(1_200):
+        degrees = 0.6 if number % 40 == 0 else 0.001
+        place = {"longitude": 20 + draw.gauss(0, degrees), "latitude": 10 + draw.gauss(0, degrees)}
+        timestamp, magnitude = NOW_MS + draw.randrange(5_000) * 60_000, round(3 + draw.expovariate(2.3), 2)
+        rows.append(event(f"e{number}", timestamp=timestamp, magnitude=magnitude, **place))
+    write_dataset(folder, earthquakes=rows)
+    sent, kind = [], type(spark.range(0))
+    send = kind.repartitionById
+    monkeypatch.setattr(kind, "repartitionById", lambda rows, *to: sent.append(rows) or send(rows, *to))
+    assert_same_rows(query(spark, folder), run_sql(expected_sql(query.__name__), folder))
+    assert sum(part.where("is_event").count() for part in sent) < 5 * len(rows)
+    assert len(sent) > 1 and not any(map(sorting_steps, sent))
+
+
+def test_the_parents_in_a_swarm_are_not_sent_to_every_later_tile(spark, folder, small_tiles, monkeypatch):
+    assert_a_swarm_is_sent_a_few_times(spark, folder, monkeypatch, aftershock_trees)
+
+
 @pytest.mark.parametrize("query", [aftershock_summary, aftershock_decay_fit])
 def test_sequences_do_not_depend_on_tiles_and_chunks(spark, awkward_dir, request, query):
     whole = query(spark, awkward_dir).toArrow()

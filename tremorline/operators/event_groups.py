@@ -4,16 +4,18 @@ A swarm can put a third of a catalogue within reach of itself, and then a join o
 quadratic. So probes are sorted by place and time and cut into tiles of equal count, and each event
 is sent to the tiles that it can reach. A task holds one tile and takes its events a chunk at a time.
 It summarises them in nested groups of 4, 16 and so on, and opens a group only when its summary
-cannot decide for all its members. No event within reach is ever left out.
+cannot decide for all its members. No event that could change an answer is ever left out.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +24,7 @@ from tremorline.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, chord_of_
 from tremorline.functions.numbers import INFINITY, truncating_div
 from tremorline.functions.time import has_event_time
 from tremorline.functions.zorder import z_order
-from tremorline.operators.grid import bounding_box, cube, gap_to_box, with_cubes_near
+from tremorline.operators.grid import bounding_box, cube, with_cubes_near
 from tremorline.operators.joins import Lookup
 from tremorline.operators.nested_boxes import (
     BinRule,
@@ -37,7 +39,7 @@ from tremorline.operators.nested_boxes import (
     tally,
 )
 from tremorline.operators.ordered import number_rows
-from tremorline.session import tuned
+from tremorline.session import materialize, tuned
 
 FAN_OUT = 4
 # What a task holds at a time. Tiles are smaller where each probe has a count per bin.
@@ -48,6 +50,9 @@ STRONGEST_FIRST = (("magnitude", "descending"), ("timestamp", "ascending"), ("id
 _POINT = ("id", "timestamp", "magnitude", *AXES)
 _CUBE_KM = 256.0
 _ORDER_LEVELS = math.ceil(math.log2(2 * EARTH_RADIUS_KM / _CUBE_KM))
+# Each pass of a search for the best match allows a tile so many times more events than the one before.
+_PASS_GROWTH = 8
+_SAMPLES_PER_TILE = 256
 
 _Search = Callable[[pa.Table, Iterator[pa.Table]], Iterator[pa.Table]]
 
@@ -73,26 +78,37 @@ class EventGroups:
         window_ms: Callable[[Column], Column],
         cost: SpanRule,
         ties: Sequence[tuple[str, str]] = (("id", "ascending"),),
+        least_cost: Callable[[Column, Column, Column], Column] = lambda *_: F.lit(-INFINITY),
     ) -> DataFrame:
         """Each probe with whether it is ``matched`` by an earlier event, and the ``match_id`` of the cheapest.
 
         ``cost`` gives the least that a member of a span can cost, or infinity if none can match, and is
         exact for a single event. ``reach_km`` and ``window_ms`` bound the distance and lag of a match by
-        its magnitude. Of equal costs, the first in the order of ``ties`` wins.
-        """
-        fan_out = FAN_OUT
-
-        def search(tile: pa.Table, chunks: Iterator[pa.Table]) -> Iterator[pa.Table]:
-            events, chosen = tile.slice(0, 0), pa.nulls(len(tile), pa.int64())
-            for chunk in chunks:
-                events = pa.concat_tables([events.take(chosen.drop_null().unique()), chunk])
-                events = events.sort_by(list(ties), null_placement="at_start")
-                numbers = cheapest(points_of(tile), points_of(events), fan_out, cost)
-                chosen = pa.array(numbers, mask=numbers == len(events))
-            yield tile.append_column("matched", chosen.is_valid()).append_column("match_id", events["id"].take(chosen))
+        its magnitude. Of equal costs, the first in the order of ``ties`` wins. The result is materialized.
 
-        added = self.events.select(F.lit(True).alias("matched"), F.col("id").alias("match_id")).schema
-        return self._by_tile(probes, self.events, reach_km, (1, window_ms(F.col("magnitude"))), search, added)
+        ``least_cost`` bounds the cost from below by a magnitude, a least lag and a least distance. A swarm
+        fills many tiles within one window, so each gets only the most promising of the events before its
+        time. The probes for which another could still win are searched again, in fewer tiles with more events.
+        """
+        lag = F.col("box.min_timestamp") - F.col("timestamp")
+        bound = F.when(lag > 0, least_cost(F.col("magnitude"), lag, _gap(F.col("box")))).otherwise(-INFINITY)
+        search, lags_ms = _cheapest_search(cost, ties), (1, window_ms(F.col("magnitude")))
+        added = StructType().add("matched", "boolean").add("match_id", self.events.schema["id"].dataType)
+        added = added.add("_cost", "double")
+        is_complete = F.col("_ceiling").isNull()
+        is_settled = is_complete | (F.col("_cost") <= F.col("_ceiling"))
+        answers, least_tiles, allowance = [], self._least_tiles, PROBES_PER_TILE // 2
+        while not answers or not probes.isEmpty():
+            tiled, tiles = _tiled(probes, least_tiles, PROBES_PER_TILE)
+            offers = _offered(self.events, tiled, reach_km, lags_ms).withColumn("_bound", bound)
+            ceilings = Lookup(_ceilings(offers, allowance), ["tile"])
+            sent = ceilings.join(offers, "left").where(is_complete | (F.col("_bound") <= F.col("_ceiling")))
+            asking = ceilings.join(tiled, "left").select(*probes.columns, "_ceiling", "tile")
+            found = materialize(_searched(asking, sent.select(*_POINT, "tile"), tiles, search, added))
+            answers.append(found.where(is_settled).drop("_ceiling", "_cost"))
+            probes = found.where(~is_settled).select(*probes.columns)
+            least_tiles, allowance = math.ceil(least_tiles / _PASS_GROWTH), allowance * _PASS_GROWTH
+        return reduce(lambda rows, more: rows.union(more), answers)
 
     def cover(
         self,
@@ -164,33 +180,98 @@ class EventGroups:
         bins: int = 1,
     ) -> DataFrame:
         """Run a search once per tile of probes, on the events that can reach it. It gives the ``added`` columns."""
-        steps = {f"_{axis}": F.floor((F.col(axis) + EARTH_RADIUS_KM) / _CUBE_KM) for axis in AXES}
-        curve = z_order(_ORDER_LEVELS, **dict.fromkeys(steps, 1)).alias("curve")
-        keyed = probes.withColumns(steps).select(*probes.columns, curve)
-        numbered, count = number_rows(keyed, ["curve", "timestamp", "id"], "place")
-        size = min(count // self._least_tiles + 1, PROBES_PER_TILE, COUNTS_PER_TILE // bins)
-        tiled = numbered.withColumn("tile", truncating_div("place", size).cast("int"))
+        tiled, tiles = _tiled(probes, self._least_tiles, min(PROBES_PER_TILE, COUNTS_PER_TILE // bins))
+        sent = _offered(events, tiled, reach_km, lags_ms).select(*events.columns, "tile")
+        return _searched(tiled.select(*probes.columns, "tile"), sent, tiles, search, added)
+
 
+def _tiled(probes: DataFrame, least_tiles: int, most_probes: int) -> tuple[DataFrame, int]:
+    """The probes with their ``tile`` and their cube's place on the ``curve``, and the number of tiles."""
+    steps = {f"_{axis}": F.floor((F.col(axis) + EARTH_RADIUS_KM) / _CUBE_KM) for axis in AXES}
+    curve = z_order(_ORDER_LEVELS, **dict.fromkeys(steps, 1)).alias("curve")
+    keyed = probes.withColumns(steps).select(*probes.columns, curve)
+    numbered, count = number_rows(keyed, ["curve", "timestamp", "id"], "place")
+    size = min(count // least_tiles + 1, most_probes)
+    return numbered.withColumn("tile", truncating_div("place", size).cast("int")), count // size + 1
+
+
+def _offered(
+    events: DataFrame, tiled: DataFrame, reach_km: Callable[[Column], Column], lags_ms: Sequence[Column | float]
+) -> DataFrame:
+    """Each event once per ``tile`` that it can reach, with the ``box`` of that tile's probes around it."""
+
+    def reaches(box: Column) -> Column:
         # A straight line is shorter than its arc, and a spare millisecond covers the rounding of a window.
-        is_near = gap_to_box("box") <= reach_km(F.col("magnitude"))
-        is_recent = F.col("box.min_timestamp") - F.col("timestamp") <= lags_ms[-1] + 1
-        is_due = F.col("box.max_timestamp") - F.col("timestamp") >= lags_ms[0]
-        boxes = Lookup(_boxes_by_cube(tiled, reach_km(F.lit(MAGNITUDE_RANGE[1]))), ["cube"])
-        sent = boxes.join(events.withColumn("cube", cube(_CUBE_KM))).where(is_near & is_recent & is_due)
-        both = tiled.select(*probes.columns, "tile", F.lit(False).alias("is_event")).unionByName(
-            sent.select(*events.columns, "tile", F.lit(True).alias("is_event")), allowMissingColumns=True
-        )
-        together = both.repartitionById(count // size + 1, F.col("tile")).sortWithinPartitions("is_event").drop("tile")
-        return together.mapInArrow(_in_chunks(search), StructType([*probes.schema, *added]).toNullable())
+        is_near = _gap(box) <= F.col("reach_km")
+        is_recent = box["min_timestamp"] - F.col("timestamp") <= F.col("window_ms") + 1
+        is_due = box["max_timestamp"] - F.col("timestamp") >= lags_ms[0]
+        return is_due & is_recent & is_near
+
+    boxes = Lookup(_boxes_by_cube(tiled, reach_km(F.lit(MAGNITUDE_RANGE[1]))), ["cube"])
+    reach = {"cube": cube(_CUBE_KM), "reach_km": reach_km(F.col("magnitude")), "window_ms": F.lit(lags_ms[-1])}
+    # Spark interprets the test of the parts, so the compiled test of the whole box comes first.
+    reaches_a_part = (F.size("parts") == 1) | F.exists("parts", reaches)
+    return boxes.join(events.withColumns(reach)).where(reaches(F.col("box")) & reaches_a_part)
+
+
+def _gap(box: Column) -> Column:
+    """The straight-line distance from the row's point to the nearest point of a box."""
+    sides = (F.greatest(box[f"min_{axis}"] - F.col(axis), F.col(axis) - box[f"max_{axis}"], F.lit(0)) for axis in AXES)
+    return F.sqrt(sum(side**2 for side in sides))
+
+
+def _ceilings(offers: DataFrame, allowance: int) -> DataFrame:
+    """For each ``tile`` with more finite bounds than allowed, a ``_ceiling`` that about so many of them stay within.
+
+    A sample is enough: a ceiling decides in which pass a probe gets its answer, and not which answer.
+    """
+    step = math.ceil(allowance / _SAMPLES_PER_TILE)
+    drawn = offers.where((F.xxhash64("id", "timestamp") % step == 0) & (F.col("_bound") > -INFINITY))
+    place = F.row_number().over(Window.partitionBy("tile").orderBy("_bound"))
+    placed = drawn.select("tile", F.col("_bound").alias("_ceiling"), place.alias("place"))
+    return placed.where(F.col("place") == allowance // step).drop("place")
+
+
+def _searched(probes: DataFrame, events: DataFrame, tiles: int, search: _Search, added: StructType) -> DataFrame:
+    """Bring the probes and events of each ``tile`` into a task of their own, and run the search there."""
+    both = probes.withColumn("is_event", F.lit(False)).unionByName(
+        events.withColumn("is_event", F.lit(True)), allowMissingColumns=True
+    )
+    together = both.repartitionById(tiles, F.col("tile")).sortWithinPartitions("is_event").drop("tile")
+    return together.mapInArrow(_in_chunks(search), StructType([*probes.drop("tile").schema, *added]).toNullable())
+
+
+def _cheapest_search(cost: SpanRule, ties: Sequence[tuple[str, str]]) -> _Search:
+    """The search that adds ``matched``, ``match_id`` and ``_cost``. Each chunk starts from the winners so far."""
+    fan_out = FAN_OUT
+
+    def search(tile: pa.Table, chunks: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        events, best, chosen = tile.slice(0, 0), np.full(len(tile), np.inf), np.zeros(len(tile), int)
+        for chunk in chunks:
+            winners, places = np.unique(chosen[best < np.inf], return_inverse=True)
+            events = pa.concat_tables([events.take(winners), chunk])
+            order = pc.sort_indices(events, list(ties), null_placement="at_start")
+            events, chosen = events.take(order), np.full(len(tile), len(events))
+            chosen[best < np.inf] = np.argsort(order.to_numpy())[places]
+            cheapest(points_of(tile), points_of(events), fan_out, cost, best, chosen)
+        matches = events["id"].take(pa.array(chosen, mask=best == np.inf))
+        names = [*tile.column_names, "matched", "match_id", "_cost"]
+        yield pa.table([*tile.columns, best < np.inf, matches, best], names)
+
+    return search
 
 
 def _boxes_by_cube(tiled: DataFrame, reach_km: Column) -> DataFrame:
-    """For each ``cube`` and ``tile``, a ``box`` in space and time around the tile's probes near the cube."""
+    """For each ``cube`` and ``tile``, a ``box`` in space and time around the tile's probes near the cube.
+
+    It can enclose a swarm that is far from all of them, unlike its ``parts``: a box per cube, the fullest first.
+    """
     times = F.min("timestamp").alias("min_timestamp"), F.max("timestamp").alias("max_timestamp")
-    parts = tiled.groupBy("tile", "curve").agg(*bounding_box(), *times)
+    parts = tiled.groupBy("tile", "curve").agg(F.count("*").alias("probes"), *bounding_box(), *times)
     sides = (f"{end}({end}_{name}) AS {end}_{name}" for name in (*AXES, "timestamp") for end in ("min", "max"))
+    listed = F.sort_array(F.collect_list(F.struct(*parts.drop("tile", "curve").columns)), asc=False)
     near = with_cubes_near(parts, _CUBE_KM, reach_km, "min_{axis}", "max_{axis}")
-    return near.groupBy("cube", "tile").agg(F.struct(*map(F.expr, sides)).alias("box"))
+    return near.groupBy("cube", "tile").agg(F.struct(*map(F.expr, sides)).alias("box"), listed.alias("parts"))
 
 
 def _in_chunks(search: _Search) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

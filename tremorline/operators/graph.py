@@ -1,11 +1,19 @@
 """Connected components and tree roots, in a number of passes that is logarithmic in the graph's size."""
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.operators.joins import Lookup
+from tremorline.operators.joins import Lookup, lookup_join
 from tremorline.session import materialize
 
+# How many rows of a forest a task holds at a time.
+LINKS_PER_BLOCK = 2**18
+_PROGRESS = ("root_id", "generation", "arrived")
 _JUMPS_PER_PASS = 3
 # A second pass in the same order finishes every star that the first one began.
 _PASSES_PER_ORDER = 2
@@ -40,22 +48,69 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def trace_roots(parents: DataFrame) -> DataFrame:
     """Add the ``root_id`` that ``parent_id`` leads to, and the ``generation``, to a forest keyed by ``id``.
 
-    Every pass makes the jumps four times as long, and only rows that have not arrived take part.
+    Each task first follows the links among its own rows. Only the rows at which a path enters from
+    another task are traced across the cluster, and all the others then need a single jump.
     """
     is_root = F.col("parent_id").isNull()
     start = {"root_id": F.coalesce("parent_id", "id"), "generation": (~is_root).cast("int"), "arrived": is_root}
-    state = materialize(parents.withColumns(start))
+    started = parents.withColumns(start)
+    state = materialize(started.mapInArrow(_follow_in_blocks(), started.schema))
+    travelling = state.where(~F.col("arrived"))
+    if travelling.isEmpty():
+        return state.drop("arrived")
+    entries = travelling.select(F.col("root_id").alias("id")).distinct()
+    stops = _jump_to_roots(lookup_join(state.select("id", *_PROGRESS), entries, ["id"], "left_semi"))
+    return state.where("arrived").union(_jump(travelling, Lookup(_onward(stops), ["root_id"]))).drop("arrived")
+
+
+def _follow_in_blocks() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task that moves each row on to its root, or to the first ancestor that is not in the same block."""
+    block_size = LINKS_PER_BLOCK
+
+    def follow(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        parent = pc.index_in(rows["parent_id"], rows["id"], skip_nulls=True).fill_null(-1).to_numpy()
+        last, steps = np.where(parent < 0, np.arange(len(rows)), parent), (parent >= 0).astype(np.int32)
+        for _ in range(len(rows).bit_length()):
+            last, steps = last[last], steps + steps[last]
+        moved = {name: rows[name].take(last) if name in _PROGRESS else rows[name] for name in rows.column_names}
+        moved["generation"] = pc.add(moved["generation"], steps)
+        return pa.table(moved, rows.schema).to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in filter(len, batches):
+            held.append(batch)
+            if sum(map(len, held)) >= block_size:
+                yield from follow(held)
+                held = []
+        if held:
+            yield from follow(held)
+
+    return run
+
+
+def _jump_to_roots(stops: DataFrame) -> DataFrame:
+    """Every pass makes the jumps four times as long, and only rows that have not arrived take part."""
+    state = materialize(stops.hint("rebalance"))
     while not (travelling := state.where(~F.col("arrived"))).isEmpty():
-        stops = state.select(F.col("id").alias("root_id"), F.struct(*start).alias("onward"))
-        onward = Lookup(stops.join(travelling.select("root_id").distinct(), "root_id"), ["root_id"])
-        jump = {name: F.col(f"onward.{name}") for name in start}
-        jump["generation"] += F.col("generation")
+        onward = Lookup(_onward(state).join(travelling.select("root_id").distinct(), "root_id"), ["root_id"])
         for _ in range(_JUMPS_PER_PASS):
-            travelling = onward.join(travelling, "left").select(
-                *parents.columns, *(F.coalesce(value, name).alias(name) for name, value in jump.items())
-            )
+            travelling = _jump(travelling, onward)
         state = materialize(state.where("arrived").union(travelling).hint("rebalance"))
-    return state.drop("arrived")
+    return state
+
+
+def _onward(stops: DataFrame) -> DataFrame:
+    return stops.select(F.col("id").alias("root_id"), F.struct(*_PROGRESS).alias("onward"))
+
+
+def _jump(travelling: DataFrame, onward: Lookup) -> DataFrame:
+    """Move each row on to where the row that it has reached has got to."""
+    jump = {name: F.col(f"onward.{name}") for name in _PROGRESS}
+    jump["generation"] += F.col("generation")
+    moved = {name: F.coalesce(value, name) for name, value in jump.items()}
+    return onward.join(travelling, "left").withColumns(moved).select(*travelling.columns)
 
 
 def _simple(edges: DataFrame) -> DataFrame:

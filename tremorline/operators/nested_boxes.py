@@ -58,10 +58,14 @@ def points_of(rows: pa.Table) -> np.ndarray:
     return np.array([rows[name].to_numpy() for name in ("x", "y", "z", "timestamp", "magnitude")], float)
 
 
-def cheapest(probes: np.ndarray, events: np.ndarray, fan_out: int, cost: SpanRule) -> np.ndarray:
-    """The number of each probe's cheapest event, the lowest of equals, or the count of events if none matches."""
+def cheapest(
+    probes: np.ndarray, events: np.ndarray, fan_out: int, cost: SpanRule, best: np.ndarray, chosen: np.ndarray
+) -> None:
+    """Lower each probe's ``best`` cost to that of its cheapest event, and note that event's number in ``chosen``.
+
+    The lowest of equals wins. A probe without a match has an infinite cost, and the count of events as its number.
+    """
     none = events.shape[1]
-    best, chosen = np.full(probes.shape[1], np.inf), np.full(probes.shape[1], none)
 
     def visit(level: _Level, probe: np.ndarray, group: np.ndarray, span: Span) -> np.ndarray:
         bound = cost(span)
@@ -75,7 +79,6 @@ def cheapest(probes: np.ndarray, events: np.ndarray, fan_out: int, cost: SpanRul
         return hopeful & ((bound < best[probe]) | ((bound == best[probe]) & (level.first[group] < chosen[probe])))
 
     _descend(probes, events, fan_out, visit)
-    return chosen
 
 
 def tally(

@@ -26,6 +26,8 @@ TRIGGER_REACH_KM = 100.0
 LOCATION_ERROR_KM = 0.1
 _YEAR_MS = 365.25 * DAY_MS
 _DIAMETER_KM = 2 * EARTH_RADIUS_KM
+# Keeps a bound that Spark works out below the proximity that numpy does, however they round.
+_ROUNDING_MARGIN = 1 - 1e-9
 
 
 def decluster(events: DataFrame) -> DataFrame:
@@ -78,8 +80,14 @@ def trigger_trees(events: DataFrame, least_magnitude: float = 2.0) -> DataFrame:
         is_close = (span.min_chord <= reach) & (proximity < PROXIMITY_THRESHOLD)
         return np.where(is_recent & is_close, proximity, np.inf)
 
+    def least_cost(magnitude: Column, lag_ms: Column, km: Column) -> Column:
+        km = F.greatest(km, F.lit(LOCATION_ERROR_KM))
+        return lag_ms / _YEAR_MS * km**FRACTAL_DIMENSION * 10.0**-magnitude * _ROUNDING_MARGIN
+
     groups = EventGroups(located_events(events, least_magnitude))
-    closest = groups.best_match(groups.events, lambda _: F.lit(TRIGGER_REACH_KM), lambda _: F.lit(WEEK_MS), cost)
+    closest = groups.best_match(
+        groups.events, lambda _: F.lit(TRIGGER_REACH_KM), lambda _: F.lit(WEEK_MS), cost, least_cost=least_cost
+    )
     traced = trace_roots(closest.select("id", F.col("match_id").alias("parent_id")))
     sizes = traced.groupBy("root_id").agg(F.count("*").alias("tree_size"))
     return lookup_join(traced, sizes, ["root_id"]).select(*traced.columns, "tree_size")
