@@ -21,6 +21,7 @@ from tremorline.plans.seismicity.aftershocks import aftershock_decay_fit, afters
 from tremorline.plans.seismicity.clusters import epicentre_clusters
 from tremorline.plans.seismicity.triggers import aftershock_trees, catalog_decluster
 from tremorline.sources.datasets import load
+from tremorline.sources.table import Table
 
 
 def smallest_reachable(neighbours: dict) -> dict:
@@ -185,6 +186,20 @@ def test_the_parents_in_a_swarm_are_not_sent_to_every_later_tile(spark, folder,
     assert_a_swarm_is_sent_a_few_times(spark, folder, monkeypatch, aftershock_trees)
 
 
+def test_the_main_shocks_in_a_swarm_are_not_sent_to_every_later_tile(spark, folder, small_tiles, monkeypatch):
+    assert_a_swarm_is_sent_a_few_times(spark, folder, monkeypatch, catalog_decluster)
+
+
+def test_few_independent_events_are_written_without_shuffling_the_catalogue(spark, folder, set_option, monkeypatch):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [event("shock", magnitude=7.0, timestamp=0), *(event(f"e{n}", timestamp=n + 1) for n in range(20))]
+    events, table, plans = frame(spark, "earthquakes", rows), Table(spark, folder), []
+    monkeypatch.setattr(table, "replace", lambda kept: plans.append(plan_of(kept)) or Table.replace(table, kept))
+    triggers.write_declustered(events, table)
+    assert table.read().collect() == events.where("id = 'shock'").collect()
+    assert [re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE) for plan in plans] == [[]]
+
+
 @pytest.mark.parametrize("query", [aftershock_summary, aftershock_decay_fit])
 def test_sequences_do_not_depend_on_tiles_and_chunks(spark, awkward_dir, request, query):
     whole = query(spark, awkward_dir).toArrow()

@@ -9,7 +9,7 @@ from tremorline.functions.time import DAY_MS, WEEK_MS
 from tremorline.operators.event_groups import STRONGEST_FIRST, EventGroups, Span, located_events
 from tremorline.operators.graph import trace_roots
 from tremorline.operators.joins import lookup_join
-from tremorline.session import materialize, scratch_folder
+from tremorline.session import scratch_folder
 from tremorline.sources.datasets import load
 from tremorline.sources.table import Table
 
@@ -56,15 +56,18 @@ def decluster(events: DataFrame) -> DataFrame:
         is_in_window = is_earlier_and_larger & is_in_reach & (span.min_lag_ms <= days * DAY_MS)
         return np.where(is_in_window, -span.max_magnitude, np.inf)
 
+    def least_cost(magnitude: Column, lag_ms: Column, km: Column) -> Column:
+        return -magnitude
+
     groups = EventGroups(located_events(events))
-    marked = groups.best_match(groups.events, reach_km, window_ms, cost, STRONGEST_FIRST)
+    marked = groups.best_match(groups.events, reach_km, window_ms, cost, STRONGEST_FIRST, least_cost)
     return marked.select("id", "magnitude", F.col("matched").alias("dependent"), F.col("match_id").alias("main_id"))
 
 
 def write_declustered(events: DataFrame, table: Table) -> DataFrame:
     """Replace a table by the independent events, with all their fields, and return every event's verdict."""
-    verdicts = materialize(decluster(events))
-    table.replace(events.join(verdicts.where(~F.col("dependent")), "id", "left_semi"))
+    verdicts = decluster(events)
+    table.replace(lookup_join(events, verdicts.where(~F.col("dependent")).select("id"), ["id"], "left_semi"))
     return verdicts
 
 
