@@ -90,8 +90,13 @@ class EventGroups:
         fills many tiles within one window, so each gets only the most promising of the events before its
         time. The probes for which another could still win are searched again, in fewer tiles with more events.
         """
-        lag = F.col("box.min_timestamp") - F.col("timestamp")
-        bound = F.when(lag > 0, least_cost(F.col("magnitude"), lag, _gap(F.col("box")))).otherwise(-INFINITY)
+
+        def bound_in(box: Column) -> Column:
+            lag = box["min_timestamp"] - F.col("timestamp")
+            return F.when(lag > 0, least_cost(F.col("magnitude"), lag, _gap(box))).otherwise(-INFINITY)
+
+        by_parts = F.array_min(F.transform("parts", bound_in))
+        bound = F.when(F.col("is_whole"), bound_in(F.col("box"))).otherwise(by_parts)
         search, lags_ms = _cheapest_search(cost, ties), (1, window_ms(F.col("magnitude")))
         added = StructType().add("matched", "boolean").add("match_id", self.events.schema["id"].dataType)
         added = added.add("_cost", "double")
@@ -198,7 +203,7 @@ def _tiled(probes: DataFrame, least_tiles: int, most_probes: int) -> tuple[DataF
 def _offered(
     events: DataFrame, tiled: DataFrame, reach_km: Callable[[Column], Column], lags_ms: Sequence[Column | float]
 ) -> DataFrame:
-    """Each event once per ``tile`` that it can reach, with the ``box`` of that tile's probes around it."""
+    """Each event once per ``tile`` that it can reach, with that tile's ``box`` and the ``parts`` that it reaches."""
 
     def reaches(box: Column) -> Column:
         # A straight line is shorter than its arc, and a spare millisecond covers the rounding of a window.
@@ -210,8 +215,9 @@ def _offered(
     boxes = Lookup(_boxes_by_cube(tiled, reach_km(F.lit(MAGNITUDE_RANGE[1]))), ["cube"])
     reach = {"cube": cube(_CUBE_KM), "reach_km": reach_km(F.col("magnitude")), "window_ms": F.lit(lags_ms[-1])}
     # Spark interprets the test of the parts, so the compiled test of the whole box comes first.
-    reaches_a_part = (F.size("parts") == 1) | F.exists("parts", reaches)
-    return boxes.join(events.withColumns(reach)).where(reaches(F.col("box")) & reaches_a_part)
+    joined = boxes.join(events.withColumns(reach)).withColumn("is_whole", F.size("parts") == 1)
+    offers = joined.where(reaches(F.col("box")) & (F.col("is_whole") | F.exists("parts", reaches)))
+    return offers.withColumn("parts", F.filter("parts", reaches))
 
 
 def _gap(box: Column) -> Column:
