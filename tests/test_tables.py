@@ -9,6 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import DAY_MS, NOW, NOW_MS, event, frame
@@ -273,6 +274,29 @@ def test_database_ignores_rows_that_a_retried_task_staged_twice(spark, monkeypat
     assert embedded_database(spark).create().insert_missing(frame(spark, "earthquakes", [event("a")]), ["id"]) == 1
 
 
+def test_database_takes_each_id_once_when_the_same_tasks_commit_twice(spark, monkeypatch):
+    store, write = embedded_database(spark).create(), DataFrameWriter.jdbc
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: [write(*arguments) for _ in range(2)])
+    assert store.insert_missing(frame(spark, "earthquakes", [event("a"), event("a ")]), ["id"]) == 2
+    assert ids(store) == ["a", "a "]
+
+
+def test_a_database_write_does_not_fail_while_another_connection_reads_the_counters(spark, monkeypatch):
+    """Derby reads its catalogue of counters whenever it compiles an insert into a table that has one."""
+    store, write = embedded_database(spark).create(), DataFrameWriter.jdbc
+
+    def write_beside_a_reader(*arguments):
+        with store._transaction() as statement:
+            counters = statement.executeQuery("SELECT CURRENTVALUE FROM SYS.SYSSEQUENCES WITH RS")
+            while counters.next():
+                pass
+            write(*arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_beside_a_reader)
+    assert store.insert_missing(frame(spark, "earthquakes", [event("a"), event("b")]), ["id"]) == 2
+    assert ids(store) == ["a", "b"]
+
+
 def test_a_failed_database_write_fails_the_job_and_stores_nothing(spark):
     store = embedded_database(spark).create()
     with pytest.raises(SPARK_FAILURE):
