@@ -1,13 +1,15 @@
 """Streaming jobs give the same result whatever the batches, and after a crash at the worst moment."""
 
 import time
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
-from tests.builders import HOUR_MS, NOW, NOW_MS, event, feature, frame, message, poll
+from tests.builders import HOUR_MS, NAN, NOW, NOW_MS, event, feature, frame, message, poll
 from tests.comparison import assert_same_rows, run_sql
 from tremorline.expected import expected_sql
 from tremorline.operators.messages import decode
@@ -20,6 +22,7 @@ from tremorline.sources.event_table import EventTable
 from tremorline.sources.replay import Replay
 from tremorline.sources.staging import StagedFolder
 from tremorline.sources.topic import FolderTopic
+from tremorline.streaming import activity_monitors
 from tremorline.streaming.activity_monitors import AftershockPairs, SlidingSummary, SwarmSessions
 from tremorline.streaming.alerts import MagnitudeEscalations, SearchAlerts
 from tremorline.streaming.consumer import Consumer
@@ -232,6 +235,61 @@ def test_a_batch_of_one_event_rewrites_one_partition(spark, folder, kind):
     assert len(files[0]) >= 3 and len({Path(path).parent for path in files[0] ^ files[1]}) == 1
 
 
+def pair_batch(spark, folder: str, rows: list[dict]) -> StreamingQuery:
+    """Restart the shock-follower stream with one more batch."""
+    events = frame(spark, "earthquakes", rows)
+    events.coalesce(1).write.parquet(f"{folder}/input", "append")
+    stream = spark.readStream.schema(events.schema).parquet(f"{folder}/input")
+    query = AftershockPairs(spark, folder).start(stream, CATCH_UP)
+    query.awaitTermination()
+    return query
+
+
+def pairs_in(spark, folder: str) -> Counter:
+    return Counter(AftershockPairs(spark, folder).read().select("shock_id", "id", "delay_ms").collect())
+
+
+def test_odd_rows_are_paired_across_batches_and_across_the_epoch(spark, folder):
+    shock, twice = event("shock", timestamp=-1, magnitude=6.0), event("twice", timestamp=1, magnitude=NAN)
+    unusable = [event("no time", timestamp=None, magnitude=7.0), event("nowhere", timestamp=5, longitude=None)]
+    unusable += [event("off the calendar", timestamp=10**17, magnitude=7.0)]
+    last, too_late = event("last", timestamp=HOUR_MS - 1), event("too late", timestamp=HOUR_MS)
+    batches = [unusable, [twice, event(None, timestamp=0, magnitude=None), last, too_late], [], [shock, twice]]
+    batches += [[event(None, timestamp=-HOUR_MS - 1, magnitude=10.0), event("late", timestamp=9)]]
+    for rows in batches:
+        pair_batch(spark, folder, rows)
+    assert pairs_in(spark, folder) == {
+        ("shock", None, 1): 1,
+        ("shock", "twice", 2): 2,
+        ("shock", "late", 10): 1,
+        ("shock", "last", HOUR_MS): 1,
+        (None, "shock", HOUR_MS): 1,
+    }
+
+
+def test_pairing_needs_no_state_store_and_reads_only_the_months_of_a_batch(spark, folder):
+    pair_batch(spark, folder, [event("long ago", timestamp=0), event("follower", timestamp=NOW_MS + 1)])
+    # Made-up damage, on which any read of the old month would fail.
+    (old_month,) = Path(folder, "seen/is_shock=0/period=0").glob("*.parquet")
+    old_month.write_bytes(b"not Parquet")
+    query = pair_batch(spark, folder, [event("shock", timestamp=NOW_MS, magnitude=6.5), event("late", timestamp=1)])
+    assert pairs_in(spark, folder) == {("shock", "follower", 1): 1}
+    assert not query.lastProgress.stateOperators and query.lastProgress.numInputRows == 2
+
+
+def test_a_crowded_hour_is_split_and_its_files_are_merged(spark, folder, monkeypatch, many_partitions):
+    monkeypatch.setattr(activity_monitors, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(AftershockPairs, "BATCHES_PER_COMPACTION", 2)
+    for delays in (range(1, 21), range(21, 41)):
+        pair_batch(spark, folder, [event(f"e{delay}", timestamp=NOW_MS + delay) for delay in delays])
+    monitor = AftershockPairs(spark, folder)
+    assert len(monitor.seen.read().inputFiles()) == 1
+
+    pair_batch(spark, folder, [event("shock", timestamp=NOW_MS, magnitude=6.5)])
+    assert pairs_in(spark, folder) == {("shock", f"e{delay}", delay): 1 for delay in range(1, 41)}
+    assert len(monitor.read().inputFiles()) > 2
+
+
 def test_latest_state_keeps_one_file_per_bucket(spark, folder):
     messages = [message(offset, event(f"e{offset % 300}")) for offset in range(400)]
     replay, monitor = Replay(frame(spark, "quake_messages", messages), "msg_offset"), LatestState(spark, folder)

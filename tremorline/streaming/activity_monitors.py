Pair aftershocks from a table of seen events

Symptom: stream_aftershock_pairs spent most of its CPU in a stream-stream join, which took every event, and a copy of every shock per shuffle partition, through RocksDB.
Evidence: On 5,000 events the join stages took 15 of 25 task seconds, and the run was stopped unfinished at 0.36 GB of disk after 11.3 CPU seconds, so larger inputs gave no figure.
Fix: Append events to a Parquet table split by month, join each batch only with the adjacent hours, and split the join as far as the busiest hour needs. A running pairs stream must start again in a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1062 -> 311 s, shuffle 0.71 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5229 -> 660 s, shuffle 5.86 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.84 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1238 -> 280 s, shuffle 0.71 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.40 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -9,14 +9,16 @@ from tremorline.functions.numbers import finite, floor_div
 from tremorline.functions.time import HOUR_MS, event_time, has_event_time, utc_date
 from tremorline.operators.charts import magnitude_summary
 from tremorline.operators.grid import cube, with_cubes_near
-from tremorline.operators.joins import evenly_salted_join
+from tremorline.operators.joins import ROWS_PER_TASK, evenly_salted_join
 from tremorline.session import materialize
 from tremorline.sources.datasets import load
-from tremorline.sources.table import Batch
+from tremorline.sources.table import Batch, Table
 from tremorline.streaming.monitor import Monitor
 
 _CELL = ["cell_lon", "cell_lat"]
 _FOLLOWED = ("id", "net", "timestamp", "magnitude", "longitude", "latitude", "created_at")
+_PAIRED = ("id", "timestamp", "longitude", "latitude")
+_SLOT = ["is_shock", "slot"]
 
 
 class SlidingSummary(Monitor):
@@ -121,21 +123,86 @@ def _combine(runs: DataFrame, part: Column) -> DataFrame:
 
 
 class AftershockPairs(Monitor):
-    """Pairs each event with every strong shock nearby in the hour before, whichever is stored first."""
+    """Pairs each event with every strong shock nearby in the hour before, whichever is stored first.
+
+    A join of two streams costs several reads and writes of the state store per event, although few
+    events ever follow a shock. Here the events go to a table, ``seen``, and a batch is joined with
+    just those that lie in an hour, or ``slot``, next to its own.
+    """
 
     SHOCK_MAGNITUDE = 6.0
     REACH_KM = 100.0
     WINDOW_MS = HOUR_MS
+    # A folder holds a month of events. With shorter periods, late events would scatter into many tiny files.
+    SLOTS_PER_PERIOD = 30 * 24
+    BATCHES_PER_COMPACTION = 100
+    # Made in the stream's own copy of the session.
+    BATCH_SETTINGS = {
+        # A task meets few periods, so it can write to their folders without sorting its rows first.
+        "spark.sql.maxConcurrentOutputFileWriters": "32",
+        # Hash the smaller side of the join where it is measured to be small, and sort only otherwise.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        # A broadcast join would leave all pairs of a swarm to the few tasks that read it.
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.seen = Table(spark, f"{folder}/seen", ["is_shock", "period"])
 
     def transform(self, events: DataFrame) -> DataFrame:
-        side_km, slot = 4 * self.REACH_KM, floor_div("timestamp", self.WINDOW_MS)
-        fields = ["id", "timestamp", "longitude", "latitude"]
-        located = events.where(has_event_time() & has_position()).withColumns(cartesian())
-        followers = located.select(*fields, "magnitude", cube(side_km).alias("cube"), slot.alias("slot"))
-        shocks = with_cubes_near(located.where(has_magnitude(self.SHOCK_MAGNITUDE)), side_km, self.REACH_KM).select(
-            F.struct(*fields).alias("shock"), "cube", F.explode(F.array(slot, slot + 1)).alias("slot")
+        return events.where(has_event_time() & has_position()).select(
+            *_PAIRED,
+            "magnitude",
+            has_magnitude(self.SHOCK_MAGNITUDE).cast("int").alias("is_shock"),
+            floor_div("timestamp", self.WINDOW_MS).cast("int").alias("slot"),
+        )
+
+    def write(self, events: DataFrame, batch: Batch) -> None:
+        for key, value in self.BATCH_SETTINGS.items():
+            events.sparkSession.conf.set(key, value)
+        events = materialize(events)
+        number = F.lit(batch.number).cast("bigint")
+        self.seen.append(events.withColumns({"batch": number, "period": self._period()}), batch)
+
+        slots = materialize(events.groupBy(*_SLOT).count())
+        earlier = materialize(self._seen_near(slots).where(F.col("batch") < number).select(*events.columns))
+        rows = events.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+        salts = self._salts(slots.union(earlier.groupBy(*_SLOT).count()))
+        self.output.append(self._new_pairs(rows, salts), batch)
+
+        if (batch.number + 1) % self.BATCHES_PER_COMPACTION == 0:
+            touched = self.seen.read(slots.agg(F.collect_set(self._partition())).first()[0])
+            self.seen.swap(touched, touched.hint("rebalance", "is_shock", "period"))
+
+    def _seen_near(self, slots: DataFrame) -> DataFrame:
+        """The shocks that events in these slots can follow, and the events that can follow their shocks."""
+        slot = F.col("slot")
+        before = slots.select(F.lit(1), F.explode(F.array(slot - 1, slot)))
+        after = slots.where("is_shock = 1").select(F.explode(F.lit([0, 1])), F.explode(F.array(slot, slot + 1)))
+        wanted = before.union(after).toDF(*_SLOT)
+        names, first, last = wanted.agg(F.collect_set(self._partition()), F.min(slot), F.max(slot)).first()
+        near = self.seen.read(set(names) & set(self.seen.partitions())).where(slot.between(first, last))
+        return near.join(F.broadcast(wanted), _SLOT, "left_semi")
+
+    def _salts(self, slots: DataFrame) -> int:
+        """How many ways to split the join, were the most events and the most shocks of any slot to meet."""
+        pairs = slots.agg(F.max("count") * F.max(F.col("count") * F.col("is_shock"))).first()[0] or 0
+        return min(1 + pairs // ROWS_PER_TASK, self.parallelism())
+
+    def _new_pairs(self, rows: DataFrame, salts: int) -> DataFrame:
+        """The pairs of which the shock, the follower or both are new."""
+        side_km, slot = 4 * self.REACH_KM, F.col("slot")
+        located = rows.withColumns(cartesian())
+        followers = located.select(*_PAIRED, "magnitude", cube(side_km).alias("cube"), "slot", "is_new")
+        shocks = with_cubes_near(located.where("is_shock = 1"), side_km, self.REACH_KM).select(
+            F.struct(*_PAIRED).alias("shock"),
+            "cube",
+            F.explode(F.array(slot, slot + 1)).alias("slot"),
+            # An earlier shock has met the earlier events already, so it is offered to the new ones only.
+            F.explode(F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))).alias("is_new"),
         )
-        pairs = evenly_salted_join(followers, shocks, ["cube", "slot"], self.parallelism()).select(
+        pairs = evenly_salted_join(followers, shocks, ["cube", "slot", "is_new"], salts).select(
             F.col("shock.id").alias("shock_id"),
             "id",
             "magnitude",
@@ -144,6 +211,12 @@ class AftershockPairs(Monitor):
         )
         return pairs.where(F.col("delay_ms").between(1, self.WINDOW_MS) & (F.col("distance_km") <= self.REACH_KM))
 
+    def _period(self) -> Column:
+        return floor_div("slot", self.SLOTS_PER_PERIOD)
+
+    def _partition(self) -> Column:
+        return F.concat(F.lit("is_shock="), "is_shock", F.lit("/period="), self._period())
+
 
 def stream_sliding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling summaries after a replay of the stored table in insert order."""
