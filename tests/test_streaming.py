@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tests.builders import HOUR_MS, NAN, NOW, NOW_MS, event, feature, frame, message, poll
@@ -21,6 +22,7 @@ from tremorline.sources.datasets import load
 from tremorline.sources.event_table import EventTable
 from tremorline.sources.replay import Replay
 from tremorline.sources.staging import StagedFolder
+from tremorline.sources.table import Batch
 from tremorline.sources.topic import FolderTopic
 from tremorline.streaming import activity_monitors
 from tremorline.streaming.activity_monitors import AftershockPairs, SlidingSummary, SwarmSessions
@@ -30,7 +32,7 @@ from tremorline.streaming.feed_monitors import FirstSightings
 from tremorline.streaming.live_panels import LivePanels
 from tremorline.streaming.producer import Producer
 from tremorline.streaming.recovery import rehearse_recovery
-from tremorline.streaming.runtime import CATCH_UP
+from tremorline.streaming.runtime import CATCH_UP, start_batches
 from tremorline.streaming.timed_panels import start_timed_refresh
 from tremorline.streaming.topic_monitors import HourlyActivity, LatestState
 
@@ -163,6 +165,52 @@ def test_a_small_batch_reads_as_little_from_a_table_ten_times_larger(spark, fold
     assert rows_read_by_second_batch(100) == rows_read_by_second_batch(1_000) < 10
 
 
+def odd_messages(spark) -> Replay:
+    """Three batches with null, empty and repeated ids, made-up broken values, and every message twice."""
+    values = [event("a", magnitude=1.0), event(None), event("")]
+    values += [None, event("a", magnitude=2.0), event("b", magnitude=3.0)]
+    values += [b"", event("", magnitude=4.0), event("b", magnitude=5.0)]
+    return Replay(frame(spark, "quake_messages", [message(*pair) for pair in enumerate(values)] * 2), "msg_offset", 3)
+
+
+def assert_odd_messages_are_in(table: EventTable, consumer: Consumer) -> None:
+    assert sorted(table.read().select("id", "magnitude").collect()) == [("", 2.5), ("a", 1.0), ("b", 3.0)]
+    assert sorted(row.msg_offset for row in consumer.refused.read().collect()) == [1, 1, 3, 3, 6, 6]
+    assert sorted(consumer.metrics.read().collect()) == [(0, 6, 2, 2, 2), (1, 6, 2, 1, 3), (2, 6, 2, 0, 4)]
+
+
+def test_consumer_does_not_read_its_own_ids_back(spark, folder):
+    replay, table, ids_read = odd_messages(spark), EventTable(spark, f"{folder}/events"), []
+    while replay.deliver():
+        query = Consumer(spark, table, folder).start(replay.stream, CATCH_UP)
+        query.awaitTermination()
+        ids_read += [source.numInputRows for source in query.lastProgress.sources if "/_ids/" in source.description]
+    assert_odd_messages_are_in(table, Consumer(spark, table, folder))
+    assert ids_read == [0, 0, 0]
+
+
+def test_consumer_repeats_no_id_after_the_clock_is_set_back(spark, folder, monkeypatch):
+    messages = [message(offset, event(id)) for offset, id in enumerate("ababcabc")]
+    replay = Replay(frame(spark, "quake_messages", messages), "msg_offset", slices=3)
+    table, batch_time, clock = EventTable(spark, f"{folder}/events"), F.current_timestamp, time.time
+    for hours_fast in (2, 1, 0):
+        lead = timedelta(hours=hours_fast)
+        monkeypatch.setattr(F, "current_timestamp", lambda lead=lead: batch_time() + lead)
+        monkeypatch.setattr(time, "time", lambda lead=lead: clock() + lead.total_seconds())
+        replay.deliver()
+        Consumer(spark, table, folder).start(replay.stream, CATCH_UP).awaitTermination()
+    assert sorted(row.id for row in table.read().collect()) == list("abc")
+
+
+def test_only_the_named_writers_ids_are_left_out(spark, folder):
+    table, writers, followed = EventTable(spark, f"{folder}/events").create(), ["a-12", "a", "a-1", "a-123", "b"], []
+    for writer in writers:
+        table.insert_missing(frame(spark, "earthquakes", [event(writer)]), ["id"], Batch(writer, 1))
+    ids = table.follow_ids(except_writer="a-12")
+    start_batches(ids, lambda rows, _: followed.extend(rows.collect()), f"{folder}/job", CATCH_UP).awaitTermination()
+    assert sorted(row.id for row in followed) == writers[1:]
+
+
 def test_consumer_respects_other_writers_and_the_archive_even_across_a_crash(spark, folder, monkeypatch):
     table = EventTable(spark, f"{folder}/events").create()
     messages = [message(offset, event(id)) for offset, id in enumerate("aaabcd")]
