@@ -189,6 +189,23 @@ def test_consumer_does_not_read_its_own_ids_back(spark, folder):
     assert ids_read == [0, 0, 0]
 
 
+def test_a_replayed_batch_that_is_written_is_only_counted(spark, folder, monkeypatch):
+    replay, table = odd_messages(spark), EventTable(spark, f"{folder}/events")
+
+    def start(stream=replay.stream):
+        return Consumer(spark, table, folder).start(stream, CATCH_UP)
+
+    replay.deliver()
+    for table_name in ("refused", "batch_metrics"):
+        crash_at_commit(monkeypatch, start, table_name, after=False)
+    with monkeypatch.context() as patch:
+        patch.setattr("tremorline.streaming.consumer.materialize", None)
+        patch.setattr(table, "without_stored", None)
+        start().awaitTermination()
+    replay.run(start)
+    assert_odd_messages_are_in(table, Consumer(spark, table, folder))
+
+
 def test_consumer_repeats_no_id_after_the_clock_is_set_back(spark, folder, monkeypatch):
     messages = [message(offset, event(id)) for offset, id in enumerate("ababcabc")]
     replay = Replay(frame(spark, "quake_messages", messages), "msg_offset", slices=3)
